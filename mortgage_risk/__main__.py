@@ -40,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in sorted(JOBS.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="the folder of input tables")
+        command.add_argument("data_dir", help="the folder to read from")
         command.add_argument("--save", help="a new folder to write the result to, as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import calendar
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
-from mortgage_risk.functions.sql import is_in
+from mortgage_risk.functions.sql import is_in, literal
 from mortgage_risk.keys import MONTH
 
 # Days after a month-end by which its tapes are due.
 DEADLINE_DAYS = 14
+_FEW_MONTHS = 6
+
+# Some month-ends, or None for all.
+Months = Collection[date] | None
 
 
 def month_index(day: str) -> str:
@@ -39,11 +43,22 @@ def month_end(day: date, months: int = 0) -> date:
     return date(year, month + 1, calendar.monthrange(year, month + 1)[1])
 
 
-def in_months(months: Iterable[date] | None, column: str = MONTH) -> str:
+def in_months(months: Months, column: str = MONTH) -> str:
     """A condition for some month-ends, or for all when there is no list."""
     return "TRUE" if months is None else is_in(column, sorted(months))
 
 
+def mentions_month(text: str, months: Months, *formats: str) -> str:
+    """A rough test for raw text of some months, which lets a Parquet scan skip row groups.
+
+    It may pass other rows too, and passes all when too many months are wanted for it to pay.
+    """
+    if not months or len(months) > _FEW_MONTHS:
+        return "TRUE"
+    spellings = (literal(month.strftime(style)) for month in months for style in formats)
+    return f"({' OR '.join(f'contains({text}, {spelling})' for spelling in spellings)})"
+
+
 def is_late(arrival: str, month: str, deadline_days: int = DEADLINE_DAYS) -> str:
     """Whether a row arrived on a later day than its month's delivery deadline."""
     return f"(datediff(CAST({arrival} AS DATE), {month}) > {deadline_days})"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from mortgage_risk.functions.sql import Value, first_match, literal
+from mortgage_risk.functions.sql import Value, literals
 
 # Wide enough for any amount a tape can deliver.
 EXACT = "DECIMAL(28,12)"
@@ -47,9 +47,13 @@ def weighted_average(value: str, weight: str) -> str:
 
 
 def band(value: str, edges: Sequence[int], labels: Sequence[Value]) -> str:
-    """The label of the band a value falls in. Bands include their lower edge; null stays null."""
-    tests = [f"{value} < {edge}" for edge in edges] + [f"{value} >= {edges[-1]}"]
-    return first_match(zip(tests, map(literal, labels), strict=True))
+    """The label of the band a value falls in. Bands include their lower edge; null stays null.
+
+    Counting the edges keeps the generated code short. With a ``CASE`` per band, the model grows
+    into one method that is too long for the JVM to compile.
+    """
+    passed = f"filter(array({literals(map(float, edges))}), edge -> edge <= {value})"
+    return f"nvl2({value}, array({literals(labels)})[array_size({passed})], NULL)"
 
 
 def named_band(value: str, edges: Sequence[int]) -> str:

@@ -44,22 +44,31 @@ def iso_date(text: str) -> str:
     return _read(text, f"{_YEAR}-{_TWO}-{_TWO}", text, "DATE")
 
 
+def _rearranged_date(text: str, pattern: str, iso_order: str) -> str:
+    """The date that a pattern's groups spell. Other text takes the last branch, which has none."""
+    return f"try_cast(regexp_replace({text}, r'(?s)^{pattern}|.+', '{iso_order}') AS DATE)"
+
+
 def day_first_date(text: str, separators: str = "-") -> str:
     """A date written DD-MM-YYYY, with any of the given separators."""
-    parts = f"right(trim({text}), 4), substr(trim({text}), 4, 2), left(trim({text}), 2)"
-    pattern = f"[{separators}]".join((_TWO, _TWO, _YEAR))
-    return _read(text, pattern, f"concat_ws('-', {parts})", "DATE")
+    parts = f"[{separators}]".join(f"({part})" for part in (_TWO, _TWO, _YEAR))
+    return _rearranged_date(text, rf" *{parts} *\z", "$3-$2-$1")
 
 
 def compact_date(text: str) -> str:
     """A date written YYYYMMDD."""
-    return iso_date(f"concat_ws('-', left({text}, 4), substr({text}, 5, 2), substr({text}, 7))")
+    return _rearranged_date(text, rf"({_YEAR})({_TWO})({_TWO})\z", "$1-$2-$3")
 
 
-def year_month(text: str, separator: str = "-") -> str:
+def year_month(text: str) -> str:
     """The first day of a month written YYYY-MM."""
-    cleaned = f"concat(left(trim({text}), 4), '-', substr(trim({text}), -2))"
-    return _read(text, f"{_YEAR}{separator}{_TWO}", text if separator == "-" else cleaned, "DATE")
+    return _read(text, f"{_YEAR}-{_TWO}", text, "DATE")
+
+
+def month_within(text: str, position: int, separator: str) -> str:
+    """The last day of a month written YYYY, separator, MM at a fixed place in a longer text."""
+    pattern = f".{{{position - 1}}}({_YEAR}){separator}({_TWO}).*"
+    return f"last_day({_rearranged_date(text, pattern, '$1-$2')})"
 
 
 def ecb_text(text: str) -> str:

@@ -77,10 +77,10 @@ def purchase_summary(records: DataFrame, paired: DataFrame) -> DataFrame:
     )
 
 
-def originations(tape: DataFrame, month: date, since: date) -> DataFrame:
+def originations(tape: DataFrame, since: date) -> DataFrame:
     """The tranches on one month's tape that were originated on or after a day."""
     return project(
-        tape.where(f"{MONTH} = {literal(month)} AND loan_origination_date >= {literal(since)}"),
+        tape.where(f"loan_origination_date >= {literal(since)}"),
         "portfolio",
         "loan_identifier",
         "borrower_identifier",
@@ -158,17 +158,19 @@ def outcomes_by_label(
 
 
 def requested_histories(tape: DataFrame, arrears: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every month of the tranches whose loan or borrower a request names, counted from the newest."""
+    """Every month of the tranches whose loan or borrower is requested, counted from the newest."""
     loans = project(requests, loan_number="loannumber", by_loan="TRUE").distinct()
     borrowers = project(requests, borrower_identifier="nr_pers", by_borrower="TRUE").distinct()
-    marked = join_lookup(join_lookup(tape, loans, ["loan_number"]), borrowers, ["borrower_identifier"])
+    marked = join_lookup(tape, loans, ["loan_number"])
+    wanted = join_lookup(marked, borrowers, ["borrower_identifier"]).where("by_loan OR by_borrower")
     keys = ["loan_identifier", MONTH]
-    rows = marked.where("by_loan OR by_borrower").join(arrears.select(*keys, "bucket"), keys, "left")
+    rows = wanted.join(arrears.select(*keys, "bucket"), keys, "left")
+    newest_first = f"PARTITION BY loan_identifier ORDER BY {MONTH} DESC"
     return rows.selectExpr(
         MONTH,
         "loan_identifier",
         "borrower_identifier",
-        f"row_number() OVER (PARTITION BY loan_identifier ORDER BY {MONTH} DESC) - 1 AS months_back",
+        f"row_number() OVER ({newest_first}) - 1 AS months_back",
         "account_status",
         "bucket",
         *HISTORY_AMOUNTS,
@@ -176,7 +178,7 @@ def requested_histories(tape: DataFrame, arrears: DataFrame, requests: DataFrame
 
 
 def monthly_sample(tape: DataFrame, size: int, seed: int) -> DataFrame:
-    """Per month, the ``size`` rows with the lowest hash: a fair draw that row order cannot change."""
+    """Per month, the ``size`` rows with the lowest hash: a fair draw, whatever the row order."""
     draw = f"xxhash64({seed}, {MONTH}, loan_identifier), loan_identifier"
     # One count per calendar month.
     populations = F.broadcast(summarise(tape, [MONTH], population="count(*)"))

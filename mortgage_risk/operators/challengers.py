@@ -84,7 +84,8 @@ def arrears_cases(tape: DataFrame) -> DataFrame:
         window = f"PARTITION BY loan_identifier ORDER BY month_number RANGE BETWEEN {frame}"
         return f"coalesce(any({condition}) OVER ({window}), FALSE)"
 
-    months = derive(tape.where("current_balance > 0"), listed=listed, month_number=month_index(MONTH))
+    outstanding = tape.where("current_balance > 0")
+    months = derive(outstanding, listed=listed, month_number=month_index(MONTH))
     cases = derive(
         months,
         fell_behind=within(
@@ -130,7 +131,7 @@ def labelled_properties(collateral: DataFrame) -> DataFrame:
 
 
 def predict_labels(properties: DataFrame) -> DataFrame:
-    """Predict every property's label. Labels are ordered, so their rank is regressed and rounded."""
+    """Predict each property's label. Labels are ordered, so their rank is regressed and rounded."""
     rows = _with_features(properties, _LABEL_FEATURES)
     training = derive(
         rows.where("known_label IS NOT NULL AND NOT held_out"),

@@ -53,9 +53,8 @@ def borrower_groups(holdings: DataFrame, tape: DataFrame) -> DataFrame:
     hubs = summarise(
         holdings, ["property_identifier"], low="min(borrower_identifier)", shared="count(*) > 1"
     )
-    links = join_lookup(
-        holdings, hubs.where("shared"), ["property_identifier"], "inner", "low < borrower_identifier"
-    )
+    shared = join_lookup(holdings, hubs.where("shared"), ["property_identifier"], "inner")
+    links = shared.where("low < borrower_identifier")
     edges = materialize(project(links, "low", high="borrower_identifier").distinct())
     roots = project(connected_components(edges), borrower_identifier="high", root="low")
 

@@ -16,14 +16,7 @@ from mortgage_risk.functions.lists import list_max
 from mortgage_risk.functions.numbers import EXACT, exact, total
 from mortgage_risk.functions.sql import first_match, is_in, literal
 from mortgage_risk.keys import MONTH
-from mortgage_risk.operators.relational import (
-    derive,
-    join_lookup,
-    project,
-    summarise,
-    top_row,
-    union_all,
-)
+from mortgage_risk.operators.relational import join_lookup, project, summarise, top_row, union_all
 from mortgage_risk.operators.source_systems import TRANCHE_ID, collateral_links
 from mortgage_risk.portfolios import B
 from mortgage_risk.sources.snapshots import latest_load
@@ -33,7 +26,8 @@ REPORT_CODES = ("Y", "DesktopTaxation", "N", "WOZ Beschikking")
 VALUATION_TYPES = ("Desktoptaxatie", "Taxatierapport", "Geen", "WOZ Beschikking")
 # Country codes of the EU and EFTA, with both spellings for Greece.
 EU_AND_EFTA = (
-    "AT BE BG CH CY CZ DE DK EE EL ES FI FR GR HR HU IE IS IT LI LT LU LV MT NL NO PL PT RO SE SI SK"
+    "AT BE BG CH CY CZ DE DK EE EL ES FI FR GR HR HU "
+    "IE IS IT LI LT LU LV MT NL NO PL PT RO SE SI SK"
 ).split()
 # The ways in which a delivery says that there was no loss on sale.
 NO_LOSS = ("ND5", "0", "0.00")
@@ -76,7 +70,10 @@ def valuation_reports(tape: DataFrame, collateral: DataFrame, all_loans: DataFra
         ]
     )
     suspects = project(
-        collateral, "loannumber", property_identifier="string(collateralindexnumber)", finding=finding
+        collateral,
+        "loannumber",
+        property_identifier="string(collateralindexnumber)",
+        finding=finding,
     ).where("finding IS NOT NULL")
     # A tax valuation is in order for a loan that the back office knows.
     findings = join_lookup(suspects, known, ["loannumber"]).where(
@@ -106,7 +103,9 @@ def interest_only(tape: DataFrame, collateral: DataFrame) -> DataFrame:
     debt = total(exact("original_balance"), where=f"{_BULLET} AND NOT {_BRIDGE_TERM}")
 
     property_values = summarise(
-        collateral, ["string(collateralindexnumber) AS property_identifier"], worth="max(marketvalue)"
+        collateral,
+        ["string(collateralindexnumber) AS property_identifier"],
+        worth="max(marketvalue)",
     )
     holdings = summarise(tape, ("property_identifier", "borrower_identifier", MONTH), debt=debt)
     borrowers = summarise(
@@ -169,10 +168,9 @@ def first_valuations(tape: DataFrame, all_loans: DataFrame) -> DataFrame:
     valuations = collateral_links(all_loans).where("bedr_vov IS NOT NULL")
     per_property = top_row(valuations.drop("nr_lnng"), ["vlgnr_ondrpnd"], earliest)
     links = collateral_links(latest_load(all_loans)).select("nr_lnng", "vlgnr_ondrpnd")
+    valued = join_lookup(links, per_property, ["vlgnr_ondrpnd"], "inner")
     per_loan = project(
-        top_row(join_lookup(links, per_property, ["vlgnr_ondrpnd"], "inner"), ["nr_lnng"], earliest),
-        "bedr_vov",
-        loan_number="string(nr_lnng)",
+        top_row(valued, ["nr_lnng"], earliest), "bedr_vov", loan_number="string(nr_lnng)"
     )
     return project(
         join_lookup(tape, per_loan, ["loan_number"]),
@@ -191,7 +189,7 @@ def consumer_shares(tape: DataFrame, loans: DataFrame, applications: DataFrame)
         f"bedr_cnsmptf > 0 AND bedr_cnsmptf > {MAX_CONSUMER_SHARE} * bedr_vov"
     )
     findings = project(
-        excessive.join(consumptive.distinct(), "nr_lnng", "left_semi"),
+        join_lookup(excessive, consumptive.distinct(), ["nr_lnng"], "left_semi"),
         "nr_lnng",
         "bedr_vov",
         "bedr_cnsmptf",

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from mortgage_risk.functions import parsing
+from mortgage_risk.functions.months import Months, in_months, mentions_month
 from mortgage_risk.functions.sql import first_match
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators.relational import derive, project, top_row
 from mortgage_risk.sources import schemas
 
+_SEPARATORS = "-./"
 # The month of a raw row.
-CUT_OFF = parsing.day_first_date(MONTH, separators="-./")
+CUT_OFF = parsing.day_first_date(MONTH, _SEPARATORS)
 
+_IDS = ("loan_identifier", "borrower_identifier")
 _READERS = (
     (schemas.ECB_TEXT, parsing.ecb_text),
     (schemas.ECB_WHOLE_NUMBERS, parsing.whole_number),
@@ -40,22 +43,23 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return rejected.distinct()
 
 
-def keyed_rows(raw: DataFrame) -> DataFrame:
+def keyed_rows(raw: DataFrame, months: Months = None) -> DataFrame:
     """The other raw rows, with the month as a date and all else still text."""
-    ids = [parsing.ecb_text(name) for name in ("loan_identifier", "borrower_identifier")]
     month_end = f"day(date_add({MONTH}, 1)) = 1"
-    keyed = " AND ".join([month_end, *(f"{text} IS NOT NULL" for text in ids)])
-    return derive(raw, pool_cut_off_date=CUT_OFF).where(keyed)
+    keyed = " AND ".join([month_end, *(f"{parsing.ecb_text(name)} IS NOT NULL" for name in _IDS)])
+    likely = raw.where(mentions_month(MONTH, months, *(f"%m{mark}%Y" for mark in _SEPARATORS)))
+    return derive(likely, pool_cut_off_date=CUT_OFF).where(f"{keyed} AND {in_months(months)}")
 
 
-def typed_tape(raw: DataFrame) -> DataFrame:
+def typed_tape(raw: DataFrame, months: Months = None) -> DataFrame:
     """The canonical tape: each tranche's last delivery per month, if anything is outstanding."""
     fields = {name: read(name) for names, read in _READERS for name in names}
+    fields.update({name: name for name in _IDS})
     for balance in ("original_balance", "current_balance"):
         fields[balance] = f"coalesce({fields[balance]}, IF({balance} RLIKE '[A-Za-z]', 0, NULL))"
     fields["date_last_current"] = f"last_day({fields['date_last_current']})"
     fields["number_months_in_arrears"] = (
         f"IF({fields['arrears_balance']} <= 5, NULL, {fields['number_months_in_arrears']})"
     )
-    latest = top_row(keyed_rows(raw), ("loan_identifier", MONTH), "etl_row DESC")
+    latest = top_row(keyed_rows(raw, months), ("loan_identifier", MONTH), "etl_row DESC")
     return project(latest, MONTH, **fields).where("current_balance > 0 OR retained_amount > 0")

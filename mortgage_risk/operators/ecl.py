@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from mortgage_risk.functions.numbers import finite, is_finite
+from mortgage_risk.functions.numbers import finite
 from mortgage_risk.functions.sql import first_match
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators.relational import derive, project
@@ -18,12 +18,12 @@ EXPECTED_CREDIT_LOSS = """
     stage INT, ead DOUBLE, pd DOUBLE, lgd DOUBLE, ecl DOUBLE
 """
 
-# The projection for the year ``period``. As calibrated, the annuity compounds a monthly rate over
-# a term in years.
+# The exposure in the year ``period``. As calibrated, the annuity compounds a monthly rate over a
+# term in years.
 _LINEAR = "greatest(0, balance * (1 - try_divide(period, remaining_term)))"
-_AT_MATURITY = "pow(1 + rate / 1200, remaining_term)"
-_AT_PERIOD = "pow(1 + rate / 1200, least(period, remaining_term))"
-_ANNUITY = f"try_divide(balance * ({_AT_MATURITY} - {_AT_PERIOD}), {_AT_MATURITY} - 1)"
+_ANNUITY = """balance * (1 - try_divide(
+    pow(1 + rate / 1200, least(period, remaining_term)) - 1,
+    pow(1 + rate / 1200, remaining_term) - 1))"""
 _EXPOSURE = first_match(
     [
         ("payment_type = 2 OR payment_type = 1 AND rate = 0", _LINEAR),
@@ -31,8 +31,6 @@ _EXPOSURE = first_match(
         ("payment_type = 6", "IF(period <= remaining_term, balance, 0)"),
     ]
 )
-_MARGINAL_PD = "pd / 100 * pow(1 - pd / 100, period)"
-_DISCOUNT = "pow(1 + rate / 100, -period)"
 
 
 def term_structure(staged: DataFrame, lgd: str = "lgd_weighted") -> DataFrame:
@@ -44,26 +42,33 @@ def term_structure(staged: DataFrame, lgd: str = "lgd_weighted") -> DataFrame:
         MONTH,
         "loan_identifier",
         "period",
-        marginal_pd=_MARGINAL_PD,
+        marginal_pd="pd / 100 * pow(1 - pd / 100, period)",
         ead=_EXPOSURE,
-        discount=_DISCOUNT,
+        discount="pow(1 + rate / 100, -period)",
         loss=f"marginal_pd * {lgd} / 100 * ead * discount",
     )
     return derive(terms, **{name: finite(name) for name in ("ead", "discount", "loss")})
 
 
+def _lifetime_exposure() -> str:
+    """The sum over all years of exposure times survival times discount.
+
+    It is folded within the row from the last year back, by Horner's rule, so the projection
+    multiplies no rows and needs no shuffle. Like ``sum``, it skips the undefined years and is null
+    when all are.
+    """
+    carried = "try_divide(later * (100 - pd), 100 + rate)"
+    repaid_in = "IF(balance > 0 AND remaining_term > 0, remaining_term, NULL)"
+    years = f"sequence(least({repaid_in}, {HORIZON}), 0, -1)"
+    folded = f"""aggregate({years}, 0D,
+        (later, period) -> coalesce(nanvl({_EXPOSURE}, 0D), 0) + coalesce({carried}, 0))"""
+    return f"IF(payment_type IN (1, 2, 6) AND rate IS NOT NULL, {folded}, NULL)"
+
+
 def with_expected_credit_loss(
     staged: DataFrame, portfolios: Portfolios, lgd: str = "lgd_weighted"
 ) -> DataFrame:
-    """Add ``ead`` and ``ecl``, and set ``lgd`` to the column that they were priced with.
-
-    The lifetime loss is folded within the row, so the projection multiplies no rows and needs no
-    shuffle. Like ``sum``, the fold skips undefined years and is null when all are.
-    """
-    yearly = f"{_MARGINAL_PD} * {lgd} / 100 * {_EXPOSURE} * {_DISCOUNT}"
-    lifetime = f"""aggregate(
-        transform(sequence(0, {HORIZON}), period -> {yearly}), double(NULL),
-        (so_far, loss) -> IF({is_finite("loss")}, coalesce(so_far, 0) + loss, so_far))"""
+    """Add ``ead`` and ``ecl``, and set ``lgd`` to the column that they were priced with."""
     priced = per_portfolio(
         portfolios,
         lambda p: "pd = 100 AND remaining_term > 0" if p.prices_own_defaults_only else "TRUE",
@@ -71,7 +76,7 @@ def with_expected_credit_loss(
     loss = first_match(
         [
             ("stage = 1", f"pd / 100 * {lgd} / 100 * balance"),
-            ("stage = 2", lifetime),
+            ("stage = 2", f"pd / 100 * {lgd} / 100 * {_lifetime_exposure()}"),
             (priced, f"{lgd} / 100 * balance"),
         ]
     )

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from mortgage_risk.functions import parsing
+from mortgage_risk.functions.months import Months, in_months, mentions_month
 from mortgage_risk.functions.numbers import EXACT
 from mortgage_risk.functions.sql import first_match, is_in, literal, look_up
 from mortgage_risk.keys import MONTH, TRANCHE_MONTH
@@ -22,13 +23,22 @@ from mortgage_risk.sources.parameters import ModelParameters
 FIXED_RATE_TYPES = ("FXRL", "FXPR", "FLCF")
 FLOATING_RATE_TYPES = ("FLIF", "FINX", "CAPP", "FLFL", "FLCA")
 
-# Portfolio A's files start with YYYYMM; portfolio B's hold YYYY_MM further on.
-_NAMED_FOR_A = "etl_source_file RLIKE '^[0-9]{6}'"
-FILE_PORTFOLIO = f"IF({_NAMED_FOR_A}, 'A', 'B')"
-FILE_POOL = f"substr(etl_source_file, IF({_NAMED_FOR_A}, 18, 38), 3)"
-FILE_MONTH = f"""last_day(IF({_NAMED_FOR_A},
-    {parsing.year_month("left(etl_source_file, 6)", separator="")},
-    {parsing.year_month("substr(etl_source_file, 42, 7)", separator="_")}))"""
+# A name that starts with six digits is portfolio A's. Each portfolio's names hold the pool and the
+# month at fixed places.
+FILE_PORTFOLIO = "IF(etl_source_file RLIKE '^[0-9]{6}', 'A', 'B')"
+_POOLS = {"A": "substr(etl_source_file, 18, 3)", "B": "substr(etl_source_file, 38, 3)"}
+_MONTHS = {
+    "A": parsing.month_within("etl_source_file", position=1, separator=""),
+    "B": parsing.month_within("etl_source_file", position=42, separator="_"),
+}
+
+
+def _from_name(places: dict[str, str], portfolio: str | None = None) -> str:
+    rules = ((f"{FILE_PORTFOLIO} = {literal(name)}", place) for name, place in places.items())
+    return places[portfolio] if portfolio else first_match(rules)
+
+
+FILE_MONTH = _from_name(_MONTHS)
 
 _TAPE_FIELDS = """
     borrowers_employment_status INT, purpose INT, payment_type INT,
@@ -74,15 +84,22 @@ _DATES = (
 )
 
 
-def filed_rows(raw: DataFrame, portfolio: str | None = None) -> DataFrame:
-    """The raw rows that name a tranche, with portfolio, month and pool from their file's name."""
-    filed = derive(
-        raw, portfolio=FILE_PORTFOLIO, pool_cut_off_date=FILE_MONTH, pool_identifier=FILE_POOL
-    )
-    wanted = f"portfolio = {literal(portfolio)}" if portfolio else "TRUE"
-    return filed.where(
-        f"{wanted} AND {MONTH} IS NOT NULL AND {parsing.esma_id_present('loan_identifier')}"
+def dated_rows(raw: DataFrame, portfolio: str | None = None, months: Months = None) -> DataFrame:
+    """The raw rows with a readable file name, and the portfolio, month and pool that it gives."""
+    if portfolio:
+        raw = raw.where(f"{FILE_PORTFOLIO} = {literal(portfolio)}")
+    dated = derive(
+        raw.where(mentions_month("etl_source_file", months, "%Y%m", "%Y_%m")),
+        portfolio=literal(portfolio) if portfolio else FILE_PORTFOLIO,
+        pool_cut_off_date=_from_name(_MONTHS, portfolio),
+        pool_identifier=_from_name(_POOLS, portfolio),
     )
+    return dated.where(f"{MONTH} IS NOT NULL AND {in_months(months)}")
+
+
+def filed_rows(raw: DataFrame, portfolio: str | None = None, months: Months = None) -> DataFrame:
+    """The ``dated_rows`` that name a tranche."""
+    return dated_rows(raw.where(parsing.esma_id_present("loan_identifier")), portfolio, months)
 
 
 def _latest_loans(loans: DataFrame) -> DataFrame:
@@ -134,12 +151,11 @@ def _net_of_deposit(balance: str) -> str:
 
 def _typed_fields(parameters: ModelParameters, read_date: Callable[[str], str]) -> dict[str, str]:
     """The conversions that both portfolios share, by canonical column."""
-    codes = parameters.grid("esma_code")
     rate = parsing.number("current_interest_rate")
     margin = parsing.number("current_interest_rate_margin")
     return {
         **{
-            name: look_up(codes.get(name, {}), name, result_type="INT")
+            name: look_up(parameters.codes(name), name, result_type="INT")
             for name in (*schemas.ESMA_LOAN_CODES, *schemas.ESMA_COLLATERAL_CODES)
         },
         **{name: parsing.whole_number(name) for name in _WHOLE_NUMBERS},

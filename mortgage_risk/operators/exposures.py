@@ -74,7 +74,9 @@ def live_tranches(tape: DataFrame, portfolios: Portfolios) -> DataFrame:
     The guarantee leaves the lender a tenth of the original loan to bear. Interest is charged on
     the net balance less the undrawn amount once more, as the model was calibrated.
     """
-    live = per_portfolio(portfolios, lambda p: "account_status <> 4" if p.drops_redeemed else "TRUE")
+    live = per_portfolio(
+        portfolios, lambda p: "account_status <> 4" if p.drops_redeemed else "TRUE"
+    )
     drawn, monthly_rate = "(balance - undrawn)", "(current_interest_rate / 1200)"
     paydown = f"greatest(0, payment_due - {drawn} * {monthly_rate})"
     return derive(

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from mortgage_risk.functions import parsing
 from mortgage_risk.functions.sql import first_match, literal, literals, look_up
-from mortgage_risk.operators.relational import derive, join_lookup, project, summarise, top_rows
+from mortgage_risk.operators.relational import (
+    derive,
+    join_lookup,
+    number_rows,
+    project,
+    summarise,
+    top_rows,
+)
 
 UNMAPPED = "Unknown / Unmapped"
 SAMPLE_RECORDS = 10
@@ -118,6 +125,19 @@ def read_extract(lines: DataFrame, base_name: str, columns: Sequence[str]) -> Da
     return align(split_lines(own, files(own)), {name: name for name in columns})
 
 
+def sheet_rows(lines: DataFrame) -> DataFrame:
+    """Files as the sheets of a workbook, with their rows numbered through all sheets."""
+    rows = project(
+        records(split_lines(lines, files(lines))),
+        "file_path",
+        "line_no",
+        sheet_name=r"regexp_extract(file_path, r'([^/]*)\.csv\z')",
+        headers="header",
+        cells="transform(fields, cell -> nullif(cell, ''))",
+    )
+    return number_rows(rows, ("file_path", "line_no"), "row_id").drop("file_path", "line_no")
+
+
 def with_table_names(described: DataFrame) -> DataFrame:
     """Name each file's table after its base name, made safe for a path and still distinct."""
     safe = "left(regexp_replace(lower(base_name), '[^a-z0-9_]', '_'), 100)"
@@ -194,7 +214,9 @@ def catalog(lines: DataFrame, described: DataFrame, tables: Mapping[str, str | N
         "place",
     )
     samples = summarise(
-        first_records, ["file_path"], sample="sort_array(collect_list(struct(place, fields))).fields"
+        first_records,
+        ["file_path"],
+        sample="sort_array(collect_list(struct(place, fields))).fields",
     )
     target = look_up(tables, "base_name", result_type="STRING")
     return project(

@@ -64,7 +64,7 @@ def with_finance_fields(provisions: DataFrame) -> DataFrame:
 
 
 def with_regulatory_fields(finance: DataFrame, portfolios: Portfolios) -> DataFrame:
-    """Add legal entity, ratings and reporting codes; ``ead`` and ``ecl`` now include off-balance."""
+    """Add legal entity, ratings and reporting codes; ``ead`` and ``ecl`` take in off-balance."""
     subsidiary = per_portfolio(portfolios, lambda p: is_in("pool_identifier", p.subsidiary_pools))
     pulled_down = "stage = 3 AND pd < 1"
     off_scale = f"nvl2(initial_pd, {DEFAULT_GRADE - 1}, {DEFAULT_GRADE})"

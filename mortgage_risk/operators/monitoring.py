@@ -28,9 +28,8 @@ def monthly_moves(tape: DataFrame, arrears: DataFrame) -> DataFrame:
     )
     later = f"OVER (PARTITION BY loan_identifier ORDER BY {MONTH})"
     to_state = f"IF(lead({MONTH}) {later} = next_month, lead(from_state) {later}, 'closed')"
-    moves = summarise(
-        derive(states, to_state=to_state), ("from_state", "to_state", "next_month"), moves="count(*)"
-    )
+    steps = derive(states, to_state=to_state)
+    moves = summarise(steps, ("from_state", "to_state", "next_month"), moves="count(*)")
     observed = moves.join(project(tape, next_month=MONTH).distinct(), "next_month", "left_semi")
     return summarise(observed, ("from_state", "to_state"), moves="sum(moves)")
 
@@ -62,13 +61,13 @@ def project_moves(moves: DataFrame, months: int) -> DataFrame:
     return moves.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
-def borrower_estimates(filed_loans: DataFrame) -> DataFrame:
+def borrower_estimates(dated_loans: DataFrame) -> DataFrame:
     """Per pool and month, the delivered rows and sketched counts of distinct borrowers.
 
     The count to date merges the monthly sketches instead of going back to the rows.
     """
     pool = ("portfolio", "pool_identifier")
-    rows = filed_loans.where(esma_id_present("borrower_identifier"))
+    rows = dated_loans.where(esma_id_present("borrower_identifier"))
     months = summarise(
         rows.selectExpr("etl_row", *pool, MONTH, "borrower_identifier").distinct(),
         (*pool, MONTH),

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mortgage_risk.functions.sql import literals
 from mortgage_risk.sources.scratch import materialize
 
 
@@ -114,13 +116,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], position: str) -> DataFra
             _place=f"monotonically_increasing_id() % {1 << 33}",
         )
     )
-    offsets = project(
-        summarise(ranged, ["_range"], size="count(*)"),
-        "_range",
-        _before="sum(size) OVER (ORDER BY _range) - size",
-    )
-    # One offset per partition.
-    numbered = derive(
-        ranged.join(F.broadcast(offsets), "_range"), **{position: "_before + _place + 1"}
-    )
-    return numbered.select(position, *rows.columns)
+    # One size per partition.
+    sizes = dict(summarise(ranged, ["_range"], size="count(*)").collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
+    number = f"array({literals(starts)})[_range] + _place"
+    return ranged.selectExpr(f"{number} AS {position}", *rows.columns)

@@ -19,7 +19,7 @@ from mortgage_risk.functions.numbers import (
 from mortgage_risk.functions.sql import first_match, literal, literals
 from mortgage_risk.keys import BORROWER_MONTH, MONTH, REPORT_DATE, TRANCHE, TRANCHE_MONTH
 from mortgage_risk.operators.relational import derive, project, summarise, top_rows
-from mortgage_risk.portfolios import Portfolios, per_portfolio, setting
+from mortgage_risk.portfolios import Portfolios, setting
 from mortgage_risk.sources.parameters import ModelParameters
 from mortgage_risk.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def _with_total_segment(rows: DataFrame) -> DataFrame:
 
 def _cost_pct(portfolios: Portfolios, parameters: ModelParameters, name: str) -> str:
     listed = f"100 * {parameters.constant('portfolio', name)}"
-    return per_portfolio(portfolios, lambda p: listed if p.cost_pct is None else literal(p.cost_pct))
+    return f"coalesce({setting(portfolios, 'cost_pct')}, {listed})"
 
 
 def portfolio_stats(
@@ -127,7 +127,9 @@ def portfolio_returns(
         net_coupon_pct=f"wa_coupon - {_cost_pct(portfolios, parameters, 'servicing_cost')}",
         loss_pct=percent("one_year_loss", "balance"),
         capital=f"rwa * {parameters.constant('portfolio', 'required_equity')}",
-        roe_after_loss_pct=percent(f"balance * (wa_coupon - {cost}) / 100 - one_year_loss", "capital"),
+        roe_after_loss_pct=percent(
+            f"balance * (wa_coupon - {cost}) / 100 - one_year_loss", "capital"
+        ),
     )
 
 

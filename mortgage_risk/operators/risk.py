@@ -150,6 +150,6 @@ def with_scenarios(
     return derive(
         exposures,
         **by_scenario,
-        lgd_weighted=" + ".join(f"{literal(share)} * lgd_{name}" for name, share in weights.items()),
+        lgd_weighted=" + ".join(f"{literal(weights[name])} * lgd_{name}" for name in weights),
         scenario_loss=f"{priced_pd} / 100 * lgd_weighted / 100 * balance",
     )

@@ -131,7 +131,9 @@ def _with_loan(tranches: DataFrame, loans: DataFrame, *columns: str) -> DataFram
     return join_lookup(each_tranche_once(tranches), once, ["nr_lnng"])
 
 
-def pooled_tranche_details(tranches: DataFrame, loans: DataFrame, pools: Sequence[int]) -> DataFrame:
+def pooled_tranche_details(
+    tranches: DataFrame, loans: DataFrame, pools: Sequence[int]
+) -> DataFrame:
     """The tranches of some pools, with a row for each of their rates, properties and deposits."""
     chosen = f"filter(pools.nr_pool, pool -> {is_in('pool', pools)})"
     rows = _with_loan(tranches.where(f"array_size({chosen}) > 0"), loans, "collaterals", "deposits")

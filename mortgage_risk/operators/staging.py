@@ -54,18 +54,19 @@ def with_initial_recognition(
     holder = per_portfolio(
         portfolios, lambda p: "borrower_identifier" if p.history_per_borrower else "''"
     )
-    keys = f"PARTITION BY {', '.join(TRANCHE)}, _holder"
-    so_far = f"ORDER BY {MONTH} ROWS UNBOUNDED PRECEDING"
+    whole_history = f"PARTITION BY {', '.join(TRANCHE)}, _holder"
+    by_month = f"ORDER BY {MONTH} ROWS UNBOUNDED PRECEDING"
+    so_far = f"OVER ({whole_history}, borrower_identifier {by_month})"
+    # The finer window comes first, so that its sort serves the other one too.
     rows = derive(
         derive(rows, _holder=holder),
-        first_month=f"first({MONTH}) OVER ({keys} {so_far})",
-        initial_pd=f"first(pd) OVER ({keys} {so_far})",
+        rate=f"coalesce(current_interest_rate, first(current_interest_rate, TRUE) {so_far})",
+        first_rate_month=f"min(nvl2(current_interest_rate, {MONTH}, NULL)) {so_far}",
     )
-    with_borrower = f"OVER ({keys}, borrower_identifier {so_far})"
     rows = derive(
         rows,
-        rate=f"coalesce(current_interest_rate, first(current_interest_rate, TRUE) {with_borrower})",
-        first_rate_month=f"min(nvl2(current_interest_rate, {MONTH}, NULL)) {with_borrower}",
+        first_month=f"min({MONTH}) OVER ({whole_history})",
+        initial_pd=f"min_by(pd, {MONTH}) OVER ({whole_history})",
     )
     return derive(
         rows.where("_new").drop("_new", "_holder"),

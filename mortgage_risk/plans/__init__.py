@@ -20,6 +20,7 @@ from mortgage_risk.plans.audits import (
     tape_sample,
 )
 from mortgage_risk.plans.close import close_months, month_end_close, month_end_close_restart
+from mortgage_risk.plans.landing import read_insurance_sheets, read_source_lines
 from mortgage_risk.plans.loads import (
     ecb_tape_load,
     esma_assemble,
@@ -208,6 +209,8 @@ __all__ = [
     "probability_of_default",
     "purchase_pool_summary",
     "quarterly_risk_report",
+    "read_insurance_sheets",
+    "read_source_lines",
     "register_flags_asof",
     "regulatory_feed",
     "revised_provision_run",

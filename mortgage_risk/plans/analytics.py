@@ -12,7 +12,7 @@ from mortgage_risk.functions.months import in_months, month_end
 from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators import arrears, challengers, connections, esma, macro, monitoring
-from mortgage_risk.plans.book import arrears_tape, esma_deliveries, tape_b
+from mortgage_risk.plans.deliveries import arrears_tape, esma_deliveries, tape_b
 from mortgage_risk.plans.parallel import together
 from mortgage_risk.portfolios import B
 from mortgage_risk.sources.inputs import Inputs
@@ -27,7 +27,7 @@ def connected_borrowers(
     inputs = Inputs(spark, data_dir)
     assembled = esma.assemble(*esma_deliveries(inputs, B.name))
     holdings = assembled.select("borrower_identifier", "property_identifier").distinct()
-    owed = tape_b(inputs).where(in_months([month])).select("borrower_identifier", "current_balance")
+    owed = tape_b(inputs, [month]).select("borrower_identifier", "current_balance")
     return connections.borrower_groups(
         *together(spark, partial(materialize, holdings), partial(materialize, owed))
     )
@@ -43,7 +43,7 @@ def roll_rate_projection(spark: SparkSession, data_dir: str, horizon: int = 12)
 def approx_borrower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct borrowers per pool, monthly and to date, from the raw deliveries."""
     loans = Inputs(spark, data_dir).table("esma_loans")
-    return monitoring.borrower_estimates(esma.filed_rows(loans))
+    return monitoring.borrower_estimates(esma.dated_rows(loans))
 
 
 def learned_arrears_model(
@@ -60,7 +60,8 @@ def learned_arrears_model(
     store = Store(spark, output_dir)
     trained_through = month_end(month, -challengers.OUTCOME_MONTHS)
     cases = challengers.arrears_cases(tape_b(Inputs(spark, data_dir)))
-    cases = materialize(cases.where(f"{MONTH} <= {literal(trained_through)} OR {in_months([month])}"))
+    used = f"{MONTH} <= {literal(trained_through)} OR {in_months([month])}"
+    cases = materialize(cases.where(used))
     # Each fit gets a folder of its own, so that earlier scores can still be reproduced.
     path = store.path(f"arrears_model/{store.loaded_at:%Y%m%dT%H%M%S%f}")
     challengers.fit_arrears_model(cases, trained_through).save(path)

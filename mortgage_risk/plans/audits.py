@@ -11,7 +11,7 @@ from mortgage_risk.operators import audit, exposures
 from mortgage_risk.operators.arrears import arrears_list
 from mortgage_risk.operators.extracts import read_extract
 from mortgage_risk.operators.relational import union_all
-from mortgage_risk.plans.book import TAPES, arrears_tape, paired_b, tape_b
+from mortgage_risk.plans.deliveries import TAPES, arrears_tape, paired_b, tape_b
 from mortgage_risk.portfolios import PORTFOLIOS, B
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
@@ -46,7 +46,7 @@ def new_originations(
     """List the recently originated tranches on a month's tape, with their commitment."""
     inputs = Inputs(spark, data_dir)
     return union_all(
-        audit.originations(exposures.tag_tape(tape(inputs), name), month, since)
+        audit.originations(exposures.tag_tape(tape(inputs, [month]), name), since)
         for name, tape in TAPES.items()
     )
 

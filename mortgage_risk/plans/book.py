@@ -9,20 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from mortgage_risk.keys import TRANCHE_MONTH
-from mortgage_risk.operators import (
-    arrears,
-    ecb,
-    ecl,
-    energy,
-    esma,
-    exposures,
-    feeds,
-    macro,
-    registers,
-    risk,
-    staging,
-)
-from mortgage_risk.operators.relational import union_all
+from mortgage_risk.operators import arrears, ecl, energy, exposures, feeds, macro, risk, staging
+from mortgage_risk.plans.deliveries import TAPES
 from mortgage_risk.portfolios import PORTFOLIOS, Portfolios
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
@@ -54,48 +42,7 @@ PROVISION_INPUTS = (
     "initial_lifetime_pd",
     "lgd_weighted",
 )
-
-
-def esma_deliveries(inputs: Inputs, portfolio: str | None = None) -> list[DataFrame]:
-    """The filed loan rows and the filed collateral rows of one or all portfolios."""
-    return [
-        esma.filed_rows(inputs.table(name), portfolio) for name in ("esma_loans", "esma_collateral")
-    ]
-
-
-def tape_a(inputs: Inputs) -> DataFrame:
-    """Portfolio A's canonical tape."""
-    return ecb.typed_tape(inputs.table("ecb_tape"))
-
-
-def paired_b(inputs: Inputs) -> DataFrame:
-    """Portfolio B's deliveries as text, once per tranche and month."""
-    return esma.assemble_first_property(*esma_deliveries(inputs, "B"))
-
-
-def tape_b(inputs: Inputs) -> DataFrame:
-    """Portfolio B's canonical tape, without the arrears of earlier months."""
-    return esma.convert_b(paired_b(inputs), inputs.parameters)
-
-
-TAPES = {"A": tape_a, "B": tape_b}
-
-
-def arrears_tape(inputs: Inputs, portfolios: Portfolios, *more: str) -> DataFrame:
-    """The tape columns that the arrears list needs, and any ``more``, materialized."""
-    columns = dict.fromkeys((*arrears.TAPE_COLUMNS, *more))
-    tapes = (exposures.tag_tape(TAPES[p.name](inputs), p.name) for p in portfolios)
-    return materialize(union_all(tape.selectExpr(*columns) for tape in tapes))
-
-
-def insurance_register(inputs: Inputs) -> DataFrame:
-    """The building-insurance checks."""
-    return registers.insurance_register(inputs.table("insurance_sheets"))
-
-
-def forbearance_register(inputs: Inputs) -> DataFrame:
-    """The forbearance register after all delivered changes."""
-    return registers.forbearance_register(inputs.table("forbearance_changes"))
+_PRICED = ("stage", "ead", "lgd", "ecl")
 
 
 @dataclass
@@ -146,13 +93,14 @@ class Book:
         return arrears.tranche_streaks(self.tape)
 
     @cached_property
-    def macro_changes(self) -> DataFrame:
-        """The macro-economic changes per vintage."""
-        return macro.yearly_changes(self.inputs.table("macro_scenarios"))
+    def macro_factors(self) -> DataFrame:
+        """The PD factor and collateral indices per month."""
+        changes = macro.yearly_changes(self.inputs.table("macro_scenarios"))
+        return macro.factors(changes, self.inputs.parameters)
 
     @cached_property
     def exposures(self) -> DataFrame:
-        """Live tranches with borrower totals, past-due status, affordability and risk bands."""
+        """Live tranches with borrower totals, past-due status and affordability."""
         sources = {portfolio.past_due for portfolio in self.portfolios}
         rows = exposures.with_borrower_totals(
             exposures.live_tranches(self.tape, self.portfolios),
@@ -161,7 +109,7 @@ class Book:
         if "tranche_streak" in sources:
             rows = exposures.with_own_arrears(rows, self.arrears)
         rows = exposures.with_past_due(rows, self.portfolios)
-        return exposures.with_risk_bands(exposures.with_affordability(rows, self.portfolios))
+        return exposures.with_affordability(rows, self.portfolios)
 
     def labelled(self, rows: DataFrame) -> DataFrame:
         """Exposures with their energy labels."""
@@ -171,17 +119,15 @@ class Book:
 
     @cached_property
     def frequencies(self) -> DataFrame:
-        """Exposures with their foreclosure frequency."""
-        return risk.with_foreclosure_frequency(
-            self.labelled(self.exposures), self.inputs.parameters, self.portfolios
-        )
+        """Exposures with their risk bands and foreclosure frequency."""
+        banded = exposures.with_risk_bands(self.labelled(self.exposures))
+        return risk.with_foreclosure_frequency(banded, self.inputs.parameters, self.portfolios)
 
     @cached_property
     def risk(self) -> DataFrame:
         """Exposures with PD and LGD, on the base path and per scenario."""
         parameters = self.inputs.parameters
-        factors = macro.factors(self.macro_changes, parameters)
-        rows = risk.with_macro_factors(self.frequencies, factors, self.portfolios)
+        rows = risk.with_macro_factors(self.frequencies, self.macro_factors, self.portfolios)
         rows = risk.with_probability_of_default(rows, parameters, self.portfolios)
         rows = risk.with_loss_given_default(rows, parameters)
         return risk.with_scenarios(rows, parameters, self.portfolios)
@@ -204,7 +150,7 @@ class Book:
 
     def share_provisions(self) -> Book:
         """Materialize the provisions, before writing several outputs that are made from them."""
-        self.provisions = materialize(self.provisions)
+        self.provisions = materialize(self.provisions.selectExpr(*PROVISION_INPUTS, *_PRICED))
         return self
 
     @cached_property

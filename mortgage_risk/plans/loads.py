@@ -7,25 +7,23 @@ folder that lasts as long as the application. ``months`` limits a run to some mo
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mortgage_risk.functions.months import in_months
+from mortgage_risk.functions.months import Months, in_months
 from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH, TRANCHE_MONTH
 from mortgage_risk.operators import arrears, ecb, esma, extracts, macro, registers
-from mortgage_risk.operators.relational import conform, top_row
-from mortgage_risk.plans.book import Book, esma_deliveries, tape_a, tape_b
+from mortgage_risk.operators.relational import conform, join_lookup, top_row, union_all
+from mortgage_risk.plans.book import Book
+from mortgage_risk.plans.deliveries import esma_deliveries, tape_a, tape_b
 from mortgage_risk.plans.parallel import together
 from mortgage_risk.portfolios import B
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
 from mortgage_risk.sources.store import Store
 
-Months = Sequence[date] | None
-
 # The stored canonical tape of each portfolio.
 TAPE_TABLES = {"A": "ecb_tape_load", "B": "esma_tape_load"}
 
@@ -33,7 +31,7 @@ TAPE_TABLES = {"A": "ecb_tape_load", "B": "esma_tape_load"}
 def store_macro(inputs: Inputs, store: Store, vintages: Months = None) -> None:
     """Archive vintages for all countries, and store the model's changes for each."""
     scenarios = inputs.table("macro_scenarios")
-    write = partial(store.write_history, periods=vintages, partition_by=["scenario_date"])
+    write = partial(store.write_history, periods=vintages, period="scenario_date")
     together(
         inputs.spark,
         lambda: write("macro_archive", scenarios.distinct()),
@@ -45,7 +43,7 @@ def store_tape_a(inputs: Inputs, store: Store, months: Months = None) -> None:
     """Store portfolio A's canonical tape, and beside it all rows that had to be rejected."""
     together(
         inputs.spark,
-        lambda: store.write_history(TAPE_TABLES["A"], tape_a(inputs), months),
+        lambda: store.write_history(TAPE_TABLES["A"], tape_a(inputs, months), months),
         lambda: store.replace("ecb_tape_rejects", ecb.rejected_rows(inputs.table("ecb_tape"))),
     )
 
@@ -60,7 +58,7 @@ def store_tape_b(inputs: Inputs, store: Store, months: Months = None) -> None:
     name, history = TAPE_TABLES["B"], None
     if months is not None and store.has(name):
         history = store.read(name).where(f"NOT {in_months(months)}")
-    store.write_history(name, full_tape_b(tape_b(inputs).where(in_months(months)), history), months)
+    store.write_history(name, full_tape_b(tape_b(inputs, months), history), months)
 
 
 def merge_forbearance_changes(changes: DataFrame, store: Store) -> None:
@@ -72,9 +70,10 @@ def merge_forbearance_changes(changes: DataFrame, store: Store) -> None:
     """
     log = "forbearance_change_log"
     batch = registers.keyed_changes(changes)
-    store.append(log, batch.join(store.read(log), "change_id", "left_anti") if store.has(log) else batch)
+    unseen = batch.join(store.read(log), "change_id", "left_anti") if store.has(log) else batch
+    store.append(log, unseen)
     touched = batch.select(*registers.FORBEARANCE_KEY).distinct()
-    history = store.read(log).join(touched, touched.columns, "left_semi")
+    history = join_lookup(store.read(log), touched, registers.FORBEARANCE_KEY, "left_semi")
     store.upsert("forbearance_register", registers.forbearance_register(history), touched)
 
 
@@ -100,10 +99,15 @@ def esma_assemble(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Months = None
 ) -> DataFrame:
     """Pair the separately delivered ESMA loan and collateral files and store them as delivered."""
-    store = Store(spark, output_dir)
-    paired = esma.assemble(*esma_deliveries(Inputs(spark, data_dir)))
-    store.write_history("esma_assemble", paired, months, (MONTH, "portfolio"))
-    return store.read("esma_assemble")
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+
+    def store_portfolio(portfolio: str) -> DataFrame:
+        name = f"esma_assemble_{portfolio.lower()}"
+        paired = esma.assemble(*esma_deliveries(inputs, portfolio, months))
+        store.write_history(name, paired, months)
+        return store.read(name)
+
+    return union_all(together(spark, *(partial(store_portfolio, name) for name in TAPE_TABLES)))
 
 
 def esma_tape_load(
@@ -120,17 +124,17 @@ def esma_migration_load(
 ) -> DataFrame:
     """Rebuild portfolio A's canonical tape from the ESMA deliveries that replace its ECB feed."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    store.replace("esma_migration_assembled", esma.assemble(*esma_deliveries(inputs, "A")), [MONTH])
+    store.replace("esma_migration_assembled", esma.assemble(*esma_deliveries(inputs, "A")), MONTH)
     paired = top_row(store.read("esma_migration_assembled"), TRANCHE_MONTH, "property_identifier")
     tape = esma.with_earlier_arrears(esma.convert_a(paired, inputs.parameters))
-    store.replace("esma_migration_load", conform(tape, esma.TAPE_A), [MONTH])
+    store.replace("esma_migration_load", conform(tape, esma.TAPE_A), MONTH)
     return store.read("esma_migration_load")
 
 
 def insurance_register_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the workbook of building-insurance checks into one register, replacing the stored one."""
+    """Turn the workbook of building-insurance checks into one clean, stored register."""
     store = Store(spark, output_dir)
     register = registers.insurance_register(Inputs(spark, data_dir).table("insurance_sheets"))
     store.replace("insurance_register", conform(register, registers.INSURANCE_REGISTER))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators import arrears, exposures, macro, monitoring
 from mortgage_risk.operators.macro import SCENARIO_WEIGHTS
-from mortgage_risk.plans.book import Book, arrears_tape
+from mortgage_risk.plans.book import Book
+from mortgage_risk.plans.deliveries import arrears_tape
 from mortgage_risk.portfolios import SCENARIO_EDITIONS, A, B, Portfolio
 from mortgage_risk.sources.inputs import Inputs
 
@@ -46,8 +47,7 @@ def macro_series_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn macro-economic changes into the PD factor and the collateral index of each scenario."""
-    book = Book.at(spark, data_dir)
-    return macro.factors(book.macro_changes, book.inputs.parameters)
+    return Book.at(spark, data_dir).macro_factors
 
 
 def active_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,7 @@ def affordability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every exposure in the loan-to-value, affordability, term and rate-reset bands."""
-    return Book.at(spark, data_dir).exposures.selectExpr(
+    return exposures.with_risk_bands(Book.at(spark, data_dir).exposures).selectExpr(
         *LAYER_KEY,
         "ltv_band",
         "original_ltv_band",

@@ -10,18 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from mortgage_risk.functions import parsing
-from mortgage_risk.functions.months import in_months
+from mortgage_risk.functions.months import Months
 from mortgage_risk.functions.sql import is_in
 from mortgage_risk.operators import controls
 from mortgage_risk.operators.extracts import read_extract
 from mortgage_risk.operators.relational import union_all
-from mortgage_risk.plans.book import paired_b, tape_b
-from mortgage_risk.plans.loads import Months
+from mortgage_risk.plans.deliveries import paired_b, tape_b
 from mortgage_risk.plans.parallel import together
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.schemas import ESMA_COLLATERAL_CODES, ESMA_LOAN_CODES
 from mortgage_risk.sources.scratch import materialize
-from mortgage_risk.sources.store import Store
+from mortgage_risk.sources.store import Store, months_in
 
 # Nationality is checked for loans originated after this day.
 NATIONALITY_RULE_DATE = date(2025, 10, 31)
@@ -86,10 +85,12 @@ def policy_control_run(
 ) -> DataFrame:
     """Run all monthly controls, store their findings by month, and return one scorecard."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    tape = materialize(tape_b(inputs).where(in_months(months)).selectExpr(*controls.TAPE_COLUMNS))
+    tape = materialize(tape_b(inputs, months).selectExpr(*controls.TAPE_COLUMNS))
 
     def run(name: str, control: Control) -> tuple[str, DataFrame, str]:
-        store.write_history(name, control.find(tape, inputs), months)
+        # Naming the months clears the stored findings of those that now pass.
+        checked = months_in(tape) if months is None and store.has(name) else months
+        store.write_history(name, control.find(tape, inputs), checked)
         return name, store.read(name), control.weight
 
     findings = together(spark, *(partial(run, *entry) for entry in MONTHLY_CONTROLS.items()))
@@ -160,10 +161,10 @@ def bridge_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def cardinality_control(
     spark: SparkSession, data_dir: str, month: date = date(2026, 7, 31)
 ) -> DataFrame:
-    """Find keys that would multiply rows: several properties, doubled links, several collaterals."""
+    """Find the borrowers, collateral links and loans whose repeats would multiply rows."""
     inputs = Inputs(spark, data_dir)
     return controls.repeated_keys(
-        tape_b(inputs).where(in_months([month])),
+        tape_b(inputs, [month]),
         inputs.latest_load("bo_loans"),
         inputs.latest_load("mo_collateral"),
     )
@@ -172,11 +173,10 @@ def cardinality_control(
 def code_domain_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the coded fields of the raw tapes, and mark codes outside their allowed lists."""
     inputs = Inputs(spark, data_dir)
-    listed = inputs.parameters.grid("esma_code")
 
     def esma_tests(fields: tuple[str, ...]) -> dict[str, str]:
-        no_data = parsing.esma_no_data("code")
-        return {name: f"{no_data} OR {is_in('code', listed.get(name, ()))}" for name in fields}
+        no_data, listed = parsing.esma_no_data("code"), inputs.parameters.codes
+        return {name: f"{no_data} OR {is_in('code', listed(name))}" for name in fields}
 
     tests = {
         "ecb_tape": {"purpose": is_in("code", (*ECB_PURPOSES, *parsing.ECB_NO_DATA))},

@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mortgage_risk.functions.months import month_end
+from mortgage_risk.functions.months import Months, month_end
 from mortgage_risk.keys import REPORT_DATE
 from mortgage_risk.operators import ecl, feeds, registers, reports, staging
 from mortgage_risk.operators.relational import conform, summarise
-from mortgage_risk.plans.book import PROVISION_INPUTS, Book, forbearance_register
-from mortgage_risk.plans.loads import Months
+from mortgage_risk.plans.book import PROVISION_INPUTS, Book
+from mortgage_risk.plans.deliveries import forbearance_register
 from mortgage_risk.plans.model import LAYER_KEY
 from mortgage_risk.portfolios import A
 from mortgage_risk.sources.scratch import materialize
@@ -25,7 +25,7 @@ MOVEMENT_END = date(2026, 6, 30)
 def publish(store: Store, name: str, rows: DataFrame, months: Months = None) -> None:
     """Write a history by report date: the month-ends after the calculated ``months``."""
     report_dates = None if months is None else [month_end(month, 1) for month in months]
-    store.write_history(name, rows, report_dates, [REPORT_DATE])
+    store.write_history(name, rows, report_dates, REPORT_DATE)
 
 
 def store_provisions(book: Book, store: Store, months: Months = None) -> None:
@@ -68,7 +68,7 @@ def expected_credit_loss(
 
 
 def ecl_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Project each stage-2 tranche year by year: marginal PD, exposure, discount factor and loss."""
+    """Project each stage-2 tranche year by year: marginal PD, exposure, discount and loss."""
     return ecl.term_structure(Book.at(spark, data_dir).staged)
 
 
@@ -110,7 +110,8 @@ def loan_tape_export(
     store = Store(spark, output_dir)
     book = Book.at(spark, data_dir, carry=reports.LOAN_TAPE_INPUTS)
     rows = registers.with_forbearance(book.reported, forbearance_register(book.inputs), REPORT_DATE)
-    publish(store, "loan_tape", conform(reports.with_loan_tape_fields(rows), reports.LOAN_TAPE), months)
+    tape = conform(reports.with_loan_tape_fields(rows), reports.LOAN_TAPE)
+    publish(store, "loan_tape", tape, months)
     written = store.read("loan_tape")
     totals = summarise(written, (REPORT_DATE, "portfolio"), ead="sum(ead)", ecl="sum(ecl)")
     store.replace("loan_tape_totals", totals)
@@ -126,7 +127,8 @@ def ecl_movement(
 ) -> DataFrame:
     """Roll the provision forward into additions and releases, and check that they explain it."""
     store = Store(spark, output_dir)
-    store.replace("ecl_movement", reports.ecl_movement(Book.at(spark, data_dir).finance, start, end))
+    finance = Book.at(spark, data_dir).finance
+    store.replace("ecl_movement", reports.ecl_movement(finance, start, end))
     movement = store.read("ecl_movement")
     store.replace("ecl_movement_totals", reports.movement_totals(movement))
     unreconciled = store.read("ecl_movement_totals").first().unreconciled

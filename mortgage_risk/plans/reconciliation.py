@@ -1,4 +1,4 @@
-"""Views of portfolio B's source systems, and checks of the delivered tapes against their sources."""
+"""Views of portfolio B's source systems, and checks of the delivered tapes against them."""
 
 from __future__ import annotations
 
@@ -7,12 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mortgage_risk.functions.months import in_months
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators import esma, reconcile, source_systems
 from mortgage_risk.operators.extracts import read_extract
 from mortgage_risk.operators.relational import conform
-from mortgage_risk.plans.book import esma_deliveries, tape_a, tape_b
+from mortgage_risk.plans.deliveries import esma_deliveries, tape_a, tape_b
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
 from mortgage_risk.sources.snapshots import daily_loads
@@ -22,7 +21,7 @@ RECONCILED_MONTH = date(2026, 8, 31)
 
 
 def _month_of_tape(spark: SparkSession, data_dir: str, month: date) -> DataFrame:
-    return tape_b(Inputs(spark, data_dir)).where(in_months([month]))
+    return tape_b(Inputs(spark, data_dir), [month])
 
 
 def tape_from_sources(
@@ -84,7 +83,7 @@ def feed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_loan_view(
     spark: SparkSession, data_dir: str, pools: Sequence[int] = (471, 472)
 ) -> DataFrame:
-    """Show the back office's current tranches in some pools, with rates, properties and deposits."""
+    """Show the current tranches of some pools, with their rates, properties and deposits."""
     inputs = Inputs(spark, data_dir)
     return source_systems.pooled_tranche_details(
         inputs.latest_load("bo_tranches"), inputs.latest_load("bo_loans"), pools
@@ -116,7 +115,8 @@ def new_applications_report(
 ) -> DataFrame:
     """Report recent applications with their new credit, latest status and what is booked."""
     inputs = Inputs(spark, data_dir)
-    applications = source_systems.new_applications(inputs.latest_load("mo_applications"), start, end)
+    current = inputs.latest_load("mo_applications")
+    applications = source_systems.new_applications(current, start, end)
     tape = tape_b(inputs).selectExpr(
         MONTH, "loan_identifier", "borrower_identifier", "current_balance", "retained_amount"
     )

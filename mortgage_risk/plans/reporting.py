@@ -11,7 +11,8 @@ from mortgage_risk.functions import parsing
 from mortgage_risk.keys import REPORT_DATE
 from mortgage_risk.operators import esma, exposures, macro, reconcile, reports
 from mortgage_risk.operators.relational import union_all
-from mortgage_risk.plans.book import Book, esma_deliveries
+from mortgage_risk.plans.book import Book
+from mortgage_risk.plans.deliveries import esma_deliveries
 from mortgage_risk.plans.parallel import together
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.snapshots import latest_load
@@ -81,7 +82,8 @@ def arrears_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def largest_borrowers(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the largest borrowers of each portfolio and month, to watch concentration."""
     book = Book.at(spark, data_dir)
-    return reports.largest_borrowers(exposures.live_tranches(book.delivered, book.portfolios), count)
+    live = exposures.live_tranches(book.delivered, book.portfolios)
+    return reports.largest_borrowers(live, count)
 
 
 def approx_ltv_quantiles(
@@ -106,7 +108,7 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     book = Book.at(spark, data_dir)
     deposit = parsing.number("deposit_amount")
     delivered = f"{parsing.number('current_balance')} - coalesce({deposit}, 0)"
-    assembled = esma.assemble(*esma_deliveries(book.inputs))
+    assembled = esma.assemble(*esma_deliveries(book.inputs, portfolio=None))
     live = exposures.live_tranches(book.tape, book.portfolios)
     return union_all(
         [

@@ -12,7 +12,8 @@ from mortgage_risk.keys import MONTH
 from mortgage_risk.operators import ecl, feeds, reconcile, registers, reports, staging
 from mortgage_risk.operators.relational import conform, derive, union_all
 from mortgage_risk.plans import provisions
-from mortgage_risk.plans.book import Book, forbearance_register, insurance_register, tape_b
+from mortgage_risk.plans.book import Book
+from mortgage_risk.plans.deliveries import forbearance_register, insurance_register, tape_b
 from mortgage_risk.plans.parallel import together
 from mortgage_risk.portfolios import B
 from mortgage_risk.sources.inputs import Inputs
@@ -148,10 +149,11 @@ def stage_reason_summary(
     spark: SparkSession, data_dir: str, since: date = SWITCH_MONTH
 ) -> DataFrame:
     """Total portfolio B's tranches, exposure and provision by revised stage and its reason."""
-    return reports.stage_reasons(_reported(_revised_provisions(Book.at(spark, data_dir, [B]), since)))
+    book = Book.at(spark, data_dir, [B])
+    return reports.stage_reasons(_reported(_revised_provisions(book, since)))
 
 
 def insurance_stage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the provisions of borrowers without proof of insurance, and the stage they would take."""
+    """Show the provisions of borrowers without proof of insurance, and their stage to be."""
     book = Book.at(spark, data_dir)
     return registers.uninsured_provisions(insurance_register(book.inputs), book.finance)

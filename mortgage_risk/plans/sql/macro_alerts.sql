@@ -1,10 +1,10 @@
 WITH series AS (
     SELECT DISTINCT
         scenario_date, reference_date,
-        nullif(unemployment_rate_hist_m, 'nan') AS jobless_m,
-        nullif(unemployment_rate_hist_q, 'nan') AS jobless_q,
-        nullif(inflation_rate_hist_q, 'nan') AS inflation,
-        nullif(mortgage_interest_rate_hist_m, 'nan') AS rate
+        if(isnan(unemployment_rate_hist_m), NULL, unemployment_rate_hist_m) AS jobless_m,
+        if(isnan(unemployment_rate_hist_q), NULL, unemployment_rate_hist_q) AS jobless_q,
+        if(isnan(inflation_rate_hist_q), NULL, inflation_rate_hist_q) AS inflation,
+        if(isnan(mortgage_interest_rate_hist_m), NULL, mortgage_interest_rate_hist_m) AS rate
     FROM macro_scenarios
     WHERE tnc_country = 'NLD'
 ), changes AS (

@@ -53,6 +53,11 @@ class ModelParameters:
         """The numbers of a set with one key."""
         return {key: row[""] for key, row in self.grid(parameter_set).items() if "" in row}
 
+    def codes(self, field: str) -> dict[str, int]:
+        """The ECB number of each four-letter ESMA code of a field."""
+        numbers = self.grid("esma_code").get(field, {})
+        return {code: round(number) for code, number in numbers.items()}
+
     def texts(self, parameter_set: str) -> dict[str, str | None]:
         """Every key of a set with its text."""
         return {e.key1: e.text_value for e in self._entries if e.parameter_set == parameter_set}

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from mortgage_risk.functions.months import in_months
+from mortgage_risk.functions.months import Months, in_months
 from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH
 from mortgage_risk.sources.files import Location
 from mortgage_risk.sources.scratch import materialize, scratch_folder
 
 STAMPS = ("loaded_at", "loaded_by")
+# Enough for months to rarely share one; adaptive execution merges and splits them by size.
+_WRITE_BUCKETS = 256
+
+
+def months_in(rows: DataFrame) -> list[date]:
+    """The months that occur in a table, which the calendar keeps few."""
+    return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
+
+
+def _by_period(rows: DataFrame, period: str) -> DataFrame:
+    """Gather a small period into one file, and split a large one over many tasks."""
+    return rows.hint("rebalance", _WRITE_BUCKETS, period)
 
 
 class Store:
@@ -59,35 +70,32 @@ class Store:
         folders = Location(self.spark, self.path(name)).names()
         return [date.fromisoformat(folder.split("=")[1]) for folder in folders if "=" in folder]
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace a table in full."""
+    def replace(self, name: str, rows: DataFrame, period: str | None = None) -> None:
+        """Replace a table in full, partitioned by a date column if one is given."""
         stamped = self._stamped(rows)
         self._record_schema(name, stamped.schema)
-        self._overwrite(name, stamped, partition_by, "static")
+        writer = _by_period(stamped, period).write.partitionBy(period) if period else stamped.write
+        writer.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite")
 
     def write_history(
-        self,
-        name: str,
-        rows: DataFrame,
-        periods: Collection[date] | None = None,
-        partition_by: Sequence[str] = (MONTH,),
+        self, name: str, rows: DataFrame, periods: Months = None, period: str = MONTH
     ) -> None:
         """Replace some periods of a history and leave the others untouched.
 
-        The first of ``partition_by`` holds the period. Only ``periods`` are written, by default
-        all, and a stored one that no longer has rows is emptied.
+        Only ``periods`` are written, and a stored one that no longer has rows is emptied. Without
+        a list, the periods found in ``rows`` are replaced.
         """
-        period = partition_by[0]
-        stored = set(self.periods(name))
-        if periods is not None:
-            rows = rows.where(in_months(periods, period))
-            stored &= set(periods)
-        stamped = self._stamped(rows)
+        stamped = self._stamped(rows.where(in_months(periods, period)))
         self._require_schema(name, stamped.schema)
-        written = Observation() if stored else None
-        self._overwrite(name, stamped, partition_by, "dynamic", written)
-        for emptied in stored.difference(written.get["periods"] if written else ()):
-            self._empty(f"{self.path(name)}/{period}={emptied}", stamped.drop(*partition_by))
+        replaced = set(periods or ()).intersection(self.periods(name))
+        rows, written = _by_period(stamped, period), Observation()
+        if replaced:
+            rows = rows.observe(written, F.collect_set(period).alias("periods"))
+        writer = rows.write.partitionBy(period).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(name), "overwrite")
+        for emptied in replaced.difference(written.get["periods"] if replaced else ()):
+            nothing = stamped.drop(period).limit(0)
+            nothing.write.parquet(f"{self.path(name)}/{period}={emptied}", "overwrite")
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, number: int) -> None:
         """Replace one numbered partition of a table, without moving the rows between tasks."""
@@ -111,7 +119,7 @@ class Store:
             stored = self.read(name)
             touched = rows.unionByName(stored.join(keys, keys.columns, "left_semi"))
             rows = rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
-        months = sorted(row[0] for row in touched.select(MONTH).distinct().collect())
+        months = months_in(touched)
         self.write_history(name, rows, months)
         return months
 
@@ -127,29 +135,6 @@ class Store:
             f"{literal(self.author)} AS loaded_by",
         )
 
-    def _overwrite(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str],
-        mode: str,
-        written: Observation | None = None,
-    ) -> None:
-        if partition_by:
-            # Gathers a small partition into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        if written:
-            rows = rows.observe(written, F.expr(f"collect_set({partition_by[0]}) AS periods"))
-        writer = rows.write.option("partitionOverwriteMode", mode)
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
-
-    def _empty(self, partition: str, like: DataFrame) -> None:
-        inner = [name for name in Location(self.spark, partition).names() if "=" in name]
-        for name in inner:
-            self._empty(f"{partition}/{name}", like)
-        if not inner:
-            like.limit(0).write.parquet(partition, mode="overwrite")
-
     def _schema_file(self, name: str) -> Location:
         return Location(self.spark, f"{self.root}/_schemas/{name}.json")
 

@@ -17,7 +17,7 @@ from mortgage_risk.operators import ecb, esma
 from mortgage_risk.operators.arrears import MATERIAL_AMOUNT
 from mortgage_risk.operators.relational import derive, project, summarise, union_all
 from mortgage_risk.sources.inputs import Inputs
-from mortgage_risk.sources.store import Store
+from mortgage_risk.sources.store import Store, months_in
 from mortgage_risk.streaming.sinks import BatchLog, drain
 
 _TRANCHE = ("loan_identifier",)
@@ -90,8 +90,7 @@ def stream_delivery_match(
         return project(filed, *_TRANCHE, *_DELIVERY, **{arrival: "etl_updated"})
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = arrivals.write(_first_arrivals(batch), batch_id)
-        months = [row[0] for row in arrived.select(MONTH).distinct().collect()]
+        months = months_in(arrivals.write(_first_arrivals(batch), batch_id))
         counts.write(delivery_counts(arrivals.entries().where(in_months(months))), batch_id)
 
     both = union_all([side("esma_loans", "loan_at"), side("esma_collateral", "collateral_at")])
