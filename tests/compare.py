@@ -55,7 +55,7 @@ def assert_tables(actual: pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
 
     def layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
-        return [(field.name, getattr(field.type, "value_type", field.type)) for field in table.schema]
+        return [(f.name, getattr(f.type, "value_type", f.type)) for f in table.schema]
 
     def rows(table: pa.Table) -> Iterable[Sequence]:
         return zip(*(column.to_pylist() for column in table.columns))
