@@ -11,14 +11,9 @@ from mortgage_risk.functions.sql import Value, literals
 EXACT = "DECIMAL(28,12)"
 
 
-def is_finite(value: str) -> str:
-    """True unless the value is infinite or NaN, which Spark sorts above infinity."""
-    return f"(abs({value}) < double('inf'))"
-
-
 def finite(value: str) -> str:
-    """The value, or null when it is infinite or NaN."""
-    return f"IF({is_finite(value)}, {value}, NULL)"
+    """The value, or null when it is infinite or NaN, which Spark sorts above infinity."""
+    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
 
 
 def exact(value: str) -> str:
@@ -41,6 +36,11 @@ def total(value: str, where: str = "TRUE") -> str:
     return f"coalesce(sum(IF({where}, {value}, NULL)), 0)"
 
 
+def settled_sum(amount: str) -> str:
+    """Aggregate: a sum cleared of binary noise, so amounts that cancel give zero in any order."""
+    return f"round(sum({amount}), 7)"
+
+
 def weighted_average(value: str, weight: str) -> str:
     """Aggregate: the weighted mean. Rows without a value keep their weight in the divisor."""
     return f"try_divide(sum(({value}) * ({weight})), sum({weight}))"

@@ -44,20 +44,16 @@ def iso_date(text: str) -> str:
     return _read(text, f"{_YEAR}-{_TWO}-{_TWO}", text, "DATE")
 
 
-def _rearranged_date(text: str, pattern: str, iso_order: str) -> str:
-    """The date that a pattern's groups spell. Other text takes the last branch, which has none."""
-    return f"try_cast(regexp_replace({text}, r'(?s)^{pattern}|.+', '{iso_order}') AS DATE)"
-
-
 def day_first_date(text: str, separators: str = "-") -> str:
     """A date written DD-MM-YYYY, with any of the given separators."""
-    parts = f"[{separators}]".join(f"({part})" for part in (_TWO, _TWO, _YEAR))
-    return _rearranged_date(text, rf" *{parts} *\z", "$3-$2-$1")
+    parts = (f"substr(trim({text}), {place})" for place in ("7, 4", "4, 2", "1, 2"))
+    pattern = f"[{separators}]".join((_TWO, _TWO, _YEAR))
+    return _read(text, pattern, f"concat_ws('-', {', '.join(parts)})", "DATE")
 
 
 def compact_date(text: str) -> str:
     """A date written YYYYMMDD."""
-    return _rearranged_date(text, rf"({_YEAR})({_TWO})({_TWO})\z", "$1-$2-$3")
+    return iso_date(f"regexp_replace({text}, '^(....)(..)', '$1-$2-')")
 
 
 def year_month(text: str) -> str:
@@ -65,10 +61,15 @@ def year_month(text: str) -> str:
     return _read(text, f"{_YEAR}-{_TWO}", text, "DATE")
 
 
-def month_within(text: str, position: int, separator: str) -> str:
-    """The last day of a month written YYYY, separator, MM at a fixed place in a longer text."""
-    pattern = f".{{{position - 1}}}({_YEAR}){separator}({_TWO}).*"
-    return f"last_day({_rearranged_date(text, pattern, '$1-$2')})"
+def holds_month(text: str, position: int, separator: str) -> str:
+    """True when a longer text has a month, written YYYY, separator, MM, at a fixed place."""
+    return f"({text} RLIKE '(?s)^.{{{position - 1}}}{_YEAR}{separator}(?:0[1-9]|1[0-2])')"
+
+
+def month_at(text: str, position: int, separator: str) -> str:
+    """The last day of that month, for text that ``holds_month``."""
+    spelled = f"substr({text}, {position}, {6 + len(separator)})"
+    return f"last_day(try_cast(overlay({spelled} PLACING '-' FROM 5 FOR {len(separator)}) AS DATE))"
 
 
 def ecb_text(text: str) -> str:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from mortgage_risk.functions.months import month_index, months_from, shift_month_end
+from mortgage_risk.functions.numbers import percent, settled_sum
 from mortgage_risk.functions.sql import first_match
 from mortgage_risk.keys import BORROWER_MONTH, MONTH, TRANCHE, TRANCHE_MONTH
 from mortgage_risk.operators.relational import (
@@ -69,15 +70,15 @@ def _with_amounts(tape: DataFrame, portfolios: Portfolios, candidates: DataFrame
         tape.where(outstanding),
         BORROWER_MONTH,
         tranches="count(*)",
-        borrower_arrears="sum(arrears_balance)",
-        borrower_balance="sum(current_balance)",
+        borrower_arrears=settled_sum("arrears_balance"),
+        borrower_balance=settled_sum("current_balance"),
     )
     shared = setting(portfolios, "arrears_per_borrower")
     return derive(
         join_lookup(candidates.where(outstanding), borrowers, BORROWER_MONTH, "inner"),
         own_arrears=f"IF({shared}, arrears_balance / tranches, arrears_balance)",
-        total_arrears=f"IF({shared}, arrears_balance, round(borrower_arrears, 8))",
-        ratio="100 * arrears_balance / borrower_balance",
+        total_arrears=f"IF({shared}, arrears_balance, borrower_arrears)",
+        ratio=percent("arrears_balance", "borrower_balance"),
     )
 
 

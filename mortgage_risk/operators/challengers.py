@@ -42,8 +42,8 @@ _CASE_COLUMNS = (
 
 # A light penalty, which keeps the equations solvable when a feature never varies.
 _RIDGE = 1e-3
-# Regressors count as collinear below this determinant of their covariance.
-_SINGULAR = 1e-14
+# The share of the regressors' scale below which their variation is only rounding noise.
+_SINGULAR = 1e-12
 
 
 def _scaled(value: str, low: float, high: float) -> list[str]:
@@ -167,7 +167,8 @@ def fit_pd_factor(inflow: DataFrame, macro_changes: DataFrame) -> DataFrame:
         determinant = "var_pop(d_ur) * var_pop(d_ir) - pow(covar_pop(d_ur, d_ir), 2)"
         partial = f"""var_pop({other}) * covar_pop({own}, ln(inflow))
             - covar_pop(d_ur, d_ir) * covar_pop({other}, ln(inflow))"""
-        return f"IF({determinant} > {_SINGULAR}, ({partial}) / ({determinant}), NULL)"
+        noise = f"{_SINGULAR} * avg(d_ur * d_ur) * avg(d_ir * d_ir)"
+        return f"IF({determinant} > {noise}, ({partial}) / ({determinant}), NULL)"
 
     on_unemployment, on_rate = slope("d_ur", "d_ir"), slope("d_ir", "d_ur")
     fit = summarise(

@@ -168,7 +168,7 @@ def first_valuations(tape: DataFrame, all_loans: DataFrame) -> DataFrame:
     valuations = collateral_links(all_loans).where("bedr_vov IS NOT NULL")
     per_property = top_row(valuations.drop("nr_lnng"), ["vlgnr_ondrpnd"], earliest)
     links = collateral_links(latest_load(all_loans)).select("nr_lnng", "vlgnr_ondrpnd")
-    valued = join_lookup(links, per_property, ["vlgnr_ondrpnd"], "inner")
+    valued = join_lookup(links.distinct(), per_property, ["vlgnr_ondrpnd"], "inner")
     per_loan = project(
         top_row(valued, ["nr_lnng"], earliest), "bedr_vov", loan_number="string(nr_lnng)"
     )

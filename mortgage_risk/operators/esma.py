@@ -7,6 +7,7 @@ and pool a row belongs to.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -23,22 +24,35 @@ from mortgage_risk.sources.parameters import ModelParameters
 FIXED_RATE_TYPES = ("FXRL", "FXPR", "FLCF")
 FLOATING_RATE_TYPES = ("FLIF", "FINX", "CAPP", "FLFL", "FLCA")
 
-# A name that starts with six digits is portfolio A's. Each portfolio's names hold the pool and the
-# month at fixed places.
-FILE_PORTFOLIO = "IF(etl_source_file RLIKE '^[0-9]{6}', 'A', 'B')"
-_POOLS = {"A": "substr(etl_source_file, 18, 3)", "B": "substr(etl_source_file, 38, 3)"}
-_MONTHS = {
-    "A": parsing.month_within("etl_source_file", position=1, separator=""),
-    "B": parsing.month_within("etl_source_file", position=42, separator="_"),
-}
+
+class _FileName(NamedTuple):
+    """Expressions for the portfolio, pool and month that a row's file name gives."""
+
+    readable: str
+    portfolio: str
+    pool: str
+    month: str
 
 
-def _from_name(places: dict[str, str], portfolio: str | None = None) -> str:
-    rules = ((f"{FILE_PORTFOLIO} = {literal(name)}", place) for name, place in places.items())
-    return places[portfolio] if portfolio else first_match(rules)
+def _file_name(portfolio: str, test: str, pool_at: int, month_at: int, separator: str) -> _FileName:
+    return _FileName(
+        readable=f"{test} AND {parsing.holds_month('etl_source_file', month_at, separator)}",
+        portfolio=literal(portfolio),
+        pool=f"substr(etl_source_file, {pool_at}, 3)",
+        month=parsing.month_at("etl_source_file", month_at, separator),
+    )
+
 
+# A name that starts with six digits is portfolio A's, and any other portfolio B's.
+_SIX_DIGITS = "etl_source_file RLIKE '^[0-9]{6}'"
+_FILE_NAMES = {
+    "A": _file_name("A", _SIX_DIGITS, pool_at=18, month_at=1, separator=""),
+    "B": _file_name("B", f"NOT {_SIX_DIGITS}", pool_at=38, month_at=42, separator="_"),
+}
+_ANY_FILE_NAME = _FileName(*(f"IF({_SIX_DIGITS}, {a}, {b})" for a, b in zip(*_FILE_NAMES.values())))
 
-FILE_MONTH = _from_name(_MONTHS)
+# The month of a raw row; null when its file name is unreadable.
+FILE_MONTH = f"IF({_ANY_FILE_NAME.readable}, {_ANY_FILE_NAME.month}, NULL)"
 
 _TAPE_FIELDS = """
     borrowers_employment_status INT, purpose INT, payment_type INT,
@@ -86,15 +100,15 @@ _DATES = (
 
 def dated_rows(raw: DataFrame, portfolio: str | None = None, months: Months = None) -> DataFrame:
     """The raw rows with a readable file name, and the portfolio, month and pool that it gives."""
-    if portfolio:
-        raw = raw.where(f"{FILE_PORTFOLIO} = {literal(portfolio)}")
+    name = _FILE_NAMES[portfolio] if portfolio else _ANY_FILE_NAME
+    likely = raw.where(mentions_month("etl_source_file", months, "%Y%m", "%Y_%m"))
     dated = derive(
-        raw.where(mentions_month("etl_source_file", months, "%Y%m", "%Y_%m")),
-        portfolio=literal(portfolio) if portfolio else FILE_PORTFOLIO,
-        pool_cut_off_date=_from_name(_MONTHS, portfolio),
-        pool_identifier=_from_name(_POOLS, portfolio),
+        likely.where(name.readable),
+        portfolio=name.portfolio,
+        pool_cut_off_date=name.month,
+        pool_identifier=name.pool,
     )
-    return dated.where(f"{MONTH} IS NOT NULL AND {in_months(months)}")
+    return dated.where(in_months(months))
 
 
 def filed_rows(raw: DataFrame, portfolio: str | None = None, months: Months = None) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from mortgage_risk.functions.months import months_from, years_from
-from mortgage_risk.functions.numbers import named_band, numbered_band, percent
+from mortgage_risk.functions.numbers import named_band, numbered_band, percent, settled_sum
 from mortgage_risk.functions.sql import first_match
 from mortgage_risk.keys import BORROWER_MONTH, MONTH, TRANCHE_MONTH
 from mortgage_risk.operators.relational import (
@@ -99,7 +99,7 @@ def with_borrower_totals(tranches: DataFrame, streaks: DataFrame | None = None)
     the wide rows are joined once.
     """
     totals = {
-        "borrower_balance": "sum(balance)",
+        "borrower_balance": settled_sum("balance"),
         "borrower_bridge_balance": "sum(IF(bridge, balance, 0))",
         "borrower_valuation": "sum(current_valuation_amount)",
         "borrower_debt_service": "sum(redemption) + sum(interest)",

@@ -337,7 +337,7 @@ def movement_totals(movement: DataFrame) -> DataFrame:
     """The grand total of every amount, and the number of tranches that do not roll forward."""
     amounts = [name for name in movement.columns if name not in TRANCHE]
     used = "utilisation" if "utilisation" in amounts else "0"
-    gap = f"opening + addition - release - {used} - closing"
+    gap = f"addition - release - {used} - (closing - opening)"
     return summarise(
         movement,
         (),

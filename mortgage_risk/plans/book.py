@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mortgage_risk.keys import TRANCHE_MONTH
 from mortgage_risk.operators import arrears, ecl, energy, exposures, feeds, macro, risk, staging
 from mortgage_risk.plans.deliveries import TAPES
+from mortgage_risk.plans.parallel import together
 from mortgage_risk.portfolios import PORTFOLIOS, Portfolios
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
@@ -42,7 +43,6 @@ PROVISION_INPUTS = (
     "initial_lifetime_pd",
     "lgd_weighted",
 )
-_PRICED = ("stage", "ead", "lgd", "ecl")
 
 
 @dataclass
@@ -72,6 +72,13 @@ class Book:
         """The book whose input tables lie in ``data_dir``."""
         return cls(Inputs(spark, data_dir), portfolios, carry)
 
+    def share(self, *layers: str) -> Book:
+        """Materialize some layers, before writing several outputs that are made from them."""
+        copies = [partial(materialize, getattr(self, layer)) for layer in layers]
+        for layer, rows in zip(layers, together(self.inputs.spark, *copies)):
+            setattr(self, layer, rows)
+        return self
+
     @cached_property
     def delivered(self) -> DataFrame:
         """The united tapes, not materialized, for callers that read them once."""
@@ -148,11 +155,6 @@ class Book:
         """Staged tranches with their expected credit loss."""
         return ecl.with_expected_credit_loss(self.staged, self.portfolios)
 
-    def share_provisions(self) -> Book:
-        """Materialize the provisions, before writing several outputs that are made from them."""
-        self.provisions = materialize(self.provisions.selectExpr(*PROVISION_INPUTS, *_PRICED))
-        return self
-
     @cached_property
     def finance(self) -> DataFrame:
         """Provisions as finance books them."""

@@ -137,7 +137,7 @@ def quarterly_risk_report(
     risk = book.recognised
 
     def feed_sections() -> None:
-        reported = book.share_provisions().reported
+        reported = book.share("provisions").reported
         sections = (
             reports.key_risk_indicators,
             reports.exposure_by_risk_class,

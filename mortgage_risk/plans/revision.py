@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators import ecl, feeds, reconcile, registers, reports, staging
-from mortgage_risk.operators.relational import conform, derive, union_all
+from mortgage_risk.operators.relational import derive
 from mortgage_risk.plans import provisions
 from mortgage_risk.plans.book import Book
 from mortgage_risk.plans.deliveries import forbearance_register, insurance_register, tape_b
@@ -75,53 +75,53 @@ def ifrs9_staging_revised(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _continued(original: DataFrame, month: str, since: date, revised: DataFrame) -> DataFrame:
+    """A history with reasons added, and portfolio B's rows from ``since`` on replaced."""
+    later = f"{month} >= {literal(since)}"
+    kept = derive(
+        original.where(f"NOT ({later} AND portfolio = {literal(B.name)})"),
+        stage_reason=f"IF({later}, 'Unavailable', NULL)",
+    )
+    return kept.unionByName(revised.select(*kept.columns))
+
+
 def revised_provision_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = SWITCH_MONTH
 ) -> DataFrame:
-    """Fork the provision histories at the switch and continue the copies by the revised rules.
+    """Copy the provision histories up to the switch, and continue the copies by the revised rules.
 
     The originals are those of the close in ``output_dir``. They are only read, or computed first
     where there are none.
     """
     book, store = Book.at(spark, data_dir), Store(spark, output_dir)
-    revised = _revised_provisions(book, since)
     missing = [write for name, write in _ORIGINALS.items() if not store.has(name)]
 
     def store_originals() -> None:
         if missing:
-            book.share_provisions()
+            book.share("provisions", "arrears")
             together(spark, *(partial(write, book, store) for write in missing))
 
-    revised, _ = together(spark, partial(materialize, revised), store_originals)
-
-    def fork(name: str, layout: str, month: str, recomputed: DataFrame) -> DataFrame:
-        later = f"{month} >= {literal(since)}"
-        kept = store.read(name).where(f"NOT ({later} AND portfolio = {literal(B.name)})")
-        rows = union_all(
-            [
-                derive(kept, stage_reason=f"IF({later}, 'Unavailable', NULL)"),
-                conform(recomputed, f"{layout}, stage_reason STRING"),
-            ]
-        )
-        flags = forbearance_register(book.inputs).where(f"{MONTH} >= {literal(since)}")
-        return registers.with_month_flag(rows, flags) if name == "regulatory_feed" else rows
+    restaged = _revised_provisions(book, since)
+    revised, _ = together(spark, partial(materialize, restaged), store_originals)
+    finance = feeds.with_finance_fields(revised)
+    reported = feeds.with_regulatory_fields(finance, [B])
 
-    def fork_losses() -> None:
-        rows = fork("expected_credit_loss", ecl.EXPECTED_CREDIT_LOSS, MONTH, revised)
+    def copy_losses() -> None:
+        rows = _continued(store.read("expected_credit_loss"), MONTH, since, revised)
         store.write_history("revised_expected_credit_loss", rows)
 
-    def fork_feed(name: str, layout: str, recomputed: DataFrame) -> None:
-        provisions.publish(store, f"revised_{name}", fork(name, layout, "calc_date", recomputed))
-
-    reported = _reported(revised)
-    dated = feeds.with_default_dates(reported, book.arrears)
-    together(
-        spark,
-        fork_losses,
-        partial(fork_feed, "finance_feed", feeds.FINANCE_FEED, feeds.with_finance_fields(revised)),
-        partial(fork_feed, "regulatory_feed", feeds.REGULATORY_FEED, dated),
-        partial(store.replace, "revised_stage_reasons", reports.stage_reasons(reported)),
-    )
+    def copy_finance_feed() -> None:
+        rows = _continued(store.read("finance_feed"), "calc_date", since, finance)
+        provisions.publish(store, "revised_finance_feed", rows)
+
+    def copy_regulatory_feed() -> None:
+        dated = feeds.with_default_dates(reported, book.arrears)
+        rows = _continued(store.read("regulatory_feed"), "calc_date", since, dated)
+        flags = forbearance_register(book.inputs).where(f"{MONTH} >= {literal(since)}")
+        provisions.publish(store, "revised_regulatory_feed", registers.with_month_flag(rows, flags))
+
+    count_reasons = partial(store.replace, "revised_stage_reasons", reports.stage_reasons(reported))
+    together(spark, copy_losses, copy_finance_feed, copy_regulatory_feed, count_reasons)
     return store.read("revised_regulatory_feed").selectExpr(
         "report_date",
         "portfolio",

@@ -9,7 +9,8 @@ WITH inflows AS (
     SELECT count(*) AS months, var_pop(d_ur) AS uu, var_pop(d_ir) AS ii,
         covar_pop(d_ur, d_ir) AS ui, covar_pop(d_ur, ln(inflow)) AS uy,
         covar_pop(d_ir, ln(inflow)) AS iy,
-        if(uu * ii - ui * ui > 1e-14, uu * ii - ui * ui, NULL) AS det,
+        if(uu * ii - ui * ui > 1e-12 * avg(d_ur ^ 2) * avg(d_ir ^ 2), uu * ii - ui * ui, NULL)
+            AS det,
         (ii * uy - ui * iy) / det AS a, (uu * iy - ui * uy) / det AS b,
         avg(ln(inflow)) - a * avg(d_ur) - b * avg(d_ir) AS c
     FROM inflows JOIN macro_input_load USING (scenario_date)

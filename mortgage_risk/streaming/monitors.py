@@ -9,6 +9,7 @@ run into ``output_dir``, at most ``files_per_batch`` at a time, and returns the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mortgage_risk.functions import parsing
 from mortgage_risk.functions.months import in_months, is_late, month_index
@@ -151,6 +152,19 @@ def stream_arrears_spells(
     return alerts.current(_TRANCHE).selectExpr(*_TRANCHE, "inline(spells)")
 
 
+def value_versions(observations: DataFrame) -> DataFrame:
+    """Per property, the list of its distinct successive market values and when each held."""
+    in_order = f"OVER (PARTITION BY {', '.join(_COLLATERAL)} ORDER BY valid_from)"
+    changed = f"row_number() {in_order} = 1 OR NOT marketvalue <=> lag(marketvalue) {in_order}"
+    versions = derive(
+        derive(observations, changed=changed).where("changed"),
+        version=f"row_number() {in_order}",
+        valid_to=f"lead(valid_from) {in_order}",
+    )
+    entry = "struct(version, marketvalue, valid_from, valid_to)"
+    return summarise(versions, _COLLATERAL, versions=f"sort_array(collect_list({entry}))")
+
+
 def stream_collateral_history(
     spark: SparkSession,
     data_dir: str,
@@ -159,21 +173,24 @@ def stream_collateral_history(
 ) -> DataFrame:
     """Turn full collateral snapshots into a history of market values with validity periods.
 
-    A late snapshot can fall between two others, so each property keeps its value in every load.
+    Versions that began before a batch's oldest snapshot stand. The rest are worked out again from
+    the snapshots since then, which for a batch that is on time is only the batch itself.
     """
-    history = BatchLog(Store(spark, output_dir), "collateral_history")
-    seen = summarise(
-        Inputs(spark, data_dir).stream("mo_collateral", files_per_batch),
-        _COLLATERAL,
-        loads="sort_array(collect_set(struct(etl_updated, marketvalue)))",
-    )
-    changed = "at = 0 OR load.marketvalue IS DISTINCT FROM get(loads, at - 1).marketvalue"
-    versions = project(
-        derive(seen, starts=f"filter(loads, (load, at) -> {changed})"),
-        *_COLLATERAL,
-        versions="""transform(starts, (start, at) -> struct(
-            at + 1 AS version, start.marketvalue AS marketvalue, start.etl_updated AS valid_from,
-            get(starts, at + 1).etl_updated AS valid_to))""",
-    )
-    drain(versions, history)
+    store = Store(spark, output_dir)
+    observed, history = BatchLog(store, "observed_values"), BatchLog(store, "collateral_history")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = observed.write(batch.distinct(), batch_id)
+        if not history.exists():
+            history.write(value_versions(arrived), batch_id)
+            return
+        settled = F.col("valid_from") < arrived.selectExpr("min(valid_from)").scalar()
+        stored = history.current(_COLLATERAL, before=batch_id)
+        starts = stored.selectExpr(*_COLLATERAL, "inline(versions)").select(*arrived.columns)
+        merged = value_versions(starts.where(settled).union(observed.entries().where(~settled)))
+        history.write(merged.subtract(stored), batch_id)
+
+    snapshots = Inputs(spark, data_dir).stream("mo_collateral", files_per_batch)
+    values = project(snapshots, *_COLLATERAL, "marketvalue", valid_from="etl_updated")
+    drain(values, history, on_batch)
     return history.current(_COLLATERAL).selectExpr(*_COLLATERAL, "inline(versions)")

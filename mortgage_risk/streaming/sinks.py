@@ -33,9 +33,15 @@ class BatchLog:
         """The rows of all batches."""
         return self.store.read(self.name).drop(_BATCH)
 
-    def current(self, keys: Sequence[str]) -> DataFrame:
-        """Each key's row from the last batch that changed it."""
-        return top_row(self.store.read(self.name), keys, f"{_BATCH} DESC").drop(_BATCH)
+    def current(self, keys: Sequence[str], before: int | None = None) -> DataFrame:
+        """Each key's row from the last batch that changed it, now or ``before`` some batch."""
+        rows = self.store.read(self.name)
+        earlier = rows if before is None else rows.where(f"{_BATCH} < {before}")
+        return top_row(earlier, keys, f"{_BATCH} DESC").drop(_BATCH)
+
+    def exists(self) -> bool:
+        """Whether any batch has been written."""
+        return self.store.has(self.name)
 
 
 def drain(
@@ -54,5 +60,6 @@ def drain(
         .start()
     )
     query.awaitTermination()
-    if not store.has(log.name):
-        on_batch(store.spark.createDataFrame([], stream.schema), -1)
+    if not log.exists():
+        # Nothing has arrived yet; an empty batch creates the table.
+        on_batch(store.spark.range(0).to(stream.schema.toNullable()), -1)

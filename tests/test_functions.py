@@ -41,7 +41,7 @@ CASES = {
     ),
     "compact date": (parsing.compact_date("x"), "STRING", {"20260228": DAY, **UNREADABLE}),
     "month in a name": (
-        parsing.month_within("x", 3, "_"),
+        f"IF({parsing.holds_month('x', 3, '_')}, {parsing.month_at('x', 3, '_')}, NULL)",
         "STRING",
         {"é/2026_02.csv": DAY, "a/2026_13": None, "2026_02": None, "2026-02": None},
     ),

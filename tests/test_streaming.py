@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -82,3 +83,20 @@ def test_corrections_split_and_withdraw_alerts(spark, store, tmp_path):
         [("t", MONTHS[0], MONTHS[1], 2, 5.0, False), ("t", MONTHS[3], MONTHS[4], 2, 5.0, True)],
     )
     assert_rows(report(300, {0: "ND5", 4: "4.99"}), [])
+
+
+def test_a_late_snapshot_splits_a_version_and_an_unchanged_one_writes_nothing(
+    spark, store, tmp_path
+):
+    def snapshot(load: int, value: int):
+        deliver(tmp_path, "mo_collateral", [(1, 1, 1, LOADS[load], Decimal(value))])
+        history = streaming.stream_collateral_history(spark, str(tmp_path), store.root)
+        return history.select("version", "marketvalue", "valid_from", "valid_to")
+
+    snapshot(0, 100)
+    assert_rows(snapshot(2, 100), [(1, 100, LOADS[0], None)])
+    assert store.read("collateral_history").count() == 1
+    assert_rows(
+        snapshot(1, 120),
+        [(1, 100, LOADS[0], LOADS[1]), (2, 120, LOADS[1], LOADS[2]), (3, 100, LOADS[2], None)],
+    )
