@@ -38,9 +38,9 @@ def _rejection(month: str) -> str:
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
-    """The raw rows that cannot be keyed, once each, with their ``reason``."""
-    rejected = derive(raw, reason=_rejection(CUT_OFF)).where("reason IS NOT NULL")
-    return rejected.distinct()
+    """The raw rows that cannot be keyed, once each, with a ``reason`` and ``arrival_month``."""
+    judged = derive(raw, reason=_rejection(CUT_OFF), arrival_month="last_day(etl_updated)")
+    return judged.where("reason IS NOT NULL").distinct()
 
 
 def keyed_rows(raw: DataFrame, months: Months = None) -> DataFrame:

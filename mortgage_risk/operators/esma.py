@@ -6,7 +6,8 @@ and pool a row belongs to.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,14 @@ from mortgage_risk.functions.months import Months, in_months, mentions_month
 from mortgage_risk.functions.numbers import EXACT
 from mortgage_risk.functions.sql import first_match, is_in, literal, look_up
 from mortgage_risk.keys import MONTH, TRANCHE_MONTH
-from mortgage_risk.operators.relational import derive, join_lookup, project, top_row, union_all
+from mortgage_risk.operators.relational import (
+    derive,
+    join_lookup,
+    project,
+    top_row,
+    top_rows,
+    union_all,
+)
 from mortgage_risk.sources import schemas
 from mortgage_risk.sources.parameters import ModelParameters
 
@@ -218,14 +226,24 @@ def convert_a(paired: DataFrame, parameters: ModelParameters) -> DataFrame:
     return _pooled(paired, fields)
 
 
+def preceding_arrears(stored: DataFrame, months: Collection[date]) -> DataFrame:
+    """The stored rows that some months can look back on: two before them, and any between."""
+    rows = stored.select("loan_identifier", MONTH, "arrears_balance")
+    first, last = literal(min(months)), literal(max(months))
+    earlier = rows.where(f"{MONTH} < {first}")
+    before = top_rows(earlier, ["loan_identifier"], f"{MONTH} DESC", 2, "back").drop("back")
+    between = rows.where(f"{MONTH} BETWEEN {first} AND {last} AND NOT {in_months(months)}")
+    return before.union(between)
+
+
 def with_earlier_arrears(tape: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Add the arrears of each tranche's two previous rows, even across skipped months.
 
-    ``history`` is the stored tape of other months, for a run that converts only some.
+    ``history`` holds the ``preceding_arrears``, for a run that converts only some months.
     """
     rows = derive(tape, _new="TRUE")
     if history is not None:
-        rows = union_all([rows, history.select("loan_identifier", MONTH, "arrears_balance")])
+        rows = union_all([rows, history])
     by_month = f"OVER (PARTITION BY loan_identifier ORDER BY {MONTH})"
     lagged = derive(
         rows,

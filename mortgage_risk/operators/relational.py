@@ -19,7 +19,11 @@ from mortgage_risk.sources.scratch import materialize
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns. An expression may use the columns added before it in the call."""
+    """Add or replace columns.
+
+    An expression may use the new columns before it in the call. A column that is being replaced
+    keeps its old value throughout the call.
+    """
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mortgage_risk.functions.months import Months, in_months
+from mortgage_risk.functions.months import Months
 from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH, TRANCHE_MONTH
 from mortgage_risk.operators import arrears, ecb, esma, extracts, macro, registers
@@ -26,6 +26,7 @@ from mortgage_risk.sources.store import Store
 
 # The stored canonical tape of each portfolio.
 TAPE_TABLES = {"A": "ecb_tape_load", "B": "esma_tape_load"}
+_REJECTS = "ecb_tape_rejects"
 
 
 def store_macro(inputs: Inputs, store: Store, vintages: Months = None) -> None:
@@ -40,11 +41,17 @@ def store_macro(inputs: Inputs, store: Store, vintages: Months = None) -> None:
 
 
 def store_tape_a(inputs: Inputs, store: Store, months: Months = None) -> None:
-    """Store portfolio A's canonical tape, and beside it all rows that had to be rejected."""
+    """Store portfolio A's canonical tape, and beside it the rows that had to be rejected.
+
+    A rejected row may have no readable month, so those are filed by when they arrived.
+    """
+    arrived = inputs.table("ecb_tape")
+    if months and store.has(_REJECTS):
+        arrived = arrived.where(f"etl_updated >= {literal(min(months).replace(day=1))}")
     together(
         inputs.spark,
         lambda: store.write_history(TAPE_TABLES["A"], tape_a(inputs, months), months),
-        lambda: store.replace("ecb_tape_rejects", ecb.rejected_rows(inputs.table("ecb_tape"))),
+        lambda: store.write_history(_REJECTS, ecb.rejected_rows(arrived), period="arrival_month"),
     )
 
 
@@ -56,8 +63,8 @@ def full_tape_b(converted: DataFrame, history: DataFrame | None = None) -> DataF
 def store_tape_b(inputs: Inputs, store: Store, months: Months = None) -> None:
     """Store portfolio B's canonical tape. Chosen months continue from the stored ones."""
     name, history = TAPE_TABLES["B"], None
-    if months is not None and store.has(name):
-        history = store.read(name).where(f"NOT {in_months(months)}")
+    if months and store.has(name):
+        history = esma.preceding_arrears(store.read(name), months)
     store.write_history(name, full_tape_b(tape_b(inputs, months), history), months)
 
 

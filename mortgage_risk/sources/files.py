@@ -9,8 +9,8 @@ class Location:
     """A path on the session's Hadoop file systems: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -22,6 +22,13 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else ()
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def any_entry(self) -> Location | None:
+        """One entry of this folder, however many it holds."""
+        entries = self._system.listStatusIterator(self._path)
+        if not entries.hasNext():
+            return None
+        return Location(self._spark, entries.next().getPath().toString())
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)

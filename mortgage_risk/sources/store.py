@@ -5,8 +5,7 @@ from __future__ import annotations
 import json
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from mortgage_risk.functions.months import Months, in_months
@@ -88,14 +87,14 @@ class Store:
         stamped = self._stamped(rows.where(in_months(periods, period)))
         self._require_schema(name, stamped.schema)
         replaced = set(periods or ()).intersection(self.periods(name))
-        rows, written = _by_period(stamped, period), Observation()
-        if replaced:
-            rows = rows.observe(written, F.collect_set(period).alias("periods"))
-        writer = rows.write.partitionBy(period).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), "overwrite")
-        for emptied in replaced.difference(written.get["periods"] if replaced else ()):
-            nothing = stamped.drop(period).limit(0)
-            nothing.write.parquet(f"{self.path(name)}/{period}={emptied}", "overwrite")
+        folders = (f"{self.path(name)}/{period}={day}" for day in replaced)
+        old_files = {folder: Location(self.spark, folder).any_entry() for folder in folders}
+        writer = _by_period(stamped, period).write.partitionBy(period)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), "overwrite")
+        # Spark replaces only the partitions that it has rows for.
+        for folder, old_file in old_files.items():
+            if old_file and old_file.exists():
+                stamped.drop(period).limit(0).write.parquet(folder, "overwrite")
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, number: int) -> None:
         """Replace one numbered partition of a table, without moving the rows between tasks."""
