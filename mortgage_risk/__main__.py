@@ -29,7 +29,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         nargs="+" if "Sequence" in annotation else None,
         required=required,
         default=None if required else parameter.default,
-        help=None if required else "default: %(default)s",
+        help=None if required or parameter.default is None else "default: %(default)s",
     )
 
 

@@ -1,16 +1,17 @@
 """Plain-SQL statements of what the jobs return, in DuckDB's dialect.
 
 Each job with a fixed result has a file of its name in the ``sql`` folder beside its code. They are
-written for clarity, share nothing with the Spark code, and the tests compare the two. A first line
-``-- uses: a, b`` names the other statements that a file reads as tables.
+written for clarity, share nothing with the Spark code, and the tests compare the two. A statement
+reads another as a table of that name.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
-_USES = "-- uses:"
+_TABLE = re.compile(r"(?:FROM|JOIN)\s+(\w+)")
 
 
 def defined_names() -> list[str]:
@@ -20,11 +21,10 @@ def defined_names() -> list[str]:
 
 def _with_uses(name: str, found: dict[str, str]) -> dict[str, str]:
     """Add a statement to ``found``, after all those it reads."""
-    if name not in found:
+    if name in _FILES and name not in found:
         text = _FILES[name].read_text(encoding="utf-8")
-        if text.startswith(_USES):
-            for used in text.splitlines()[0].removeprefix(_USES).split(","):
-                _with_uses(used.strip(), found)
+        for table in _TABLE.findall(text):
+            _with_uses(table, found)
         found[name] = text
     return found
 

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mortgage_risk.functions.months import shift_month_end, years_from
+from mortgage_risk.functions.months import years_from
 from mortgage_risk.functions.numbers import (
     numbered_band,
     percent,
@@ -17,7 +16,7 @@ from mortgage_risk.functions.numbers import (
     weighted_average,
 )
 from mortgage_risk.functions.sql import first_match, literal, literals
-from mortgage_risk.keys import BORROWER_MONTH, MONTH, REPORT_DATE, TRANCHE, TRANCHE_MONTH
+from mortgage_risk.keys import BORROWER_MONTH, MONTH, REPORT_DATE, TRANCHE
 from mortgage_risk.operators.relational import derive, project, summarise, top_rows
 from mortgage_risk.portfolios import Portfolios, setting
 from mortgage_risk.sources.parameters import ModelParameters
@@ -26,7 +25,6 @@ from mortgage_risk.sources.scratch import materialize
 # Upper bounds on loan-to-value of risk classes 1 to 5; class 0 is guaranteed, class 6 the rest.
 RISK_CLASS_EDGES = (60, 70, 80, 90, 100)
 HIGH_LTV = 80
-HALF_A_CENT = 0.005
 
 # The model columns that ``portfolio_stats`` reads beyond those that provisioning does.
 STATS_INPUTS = (
@@ -257,96 +255,6 @@ def stage_reasons(revised: DataFrame) -> DataFrame:
     )
 
 
-def stage_migration(provisions: DataFrame) -> DataFrame:
-    """Month-to-month transfers between stages; 0 stands for a tranche that is not on the book.
-
-    Each row closes its own month and opens the next, so the history is read once.
-    """
-    sides = provisions.selectExpr(*TRANCHE_MONTH, "stage", "ead", "ecl").selectExpr(
-        "*", "explode(array(TRUE, FALSE)) AS opens"
-    )
-    amounts = {
-        "opening_ead": total("ead", where="opens"),
-        "closing_ead": total("ead", where="NOT opens"),
-        "opening_ecl": total("ecl", where="opens"),
-        "closing_ecl": total("ecl", where="NOT opens"),
-    }
-    moves = summarise(
-        derive(sides, pool_cut_off_date=shift_month_end(MONTH, "int(opens)")),
-        TRANCHE_MONTH,
-        from_stage="max(IF(opens, stage, 0))",
-        to_stage="max(IF(opens, 0, stage))",
-        **amounts,
-    )
-    transfers = summarise(
-        moves,
-        ("portfolio", MONTH, "from_stage", "to_stage"),
-        tranches="count(*)",
-        **{name: f"sum({name})" for name in amounts},
-    )
-    in_month = f"OVER (PARTITION BY portfolio, {MONTH})"
-    both_months = f"max(from_stage) {in_month} > 0 AND max(to_stage) {in_month} > 0"
-    return derive(transfers, comparable=both_months).where("comparable").drop("comparable")
-
-
-def ecl_movement(
-    finance: DataFrame, start: date, end: date, write_offs: DataFrame | None = None
-) -> DataFrame:
-    """Roll each tranche's on-balance provision forward from one report date to another.
-
-    ``write_offs`` gives a ``write_off`` amount per portfolio and tranche. It uses up the opening
-    provision instead of releasing it, and what exceeds that provision is ``uncovered``.
-    """
-
-    def at(day: date, amount: str) -> str:
-        return f"max(IF({REPORT_DATE} = {literal(day)}, {amount}, NULL))"
-
-    def if_material(amount: str) -> str:
-        return f"IF({amount} >= {HALF_A_CENT}, {amount}, 0)"
-
-    levels = summarise(
-        finance.where(f"{REPORT_DATE} BETWEEN {literal(start)} AND {literal(end)}"),
-        ("portfolio", "loan_identifier"),
-        opening_ead=at(start, "onbalance_ead"),
-        closing_ead=at(end, "onbalance_ead"),
-        opening=f"coalesce({at(start, 'ecl_on')}, 0)",
-        peak="coalesce(max(ecl_on), 0)",
-        closing=f"coalesce({at(end, 'ecl_on')}, 0)",
-    )
-    written_off = "0"
-    if write_offs is not None:
-        written_off = "coalesce(write_off, 0)"
-        amounts = summarise(write_offs, TRANCHE, write_off="sum(write_off)")
-        levels = derive(
-            levels.join(amounts, ["portfolio", "loan_identifier"], "left"),
-            write_off=written_off,
-            utilisation=f"least({written_off}, greatest(opening, 0))",
-            direct_write_off=f"least({written_off}, greatest(peak, 0))",
-            uncovered=f"{written_off} - utilisation",
-        )
-    return derive(
-        levels,
-        addition=if_material("closing - opening"),
-        release=if_material(f"opening - closing - {written_off}"),
-        peak_addition=if_material("peak - opening"),
-        peak_release=if_material(f"peak - closing - {written_off}"),
-    )
-
-
-def movement_totals(movement: DataFrame) -> DataFrame:
-    """The grand total of every amount, and the number of tranches that do not roll forward."""
-    amounts = [name for name in movement.columns if name not in TRANCHE]
-    used = "utilisation" if "utilisation" in amounts else "0"
-    gap = f"addition - release - {used} - (closing - opening)"
-    return summarise(
-        movement,
-        (),
-        tranches="count(*)",
-        **{name: total(name) for name in amounts},
-        unreconciled=f"count_if(abs({gap}) > {HALF_A_CENT})",
-    )
-
-
 def largest_borrowers(tranches: DataFrame, count: int) -> DataFrame:
     """The ``count`` largest borrowers of each portfolio and month, with their share of it."""
     book = ("portfolio", MONTH)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mortgage_risk.functions.months import Months, month_end
 from mortgage_risk.keys import REPORT_DATE
-from mortgage_risk.operators import ecl, feeds, registers, reports, staging
+from mortgage_risk.operators import ecl, feeds, movements, registers, reports, staging
 from mortgage_risk.operators.relational import conform, summarise
 from mortgage_risk.plans.book import PROVISION_INPUTS, Book
 from mortgage_risk.plans.deliveries import forbearance_register
@@ -128,9 +128,9 @@ def ecl_movement(
     """Roll the provision forward into additions and releases, and check that they explain it."""
     store = Store(spark, output_dir)
     finance = Book.at(spark, data_dir).finance
-    store.replace("ecl_movement", reports.ecl_movement(finance, start, end))
+    store.replace("ecl_movement", movements.ecl_movement(finance, start, end))
     movement = store.read("ecl_movement")
-    store.replace("ecl_movement_totals", reports.movement_totals(movement))
+    store.replace("ecl_movement_totals", movements.movement_totals(movement))
     unreconciled = store.read("ecl_movement_totals").first().unreconciled
     if unreconciled:
         raise ArithmeticError(f"the provision of {unreconciled} tranches does not roll forward")

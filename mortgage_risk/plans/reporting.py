@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mortgage_risk.functions import parsing
 from mortgage_risk.keys import REPORT_DATE
-from mortgage_risk.operators import esma, exposures, macro, reconcile, reports
+from mortgage_risk.operators import esma, exposures, macro, movements, reconcile, reports
 from mortgage_risk.operators.relational import union_all
 from mortgage_risk.plans.book import Book
 from mortgage_risk.plans.deliveries import esma_deliveries
@@ -69,7 +69,7 @@ def ecl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate monthly transfers between stages, with the exposure and provision that moved."""
-    return reports.stage_migration(Book.at(spark, data_dir).provisions)
+    return movements.stage_migration(Book.at(spark, data_dir).provisions)
 
 
 def arrears_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,3 @@
--- uses: ecb_tape_load, esma_tape_load
 WITH live AS (
     SELECT 'A' AS portfolio, *, current_balance - coalesce(retained_amount, 0) AS balance
     FROM ecb_tape_load

@@ -1,4 +1,3 @@
--- uses: active_exposures, ecb_tape_load
 WITH own AS (
     SELECT e.*, t.debt_service_coverage_ratio,
         e.current_interest_rate / 1200 AS r,

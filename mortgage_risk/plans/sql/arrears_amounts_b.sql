@@ -1,4 +1,3 @@
--- uses: esma_tape_load
 SELECT
     pool_cut_off_date, loan_identifier, borrower_identifier, account_status,
     if(type_of_guarantee_provider = 7, 'NHG', 'Non-NHG') AS segment,

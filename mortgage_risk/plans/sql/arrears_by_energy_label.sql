@@ -1,4 +1,3 @@
--- uses: esma_tape_load, arrears_list_b, main_collateral_labels
 WITH cohort AS (
     SELECT t.loan_identifier, energy_label,
         coalesce(bool_or(bucket = 'default'), false) AS defaulted,

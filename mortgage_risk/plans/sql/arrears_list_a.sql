@@ -1,4 +1,3 @@
--- uses: ecb_tape_load
 WITH RECURSIVE amounts AS MATERIALIZED (
     SELECT
         pool_cut_off_date, loan_identifier, borrower_identifier, account_status,

@@ -1,4 +1,3 @@
--- uses: arrears_amounts_b
 WITH RECURSIVE runs AS (
     SELECT *, 1 AS streak, if(total_arrears > 5, pool_cut_off_date, NULL) AS first_date,
         '1' AS bucket

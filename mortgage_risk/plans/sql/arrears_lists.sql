@@ -1,4 +1,3 @@
--- uses: arrears_list_a, arrears_list_b
 SELECT 'A' AS portfolio, * FROM arrears_list_a
 UNION ALL
 SELECT 'B', * FROM arrears_list_b

@@ -1,4 +1,3 @@
--- uses: arrears_amounts_b
 WITH RECURSIVE months AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY loan_identifier ORDER BY pool_cut_off_date) AS n
     FROM arrears_amounts_b

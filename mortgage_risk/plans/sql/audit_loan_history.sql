@@ -1,4 +1,3 @@
--- uses: extract_records, esma_tape_load, arrears_list_b
 WITH requests AS (FROM extract_records WHERE base_name = 'audit_request')
 SELECT
     pool_cut_off_date, loan_identifier, t.borrower_identifier,

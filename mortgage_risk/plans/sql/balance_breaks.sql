@@ -1,4 +1,3 @@
--- uses: tape_from_sources, esma_tape_load
 WITH pairs AS (
     SELECT nr_lnng, nr_lnngdl, loan_identifier,
         coalesce(bedr_hfdsm_lnngdl, 0)::DECIMAL(18, 2) AS source_balance,

@@ -1,4 +1,3 @@
--- uses: active_exposures
 SELECT
     portfolio, pool_cut_off_date, loan_identifier, borrower_identifier, borrower_balance,
     sum(if(bridge, balance, 0)) OVER borrower AS borrower_bridge_balance,

@@ -1,2 +1 @@
--- uses: volume_development
 FROM volume_development QUALIFY report_date = max(report_date) OVER ()

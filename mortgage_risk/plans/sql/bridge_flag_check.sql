@@ -1,4 +1,3 @@
--- uses: esma_tape_load, latest_tranches
 FROM (
     SELECT pool_cut_off_date, loan_identifier, borrower_identifier, loan_term,
         coalesce(loan_term <= 30, false) AS by_term,

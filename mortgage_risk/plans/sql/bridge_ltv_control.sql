@@ -1,4 +1,3 @@
--- uses: esma_tape_load, latest_collateral, latest_applications
 WITH top_property AS (
     FROM latest_collateral
     WHERE marketvalue IS NOT NULL

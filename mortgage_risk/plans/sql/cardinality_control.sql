@@ -1,4 +1,3 @@
--- uses: esma_tape_load, latest_collateral_links, latest_collateral
 FROM (
     SELECT 'borrower_properties' AS check_name, borrower_identifier AS subject,
         count(DISTINCT property_identifier) AS occurrences

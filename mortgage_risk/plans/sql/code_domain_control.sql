@@ -1,4 +1,3 @@
--- uses: parameter_values
 WITH codes AS (
     SELECT DISTINCT 'ecb_tape' AS source_table, etl_row, 'purpose' AS field, purpose AS code
     FROM ecb_tape
@@ -16,5 +15,6 @@ WITH codes AS (
 SELECT source_table, field, code, count(*) AS occurrences,
     coalesce(if(source_table = 'ecb_tape', regexp_full_match(code, '[1-9]|1[0-7]|ND|ND,[1-6]'),
         code LIKE 'ND%' OR value IS NOT NULL), false) AS allowed
-FROM codes LEFT JOIN parameter_values ON parameter_set = 'esma_code' AND key1 = field AND key2 = code
+FROM codes
+LEFT JOIN parameter_values ON parameter_set = 'esma_code' AND key1 = field AND key2 = code
 GROUP BY ALL

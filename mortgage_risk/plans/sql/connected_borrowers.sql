@@ -1,4 +1,3 @@
--- uses: esma_assemble, esma_tape_load
 WITH RECURSIVE holdings AS MATERIALIZED (
     SELECT DISTINCT borrower_identifier, property_identifier
     FROM esma_assemble

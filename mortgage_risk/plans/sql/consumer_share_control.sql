@@ -1,4 +1,3 @@
--- uses: esma_tape_load, latest_collateral_links, latest_applications
 SELECT DISTINCT pool_cut_off_date, nr_lnng, bedr_vov, bedr_cnsmptf
 FROM latest_collateral_links JOIN esma_tape_load ON loan_number = nr_lnng::VARCHAR
 WHERE nr_lnng IN (SELECT loannumber FROM latest_applications WHERE purpose = 'Consumptive')

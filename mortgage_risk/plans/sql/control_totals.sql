@@ -1,4 +1,3 @@
--- uses: esma_assemble, ecb_tape_load, esma_tape_load, active_exposures, regulatory_feed
 WITH assembled AS (
     SELECT portfolio, pool_cut_off_date, loan_identifier,
         try_cast(regexp_extract(COLUMNS(['current_balance', 'deposit_amount']),

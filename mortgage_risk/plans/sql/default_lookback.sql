@@ -1,4 +1,3 @@
--- uses: esma_tape_load, arrears_list_b
 SELECT m.pool_cut_off_date, count(DISTINCT borrower_identifier) AS borrowers
 FROM (SELECT DISTINCT pool_cut_off_date FROM esma_tape_load) m
 LEFT JOIN arrears_list_b l

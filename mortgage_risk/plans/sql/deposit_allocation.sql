@@ -1,4 +1,3 @@
--- uses: extract_records
 WITH texts AS (
     SELECT base_name, file_path, line_no, field['loannumber'] AS loannumber,
         try_cast(regexp_extract(field['loanpartnumber'], '^(-?\d{1,9})(\.0+)?$', 1) AS INT)
@@ -6,8 +5,9 @@ WITH texts AS (
         try_cast(regexp_extract(field['cut_off_date'], '^(19|2\d)\d\d-\d\d-\d\d$') AS DATE)
             AS cut_off_date,
         [try_cast(regexp_extract(replace(field[name], ',', '.'), '^-?\d{1,15}(\.\d+)?$') AS DOUBLE)
-         FOR name IN ['balance', 'construction_deposit', 'sustainability_deposit', 'arrears_amount']]
-            AS amounts
+         FOR name IN [
+             'balance', 'construction_deposit', 'sustainability_deposit', 'arrears_amount']
+        ] AS amounts
     FROM extract_records
     WHERE loannumber IS NOT NULL AND cut_off_date IS NOT NULL
 ), parts AS (

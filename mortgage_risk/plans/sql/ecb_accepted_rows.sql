@@ -1,4 +1,3 @@
--- uses: ecb_dated_rows
 SELECT *
 FROM ecb_dated_rows
 WHERE pool_cut_off_date = last_day(pool_cut_off_date)

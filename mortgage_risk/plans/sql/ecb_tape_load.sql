@@ -1,4 +1,3 @@
--- uses: ecb_accepted_rows
 WITH latest AS (
     FROM ecb_accepted_rows
     QUALIFY row_number() OVER (

@@ -1,4 +1,3 @@
--- uses: active_exposures, past_due_status, probability_of_default, loss_given_default
 WITH recognised AS (
     SELECT *, balance AS e, remaining_term AS term,
         first_value(pd) OVER history AS initial_pd,

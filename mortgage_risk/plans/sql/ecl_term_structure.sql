@@ -1,4 +1,3 @@
--- uses: projected_losses, ifrs9_staging
 SELECT projected_losses.*
 FROM projected_losses JOIN ifrs9_staging USING (portfolio, pool_cut_off_date, loan_identifier)
 WHERE stage = 2

@@ -1,4 +1,3 @@
--- uses: active_exposures, ecb_tape_load, main_collateral_labels
 SELECT
     portfolio, pool_cut_off_date, loan_identifier,
     (CASE WHEN property_type IN (1, 3, 5, 6, 7) THEN 'GFDCBBA' WHEN property_type = 2 THEN 'GEFCBBA'

@@ -1,4 +1,3 @@
--- uses: esma_file_names
 WITH loans AS (
     SELECT * EXCLUDE (etl_row, etl_updated, etl_source_file)
     FROM esma_loans JOIN esma_file_names USING (etl_source_file)

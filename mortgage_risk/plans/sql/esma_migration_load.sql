@@ -1,4 +1,3 @@
--- uses: esma_typed_rows
 SELECT * EXCLUDE (portfolio, loan_number) REPLACE (
     100 * original_loan_to_value AS original_loan_to_value,
     100 * current_loan_to_value AS current_loan_to_value,

@@ -1,2 +1 @@
--- uses: esma_typed_rows
 SELECT * EXCLUDE (portfolio) FROM esma_typed_rows WHERE portfolio = 'B'

@@ -1,4 +1,3 @@
--- uses: esma_assemble, parameter_values
 WITH first_property AS (
     FROM esma_assemble
     QUALIFY row_number() OVER (

@@ -1,4 +1,3 @@
--- uses: ifrs9_staging, staging_triggers, lifetime_losses
 SELECT
     portfolio, pool_cut_off_date, loan_identifier, s.borrower_identifier, stage,
     balance AS ead, pd, lgd_weighted AS lgd,

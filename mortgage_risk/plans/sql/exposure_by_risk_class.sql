@@ -1,8 +1,8 @@
--- uses: reported_exposures
 WITH classed AS (
     SELECT *,
         CASE WHEN segment = 'NHG' THEN 0
-             WHEN current_loan_to_value < 100 THEN greatest(1, floor(current_loan_to_value / 10) - 4)
+             WHEN current_loan_to_value < 100
+             THEN greatest(1, floor(current_loan_to_value / 10) - 4)
              ELSE 6 END::INT AS risk_class
     FROM reported_exposures
 )

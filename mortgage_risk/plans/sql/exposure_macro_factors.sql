@@ -1,4 +1,3 @@
--- uses: active_exposures, macro_factors, parameter_values
 SELECT
     portfolio, pool_cut_off_date, loan_identifier, macro_factors.* EXCLUDE (reference_date),
     (SELECT value FROM parameter_values

@@ -1,4 +1,3 @@
--- uses: source_file_load
 SELECT file_path, line_no, base_name, file_date, map(list(column_name), list(field_value)) AS field
 FROM (
     FROM source_file_load

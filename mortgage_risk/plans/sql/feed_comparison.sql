@@ -1,4 +1,3 @@
--- uses: ecb_tape_load, esma_migration_load
 SELECT
     pool_cut_off_date, loan_identifier, n.borrower_identifier IS NOT NULL AS in_new,
     o.borrowers_employment_status AS old_employment,

@@ -1,4 +1,3 @@
--- uses: expected_credit_loss, staging_triggers
 SELECT
     last_day(pool_cut_off_date + 1) AS report_date, portfolio, loan_identifier,
     pool_cut_off_date AS calc_date, e.borrower_identifier, date_of_loan_maturity AS maturity_date,

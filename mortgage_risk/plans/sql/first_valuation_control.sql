@@ -1,4 +1,3 @@
--- uses: esma_tape_load, latest_collateral_links
 WITH valuations AS (
     SELECT etl_updated, unnest(collaterals, max_depth := 2) FROM bo_loans
 ), earliest AS (

@@ -1,4 +1,3 @@
--- uses: active_exposures, risk_bands, past_due_status, energy_labels, parameter_values
 WITH factors AS (
     SELECT
         portfolio, pool_cut_off_date, loan_identifier, borrower_identifier, status, arrears_ratio,

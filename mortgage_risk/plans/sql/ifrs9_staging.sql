@@ -1,4 +1,3 @@
--- uses: staging_triggers
 SELECT
     portfolio, pool_cut_off_date, loan_identifier, borrower_identifier,
     CASE WHEN pd = 100 THEN 3 WHEN arrears_trigger OR lifetime_trigger OR grade_trigger THEN 2

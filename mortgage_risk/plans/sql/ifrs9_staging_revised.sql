@@ -1,4 +1,3 @@
--- uses: staging_triggers, register_flags_asof
 WITH judged AS (
     SELECT pool_cut_off_date, loan_identifier, borrower_identifier,
         CASE WHEN pd = 100 OR account_status = 3 THEN (3, 'PD 1 or account arrear')

@@ -1,4 +1,3 @@
--- uses: active_exposures, probability_of_default
 WITH rated AS (
     FROM active_exposures
     JOIN probability_of_default USING (portfolio, pool_cut_off_date, loan_identifier)

@@ -1,4 +1,3 @@
--- uses: insurance_register_load, finance_feed
 SELECT row_id, nr_pers, as_of_date, portfolio, loan_identifier, stage,
     if(stage = 1, 2, stage) AS final_stage, onbalance_ead, ecl_on
 FROM insurance_register_load

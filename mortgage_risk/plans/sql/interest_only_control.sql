@@ -1,4 +1,3 @@
--- uses: esma_tape_load, latest_collateral
 WITH tape AS (
     SELECT pool_cut_off_date, property_identifier, unnest(['borrower', 'loan']) AS grain,
         unnest([borrower_identifier, loan_number]) AS subject,
@@ -21,7 +20,8 @@ WITH tape AS (
     FROM (
         FROM latest_collateral
         QUALIFY row_number() OVER (
-            PARTITION BY collateralindexnumber ORDER BY applicationindexnumber DESC, loannumber) = 1)
+            PARTITION BY collateralindexnumber
+            ORDER BY applicationindexnumber DESC, loannumber) = 1)
     GROUP BY ALL
 )
 SELECT debts.*, ceil(coalesce(b.worth, l.worth))::DOUBLE AS valuation

@@ -1,4 +1,3 @@
--- uses: esma_tape_load
 WITH source AS (
     SELECT DISTINCT etl_updated::DATE AS load_date, concat(nr_lnng, nr_lnngdl) AS id, 1 AS booked
     FROM bo_tranches

@@ -1,4 +1,3 @@
--- uses: esma_tape_load
 WITH source AS (
     SELECT etl_updated::DATE AS load_date, concat(nr_lnng, nr_lnngdl) AS loan_identifier
     FROM bo_tranches

@@ -1,4 +1,3 @@
--- uses: reported_exposures
 WITH sums AS (
     SELECT report_date, coalesce(sum(ead), 0) AS exposure, coalesce(sum(ecl), 0) AS ecl,
         coalesce(sum(ead) FILTER (stage = 3), 0) AS npl_exposure,

@@ -1,4 +1,3 @@
--- uses: active_exposures
 WITH borrowers AS (
     SELECT portfolio, pool_cut_off_date, borrower_identifier, count(*) AS tranches,
         sum(round(balance::DECIMAL(30, 8), 2)) AS owed

@@ -1,4 +1,3 @@
--- uses: latest_tranches, latest_loans
 SELECT nr_lnng, nr_lnngdl, nr_pool, bedr_hfdsm_lnngdl, bedr_schldrst_lnngdl, perc_akternte,
     vlgnr_ondrpnd, bedr_vov, kd_dept_oms, bedr_dept
 FROM (SELECT *, unnest(pools, max_depth := 2) FROM latest_tranches)

@@ -1,4 +1,3 @@
--- uses: esma_tape_load, arrears_list_b, macro_input_load
 WITH inflows AS (
     SELECT pool_cut_off_date AS scenario_date,
         count(*) FILTER (streak = 1) / nullif(count(*) FILTER (t.current_balance > 0), 0) AS inflow

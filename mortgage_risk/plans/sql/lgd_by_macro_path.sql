@@ -1,4 +1,3 @@
--- uses: active_exposures, exposure_macro_factors, energy_labels
 WITH shared AS (
     SELECT *,
         balance / nullif(borrower_balance, 0) * sum(current_valuation_amount) OVER (

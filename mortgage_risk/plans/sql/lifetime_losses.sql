@@ -1,4 +1,3 @@
--- uses: projected_losses
 SELECT portfolio, pool_cut_off_date, loan_identifier, sum(loss) AS lifetime_loss
 FROM projected_losses
 GROUP BY ALL

@@ -1,4 +1,3 @@
--- uses: reported_exposures, loss_given_default, forbearance_register_merge
 SELECT
     report_date, portfolio, r.loan_identifier, calc_date, r.borrower_identifier, legal_entity,
     pool_identifier, segment, if(payment_type = 6, 'bullet', 'non-bullet') AS repayment_type,

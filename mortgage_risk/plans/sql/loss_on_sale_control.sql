@@ -1,4 +1,3 @@
--- uses: esma_assemble
 SELECT DISTINCT pool_cut_off_date, loan_identifier, loss_on_sale,
     try_cast(regexp_extract(number_months_in_arrears, '^ *(-?\d{1,9})(\.0+)? *$', 1) AS INT)
         AS arrears_counter,

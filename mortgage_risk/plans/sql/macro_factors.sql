@@ -1,4 +1,3 @@
--- uses: macro_input_load, parameter_values
 WITH c AS (
     SELECT map(list(key1), list(value)) AS c FROM parameter_values WHERE parameter_set = 'pd_factor'
 ), k AS (

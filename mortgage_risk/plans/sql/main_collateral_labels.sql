@@ -1,4 +1,3 @@
--- uses: latest_collateral
 SELECT
     loannumber, applicationindexnumber, collateralindexnumber,
     CASE WHEN energylabel ILIKE '%gel%' THEN 'G'

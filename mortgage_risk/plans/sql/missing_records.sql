@@ -1,4 +1,3 @@
--- uses: tape_from_sources, esma_tape_load
 WITH tape AS (FROM esma_tape_load WHERE pool_cut_off_date = '2026-08-31')
 SELECT 'tape_only' AS side, loan_identifier, borrower_identifier, property_identifier,
     loan_origination_date, original_balance, current_balance

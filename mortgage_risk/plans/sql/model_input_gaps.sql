@@ -1,4 +1,3 @@
--- uses: loss_given_default
 SELECT
     portfolio, pool_cut_off_date, count(*) AS tranches,
     tranches - count(base) AS no_baseline, tranches - count(io) AS no_interest_only_factor,

@@ -1,4 +1,3 @@
--- uses: regulatory_feed
 SELECT
     report_date, portfolio, stage, count(*) AS tranches,
     count(DISTINCT borrower_identifier) AS borrowers, count(*) - count(f.ecl) AS unpriced,

@@ -1,4 +1,3 @@
--- uses: ecb_tape_load, esma_tape_load, arrears_lists, loss_given_default, expected_credit_loss
 SELECT layer, portfolio, pool_cut_off_date, count(*) AS row_count, sum(amount) AS amount
 FROM (
     SELECT 'tape' AS layer, 'A' AS portfolio, pool_cut_off_date, current_balance AS amount

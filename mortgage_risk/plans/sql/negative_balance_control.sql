@@ -1,4 +1,3 @@
--- uses: esma_tape_load, esma_assemble
 SELECT DISTINCT pool_cut_off_date, loan_identifier, t.current_balance, retained_amount,
     try_cast(a.current_balance AS DOUBLE) AS delivered_balance,
     delivered_balance >= 0 AS caused_by_deposit

@@ -1,4 +1,3 @@
--- uses: latest_applications, esma_tape_load
 WITH parts AS (
     SELECT loannumber, applicationindexnumber, unnest(tranches, max_depth := 2)
     FROM latest_applications

@@ -1,4 +1,3 @@
--- uses: ecb_tape_load, esma_tape_load
 SELECT portfolio, loan_identifier, borrower_identifier, loan_origination_date,
     original_balance AS commitment
 FROM (

@@ -1,4 +1,3 @@
--- uses: active_exposures, ecb_tape_load, arrears_list_b
 SELECT
     e.portfolio, e.pool_cut_off_date, e.loan_identifier,
     if(e.arrears_balance = 0, 1, e.account_status) AS status,

@@ -1,4 +1,3 @@
--- uses: valuation_report_control, valuation_type_control, interest_only_control, bridge_ltv_control, consumer_share_control, collateral_country_control, negative_balance_control, loss_on_sale_control, first_valuation_control, nationality_control
 WITH found (control, pool_cut_off_date, n) AS (
     SELECT 'valuation_report', pool_cut_off_date, 1 FROM valuation_report_control
     UNION ALL SELECT 'valuation_type', pool_cut_off_date, 1 FROM valuation_type_control

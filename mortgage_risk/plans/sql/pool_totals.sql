@@ -1,4 +1,3 @@
--- uses: ecb_tape_load, esma_tape_load, regulatory_feed
 WITH delivered AS (
     SELECT 'A' AS portfolio, pool_cut_off_date, pool_identifier, loan_identifier,
         current_balance AS gross

@@ -1,4 +1,3 @@
--- uses: portfolio_stats, parameter_values
 WITH constants AS (
     SELECT map(list(key1), list(value)) AS c FROM parameter_values WHERE parameter_set = 'portfolio'
 )

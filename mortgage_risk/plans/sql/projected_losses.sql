@@ -1,4 +1,3 @@
--- uses: staging_triggers
 WITH years AS (
     SELECT portfolio, pool_cut_off_date, loan_identifier, payment_type, rate, lgd_weighted,
         balance AS e, remaining_term AS term, pd / 100 AS p, 1 + rate / 1200 AS g,

@@ -1,4 +1,3 @@
--- uses: extract_records, esma_assemble
 WITH texts AS (
     SELECT field['loan_identifier'] AS loan_identifier,
         field['borrower_identifier'] AS borrower_identifier,
@@ -11,7 +10,8 @@ WITH texts AS (
     WHERE base_name = 'loan_purchases'
 ), purchases AS (
     SELECT loan_identifier, borrower_identifier, pool_cut_off_date,
-        try_cast(regexp_extract(replace(COLUMNS('^n_'), ',', '.'), '^-?\d{1,15}(\.\d+)?$') AS DOUBLE)
+        try_cast(
+            regexp_extract(replace(COLUMNS('^n_'), ',', '.'), '^-?\d{1,15}(\.\d+)?$') AS DOUBLE)
     FROM texts
     WHERE pool_cut_off_date IS NOT NULL
 ), deposits AS (

@@ -1,4 +1,3 @@
--- uses: reported_exposures, loan_to_income, portfolio_stats, arrears_stats
 WITH amounts AS (
     SELECT report_date, portfolio, sum(coalesce(ead, 0)) / 1000 AS exposure_k,
         sum(if(bridge, ead, 0)) / 1000 AS bridge_k, sum(offbalance_ead) / 1000 AS off_balance_k,

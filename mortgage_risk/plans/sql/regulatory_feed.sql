@@ -1,4 +1,3 @@
--- uses: finance_feed, active_exposures, arrears_lists, master_scale
 WITH dated AS (
     SELECT f.*,
         f.portfolio = 'B' AND e.pool_identifier = '471' AS in_subsidiary,

@@ -1,4 +1,3 @@
--- uses: regulatory_feed, active_exposures
 SELECT f.*, e.* EXCLUDE (portfolio, loan_identifier, borrower_identifier)
 FROM regulatory_feed f JOIN active_exposures e
   ON e.portfolio = f.portfolio AND e.loan_identifier = f.loan_identifier

@@ -1,4 +1,3 @@
--- uses: regulatory_feed, ifrs9_staging_revised, lifetime_losses, forbearance_register_merge
 WITH history AS (
     SELECT report_date, portfolio, loan_identifier, calc_date, borrower_identifier, stage,
         if(report_date > '2026-07-31', 'Unavailable', NULL) AS stage_reason,

@@ -1,4 +1,3 @@
--- uses: active_exposures, affordability
 WITH measured AS (
     SELECT *, current_loan_to_value AS ltv, original_loan_to_value AS oltv,
         datediff('month', pool_cut_off_date, interest_revision_date_1)::INT AS months

@@ -1,4 +1,3 @@
--- uses: esma_tape_load, arrears_list_b
 WITH RECURSIVE open_months AS MATERIALIZED (
     SELECT pool_cut_off_date, loan_identifier, coalesce(bucket, 'performing') AS state
     FROM esma_tape_load t LEFT JOIN arrears_list_b USING (pool_cut_off_date, loan_identifier)

@@ -1,4 +1,3 @@
--- uses: extract_lines, source_file_load
 WITH files AS (
     SELECT file_path, base_name, utf8, header,
         count(*) FILTER (line_no > 1 AND len(fields) <= len(header)) AS records,

@@ -1,4 +1,3 @@
--- uses: tape_from_sources, esma_tape_load
 WITH pairs AS (
     SELECT *, [
         abs(coalesce(pair[1], 0)::DECIMAL(30, 8) - coalesce(pair[2], 0)::DECIMAL(30, 8))

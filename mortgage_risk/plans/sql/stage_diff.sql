@@ -1,4 +1,3 @@
--- uses: regulatory_feed, revised_provision_run
 SELECT report_date, portfolio, loan_identifier, o.borrower_identifier, legal_entity,
     o.stage AS old_stage, n.stage AS new_stage, stage_reason, o.ead,
     o.ecl AS old_ecl, n.ecl AS new_ecl

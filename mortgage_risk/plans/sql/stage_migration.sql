@@ -1,4 +1,3 @@
--- uses: expected_credit_loss
 WITH opening AS (
     SELECT * REPLACE (last_day(pool_cut_off_date + 1) AS pool_cut_off_date)
     FROM expected_credit_loss

@@ -1,4 +1,3 @@
--- uses: revised_provision_run
 SELECT report_date, portfolio, stage, stage_reason, count(*) AS tranches, sum(ead) AS ead,
     sum(ecl) AS ecl
 FROM revised_provision_run

@@ -1,4 +1,3 @@
--- uses: initial_recognition, active_exposures, past_due_status, scenario_risk
 SELECT *,
     mpd >= 2 AND arrears_balance > 0 AND pd < 100 AS arrears_trigger,
     lifetime_pd > 3 * initial_lifetime_pd AS lifetime_trigger,

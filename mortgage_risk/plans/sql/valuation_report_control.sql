@@ -1,4 +1,3 @@
--- uses: esma_tape_load, latest_collateral
 WITH judged AS (
     SELECT collateralindexnumber::VARCHAR AS property_identifier,
         CASE isavailablevaluationreport

@@ -14,6 +14,7 @@ from mortgage_risk.keys import MONTH
 from mortgage_risk.sources.files import Location
 from mortgage_risk.sources.scratch import materialize, scratch_folder
 
+BATCH = "batch_id"
 STAMPS = ("loaded_at", "loaded_by")
 # Enough for months to rarely share one; adaptive execution merges and splits them by size.
 _WRITE_BUCKETS = 256
@@ -66,8 +67,11 @@ class Store:
 
     def periods(self, name: str) -> list[date]:
         """The dates that a history has been written for."""
-        folders = Location(self.spark, self.path(name)).names()
-        return [date.fromisoformat(folder.split("=")[1]) for folder in folders if "=" in folder]
+        return [date.fromisoformat(value) for value in self._partition_values(name)]
+
+    def batches(self, name: str) -> list[int]:
+        """The micro-batches that have been written to a table."""
+        return sorted(map(int, self._partition_values(name)))
 
     def replace(self, name: str, rows: DataFrame, period: str | None = None) -> None:
         """Replace a table in full, partitioned by a date column if one is given."""
@@ -89,18 +93,20 @@ class Store:
         replaced = set(periods or ()).intersection(self.periods(name))
         folders = (f"{self.path(name)}/{period}={day}" for day in replaced)
         old_files = {folder: Location(self.spark, folder).any_entry() for folder in folders}
-        writer = _by_period(stamped, period).write.partitionBy(period)
+        # A single period is one file per task as it is, and needs no shuffle.
+        single = periods is not None and len(periods) == 1
+        writer = (stamped if single else _by_period(stamped, period)).write.partitionBy(period)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), "overwrite")
         # Spark replaces only the partitions that it has rows for.
         for folder, old_file in old_files.items():
             if old_file and old_file.exists():
                 stamped.drop(period).limit(0).write.parquet(folder, "overwrite")
 
-    def replace_partition(self, name: str, rows: DataFrame, column: str, number: int) -> None:
-        """Replace one numbered partition of a table, without moving the rows between tasks."""
+    def write_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Write, or write again, one micro-batch's partition of a table."""
         stamped = self._stamped(rows)
-        self._require_schema(name, StructType([*stamped.schema, StructField(column, LongType())]))
-        stamped.write.parquet(f"{self.path(name)}/{column}={number}", mode="overwrite")
+        self._require_schema(name, StructType([*stamped.schema, StructField(BATCH, LongType())]))
+        stamped.write.parquet(f"{self.path(name)}/{BATCH}={batch_id}", "overwrite")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a log."""
@@ -127,6 +133,10 @@ class Store:
         self._record_schema(name, documents.schema)
         documents.write.mode("overwrite").text(self.path(name))
 
+    def _partition_values(self, name: str) -> list[str]:
+        folders = Location(self.spark, self.path(name)).names()
+        return [folder.split("=")[1] for folder in folders if "=" in folder]
+
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
             "*",

@@ -19,7 +19,7 @@ from mortgage_risk.operators.arrears import MATERIAL_AMOUNT
 from mortgage_risk.operators.relational import derive, project, summarise, union_all
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.store import Store, months_in
-from mortgage_risk.streaming.sinks import BatchLog, drain
+from mortgage_risk.streaming.sinks import BatchLog, KeyedTable, drain
 
 _TRANCHE = ("loan_identifier",)
 _DELIVERY = ("portfolio", MONTH, "pool_identifier")
@@ -34,7 +34,7 @@ def stream_tape_positions(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every portfolio A tranche's current position as tape rows and corrections arrive."""
-    positions = BatchLog(Store(spark, output_dir), "tape_positions")
+    positions = KeyedTable(Store(spark, output_dir), "tape_positions", _TRANCHE)
     rows = derive(
         ecb.keyed_rows(Inputs(spark, data_dir).stream("ecb_tape", files_per_batch)),
         account_status=parsing.whole_number("account_status"),
@@ -48,8 +48,8 @@ def stream_tape_positions(
             borrower_identifier, account_status, current_balance, arrears_balance))""",
         months_seen=f"bigint(array_size(collect_set({MONTH})))",
     )
-    drain(latest.selectExpr(*_TRANCHE, "newest.*", "months_seen").drop("etl_row"), positions)
-    return positions.current(_TRANCHE)
+    changed = latest.selectExpr(*_TRANCHE, "newest.*", "months_seen").drop("etl_row")
+    return drain(changed, positions, positions.upsert)
 
 
 def _first_arrivals(rows: DataFrame) -> DataFrame:
@@ -84,7 +84,8 @@ def stream_delivery_match(
     logged in Parquet instead, and only the months that a batch touches are counted again.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    arrivals, counts = BatchLog(store, "delivery_arrivals"), BatchLog(store, "delivery_counts")
+    arrivals = BatchLog(store, "delivery_arrivals")
+    counts = KeyedTable(store, "delivery_counts", _DELIVERY)
 
     def side(table: str, arrival: str) -> DataFrame:
         filed = esma.filed_rows(inputs.stream(table, files_per_batch))
@@ -92,11 +93,10 @@ def stream_delivery_match(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         months = months_in(arrivals.write(_first_arrivals(batch), batch_id))
-        counts.write(delivery_counts(arrivals.entries().where(in_months(months))), batch_id)
+        counts.upsert(delivery_counts(arrivals.entries().where(in_months(months))), batch_id)
 
     both = union_all([side("esma_loans", "loan_at"), side("esma_collateral", "collateral_at")])
-    drain(both, counts, on_batch)
-    return counts.current(_DELIVERY)
+    return drain(both, counts, on_batch)
 
 
 def _last_delivered(rows: DataFrame) -> DataFrame:
@@ -138,18 +138,18 @@ def stream_arrears_spells(
     list replaced. Tranches that were never behind are not looked at.
     """
     store = Store(spark, output_dir)
-    reported, alerts = BatchLog(store, "reported_arrears"), BatchLog(store, "arrears_alerts")
+    reported = BatchLog(store, "reported_arrears")
+    alerts = KeyedTable(store, "arrears_alerts", _TRANCHE)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = reported.write(_last_delivered(batch), batch_id)
         history = reported.entries()
         touched = history.where(_BEHIND).select(*_TRANCHE).intersect(arrived.select(*_TRANCHE))
-        alerts.write(arrears_spells(history.join(touched, list(_TRANCHE), "left_semi")), batch_id)
+        alerts.upsert(arrears_spells(history.join(touched, list(_TRANCHE), "left_semi")), batch_id)
 
     filed = esma.filed_rows(Inputs(spark, data_dir).stream("esma_loans", files_per_batch), "B")
     rows = project(filed, *_TRANCHE, MONTH, "etl_row", arrears=parsing.number("arrears_balance"))
-    drain(rows, alerts, on_batch)
-    return alerts.current(_TRANCHE).selectExpr(*_TRANCHE, "inline(spells)")
+    return drain(rows, alerts, on_batch).selectExpr(*_TRANCHE, "inline(spells)")
 
 
 def value_versions(observations: DataFrame) -> DataFrame:
@@ -177,20 +177,20 @@ def stream_collateral_history(
     the snapshots since then, which for a batch that is on time is only the batch itself.
     """
     store = Store(spark, output_dir)
-    observed, history = BatchLog(store, "observed_values"), BatchLog(store, "collateral_history")
+    observed = BatchLog(store, "observed_values")
+    history = KeyedTable(store, "collateral_history", _COLLATERAL)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = observed.write(batch.distinct(), batch_id)
         if not history.exists():
-            history.write(value_versions(arrived), batch_id)
+            history.upsert(value_versions(arrived), batch_id)
             return
         settled = F.col("valid_from") < arrived.selectExpr("min(valid_from)").scalar()
-        stored = history.current(_COLLATERAL, before=batch_id)
+        stored = history.before(batch_id)
         starts = stored.selectExpr(*_COLLATERAL, "inline(versions)").select(*arrived.columns)
         merged = value_versions(starts.where(settled).union(observed.entries().where(~settled)))
-        history.write(merged.subtract(stored), batch_id)
+        history.upsert(merged.subtract(stored), batch_id)
 
     snapshots = Inputs(spark, data_dir).stream("mo_collateral", files_per_batch)
     values = project(snapshots, *_COLLATERAL, "marketvalue", valid_from="etl_updated")
-    drain(values, history, on_batch)
-    return history.current(_COLLATERAL).selectExpr(*_COLLATERAL, "inline(versions)")
+    return drain(values, history, on_batch).selectExpr(*_COLLATERAL, "inline(versions)")

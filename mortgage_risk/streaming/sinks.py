@@ -1,4 +1,8 @@
-"""Writing micro-batches exactly once."""
+"""Writing micro-batches exactly once.
+
+Each batch has a partition of its own, so one that is replayed after a failure overwrites itself
+instead of doubling.
+"""
 
 from __future__ import annotations
 
@@ -7,59 +11,87 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from mortgage_risk.operators.relational import top_row
-from mortgage_risk.sources.store import Store
-
-_BATCH = "batch_id"
+from mortgage_risk.operators.relational import derive, top_row
+from mortgage_risk.sources.store import BATCH, Store
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """A table with a partition for each micro-batch, holding the keys that the batch changed.
-
-    An upsert therefore writes only what changed, and a batch that is replayed after a failure
-    overwrites its own partition instead of doubling it.
-    """
+    """Facts that accumulate from batch to batch."""
 
     store: Store
     name: str
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows of one micro-batch, and return the stored copy."""
-        self.store.replace_partition(self.name, rows, _BATCH, batch_id)
-        return self.store.read(self.name).where(f"{_BATCH} = {batch_id}").drop(_BATCH)
+        """Store the rows of one batch, and return the stored copy."""
+        self.store.write_batch(self.name, rows, batch_id)
+        return self.store.read(self.name).where(f"{BATCH} = {batch_id}").drop(BATCH)
 
     def entries(self) -> DataFrame:
         """The rows of all batches."""
-        return self.store.read(self.name).drop(_BATCH)
+        return self.store.read(self.name).drop(BATCH)
 
-    def current(self, keys: Sequence[str], before: int | None = None) -> DataFrame:
-        """Each key's row from the last batch that changed it, now or ``before`` some batch."""
-        rows = self.store.read(self.name)
-        earlier = rows if before is None else rows.where(f"{_BATCH} < {before}")
-        return top_row(earlier, keys, f"{_BATCH} DESC").drop(_BATCH)
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per key, kept current by upserts.
+
+    A batch writes only the keys that it changes. Every so often one writes all keys, and readers
+    start from there, so neither side's cost grows with the number of batches.
+    """
+
+    store: Store
+    name: str
+    keys: Sequence[str]
+    snapshot_every: int = 10
 
     def exists(self) -> bool:
         """Whether any batch has been written."""
         return self.store.has(self.name)
 
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or replace the rows of some keys."""
+        if batch_id > 0 and batch_id % self.snapshot_every == 0:
+            changes = derive(rows, **{BATCH: str(batch_id)})
+            rows = self._newest(self._batches_before(batch_id).unionByName(changes))
+        self.store.write_batch(self.name, rows, batch_id)
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The table as a batch finds it, without what an earlier attempt at that batch wrote."""
+        return self._newest(self._batches_before(batch_id))
+
+    def current(self) -> DataFrame:
+        """The table after all batches."""
+        return self._newest(self._since_snapshot(max(self.store.batches(self.name))))
+
+    def _since_snapshot(self, batch_id: int) -> DataFrame:
+        """The rows from the last snapshot before a batch, which is certain to be complete."""
+        snapshot = (batch_id - 1) // self.snapshot_every * self.snapshot_every
+        return self.store.read(self.name).where(f"{BATCH} >= {snapshot}")
+
+    def _batches_before(self, batch_id: int) -> DataFrame:
+        return self._since_snapshot(batch_id).where(f"{BATCH} < {batch_id}")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return top_row(rows, self.keys, f"{BATCH} DESC").drop(BATCH)
+
 
 def drain(
-    stream: DataFrame, log: BatchLog, on_batch: Callable[[DataFrame, int], object] | None = None
-) -> None:
-    """Process all that has arrived since the last run, then stop.
+    stream: DataFrame, table: KeyedTable, on_batch: Callable[[DataFrame, int], None]
+) -> DataFrame:
+    """Process all that has arrived since the last run, and return the table that this updates.
 
-    Offsets and state are checkpointed beside the log, so the two move and resume together.
+    Offsets and state are checkpointed beside the table, so the two move and resume together.
     """
-    store, on_batch = log.store, on_batch or log.write
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", store.path(f"_checkpoints/{log.name}"))
+        .option("checkpointLocation", table.store.path(f"_checkpoints/{table.name}"))
         .foreachBatch(on_batch)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if not log.exists():
+    if not table.exists():
         # Nothing has arrived yet; an empty batch creates the table.
-        on_batch(store.spark.range(0).to(stream.schema.toNullable()), -1)
+        on_batch(table.store.spark.range(0).to(stream.schema.toNullable()), -1)
+    return table.current()

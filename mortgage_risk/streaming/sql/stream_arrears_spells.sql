@@ -1,7 +1,7 @@
--- uses: esma_file_names
 WITH months AS (
     SELECT loan_identifier, pool_cut_off_date AS m,
-        try_cast(regexp_extract(arrears_balance, '^ *(-?\d{1,15}(\.\d+)?) *$', 1) AS DOUBLE) AS owed,
+        try_cast(regexp_extract(arrears_balance, '^ *(-?\d{1,15}(\.\d+)?) *$', 1) AS DOUBLE)
+            AS owed,
         max(pool_cut_off_date) OVER (PARTITION BY loan_identifier) AS newest
     FROM esma_loans JOIN esma_file_names USING (etl_source_file)
     WHERE portfolio = 'B' AND loan_identifier <> '' AND loan_identifier NOT LIKE 'ND%'

@@ -1,4 +1,3 @@
--- uses: esma_file_names
 WITH arrivals AS (
     SELECT portfolio, pool_cut_off_date, pool_identifier, loan_identifier,
         min(etl_updated::DATE) FILTER (is_loan) AS loan_day,

@@ -1,4 +1,3 @@
--- uses: ecb_accepted_rows
 SELECT
     loan_identifier, pool_cut_off_date, borrower_identifier,
     try_cast(regexp_extract(account_status, '^ *(-?\d{1,9})(\.0+)? *$', 1) AS INT)

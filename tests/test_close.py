@@ -80,6 +80,10 @@ def test_a_failed_close_hides_its_month_and_resumes_where_it_stopped(
     with pytest.raises(RuntimeError, match="finish the close"):
         MonthEndClose(inputs, reopened, MONTHS[:1]).run()
 
+    # As if the run had also died while noting its progress.
+    log = Path(reopened.path("_close_log"))
+    (log / f"{len(list(log.glob('*.json'))):08}.json").touch()
+
     finished = data_files(reopened, "risk_model/*")
     MonthEndClose(inputs, reopened, MONTHS[-1:]).run()
     assert data_files(reopened, "risk_model/*") == finished
@@ -93,6 +97,12 @@ def test_the_default_month_is_the_last_month_end(spark, store):
         MonthEndClose(Inputs(spark, "unused"), store, [date(2026, 8, 30)])
 
 
+def test_a_month_without_a_delivery_is_refused(spark, awkward_dir, store):
+    with pytest.raises(ValueError, match="no tape has been delivered for 2030-01-31"):
+        plans.close_months(spark, awkward_dir, store.root, [MONTHS[0], date(2030, 1, 31)])
+    assert not Path(store.root).exists()
+
+
 def test_delivered_months_skip_unreadable_ones(spark, awkward_dir):
     assert delivered_months(Inputs(spark, awkward_dir)) == MONTHS
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+import random
+import re
+from contextlib import suppress
+from datetime import date, datetime
 
 import pytest
 
 from mortgage_risk.functions import lists, months, numbers, parsing, rating
 from mortgage_risk.functions.sql import is_in, literal, look_up
+from tests.compare import assert_rows
 from tests.tables import frame
 
 UNREADABLE = dict.fromkeys([None, "", " ", "ND5", "1e5", "7\n", "\t7", "٣"])
@@ -83,6 +87,30 @@ def test_expression(spark, expression, input_type, expected):
     assert [row[0] for row in rows.selectExpr(expression).collect()] == list(expected.values())
 
 
+def test_readers_agree_with_python_on_randomly_damaged_text(spark):
+    choice = random.Random(0).choice
+
+    def damaged(text: str) -> str:
+        at = choice(range(len(text) + 1))
+        return text[:at] + choice(["", *"0139-.,/ e\n"]) + text[at + choice([0, 1]) :]
+
+    def number(text: str) -> float | None:
+        return float(text) if re.fullmatch(r" *-?[0-9]{1,15}(\.[0-9]+)? *", text) else None
+
+    def day(text: str, style: str) -> date | None:
+        with suppress(ValueError):
+            parsed = datetime.strptime(text.strip(" "), style).date()
+            if parsed.strftime(style) == text.strip(" ") and 1900 <= parsed.year <= 2999:
+                return parsed
+        return None
+
+    texts = [damaged(choice(["-12.5", "0", "2024-02-29", "31-10-1999"])) for _ in range(2000)]
+    read = frame(spark, "x STRING", zip(texts)).selectExpr(
+        "x", parsing.number("x"), parsing.iso_date("x"), parsing.day_first_date("x")
+    )
+    assert_rows(read, [(x, number(x), day(x, "%Y-%m-%d"), day(x, "%d-%m-%Y")) for x in texts])
+
+
 def test_literals_survive_the_parser(spark):
     values = ["it's", "back\\slash", "${spark.app.name}", "') OR (1=1", -1e-7, 3, True, DAY, None]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values

@@ -15,6 +15,7 @@ from mortgage_risk.operators.registers import insurance_register
 from mortgage_risk.plans.audits import DOSSIER_TABLES
 from mortgage_risk.plans.loads import merge_forbearance_changes
 from mortgage_risk.plans.policy import MONTHLY_CONTROLS
+from mortgage_risk.sources.inputs import Inputs
 from tests.awkward_book import LOADS, MONTHS
 from tests.compare import assert_rows, assert_tables, defined
 from tests.tables import arrow_table, frame
@@ -165,3 +166,24 @@ def test_the_quarterly_report_stores_every_section(spark, awkward_dir, store):
     assert len(sections) == 7
     for section in sections:
         assert_tables(store.read(section).toArrow(), defined(section, awkward_dir))
+
+
+def test_scattered_months_look_back_on_the_stored_ones_between(spark, awkward_dir, store):
+    plans.esma_tape_load(spark, awkward_dir, store.root)
+    again = plans.esma_tape_load(spark, awkward_dir, store.root, [MONTHS[3], MONTHS[8], MONTHS[9]])
+    assert_tables(again.toArrow(), defined("esma_tape_load", awkward_dir))
+
+
+def test_the_archive_holds_every_country_once_after_a_rerun(spark, sample_dir, store):
+    plans.macro_input_load(spark, sample_dir, store.root)
+    plans.macro_input_load(spark, sample_dir, store.root, MONTHS[-1:])
+    delivered = Inputs(spark, sample_dir).table("macro_scenarios").distinct()
+    archive = store.read("macro_archive")
+    assert archive.count() == delivered.count() and delivered.subtract(archive).isEmpty()
+
+
+def test_the_loan_tape_comes_with_its_totals(spark, awkward_dir, store):
+    tape = plans.loan_tape_export(spark, awkward_dir, store.root, MONTHS[-2:-1])
+    totals = store.read("loan_tape_totals")
+    assert store.periods("loan_tape") == MONTHS[-1:]
+    assert_rows(totals, tape.groupBy("report_date", "portfolio").sum("ead", "ecl").collect())

@@ -7,7 +7,7 @@ from itertools import product
 
 import pytest
 
-from mortgage_risk.operators import ecl, reports, staging
+from mortgage_risk.operators import ecl, movements, staging
 from mortgage_risk.portfolios import PORTFOLIOS
 from tests.compare import assert_rows
 from tests.tables import frame
@@ -88,15 +88,16 @@ def half_year(spark):
 
 
 def test_movement_without_write_offs(half_year):
-    row = reports.ecl_movement(*half_year).where("loan_identifier = 't'").first()
+    row = movements.ecl_movement(*half_year).where("loan_identifier = 't'").first()
     assert (row.addition, row.release, row.peak_addition, row.peak_release) == (0, 40, 80, 120)
 
 
 @pytest.mark.parametrize(("written_off", "expected"), [(30, (70, 30, 0)), (130, (0, 100, 30))])
 def test_a_write_off_uses_the_provision_up(spark, half_year, written_off, expected):
     layout = "portfolio STRING, loan_identifier STRING, write_off DOUBLE"
-    movement = reports.ecl_movement(*half_year, frame(spark, layout, [("B", "sold", written_off)]))
+    write_offs = frame(spark, layout, [("B", "sold", written_off)])
+    movement = movements.ecl_movement(*half_year, write_offs)
     row = movement.where("loan_identifier = 'sold'").first()
     assert (row.release, row.utilisation, row.uncovered) == expected
-    totals = reports.movement_totals(movement).first()
+    totals = movements.movement_totals(movement).first()
     assert (totals.tranches, totals.opening, totals.closing, totals.unreconciled) == (2, 200, 60, 0)

@@ -58,6 +58,11 @@ TRANCHES = {
     "odd employment": {"borrowers_employment_status": 7},
     "no macro month": {"pool_cut_off_date": date(2020, 1, 31)},
     "status only": {"account_status": 3},
+    "off the scale": {
+        "account_status": 3,
+        "arrears_balance": 1,
+        "pool_cut_off_date": date(2020, 1, 31),
+    },
     "off the grids": {
         "borrowers_employment_status": 7,
         "arrears_balance": 1,
@@ -132,7 +137,7 @@ def test_a_missing_macro_month_leaves_the_tranche_unrated_and_uncovered(base):
 
 def test_each_portfolio_forces_default_in_its_own_way(base):
     in_default = {key for key, row in base.items() if row.pd == 100}
-    assert in_default == {("A", "behind"), ("B", "forced")}
+    assert in_default == {("A", "behind"), ("A", "off the scale"), ("B", "forced")}
 
 
 @pytest.mark.parametrize(
@@ -146,6 +151,9 @@ def test_each_portfolio_forces_default_in_its_own_way(base):
         (("B", "behind"), "mpd", 1, 1),
         (("B", "status only"), "status", 1, 3),
         (("B", "odd employment"), "grade", 10, 18),
+        (("B", "off the scale"), "grade", None, 18),
+        (("B", "off the scale"), "scenario_loss", None, None),
+        (("B", "plain"), "dscr", None, pytest.approx(14.666667)),
     ],
 )
 def test_where_the_scenario_editions_depart(base, scenario, tranche, column, in_base, in_edition):

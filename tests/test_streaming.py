@@ -10,10 +10,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mortgage_risk import streaming
-from mortgage_risk.streaming.sinks import BatchLog
+from mortgage_risk.streaming.sinks import KeyedTable
 from tests.awkward_book import LOADS, MONTHS
 from tests.compare import assert_rows, assert_tables, defined
-from tests.tables import arrow_table
+from tests.tables import arrow_table, frame
 
 STREAMS = {
     "stream_tape_positions": ["ecb_tape"],
@@ -46,14 +46,14 @@ def test_batches_repeats_and_a_crash_do_not_change_the_result(
     for table in STREAMS[name]:
         deliver(tmp_path, table, awkward_tables[table][::2])
         deliver(tmp_path, table, awkward_tables[table][1::2])
-    write = BatchLog.write
+    upsert = KeyedTable.upsert
 
-    def write_and_crash(log, rows, batch_id):
-        write(log, rows, batch_id)
+    def upsert_and_crash(table, rows, batch_id):
+        upsert(table, rows, batch_id)
         raise OSError("stopped before the commit")
 
     with monkeypatch.context() as patch:
-        patch.setattr(BatchLog, "write", write_and_crash)
+        patch.setattr(KeyedTable, "upsert", upsert_and_crash)
         with pytest.raises(StreamingQueryException, match="stopped before the commit"):
             run()
     assert_tables(run().toArrow(), defined(name, awkward_dir))
@@ -100,3 +100,14 @@ def test_a_late_snapshot_splits_a_version_and_an_unchanged_one_writes_nothing(
         snapshot(1, 120),
         [(1, 100, LOADS[0], LOADS[1]), (2, 120, LOADS[1], LOADS[2]), (3, 100, LOADS[2], None)],
     )
+
+
+def test_snapshots_hold_every_key_and_survive_a_replay(spark, store):
+    table, expected = KeyedTable(store, "t", ["key"], snapshot_every=3), {}
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 7):
+        change = {batch_id % 5: batch_id}
+        table.upsert(frame(spark, "key INT, value INT", change.items()), batch_id)
+        expected.update(change)
+        assert_rows(table.current(), expected.items())
+    sizes = dict(store.read("t").groupBy("batch_id").count().collect())
+    assert sizes == {0: 1, 1: 1, 2: 1, 3: 4, 4: 1, 5: 1, 6: 5, 7: 1}
