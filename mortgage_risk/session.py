@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A look-up whose partitions measure small is hashed, which saves sorting the wide rows.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Tape rows take much work per byte, so even small shuffles are worth spreading.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One run of the model generates more classes than the default cache of 100 holds.

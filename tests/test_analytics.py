@@ -47,10 +47,12 @@ def test_components_equal_a_search_over_chains_rings_and_stars(spark):
     )
 
 
-def test_ltv_percentiles_are_within_one_percent_in_rank(spark, large_dir):
-    exposures = defined("active_exposures", large_dir).to_pandas()
+@pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
+def test_ltv_percentiles_are_within_one_percent_in_rank(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    exposures = defined("active_exposures", data_dir).to_pandas()
     groups = exposures.groupby(["portfolio", "pool_cut_off_date", "segment"]).current_loan_to_value
-    rows = plans.approx_ltv_quantiles(spark, large_dir).collect()
+    rows = plans.approx_ltv_quantiles(spark, data_dir).collect()
     assert len(rows) == 7 * len(groups)
     for *group, percentile, tranches, ltv in rows:
         values = groups.get_group(tuple(group)).dropna()

@@ -14,6 +14,7 @@ from mortgage_risk.functions.sql import is_in, literal, look_up
 from tests.compare import assert_rows
 from tests.tables import frame
 
+# Made-up text that no reader may accept.
 UNREADABLE = dict.fromkeys([None, "", " ", "ND5", "1e5", "7\n", "\t7", "٣"])
 DAY = date(2026, 2, 28)
 
