@@ -6,7 +6,7 @@ is unreadable and gives null. A plain cast would accept much more and silently m
 
 from __future__ import annotations
 
-from mortgage_risk.functions.sql import is_in
+from mortgage_risk.functions.sql import literals
 
 # The ECB template's codes for "no data".
 ECB_NO_DATA = ("ND", "ND,1", "ND,2", "ND,3", "ND,4", "ND,5", "ND,6")
@@ -74,7 +74,7 @@ def month_at(text: str, position: int, separator: str) -> str:
 
 def ecb_text(text: str) -> str:
     """ECB text, null when it is empty or a no-data code."""
-    return f"IF({is_in(text, ('', *ECB_NO_DATA))}, NULL, {text})"
+    return f"IF(array_contains(array('', {literals(ECB_NO_DATA)}), {text}), NULL, {text})"
 
 
 def esma_no_data(text: str) -> str:

@@ -19,7 +19,7 @@ def literal(value: Value) -> str:
     if isinstance(value, float):
         return f"{value!r}D"
     if isinstance(value, date):
-        return f"DATE '{value:%Y-%m-%d}'"
+        return f"DATE '{date.isoformat(value)}'"
     if isinstance(value, Mapping):
         return f"map({literals(part for entry in value.items() for part in entry)})"
     return str(value).upper()

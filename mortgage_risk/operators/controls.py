@@ -19,6 +19,7 @@ from mortgage_risk.keys import MONTH
 from mortgage_risk.operators.relational import join_lookup, project, summarise, top_row, union_all
 from mortgage_risk.operators.source_systems import TRANCHE_ID, collateral_links
 from mortgage_risk.portfolios import B
+from mortgage_risk.sources.scratch import materialize
 from mortgage_risk.sources.snapshots import latest_load
 
 # What policy accepts as a valuation report (mid office) and as a valuation method (back office).
@@ -101,13 +102,15 @@ def valuation_types(tape: DataFrame, loans: DataFrame) -> DataFrame:
 def interest_only(tape: DataFrame, collateral: DataFrame) -> DataFrame:
     """Borrowers and loans whose interest-only debt exceeds half the value of their properties."""
     debt = total(exact("original_balance"), where=f"{_BULLET} AND NOT {_BRIDGE_TERM}")
+    holding = ("property_identifier", "borrower_identifier", MONTH)
+    debts = materialize(summarise(tape, (*holding, "loan_number"), debt=debt))
 
     property_values = summarise(
         collateral,
         ["string(collateralindexnumber) AS property_identifier"],
         worth="max(marketvalue)",
     )
-    holdings = summarise(tape, ("property_identifier", "borrower_identifier", MONTH), debt=debt)
+    holdings = summarise(debts, holding, debt="sum(debt)")
     borrowers = summarise(
         join_lookup(holdings, property_values, ["property_identifier"]),
         ("borrower_identifier AS subject", MONTH),
@@ -122,7 +125,7 @@ def interest_only(tape: DataFrame, collateral: DataFrame) -> DataFrame:
     loan_values = summarise(
         newest, ["string(loannumber) AS subject"], worth="sum(appliedmarketvalue)"
     )
-    loans = summarise(tape, ("loan_number AS subject", MONTH), grain="'loan'", debt=debt)
+    loans = summarise(debts, ("loan_number AS subject", MONTH), grain="'loan'", debt="sum(debt)")
 
     subjects = union_all([borrowers, loans.join(loan_values, "subject")])
     return project(

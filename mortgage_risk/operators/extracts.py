@@ -32,9 +32,9 @@ CATALOG = """
     column_names ARRAY<STRING>, column_types ARRAY<STRING>, records BIGINT, skipped_lines BIGINT
 """
 
-_DATE_SUFFIX = r"r'_([0-9]{8})\.csv\z'"
-_BASE_NAME = f"regexp_replace(substring_index(file_path, '/', -1), {_DATE_SUFFIX}, '')"
-_FILE_DATE = parsing.compact_date(f"regexp_extract(file_path, {_DATE_SUFFIX}, 1)")
+_DATE_SUFFIX = r"_([0-9]{8})\.csv\z"
+_BASE_NAME = f"regexp_replace(substring_index(file_path, '/', -1), r'{_DATE_SUFFIX}', '')"
+_FILE_DATE = parsing.compact_date(f"regexp_extract(file_path, r'{_DATE_SUFFIX}', 1)")
 _IS_RECORD = "line_no > 1 AND array_size(fields) <= array_size(header)"
 _IS_OVERLONG = "line_no > 1 AND array_size(fields) > array_size(header)"
 _NO_HEADER = "'no header line'"
@@ -179,16 +179,16 @@ def _profiles(split: DataFrame) -> DataFrame:
         "3",
     )
     # The header line stands in for a record of empty fields, so that every position occurs.
-    cells = first_match([(_IS_RECORD, "fields"), ("line_no = 1", "transform(header, name -> '')")])
-    exploded = project(
+    blank = "array_repeat('', array_size(header))"
+    lines = project(
         split.where("header IS NOT NULL"),
         "file_path",
-        f"posexplode_outer({cells}) AS (place, field)",
         record=_IS_RECORD,
         overlong=_IS_OVERLONG,
+        cells=first_match([(_IS_RECORD, "fields"), ("line_no = 1", blank)]),
     )
     columns = summarise(
-        exploded,
+        lines.selectExpr("*", "posexplode_outer(cells) AS (place, field)"),
         ("file_path", "place"),
         kind=f"array({literals(COLUMN_TYPES)})[max({width})]",
         records="count_if(record)",

@@ -18,7 +18,6 @@ from mortgage_risk.functions.lists import list_first, list_max, list_sum
 from mortgage_risk.functions.months import shift_month_end
 from mortgage_risk.functions.numbers import percent
 from mortgage_risk.functions.sql import is_in, literal
-from mortgage_risk.keys import MONTH
 from mortgage_risk.operators.relational import (
     derive,
     join_lookup,
@@ -27,7 +26,6 @@ from mortgage_risk.operators.relational import (
     top_row,
     union_all,
 )
-from mortgage_risk.sources.snapshots import latest_load
 
 # The tape's tranche id, from the back office's two numbers.
 TRANCHE_ID = "concat(nr_lnng, nr_lnngdl)"
@@ -192,9 +190,9 @@ def new_applications(applications: DataFrame, first_day: date, last_day: date) -
 
 
 def with_booked_balances(applications: DataFrame, tape: DataFrame) -> DataFrame:
-    """Add what the tape's latest month shows for each application's tranche and its borrower."""
+    """Add what one month of the tape shows for each application's tranche and its borrower."""
     booked = project(
-        latest_load(tape, stamp=MONTH),
+        tape,
         "loan_identifier",
         "borrower_identifier",
         booked_balance="current_balance + coalesce(retained_amount, 0)",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,7 @@ from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators import arrears, challengers, connections, esma, macro, monitoring
 from mortgage_risk.plans.deliveries import arrears_tape, esma_deliveries, tape_b
-from mortgage_risk.plans.parallel import together
+from mortgage_risk.plans.parallel import materialize_together
 from mortgage_risk.portfolios import B
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
@@ -28,9 +27,7 @@ def connected_borrowers(
     assembled = esma.assemble(*esma_deliveries(inputs, B.name))
     holdings = assembled.select("borrower_identifier", "property_identifier").distinct()
     owed = tape_b(inputs, [month]).select("borrower_identifier", "current_balance")
-    return connections.borrower_groups(
-        *together(spark, partial(materialize, holdings), partial(materialize, owed))
-    )
+    return connections.borrower_groups(*materialize_together(holdings, owed))
 
 
 def roll_rate_projection(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mortgage_risk.keys import TRANCHE_MONTH
 from mortgage_risk.operators import arrears, ecl, energy, exposures, feeds, macro, risk, staging
 from mortgage_risk.plans.deliveries import TAPES
-from mortgage_risk.plans.parallel import together
+from mortgage_risk.plans.parallel import materialize_together
 from mortgage_risk.portfolios import PORTFOLIOS, Portfolios
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
@@ -74,8 +74,8 @@ class Book:
 
     def share(self, *layers: str) -> Book:
         """Materialize some layers, before writing several outputs that are made from them."""
-        copies = [partial(materialize, getattr(self, layer)) for layer in layers]
-        for layer, rows in zip(layers, together(self.inputs.spark, *copies)):
+        copies = materialize_together(*(getattr(self, layer) for layer in layers))
+        for layer, rows in zip(layers, copies):
             setattr(self, layer, rows)
         return self
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from mortgage_risk.sources.scratch import materialize
 
 MAX_CONCURRENT_JOBS = 12
 
@@ -22,3 +25,8 @@ def together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
+
+
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several independent results side by side."""
+    return together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators import esma, reconcile, source_systems
 from mortgage_risk.operators.extracts import read_extract
-from mortgage_risk.operators.relational import conform
+from mortgage_risk.operators.relational import conform, project
 from mortgage_risk.plans.deliveries import esma_deliveries, tape_a, tape_b
+from mortgage_risk.plans.parallel import materialize_together
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
 from mortgage_risk.sources.snapshots import daily_loads
+from mortgage_risk.sources.store import months_in
 
 # The month-end that is reconciled by default.
 RECONCILED_MONTH = date(2026, 8, 31)
@@ -24,6 +26,25 @@ def _month_of_tape(spark: SparkSession, data_dir: str, month: date) -> DataFrame
     return tape_b(Inputs(spark, data_dir), [month])
 
 
+def _loads_and_their_tape(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Each day's load of back-office tranches, and the tape of those days."""
+    inputs = Inputs(spark, data_dir)
+    tranches = inputs.table("bo_tranches")
+    days = months_in(project(tranches, pool_cut_off_date="date(etl_updated)"))
+    return daily_loads(tranches), tape_b(inputs, days)
+
+
+def _latest_balances(inputs: Inputs) -> DataFrame:
+    """The tape's latest month, found by converting the newest deliveries until one yields rows."""
+    columns = ("loan_identifier", "borrower_identifier", "current_balance", "retained_amount")
+    files = inputs.table("esma_loans").select("etl_source_file").distinct()
+    for month in reversed(months_in(esma.dated_rows(files, "B"))):
+        rows = materialize(tape_b(inputs, [month]).selectExpr(*columns))
+        if not rows.isEmpty():
+            return rows
+    return tape_b(inputs, []).selectExpr(*columns)
+
+
 def tape_from_sources(
     spark: SparkSession, data_dir: str, month: date = RECONCILED_MONTH
 ) -> DataFrame:
@@ -63,21 +84,21 @@ def balance_breaks(spark: SparkSession, data_dir: str, month: date = RECONCILED_
 
 def key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how completely the back office and the delivered tape cover each other's tranches."""
-    inputs = Inputs(spark, data_dir)
-    return reconcile.key_coverage(daily_loads(inputs.table("bo_tranches")), tape_b(inputs))
+    return reconcile.key_coverage(*_loads_and_their_tape(spark, data_dir))
 
 
 def key_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, for every back-office load, the tranche ids that only one side has."""
-    inputs = Inputs(spark, data_dir)
-    return reconcile.key_discrepancies(daily_loads(inputs.table("bo_tranches")), tape_b(inputs))
+    return reconcile.key_discrepancies(*_loads_and_their_tape(spark, data_dir))
 
 
 def feed_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare portfolio A's old ECB feed with its new ESMA feed, and count differing fields."""
+    """Compare portfolio A's old ECB feed with its new ESMA feed, in the months of the new one."""
     inputs = Inputs(spark, data_dir)
     paired = esma.assemble_first_property(*esma_deliveries(inputs, "A"))
-    return reconcile.feed_comparison(tape_a(inputs), esma.convert_a(paired, inputs.parameters))
+    compared = (MONTH, "loan_identifier", *reconcile.FEED_FIELDS.values())
+    new = materialize(esma.convert_a(paired, inputs.parameters).selectExpr(*compared))
+    return reconcile.feed_comparison(tape_a(inputs, months_in(new)), new)
 
 
 def latest_loan_view(
@@ -101,10 +122,9 @@ def credit_register_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def deposit_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each loan's construction and sustainability deposits on its first tranche."""
     lines = Inputs(spark, data_dir).table("source_lines")
-    return source_systems.allocate_deposits(
-        materialize(read_extract(lines, "pooldownload_lp", source_systems.POOL_TRANCHE_FIELDS)),
-        read_extract(lines, "pooldownload_ln", source_systems.POOL_LOAN_FIELDS),
-    )
+    tranches = read_extract(lines, "pooldownload_lp", source_systems.POOL_TRANCHE_FIELDS)
+    loans = read_extract(lines, "pooldownload_ln", source_systems.POOL_LOAN_FIELDS)
+    return source_systems.allocate_deposits(*materialize_together(tranches, loans))
 
 
 def new_applications_report(
@@ -117,7 +137,4 @@ def new_applications_report(
     inputs = Inputs(spark, data_dir)
     current = inputs.latest_load("mo_applications")
     applications = source_systems.new_applications(current, start, end)
-    tape = tape_b(inputs).selectExpr(
-        MONTH, "loan_identifier", "borrower_identifier", "current_balance", "retained_amount"
-    )
-    return source_systems.with_booked_balances(applications, materialize(tape))
+    return source_systems.with_booked_balances(applications, _latest_balances(inputs))

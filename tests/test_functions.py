@@ -113,7 +113,8 @@ def test_readers_agree_with_python_on_randomly_damaged_text(spark):
 
 
 def test_literals_survive_the_parser(spark):
-    values = ["it's", "back\\slash", "${spark.app.name}", "') OR (1=1", -1e-7, 3, True, DAY, None]
+    texts = ["it's", "back\\slash", "${spark.app.name}", "') OR (1=1"]
+    values = [*texts, -1e-7, 3, True, date(999, 1, 31), None]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 

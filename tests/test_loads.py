@@ -187,3 +187,14 @@ def test_the_loan_tape_comes_with_its_totals(spark, awkward_dir, store):
     totals = store.read("loan_tape_totals")
     assert store.periods("loan_tape") == MONTHS[-1:]
     assert_rows(totals, tape.groupBy("report_date", "portfolio").sum("ead", "ecl").collect())
+
+
+def test_applications_pass_over_a_month_whose_collateral_has_not_come(
+    spark, awkward_tables, inputs_from
+):
+    newest = f"{MONTHS[-1]:%Y_%m}"
+    came = [r for r in awkward_tables["esma_collateral"] if newest not in r["etl_source_file"]]
+    data_dir = inputs_from({**awkward_tables, "esma_collateral": came})
+    report = plans.new_applications_report(spark, data_dir).toArrow()
+    assert report["booked_balance"].null_count < report.num_rows
+    assert_tables(report, defined("new_applications_report", data_dir))
