@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from mortgage_risk.__main__ import build_parser, main
+from mortgage_risk.__main__ import JOBS, build_parser, main
 
 
 def test_options_are_typed_after_the_jobs_parameters():
@@ -26,3 +27,8 @@ def test_a_close_needs_an_output_folder(capsys):
 def test_a_job_runs_and_saves_its_result(spark, sample_dir, tmp_path):
     main(["largest_borrowers", sample_dir, "--count", "2", "--save", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).selectExpr("max(position)").first()[0] == 2
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
