@@ -30,7 +30,7 @@ def extract(html, *neighbours):
         ('<div id="cookieNotice">c</div><div class="has-sidebar lead">a</div>', "a"),
         ("<header><h1>site</h1></header><article><header><h1>h</h1>by</header><p>a", "h\na"),
         ("<article><div><h1>h</h1><p>lead</div><div>z</div></article>x", "h\nlead\nz"),
-        ('<form><h1>h</h1><p>a <a href="/">link</a></p><ul><li><a href="/">m</a></ul>', "h\na link"),
+        ('<form><h1>h</h1><p>a <a href="/">link</a></p><ul><li><a href="/">m</a>', "h\na link"),
         ('<div><h1>h</h1><p>story</div><div><p>stray</div><div class="comments">cc', "h\nstory"),
         ("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul>", "a\nb\nc\nd\ne"),
         ("<div>" * 20_000 + "deep<![bad]>&#" + "9" * 5000 + ";", "deep�"),
