@@ -11,7 +11,6 @@ from mortgage_risk.keys import MONTH
 
 # Days after a month-end by which its tapes are due.
 DEADLINE_DAYS = 14
-_FEW_MONTHS = 6
 
 # Some month-ends, or None for all.
 Months = Collection[date] | None
@@ -43,6 +42,12 @@ def month_end(day: date, months: int = 0) -> date:
     return date(year, month + 1, calendar.monthrange(year, month + 1)[1])
 
 
+def month_ends(first: date, last: date) -> list[date]:
+    """The month-ends from one date's month through another's."""
+    count = 12 * (last.year - first.year) + last.month - first.month + 1
+    return [month_end(first, ahead) for ahead in range(count)]
+
+
 def in_months(months: Months, column: str = MONTH) -> str:
     """A condition for some month-ends, or for all when there is no list."""
     return "TRUE" if months is None else is_in(column, sorted(months))
@@ -51,10 +56,10 @@ def in_months(months: Months, column: str = MONTH) -> str:
 def mentions_month(text: str, months: Months, *formats: str) -> str:
     """A rough test for raw text of some months, which lets a Parquet scan skip row groups.
 
-    It may pass other rows too, and passes all when too many months are wanted for it to pay.
+    It may pass other rows too.
     """
-    if not months or len(months) > _FEW_MONTHS:
-        return "TRUE"
+    if not months:
+        return in_months(months)
     spellings = (literal(month.strftime(style)) for month in months for style in formats)
     return f"({' OR '.join(f'contains({text}, {spelling})' for spelling in spellings)})"
 

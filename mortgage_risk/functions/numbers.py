@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import pairwise
+from math import gcd
 
 from mortgage_risk.functions.sql import Value, literals
 
@@ -49,11 +51,15 @@ def weighted_average(value: str, weight: str) -> str:
 def band(value: str, edges: Sequence[int], labels: Sequence[Value]) -> str:
     """The label of the band a value falls in. Bands include their lower edge; null stays null.
 
-    Counting the edges keeps the generated code short. With a ``CASE`` per band, the model grows
-    into one method that is too long for the JVM to compile.
+    The edges are whole numbers, so the label is looked up in a table with equal steps. That keeps
+    the generated code short: with a ``CASE`` per band, the model grows into one method that is too
+    long for the JVM to compile.
     """
-    passed = f"filter(array({literals(map(float, edges))}), edge -> edge <= {value})"
-    return f"nvl2({value}, array({literals(labels)})[array_size({passed})], NULL)"
+    step = gcd(*edges) or 1
+    low, high = edges[0] - step, edges[-1]
+    table = [labels[bisect_right(edges, start)] for start in range(low, high + 1, step)]
+    place = f"(floor(least(greatest({value}, {low}D), {high}D)) - {low}) DIV {step}"
+    return f"nvl2({value}, array({literals(table)})[{place}], NULL)"
 
 
 def named_band(value: str, edges: Sequence[int]) -> str:

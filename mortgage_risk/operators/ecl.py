@@ -21,9 +21,9 @@ EXPECTED_CREDIT_LOSS = """
 # The exposure in the year ``period``. As calibrated, the annuity compounds a monthly rate over a
 # term in years.
 _LINEAR = "greatest(0, balance * (1 - try_divide(period, remaining_term)))"
+_GROWTH_TO_MATURITY = "IF(stage = 2, pow(1 + rate / 1200, remaining_term) - 1, NULL)"
 _ANNUITY = """balance * (1 - try_divide(
-    pow(1 + rate / 1200, least(period, remaining_term)) - 1,
-    pow(1 + rate / 1200, remaining_term) - 1))"""
+    IF(period < remaining_term, pow(1 + rate / 1200, period) - 1, growth), growth))"""
 _EXPOSURE = first_match(
     [
         ("payment_type = 2 OR payment_type = 1 AND rate = 0", _LINEAR),
@@ -35,7 +35,8 @@ _EXPOSURE = first_match(
 
 def term_structure(staged: DataFrame, lgd: str = "lgd_weighted") -> DataFrame:
     """One row per stage-2 tranche and year: the terms that its lifetime loss is the sum of."""
-    years = staged.where("stage = 2").selectExpr("*", f"explode(sequence(0, {HORIZON})) AS period")
+    lifetime = derive(staged.where("stage = 2"), growth=_GROWTH_TO_MATURITY)
+    years = lifetime.selectExpr("*", f"explode(sequence(0, {HORIZON})) AS period")
     terms = project(
         years,
         "portfolio",
@@ -80,4 +81,5 @@ def with_expected_credit_loss(
             (priced, f"{lgd} / 100 * balance"),
         ]
     )
-    return derive(staged, ead="balance", lgd=lgd, ecl=loss)
+    rows = derive(staged, growth=_GROWTH_TO_MATURITY)
+    return derive(rows, ead="balance", lgd=lgd, ecl=loss).drop("growth")
