@@ -52,6 +52,9 @@ TAPE_COLUMNS = (
     "current_balance",
     "retained_amount",
     "delivered_balance",
+    "loss_on_sale",
+    "number_months_in_arrears",
+    "pooled",
 )
 
 _BULLET = "payment_type = 6"
@@ -241,13 +244,13 @@ def negative_balances(tape: DataFrame) -> DataFrame:
     )
 
 
-def losses_on_sale(paired: DataFrame) -> DataFrame:
+def losses_on_sale(delivered: DataFrame) -> DataFrame:
     """Delivered tranches that report a loss on sale, an implausible arrears counter, or both."""
     return project(
-        paired,
+        delivered,
         *_TAPE_KEY,
         "loss_on_sale",
-        arrears_counter=parsing.whole_number("number_months_in_arrears"),
+        arrears_counter="number_months_in_arrears",
         has_loss=f"coalesce(NOT {is_in('loss_on_sale', NO_LOSS)}, FALSE)",
         over_120="coalesce(arrears_counter > 120, FALSE)",
     ).where("has_loss OR over_120")

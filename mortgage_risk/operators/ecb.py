@@ -43,11 +43,16 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL").distinct()
 
 
+def mentions_cut_off(months: Months) -> str:
+    """A rough test for the raw rows of some months, which the scan can apply."""
+    return mentions_month(MONTH, months, *(f"%m{mark}%Y" for mark in _SEPARATORS))
+
+
 def keyed_rows(raw: DataFrame, months: Months = None) -> DataFrame:
     """The other raw rows, with the month as a date and all else still text."""
     month_end = f"day(date_add({MONTH}, 1)) = 1"
     keyed = " AND ".join([month_end, *(f"{parsing.ecb_text(name)} IS NOT NULL" for name in _IDS)])
-    likely = raw.where(mentions_month(MONTH, months, *(f"%m{mark}%Y" for mark in _SEPARATORS)))
+    likely = raw.where(mentions_cut_off(months))
     return derive(likely, pool_cut_off_date=CUT_OFF).where(f"{keyed} AND {in_months(months)}")
 
 

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 
 from mortgage_risk.functions import parsing
 from mortgage_risk.functions.months import Months, in_months, mentions_month
-from mortgage_risk.functions.numbers import EXACT
+from mortgage_risk.functions.numbers import EXACT, exact
 from mortgage_risk.functions.sql import first_match, is_in, literal, look_up
 from mortgage_risk.keys import MONTH, TRANCHE_MONTH
 from mortgage_risk.operators.relational import (
     derive,
     join_lookup,
     project,
+    summarise,
     top_row,
     top_rows,
     union_all,
@@ -83,6 +84,9 @@ _TAPE_KEYS = """
 TAPE_A = f"{_TAPE_KEYS}, {_TAPE_FIELDS}"
 TAPE_B = f"{_TAPE_KEYS}, loan_number STRING, {_TAPE_FIELDS}"
 
+# A tranche is on the tape once it has been added to a pool.
+_POOLED = f"NOT {parsing.esma_no_data('pool_additional_date')}"
+
 _IDS = ("loan_identifier", "borrower_identifier", "pool_identifier", "property_identifier")
 _WHOLE_NUMBERS = ("loan_term", "interest_rate_reset_interval", "number_months_in_arrears")
 _NUMBERS = (
@@ -195,18 +199,20 @@ def _typed_fields(parameters: ModelParameters, read_date: Callable[[str], str])
     }
 
 
-def _pooled(paired: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """A tranche is on the tape once it has been added to a pool."""
-    pooled = paired.where(f"NOT {parsing.esma_no_data('pool_additional_date')}")
-    return project(pooled, MONTH, *_IDS, **fields)
-
+def typed_b(paired: DataFrame, parameters: ModelParameters) -> DataFrame:
+    """Type portfolio B's paired rows, recode them to ECB numbers and net off the deposit.
 
-def convert_b(paired: DataFrame, parameters: ModelParameters) -> DataFrame:
-    """Type portfolio B's paired rows, recode them to ECB numbers and net off the deposit."""
+    All rows stay, ``pooled`` or not, and ``loss_on_sale`` stays as it was delivered.
+    """
     fields = _typed_fields(parameters, parsing.iso_date)
     fields["loan_number"] = "left(loan_identifier, 7)"
     fields["delivered_balance"] = parsing.number("current_balance")
-    return _pooled(paired, fields)
+    return project(paired, MONTH, *_IDS, "loss_on_sale", pooled=_POOLED, **fields)
+
+
+def convert_b(paired: DataFrame, parameters: ModelParameters) -> DataFrame:
+    """The rows of ``typed_b`` that are on the tape."""
+    return typed_b(paired, parameters).where("pooled").drop("pooled", "loss_on_sale")
 
 
 def convert_a(paired: DataFrame, parameters: ModelParameters) -> DataFrame:
@@ -223,17 +229,34 @@ def convert_a(paired: DataFrame, parameters: ModelParameters) -> DataFrame:
     fields["retained_amount"] = f"nullif({fields['retained_amount']}, 0)"
     months = f"int(round({fields['number_months_in_arrears']} / 30))"
     fields["number_months_in_arrears"] = f"IF({fields['arrears_balance']} <= 5, NULL, {months})"
-    return _pooled(paired, fields)
+    return project(paired.where(_POOLED), MONTH, *_IDS, **fields)
+
+
+def with_ecb_meanings(converted: DataFrame) -> DataFrame:
+    """Converted rows as the ECB feed has them: gross balances, and arrears per borrower."""
+    borrower = ("borrower_identifier", MONTH)
+    owed = summarise(converted, borrower, borrower_arrears=f"sum({exact('arrears_balance')})")
+    gross = f"{exact('current_balance')} + coalesce({exact('retained_amount')}, 0)"
+    restated = derive(
+        join_lookup(converted, owed, borrower),
+        current_balance=f"double({gross})",
+        arrears_balance="double(borrower_arrears)",
+    )
+    return restated.where("current_balance > 0 OR retained_amount > 0").drop("borrower_arrears")
+
+
+def last_arrears(tape: DataFrame) -> DataFrame:
+    """The arrears of each tranche's last two rows, which is all that later months look back on."""
+    rows = tape.select("loan_identifier", MONTH, "arrears_balance")
+    return top_rows(rows, ["loan_identifier"], f"{MONTH} DESC", 2, "back").drop("back")
 
 
 def preceding_arrears(stored: DataFrame, months: Collection[date]) -> DataFrame:
     """The stored rows that some months can look back on: two before them, and any between."""
     rows = stored.select("loan_identifier", MONTH, "arrears_balance")
     first, last = literal(min(months)), literal(max(months))
-    earlier = rows.where(f"{MONTH} < {first}")
-    before = top_rows(earlier, ["loan_identifier"], f"{MONTH} DESC", 2, "back").drop("back")
     between = rows.where(f"{MONTH} BETWEEN {first} AND {last} AND NOT {in_months(months)}")
-    return before.union(between)
+    return last_arrears(rows.where(f"{MONTH} < {first}")).union(between)
 
 
 def with_earlier_arrears(tape: DataFrame, history: DataFrame | None = None) -> DataFrame:

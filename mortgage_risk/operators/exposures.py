@@ -56,10 +56,10 @@ def tag_tape(tape: DataFrame, portfolio: str) -> DataFrame:
     )
 
 
-def unite_tapes(tapes: Mapping[str, DataFrame]) -> DataFrame:
+def unite_tapes(tapes: Mapping[str, DataFrame], layout: str = MODEL_TAPE) -> DataFrame:
     """The canonical tapes of several portfolios as one table of the model's columns."""
     return union_all(
-        conform(tag_tape(tape, name), MODEL_TAPE, fill=True) for name, tape in tapes.items()
+        conform(tag_tape(tape, name), layout, fill=True) for name, tape in tapes.items()
     )
 
 

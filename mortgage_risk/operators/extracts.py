@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortgage_risk.functions import parsing
-from mortgage_risk.functions.sql import first_match, literal, literals, look_up
+from mortgage_risk.functions.sql import first_match, literal, literals
 from mortgage_risk.operators.relational import (
     derive,
     join_lookup,
@@ -93,14 +93,20 @@ def field_values(split: DataFrame) -> DataFrame:
     )
 
 
-def align(split: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Records with a column for each header name in ``columns``, wherever their file has it."""
+def by_header(split: DataFrame) -> DataFrame:
+    """Records with their ``cells`` keyed by header name, wherever their file has each name."""
+    cell = _value("get(fields, int(array_position(header, name)) - 1)")
+    names = "array_distinct(header)"
+    cells = f"map_from_arrays({names}, transform({names}, name -> {cell}))"
+    return derive(records(split), cells=cells).drop("header", "fields", "encoding")
 
-    def under(header: str) -> str:
-        return _value(f"get(fields, int(array_position(header, {literal(header)})) - 1)")
 
-    aligned = [F.expr(under(header)).alias(name) for header, name in columns.items()]
-    return records(split).select("file_path", "line_no", "file_date", *aligned)
+def align(keyed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The records of ``by_header`` with a column for each header name in ``columns``."""
+    aligned = [
+        F.try_element_at("cells", F.lit(header)).alias(name) for header, name in columns.items()
+    ]
+    return keyed.select("file_path", "line_no", "file_date", *aligned)
 
 
 def column_names(headers: Sequence[str]) -> dict[str, str]:
@@ -122,7 +128,7 @@ def read_extract(lines: DataFrame, base_name: str, columns: Sequence[str]) -> Da
     own = lines.where(
         f"contains(file_path, {literal(base_name)}) AND {_BASE_NAME} = {literal(base_name)}"
     )
-    return align(split_lines(own, files(own)), {name: name for name in columns})
+    return align(by_header(split_lines(own, files(own))), {name: name for name in columns})
 
 
 def sheet_rows(lines: DataFrame) -> DataFrame:
@@ -146,13 +152,9 @@ def with_table_names(described: DataFrame) -> DataFrame:
 
 
 def table_layouts(described: DataFrame) -> DataFrame:
-    """Per table, the header names found in any of its files, in about their delivered order."""
-    names = described.selectExpr("table_name", "posexplode(header) AS (place, name)")
-    return summarise(
-        summarise(names, ("table_name", "name"), place="min(place)"),
-        ["table_name"],
-        headers="sort_array(collect_list(struct(place, name))).name",
-    )
+    """Per table, each header name found in any of its files, with its earliest position."""
+    names = described.selectExpr("table_name", "base_name", "posexplode(header) AS (place, name)")
+    return summarise(names, ("table_name", "base_name", "name"), position="min(place) + 1")
 
 
 def problems(split: DataFrame, described: DataFrame) -> DataFrame:
@@ -203,8 +205,11 @@ def _profiles(split: DataFrame) -> DataFrame:
     )
 
 
-def catalog(lines: DataFrame, described: DataFrame, tables: Mapping[str, str | None]) -> DataFrame:
-    """Describe each file: target table, encoding, typed columns, counts, sample and any error."""
+def catalog(lines: DataFrame, described: DataFrame, targets: DataFrame) -> DataFrame:
+    """Describe each file: target table, encoding, typed columns, counts, sample and any error.
+
+    ``targets`` gives the ``target`` table of each ``base_name``.
+    """
     split = split_lines(lines, described)
     first_records = top_rows(
         records(split).select("file_path", "line_no", "fields"),
@@ -218,11 +223,11 @@ def catalog(lines: DataFrame, described: DataFrame, tables: Mapping[str, str | N
         ["file_path"],
         sample="sort_array(collect_list(struct(place, fields))).fields",
     )
-    target = look_up(tables, "base_name", result_type="STRING")
+    mapped = join_lookup(described, targets, ["base_name"])
     return project(
-        described.join(_profiles(split), "file_path", "left").join(samples, "file_path", "left"),
+        mapped.join(_profiles(split), "file_path", "left").join(samples, "file_path", "left"),
         "file_path",
-        table_name=f"coalesce({target}, {literal(UNMAPPED)})",
+        table_name=f"coalesce(target, {literal(UNMAPPED)})",
         encoding="encoding",
         failed="header IS NULL",
         column_names="coalesce(header, array())",

@@ -85,18 +85,19 @@ def with_regulatory_fields(finance: DataFrame, portfolios: Portfolios) -> DataFr
     )
 
 
-def with_default_dates(feed: DataFrame, arrears: DataFrame) -> DataFrame:
-    """Date the defaults of stage 3.
-
-    ``dxnpe`` is the borrower's first month in default up to the report date, for tranches on the
-    arrears list. ``dxaud`` falls back on the month in which the tranche went past due.
-    """
+def default_dates(arrears: DataFrame) -> DataFrame:
+    """Per listed tranche, ``dxnpe``: the borrower's first default month up to the report date."""
     first_defaults = summarise(arrears.where("bucket = 'default'"), BORROWER, dxnpe=f"min({MONTH})")
     listed = join_lookup(
         arrears, first_defaults, BORROWER, "inner", f"dxnpe <= {shift_month_end(MONTH, 1)}"
     )
+    return listed.select(*TRANCHE_MONTH, "dxnpe")
+
+
+def with_default_dates(feed: DataFrame, dates: DataFrame) -> DataFrame:
+    """Give stage 3 its ``default_dates``; ``dxaud`` falls back on the month it went past due."""
     return derive(
-        feed.join(listed.select(*TRANCHE_MONTH, "dxnpe"), list(TRANCHE_MONTH), "left"),
+        feed.join(dates, list(TRANCHE_MONTH), "left"),
         dxnpe="IF(stage = 3, dxnpe, NULL)",
         dxaud="IF(stage = 3, coalesce(dxnpe, last_day(date_sub(calc_date, dpd))), NULL)",
     )

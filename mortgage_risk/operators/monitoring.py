@@ -1,4 +1,4 @@
-"""Checks on the model itself: roll rates, missed look-ups and drift between its editions."""
+"""Checks on the model: back-tests, roll rates, missed look-ups and drift between editions."""
 
 from __future__ import annotations
 
@@ -11,13 +11,43 @@ from pyspark.sql import DataFrame
 from mortgage_risk.functions.months import shift_month_end
 from mortgage_risk.functions.numbers import percent, total
 from mortgage_risk.functions.parsing import esma_id_present
-from mortgage_risk.keys import MONTH, TRANCHE_MONTH
+from mortgage_risk.functions.rating import DEFAULT_GRADE
+from mortgage_risk.keys import MONTH, TRANCHE, TRANCHE_MONTH
 from mortgage_risk.operators.relational import derive, project, summarise
 
 # 2 ** 14 registers give a standard error below one percent.
 _SKETCH_BITS = 14
 
 
+def default_backtest(rated: DataFrame, tape: DataFrame, arrears: DataFrame) -> DataFrame:
+    """Per month and grade, the defaults predicted and those seen in the next twelve months.
+
+    A tranche is in default by its reported status or by the arrears list. One that is in default
+    already is left out, and one that cures or leaves the tape later still counts.
+    """
+    in_default = tape.where("account_status = 3").select(*TRANCHE_MONTH)
+    listed = arrears.where("bucket = 'default'").select(*TRANCHE_MONTH)
+    spells = summarise(in_default.union(listed), TRANCHE, defaulted=f"collect_set({MONTH})")
+    horizon = shift_month_end(MONTH, 12)
+    followed = derive(
+        rated.where(f"grade < {DEFAULT_GRADE}").join(spells, list(TRANCHE), "left"),
+        next_default=f"array_min(filter(defaulted, month -> month >= {MONTH}))",
+    )
+    cohorts = summarise(
+        followed.where(f"next_default IS DISTINCT FROM {MONTH}"),
+        ("portfolio", MONTH, "grade"),
+        tranches="count(*)",
+        pd="max(pd)",
+        defaults=f"count_if(next_default <= {horizon})",
+    )
+    return derive(
+        cohorts.join(summarise(tape, ["portfolio"], latest=f"max({MONTH})"), "portfolio"),
+        expected_defaults="tranches * pd / 100",
+        observed_pct="100 * defaults / tranches",
+        complete=f"{horizon} <= latest",
+    ).drop("latest")
+
+
 def monthly_moves(tape: DataFrame, arrears: DataFrame) -> DataFrame:
     """How often a tranche went from one state to another between consecutive tape months."""
     keys = ["loan_identifier", MONTH]

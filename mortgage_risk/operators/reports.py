@@ -58,6 +58,16 @@ LOAN_TAPE_INPUTS = (
     "lgd AS base_lgd",
 )
 
+PROVISION_DRIVERS = """
+    report_date DATE, portfolio STRING, loan_identifier STRING, calc_date DATE,
+    borrower_identifier STRING, country STRING, purpose STRING, loan_origination_date DATE,
+    current_interest_rate DOUBLE, interest_rate_reset_interval INT, months_to_revision INT,
+    arrears_balance DOUBLE, stage INT, onbalance_ead DOUBLE, offbalance_ead DOUBLE, ecl_on DOUBLE,
+    ecl_off DOUBLE, initial_pd DOUBLE, ltv_class INT, reset_class INT, base DOUBLE, io DOUBLE,
+    employment DOUBLE, ff_floor DOUBLE, cure_rate DOUBLE, pd_factor DOUBLE,
+    collateral_index DOUBLE, model_grade INT, model_pd DOUBLE
+"""
+
 _VOLUMES = {
     "exposure_k": f"{total('ead')} / 1000",
     "bridge_k": f"{total('ead', where='bridge')} / 1000",

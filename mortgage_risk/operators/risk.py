@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from mortgage_risk.functions.months import shift_month_end
 from mortgage_risk.functions.rating import DEFAULT_GRADE, grade_of, pd_of
-from mortgage_risk.functions.sql import first_match, is_in, literal, look_up
+from mortgage_risk.functions.sql import first_match, literal, look_up
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators.arrears import DEFAULT_RATIO, DEFAULT_STREAK, MATERIAL_AMOUNT
 from mortgage_risk.operators.macro import SCENARIO_WEIGHTS
-from mortgage_risk.operators.relational import derive
+from mortgage_risk.operators.relational import derive, join_lookup, project
 from mortgage_risk.portfolios import Portfolios, per_portfolio, setting
 from mortgage_risk.sources.parameters import ModelParameters
 
@@ -33,6 +33,12 @@ LONG_ARREARS_FLOOR = 0.55
 LGD_FLOOR = 5
 
 
+def with_forced_defaults(exposures: DataFrame, borrowers: DataFrame) -> DataFrame:
+    """Mark as ``put_in_default`` the exposures of the borrowers listed in ``key1``."""
+    listed = project(borrowers, borrower_identifier="key1", put_in_default="TRUE")
+    return join_lookup(exposures, listed, ["borrower_identifier"])
+
+
 def with_foreclosure_frequency(
     exposures: DataFrame, parameters: ModelParameters, portfolios: Portfolios
 ) -> DataFrame:
@@ -56,7 +62,7 @@ def with_foreclosure_frequency(
         + IF(energy_label IN ('A', 'B'), 0, {literal(ENERGY_ADD_ON)})"""
     forced_by = {
         "arrears": "status IN (2, 3) AND arrears_ratio > 1",
-        "borrower_list": is_in("borrower_identifier", parameters.texts("forced_default")),
+        "borrower_list": "put_in_default",
     }
     forced = per_portfolio(portfolios, lambda p: forced_by[p.forced_default])
     lifetime = per_portfolio(

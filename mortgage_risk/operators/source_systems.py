@@ -96,6 +96,16 @@ def _loan_facts(loans: DataFrame, applications: DataFrame) -> DataFrame:
     return summarise(facts, ["nr_lnng"], **{name: f"max({name})" for name in facts.columns[1:]})
 
 
+def _serviced_tranches(applications: DataFrame, **measures: str) -> DataFrame:
+    """Per tranche, aggregates of its active entries in the servicing application."""
+    serviced = applications.where("applicationindexnumber = 2")
+    return summarise(
+        serviced.selectExpr("loannumber", "inline(tranches)").where("origin <> 'Deactivated'"),
+        ("loannumber AS nr_lnng", "originalloanpartnumber AS nr_lnngdl"),
+        **measures,
+    )
+
+
 def rebuild_tape(tranches: DataFrame, loans: DataFrame, applications: DataFrame) -> DataFrame:
     """A loan tape from the source systems alone: one row per back-office tranche."""
     first_rate = list_first("rates", "entry.dtm_ing_akternte")
@@ -109,12 +119,7 @@ def rebuild_tape(tranches: DataFrame, loans: DataFrame, applications: DataFrame)
         perc_akternte=f"{first_rate}.perc_akternte",
         dtm_rnte_herzn=f"{first_rate}.dtm_rnte_herzn",
     )
-    serviced = applications.where("applicationindexnumber = 2")
-    balances = summarise(
-        serviced.selectExpr("loannumber", "inline(tranches)").where("origin <> 'Deactivated'"),
-        ("loannumber AS nr_lnng", "originalloanpartnumber AS nr_lnngdl"),
-        balance="max(remainingdebtamount_cal)",
-    )
+    balances = _serviced_tranches(applications, balance="max(remainingdebtamount_cal)")
     rows = own.drop("pools", "schedules", "rates").distinct()
     rows = rows.join(balances, ["nr_lnng", "nr_lnngdl"], "left")
     return derive(
@@ -129,6 +134,33 @@ def _with_loan(tranches: DataFrame, loans: DataFrame, *columns: str) -> DataFram
     return join_lookup(each_tranche_once(tranches), once, ["nr_lnng"])
 
 
+def arrears_status(
+    tranches: DataFrame, loans: DataFrame, applications: DataFrame, tape: DataFrame
+) -> DataFrame:
+    """Each back-office tranche's last arrears and purpose, beside one month of the tape."""
+    latest = derive(
+        loans,
+        last_arrears_date="array_max(arrears.per_bkng_ing_achtrstnd)",
+        arrears_category="array_max(arrears.kd_catgor_debtr_oms)",
+    )
+    ids = project(tranches, "nr_lnng", "nr_lnngdl", loan_identifier=TRANCHE_ID)
+    rows = _with_loan(ids, latest, "last_arrears_date", "arrears_category")
+    purposes = _serviced_tranches(applications, purpose="max(purpose)")
+    delivered = project(
+        tape, "loan_identifier", found="TRUE", tape_status="account_status", tape_purpose="purpose"
+    )
+    rows = rows.join(purposes, ["nr_lnng", "nr_lnngdl"], "left")
+    return rows.join(delivered, "loan_identifier", "left").selectExpr(
+        *ids.columns,
+        "last_arrears_date",
+        "arrears_category",
+        "purpose",
+        "found IS NOT NULL AS on_tape",
+        "tape_status",
+        "tape_purpose",
+    )
+
+
 def pooled_tranche_details(
     tranches: DataFrame, loans: DataFrame, pools: Sequence[int]
 ) -> DataFrame:

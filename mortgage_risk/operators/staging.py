@@ -36,20 +36,24 @@ def _lifetime(pd: str) -> str:
     return f"IF({pd} = 0, 0, {finite(f'100 * (1 - pow(1 - {pd} / 100, remaining_term))')})"
 
 
+def first_rows(history: DataFrame) -> DataFrame:
+    """The rows of a risk history that set a first PD or rate; later months need no others."""
+    firsts = ("first_month", "first_rate_month")
+    return history.where(f"{MONTH} IN ({', '.join(firsts)})").select(
+        *TRANCHE_MONTH, "borrower_identifier", "pd", "current_interest_rate", *firsts
+    )
+
+
 def with_initial_recognition(
     risk: DataFrame, portfolios: Portfolios, history: DataFrame | None = None
 ) -> DataFrame:
     """Add each tranche's first month and PD, its back-filled ``rate`` and both lifetime PDs.
 
-    ``history`` is this function's stored result for earlier months. Only its rows that set a first
-    PD or a first rate can matter, so the rest are dropped at the scan.
+    ``history`` is this function's stored result for earlier months, or its ``first_rows``.
     """
     rows = derive(risk, _new="TRUE")
     if history is not None:
-        firsts = history.where(f"{MONTH} IN (first_month, first_rate_month)").select(
-            *TRANCHE_MONTH, "borrower_identifier", "pd", "current_interest_rate"
-        )
-        rows = union_all([rows, firsts])
+        rows = union_all([rows, first_rows(history)])
 
     holder = per_portfolio(
         portfolios, lambda p: "borrower_identifier" if p.history_per_borrower else "''"

@@ -6,6 +6,7 @@ from mortgage_risk.plans.analytics import (
     learned_arrears_model,
     learned_energy_label,
     learned_macro_pd_factor,
+    pd_backtest,
     roll_rate_projection,
 )
 from mortgage_risk.plans.audits import (
@@ -32,6 +33,7 @@ from mortgage_risk.plans.loads import (
     macro_input_load,
     source_file_catalog,
     source_file_load,
+    stored_extract,
 )
 from mortgage_risk.plans.model import (
     active_exposures,
@@ -73,12 +75,20 @@ from mortgage_risk.plans.provisions import (
     ecl_movement,
     ecl_single_scenario,
     ecl_term_structure,
+    esma_cutover_run,
     expected_credit_loss,
     finance_feed,
     ifrs9_staging,
     initial_recognition,
     loan_tape_export,
+    provision_drivers,
     regulatory_feed,
+    write_off_utilisation,
+)
+from mortgage_risk.plans.quarterly import (
+    quarterly_risk_report,
+    report_quarters,
+    stored_close_reports,
 )
 from mortgage_risk.plans.reconciliation import (
     balance_breaks,
@@ -90,6 +100,7 @@ from mortgage_risk.plans.reconciliation import (
     latest_loan_view,
     missing_records,
     new_applications_report,
+    source_arrears_status,
     source_reconciliation,
     tape_from_sources,
 )
@@ -108,15 +119,16 @@ from mortgage_risk.plans.reporting import (
     pool_totals,
     portfolio_returns,
     portfolio_stats,
-    quarterly_risk_report,
     stage_migration,
     volume_development,
 )
 from mortgage_risk.plans.restatement import late_delivery_restatement
 from mortgage_risk.plans.revision import (
+    add_revised_month,
     ifrs9_staging_revised,
     insurance_stage_impact,
     register_flags_asof,
+    revised_monthly_close,
     revised_provision_run,
     stage_diff,
     stage_reason_summary,
@@ -124,6 +136,7 @@ from mortgage_risk.plans.revision import (
 
 __all__ = [
     "active_exposures",
+    "add_revised_month",
     "affordability",
     "approx_borrower_counts",
     "approx_ltv_quantiles",
@@ -158,6 +171,7 @@ __all__ = [
     "ecl_term_structure",
     "energy_labels",
     "esma_assemble",
+    "esma_cutover_run",
     "esma_migration_load",
     "esma_tape_load",
     "expected_credit_loss",
@@ -202,31 +216,39 @@ __all__ = [
     "new_defaults",
     "new_originations",
     "past_due_status",
+    "pd_backtest",
     "policy_control_run",
     "pool_totals",
     "portfolio_returns",
     "portfolio_stats",
     "probability_of_default",
+    "provision_drivers",
     "purchase_pool_summary",
     "quarterly_risk_report",
     "read_insurance_sheets",
     "read_source_lines",
     "register_flags_asof",
     "regulatory_feed",
+    "report_quarters",
+    "revised_monthly_close",
     "revised_provision_run",
     "risk_bands",
     "roll_rate_projection",
     "scenario_model_variants",
     "scenario_risk",
+    "source_arrears_status",
     "source_file_catalog",
     "source_file_load",
     "source_reconciliation",
     "stage_diff",
     "stage_migration",
     "stage_reason_summary",
+    "stored_close_reports",
+    "stored_extract",
     "tape_from_sources",
     "tape_sample",
     "valuation_report_control",
     "valuation_type_control",
     "volume_development",
+    "write_off_utilisation",
 ]

@@ -11,6 +11,7 @@ from mortgage_risk.functions.months import in_months, month_end
 from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators import arrears, challengers, connections, esma, macro, monitoring
+from mortgage_risk.plans.book import Book
 from mortgage_risk.plans.deliveries import arrears_tape, esma_deliveries, tape_b
 from mortgage_risk.plans.parallel import materialize_together
 from mortgage_risk.portfolios import B
@@ -37,6 +38,12 @@ def roll_rate_projection(spark: SparkSession, data_dir: str, horizon: int = 12)
     return monitoring.project_moves(moves, horizon)
 
 
+def pd_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each grade's one-year PD with the defaults seen in the twelve months after."""
+    book = Book.at(spark, data_dir)
+    return monitoring.default_backtest(book.risk, book.tape, book.arrears)
+
+
 def approx_borrower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct borrowers per pool, monthly and to date, from the raw deliveries."""
     loans = Inputs(spark, data_dir).table("esma_loans")

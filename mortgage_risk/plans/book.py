@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mortgage_risk.keys import TRANCHE_MONTH
+from mortgage_risk.functions.months import Months, in_months, month_end, month_ends
+from mortgage_risk.functions.sql import is_in, literal
+from mortgage_risk.keys import MONTH, TRANCHE_MONTH
 from mortgage_risk.operators import arrears, ecl, energy, exposures, feeds, macro, risk, staging
-from mortgage_risk.plans.deliveries import TAPES
+from mortgage_risk.operators.relational import union_all
+from mortgage_risk.plans.deliveries import TAPES, arrears_tape, delivered_months
 from mortgage_risk.plans.parallel import materialize_together
 from mortgage_risk.portfolios import PORTFOLIOS, Portfolios
 from mortgage_risk.sources.inputs import Inputs
@@ -45,21 +49,34 @@ PROVISION_INPUTS = (
 )
 
 
+class Opening(NamedTuple):
+    """What some months need of those before them: the arrears lists, and the first risk rows."""
+
+    arrears: DataFrame
+    first_rows: DataFrame
+
+
 @dataclass
 class Book:
-    """One evaluation of the model over all delivered months.
+    """One evaluation of the model.
 
     Each layer adds columns to the one before and is built when first asked for; Spark prunes what
     a caller does not select. The plan forks twice, where borrower totals and borrower stages are
     joined back, and at those two points the rows are materialized so that nothing runs twice.
     ``carry`` names further model columns to keep past the second, and ``stored_tape`` stands in
     for the first.
+
+    With ``months``, the layers from ``recognised`` on hold only those, and later months are not
+    converted. Earlier ones are, for their streaks and first PDs, unless an ``opening`` gives those.
     """
 
     inputs: Inputs
     portfolios: Portfolios = PORTFOLIOS
     carry: Sequence[str] = ()
     stored_tape: DataFrame | None = None
+    months: Months = None
+    opening: Opening | None = None
+    tape_layout: str = exposures.MODEL_TAPE
 
     @classmethod
     def at(
@@ -68,9 +85,10 @@ class Book:
         data_dir: str,
         portfolios: Portfolios = PORTFOLIOS,
         carry: Sequence[str] = (),
+        months: Months = None,
     ) -> Book:
         """The book whose input tables lie in ``data_dir``."""
-        return cls(Inputs(spark, data_dir), portfolios, carry)
+        return cls(Inputs(spark, data_dir), portfolios, carry, months=months)
 
     def share(self, *layers: str) -> Book:
         """Materialize some layers, before writing several outputs that are made from them."""
@@ -82,22 +100,44 @@ class Book:
     @cached_property
     def delivered(self) -> DataFrame:
         """The united tapes, not materialized, for callers that read them once."""
-        return exposures.unite_tapes({p.name: TAPES[p.name](self.inputs) for p in self.portfolios})
+        span = month_ends(min(self.months), max(self.months)) if self.opening else None
+        tapes = {p.name: TAPES[p.name](self.inputs, span) for p in self.portfolios}
+        rows = exposures.unite_tapes(tapes, self.tape_layout)
+        return rows.where(f"{MONTH} <= {literal(max(self.months))}") if self.months else rows
 
     @cached_property
     def tape(self) -> DataFrame:
         """The united tapes, materialized."""
         return materialize(self.delivered) if self.stored_tape is None else self.stored_tape
 
+    def list_arrears(self, portfolios: Portfolios) -> DataFrame:
+        """The arrears lists of some of the portfolios."""
+        theirs, carried = is_in("portfolio", (p.name for p in portfolios)), None
+        if self.opening:
+            previous = in_months([month_end(min(self.months), -1)])
+            carried = self.opening.arrears.where(f"{previous} AND {theirs}")
+        return arrears.arrears_list(self.tape.where(theirs), portfolios, carried)
+
     @cached_property
     def arrears(self) -> DataFrame:
         """The arrears lists."""
-        return arrears.arrears_list(self.tape, self.portfolios)
+        return self.list_arrears(self.portfolios)
+
+    @cached_property
+    def default_dates(self) -> DataFrame:
+        """The listed tranches' first defaults, which may lie a month after the book's last."""
+        lists = [self.arrears, *([self.opening.arrears] if self.opening else [])]
+        ahead = self.months and delivered_months(self.inputs, [month_end(max(self.months), 1)])
+        if ahead:
+            tape = arrears_tape(self.inputs, self.portfolios, months=ahead)
+            last = self.arrears.where(in_months([max(self.months)]))
+            lists.append(arrears.arrears_list(tape, self.portfolios, last))
+        return feeds.default_dates(union_all(lists)).where(in_months(self.months))
 
     @cached_property
     def streaks(self) -> DataFrame:
         """Months running in arrears, per listed tranche."""
-        return arrears.tranche_streaks(self.tape)
+        return self.arrears if self.opening else arrears.tranche_streaks(self.tape)
 
     @cached_property
     def macro_factors(self) -> DataFrame:
@@ -127,7 +167,10 @@ class Book:
     @cached_property
     def frequencies(self) -> DataFrame:
         """Exposures with their risk bands and foreclosure frequency."""
-        banded = exposures.with_risk_bands(self.labelled(self.exposures))
+        rows = self.labelled(self.exposures)
+        if any(portfolio.forced_default == "borrower_list" for portfolio in self.portfolios):
+            rows = risk.with_forced_defaults(rows, self.inputs.parameter_list("forced_default"))
+        banded = exposures.with_risk_bands(rows)
         return risk.with_foreclosure_frequency(banded, self.inputs.parameters, self.portfolios)
 
     @cached_property
@@ -139,11 +182,17 @@ class Book:
         rows = risk.with_loss_given_default(rows, parameters)
         return risk.with_scenarios(rows, parameters, self.portfolios)
 
+    @cached_property
+    def compared(self) -> DataFrame:
+        """Risk compared with that at first recognition."""
+        history = self.opening and self.opening.first_rows
+        rows = staging.with_initial_recognition(self.risk, self.portfolios, history)
+        return rows.where(in_months(self.months))
+
     @cached_property
     def recognised(self) -> DataFrame:
-        """Risk compared with that at first recognition, materialized."""
-        rows = staging.with_initial_recognition(self.risk, self.portfolios)
-        return materialize(rows.selectExpr(*PROVISION_INPUTS, *self.carry))
+        """The columns of ``compared`` that later layers read, materialized."""
+        return materialize(self.compared.selectExpr(*PROVISION_INPUTS, *self.carry))
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -168,4 +217,4 @@ class Book:
     @cached_property
     def regulatory(self) -> DataFrame:
         """The reported provisions with their default dates."""
-        return feeds.with_default_dates(self.reported, self.arrears)
+        return feeds.with_default_dates(self.reported, self.default_dates)

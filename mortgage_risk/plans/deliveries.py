@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from mortgage_risk.functions.months import Months
+from mortgage_risk.functions.months import Months, in_months
+from mortgage_risk.keys import MONTH
 from mortgage_risk.operators import arrears, ecb, esma, exposures, registers
 from mortgage_risk.operators.relational import union_all
 from mortgage_risk.portfolios import Portfolios
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
+from mortgage_risk.sources.store import months_in
 
 
 def esma_deliveries(
@@ -38,10 +42,21 @@ def tape_b(inputs: Inputs, months: Months = None) -> DataFrame:
 TAPES = {"A": tape_a, "B": tape_b}
 
 
-def arrears_tape(inputs: Inputs, portfolios: Portfolios, *more: str) -> DataFrame:
+def delivered_months(inputs: Inputs, among: Months = None) -> list[date]:
+    """The month-ends, of all or of some, for which either portfolio's tape has been delivered."""
+    cut_offs = inputs.table("ecb_tape").where(ecb.mentions_cut_off(among)).select(MONTH).distinct()
+    files = inputs.table("esma_loans").select("etl_source_file").distinct()
+    filed = esma.dated_rows(files, months=among).select(MONTH)
+    months = filed.union(cut_offs.selectExpr(ecb.CUT_OFF))
+    return months_in(months.where(f"{MONTH} = last_day({MONTH}) AND {in_months(among)}"))
+
+
+def arrears_tape(
+    inputs: Inputs, portfolios: Portfolios, *more: str, months: Months = None
+) -> DataFrame:
     """The tape columns that the arrears list needs, and any ``more``, materialized."""
     columns = dict.fromkeys((*arrears.TAPE_COLUMNS, *more))
-    tapes = (exposures.tag_tape(TAPES[p.name](inputs), p.name) for p in portfolios)
+    tapes = (exposures.tag_tape(TAPES[p.name](inputs, months), p.name) for p in portfolios)
     return materialize(union_all(tape.selectExpr(*columns) for tape in tapes))
 
 

@@ -6,16 +6,15 @@ folder that lasts as long as the application. ``months`` limits a run to some mo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mortgage_risk.functions.months import Months
-from mortgage_risk.functions.sql import literal
+from mortgage_risk.functions.sql import is_in, literal
 from mortgage_risk.keys import MONTH, TRANCHE_MONTH
 from mortgage_risk.operators import arrears, ecb, esma, extracts, macro, registers
-from mortgage_risk.operators.relational import conform, join_lookup, top_row, union_all
+from mortgage_risk.operators.relational import conform, join_lookup, project, top_row, union_all
 from mortgage_risk.plans.book import Book
 from mortgage_risk.plans.deliveries import esma_deliveries, tape_a, tape_b
 from mortgage_risk.plans.parallel import together
@@ -40,13 +39,16 @@ def store_macro(inputs: Inputs, store: Store, vintages: Months = None) -> None:
     )
 
 
-def store_tape_a(inputs: Inputs, store: Store, months: Months = None) -> None:
+def store_tape_a(
+    inputs: Inputs, store: Store, months: Months = None, continued: Store | None = None
+) -> None:
     """Store portfolio A's canonical tape, and beside it the rows that had to be rejected.
 
-    A rejected row may have no readable month, so those are filed by when they arrived.
+    A rejected row may have no readable month, so those are filed by when they arrived. Earlier
+    arrivals are skipped if the store, or the one that it is a draft for, has them already.
     """
     arrived = inputs.table("ecb_tape")
-    if months and store.has(_REJECTS):
+    if months and (continued or store).has(_REJECTS):
         arrived = arrived.where(f"etl_updated >= {literal(min(months).replace(day=1))}")
     together(
         inputs.spark,
@@ -170,24 +172,33 @@ def forbearance_candidates(
 def source_file_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read the delivered extracts into a table each, and return all their fields in long form."""
+    """Read the delivered extracts into a table each, and return all their fields in long form.
+
+    One job writes them all, however many there are, as the folders of ``extracts``. A record holds
+    its cells by header name; ``extract_columns`` lists those, and ``stored_extract`` spreads them.
+    """
     store = Store(spark, output_dir)
     lines = Inputs(spark, data_dir).table("source_lines")
     files = materialize(extracts.with_table_names(extracts.files(lines)))
-    split = materialize(extracts.split_lines(lines, files), partition_by=["table_name"])
-
-    def write_table(name: str, headers: Sequence[str]) -> None:
-        own = split.where(f"table_name = {literal(name)}")
-        store.replace(name, extracts.align(own, extracts.column_names(headers)))
-
+    split = materialize(extracts.split_lines(lines, files))
     together(
         spark,
+        lambda: store.replace("extracts", extracts.by_header(split), "table_name"),
+        lambda: store.replace("extract_columns", extracts.table_layouts(files)),
         lambda: store.replace("source_file_problems", extracts.problems(split, files)),
-        *(partial(write_table, *layout) for layout in extracts.table_layouts(files).collect()),
     )
     return extracts.field_values(split)
 
 
+def stored_extract(spark: SparkSession, data_dir: str, base_name: str) -> DataFrame:
+    """Read one extract, with a column per header, from the output of ``source_file_load``."""
+    store = Store(spark, data_dir)
+    layout = store.read("extract_columns").where(f"base_name = {literal(base_name)}")
+    columns = layout.orderBy("position", "name").collect()
+    own = store.read("extracts").where(is_in("table_name", {row.table_name for row in columns}))
+    return extracts.align(own, extracts.column_names([row.name for row in columns]))
+
+
 def source_file_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -195,6 +206,7 @@ def source_file_catalog(
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     lines = inputs.table("source_lines")
     files = materialize(extracts.files(lines))
-    catalog = extracts.catalog(lines, files, inputs.parameters.texts("file_table"))
-    store.export_json("source_file_catalog", catalog.selectExpr("to_json(struct(*))"))
+    targets = project(inputs.parameter_list("file_table"), base_name="key1", target="text_value")
+    catalog = extracts.catalog(lines, files, targets)
+    store.export_json("source_file_catalog", project(catalog, document="to_json(struct(*))"))
     return spark.read.schema(extracts.CATALOG).json(store.path("source_file_catalog"))

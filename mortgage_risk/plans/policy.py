@@ -10,9 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from mortgage_risk.functions import parsing
-from mortgage_risk.functions.months import Months
+from mortgage_risk.functions.months import Months, in_months
 from mortgage_risk.functions.sql import is_in
-from mortgage_risk.operators import controls
+from mortgage_risk.operators import controls, esma
 from mortgage_risk.operators.extracts import read_extract
 from mortgage_risk.operators.relational import union_all
 from mortgage_risk.plans.deliveries import paired_b, tape_b
@@ -29,9 +29,15 @@ ECB_PURPOSES = tuple(str(code) for code in range(1, 18))
 
 
 class Control(NamedTuple):
-    """How a control gets its rows from the tape and the inputs, and what one row counts for."""
+    """How a control gets its rows from the tape and the inputs.
+
+    It looks at the delivered rows in its ``scope``. A row that it returns is a finding if
+    ``finding`` holds, and counts for ``weight``.
+    """
 
     find: Callable[[DataFrame, Inputs], DataFrame]
+    scope: str = "pooled"
+    finding: str = "TRUE"
     weight: str = "1"
 
 
@@ -59,7 +65,7 @@ MONTHLY_CONTROLS = {
     ),
     "first_valuation_control": Control(
         lambda tape, inputs: controls.first_valuations(tape, inputs.table("bo_loans")),
-        weight="int(breach)",
+        finding="breach",
     ),
     "consumer_share_control": Control(
         lambda tape, inputs: controls.consumer_shares(
@@ -71,13 +77,18 @@ MONTHLY_CONTROLS = {
         lambda tape, inputs: controls.foreign_collateral(tape, inputs.table("mo_collateral"))
     ),
     "negative_balance_control": Control(lambda tape, _: controls.negative_balances(tape)),
-    "loss_on_sale_control": Control(lambda _, inputs: controls.losses_on_sale(paired_b(inputs))),
+    "loss_on_sale_control": Control(lambda rows, _: controls.losses_on_sale(rows), scope="TRUE"),
 }
 
 
+def controlled_rows(inputs: Inputs, months: Months = None) -> DataFrame:
+    """What all the monthly controls read of portfolio B's deliveries."""
+    return esma.typed_b(paired_b(inputs, months), inputs.parameters).select(*controls.TAPE_COLUMNS)
+
+
 def _run_control(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return MONTHLY_CONTROLS[name].find(tape_b(inputs), inputs)
+    inputs, control = Inputs(spark, data_dir), MONTHLY_CONTROLS[name]
+    return control.find(controlled_rows(inputs).where(control.scope), inputs)
 
 
 def policy_control_run(
@@ -85,16 +96,17 @@ def policy_control_run(
 ) -> DataFrame:
     """Run all monthly controls, store their findings by month, and return one scorecard."""
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    tape = materialize(tape_b(inputs, months).selectExpr(*controls.TAPE_COLUMNS))
+    rows = materialize(controlled_rows(inputs, months))
 
     def run(name: str, control: Control) -> tuple[str, DataFrame, str]:
         # Naming the months clears the stored findings of those that now pass.
-        checked = months_in(tape) if months is None and store.has(name) else months
-        store.write_history(name, control.find(tape, inputs), checked)
-        return name, store.read(name), control.weight
+        checked = months_in(rows) if months is None and store.has(name) else months
+        found = control.find(rows.where(control.scope), inputs).where(control.finding)
+        store.write_history(name, found, checked)
+        return name, store.read(name).where(in_months(months)), control.weight
 
     findings = together(spark, *(partial(run, *entry) for entry in MONTHLY_CONTROLS.items()))
-    return controls.scorecard(tape, findings)
+    return controls.scorecard(rows.where("pooled"), findings)
 
 
 def valuation_report_control(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +156,7 @@ def negative_balance_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_on_sale_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """List tranches that report a loss on sale, an arrears counter above 120, or both."""
-    return controls.losses_on_sale(paired_b(Inputs(spark, data_dir)))
+    return _run_control(spark, data_dir, "loss_on_sale_control")
 
 
 def bullet_ltv_control(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,53 +1,104 @@
-"""Staging, expected credit loss and the feeds that publish it."""
+"""Staging, expected credit loss and the feeds that publish it.
+
+``months`` limits a job to some calculation months. ``close_dir`` names a stored close: the
+provision and the feeds then continue from it and read no earlier tape, and the loan tape and the
+roll-forwards report what it booked and read no tape at all.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mortgage_risk.functions.months import Months, month_end
+from mortgage_risk.functions.months import Months, in_months, month_end, month_ends
 from mortgage_risk.keys import REPORT_DATE
-from mortgage_risk.operators import ecl, feeds, movements, registers, reports, staging
-from mortgage_risk.operators.relational import conform, summarise
-from mortgage_risk.plans.book import PROVISION_INPUTS, Book
-from mortgage_risk.plans.deliveries import forbearance_register
+from mortgage_risk.operators import (
+    ecl,
+    esma,
+    exposures,
+    feeds,
+    movements,
+    reconcile,
+    registers,
+    reports,
+)
+from mortgage_risk.operators.relational import conform, derive, summarise
+from mortgage_risk.plans.book import Book
+from mortgage_risk.plans.deliveries import esma_deliveries, forbearance_register
 from mortgage_risk.plans.model import LAYER_KEY
+from mortgage_risk.plans.parallel import materialize_together, together
+from mortgage_risk.plans.stored import StoredClose, booked_or_computed, continued_book
 from mortgage_risk.portfolios import A
+from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
-from mortgage_risk.sources.store import Store
+from mortgage_risk.sources.store import Store, months_in
 
 # The half year that the provision is rolled forward over by default.
 MOVEMENT_START = date(2025, 12, 31)
 MOVEMENT_END = date(2026, 6, 30)
 
+# What ``provision_drivers`` shows of the tapes and of the model, beyond what provisioning reads.
+_LOAN_TERMS = "loan_origination_date DATE, interest_rate_reset_interval INT"
+_DRIVERS = (
+    "loan_origination_date",
+    "interest_rate_reset_interval",
+    "current_interest_rate",
+    "months_to_revision",
+    "ltv_class",
+    "reset_class",
+    "base",
+    "io",
+    "employment",
+    "ff_floor",
+    "pd_factor",
+    "index_base AS collateral_index",
+    "grade AS model_grade",
+    "pd / 100 AS model_pd",
+)
+
+
+def report_dates(months: Months) -> Months:
+    """The month-ends after the calculated ``months``, at which they are reported."""
+    return None if months is None else [month_end(month, 1) for month in months]
+
 
 def publish(store: Store, name: str, rows: DataFrame, months: Months = None) -> None:
-    """Write a history by report date: the month-ends after the calculated ``months``."""
-    report_dates = None if months is None else [month_end(month, 1) for month in months]
-    store.write_history(name, rows, report_dates, REPORT_DATE)
+    """Write the calculated ``months`` to a history by report date."""
+    store.write_history(name, rows, report_dates(months), REPORT_DATE)
 
 
-def store_provisions(book: Book, store: Store, months: Months = None) -> None:
+def store_provisions(book: Book, store: Store) -> None:
     """Store the expected credit loss as a monthly history."""
     rows = conform(book.provisions, ecl.EXPECTED_CREDIT_LOSS)
-    store.write_history("expected_credit_loss", rows, months)
+    store.write_history("expected_credit_loss", rows, book.months)
 
 
-def store_finance_feed(book: Book, store: Store, months: Months = None) -> None:
+def store_finance_feed(book: Book, store: Store) -> None:
     """Store the finance feed by report date."""
-    publish(store, "finance_feed", conform(book.finance, feeds.FINANCE_FEED), months)
+    publish(store, "finance_feed", conform(book.finance, feeds.FINANCE_FEED), book.months)
 
 
-def store_regulatory_feed(book: Book, store: Store, months: Months = None) -> None:
+def store_regulatory_feed(book: Book, store: Store) -> None:
     """Store the regulatory feed by report date."""
-    publish(store, "regulatory_feed", conform(book.regulatory, feeds.REGULATORY_FEED), months)
+    publish(store, "regulatory_feed", conform(book.regulatory, feeds.REGULATORY_FEED), book.months)
+
+
+def store_loan_tape(book: Book | StoredClose, inputs: Inputs, store: Store) -> DataFrame:
+    """Store the loan tape and its totals by report date, and return the rows written."""
+    rows = registers.with_forbearance(book.reported, forbearance_register(inputs), REPORT_DATE)
+    tape = conform(reports.with_loan_tape_fields(rows), reports.LOAN_TAPE)
+    publish(store, "loan_tape", tape, book.months)
+    written = store.read("loan_tape").where(in_months(report_dates(book.months), REPORT_DATE))
+    totals = summarise(written, (REPORT_DATE, "portfolio"), ead="sum(ead)", ecl="sum(ecl)")
+    publish(store, "loan_tape_totals", totals, book.months)
+    return written
 
 
 def initial_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each tranche's PD at first recognition, fill in its rate and compare lifetime PDs."""
-    book = Book.at(spark, data_dir)
-    return staging.with_initial_recognition(book.risk, book.portfolios).selectExpr(
+    return Book.at(spark, data_dir).compared.selectExpr(
         *LAYER_KEY, "first_month", "rate", "initial_pd", "pd", "initial_lifetime_pd", "lifetime_pd"
     )
 
@@ -59,11 +110,15 @@ def ifrs9_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_credit_loss(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Months = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    months: Months = None,
+    close_dir: str | None = None,
 ) -> DataFrame:
     """Compute and store every tranche's scenario-weighted expected credit loss."""
     store = Store(spark, output_dir)
-    store_provisions(Book.at(spark, data_dir), store, months)
+    store_provisions(continued_book(spark, data_dir, close_dir, months), store)
     return store.read("expected_credit_loss")
 
 
@@ -76,46 +131,102 @@ def ecl_single_scenario(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Months = None
 ) -> DataFrame:
     """Price portfolio A's positive balances on the base macro path alone, as a benchmark."""
-    store = Store(spark, output_dir)
-    drawn = Book.at(spark, data_dir, [A]).risk.where("balance > 0")
-    recognised = staging.with_initial_recognition(drawn, [A]).selectExpr(*PROVISION_INPUTS, "lgd")
-    priced = ecl.with_expected_credit_loss(staging.with_stages(materialize(recognised)), [A], "lgd")
+    store, book = Store(spark, output_dir), Book.at(spark, data_dir, [A], ["lgd"], months)
+    book.risk = book.risk.where("balance > 0")
+    priced = ecl.with_expected_credit_loss(book.staged, [A], "lgd")
     rows = conform(priced, ecl.EXPECTED_CREDIT_LOSS).drop("portfolio")
     store.write_history("ecl_single_scenario", rows, months)
     return store.read("ecl_single_scenario")
 
 
 def finance_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Months = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    months: Months = None,
+    close_dir: str | None = None,
 ) -> DataFrame:
     """Publish the provisions to finance, adding off-balance ECL and days past due."""
     store = Store(spark, output_dir)
-    store_finance_feed(Book.at(spark, data_dir), store, months)
+    store_finance_feed(continued_book(spark, data_dir, close_dir, months), store)
     return store.read("finance_feed")
 
 
 def regulatory_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Months = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    months: Months = None,
+    close_dir: str | None = None,
 ) -> DataFrame:
     """Publish the regulatory feed with legal entity, ratings, default dates and reporting codes."""
     store = Store(spark, output_dir)
-    store_regulatory_feed(Book.at(spark, data_dir), store, months)
+    store_regulatory_feed(continued_book(spark, data_dir, close_dir, months), store)
     return store.read("regulatory_feed")
 
 
 def loan_tape_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Months = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    months: Months = None,
+    close_dir: str | None = None,
 ) -> DataFrame:
     """Publish the wide tape of provisions, risk parameters and forbearance, with its totals."""
     store = Store(spark, output_dir)
-    book = Book.at(spark, data_dir, carry=reports.LOAN_TAPE_INPUTS)
-    rows = registers.with_forbearance(book.reported, forbearance_register(book.inputs), REPORT_DATE)
-    tape = conform(reports.with_loan_tape_fields(rows), reports.LOAN_TAPE)
-    publish(store, "loan_tape", tape, months)
-    written = store.read("loan_tape")
-    totals = summarise(written, (REPORT_DATE, "portfolio"), ead="sum(ead)", ecl="sum(ecl)")
-    store.replace("loan_tape_totals", totals)
-    return written
+    book = booked_or_computed(spark, data_dir, close_dir, months, reports.LOAN_TAPE_INPUTS)
+    store_loan_tape(book, Inputs(spark, data_dir), store)
+    return store.read("loan_tape")
+
+
+def provision_drivers(
+    spark: SparkSession, data_dir: str, months: Months = None, close_dir: str | None = None
+) -> DataFrame:
+    """Show beside each reported provision the loan terms and model factors behind it."""
+    book = replace(
+        continued_book(spark, data_dir, close_dir, months),
+        tape_layout=f"{exposures.MODEL_TAPE}, {_LOAN_TERMS}",
+        carry=_DRIVERS,
+    )
+    rows = derive(
+        book.reported,
+        purpose="IF(bridge, 'Bridging', 'Standard')",
+        cure_rate=book.inputs.parameters.constant("portfolio", "cure_rate"),
+    )
+    return conform(rows, reports.PROVISION_DRIVERS)
+
+
+def esma_cutover_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provision portfolio A from its old and from its new feed, in the months of the new one.
+
+    Both runs share the old feed's other months, so streaks and first PDs carry over the switch.
+    """
+    book = Book.at(spark, data_dir, [A])
+    paired = esma.assemble_first_property(*esma_deliveries(book.inputs, A.name))
+    old, new = materialize_together(book.delivered, esma.convert_a(paired, book.inputs.parameters))
+    months = months_in(new)
+    replacing = materialize(exposures.unite_tapes({A.name: esma.with_ecb_meanings(new)}))
+    switched = old.where(f"NOT {in_months(months)}").union(replacing)
+
+    def provisions(tape: DataFrame) -> DataFrame:
+        return replace(book, stored_tape=tape, months=months).provisions
+
+    runs = together(spark, lambda: provisions(old), lambda: provisions(switched))
+    return reconcile.side_by_side(*runs)
+
+
+def _movement(
+    spark: SparkSession, data_dir: str, close_dir: str | None, start: date, end: date
+) -> DataFrame:
+    months = month_ends(month_end(start, -1), month_end(end, -1))
+    finance = booked_or_computed(spark, data_dir, close_dir, months).finance
+    return movements.ecl_movement(finance, start, end)
+
+
+def _store_with_totals(store: Store, name: str, movement: DataFrame) -> DataFrame:
+    store.replace(name, movement)
+    store.replace(f"{name}_totals", movements.movement_totals(store.read(name)))
+    return store.read(name)
 
 
 def ecl_movement(
@@ -124,14 +235,40 @@ def ecl_movement(
     output_dir: str | None = None,
     start: date = MOVEMENT_START,
     end: date = MOVEMENT_END,
+    close_dir: str | None = None,
 ) -> DataFrame:
     """Roll the provision forward into additions and releases, and check that they explain it."""
-    store = Store(spark, output_dir)
-    finance = Book.at(spark, data_dir).finance
-    store.replace("ecl_movement", movements.ecl_movement(finance, start, end))
-    movement = store.read("ecl_movement")
-    store.replace("ecl_movement_totals", movements.movement_totals(movement))
+    store, movement = Store(spark, output_dir), _movement(spark, data_dir, close_dir, start, end)
+    movement = _store_with_totals(store, "ecl_movement", movement)
     unreconciled = store.read("ecl_movement_totals").first().unreconciled
     if unreconciled:
         raise ArithmeticError(f"the provision of {unreconciled} tranches does not roll forward")
     return movement
+
+
+def write_off_utilisation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: date = MOVEMENT_START,
+    end: date = MOVEMENT_END,
+    close_dir: str | None = None,
+    write_offs: DataFrame | str | None = None,
+) -> DataFrame:
+    """Charge a period's write-offs against the provision: used, released and never covered.
+
+    ``write_offs`` is a table, or its Parquet path, of ``portfolio``, ``loan_identifier``,
+    ``booked_on`` and ``write_off``. By default they are the losses on sale in the deliveries.
+    """
+    if write_offs is None:
+        deliveries = esma_deliveries(Inputs(spark, data_dir), portfolio=None)
+        write_offs = movements.sale_write_offs(esma.assemble_first_property(*deliveries))
+    elif isinstance(write_offs, str):
+        write_offs = spark.read.parquet(write_offs)
+    charged = movements.with_write_offs(
+        _movement(spark, data_dir, close_dir, start, end),
+        conform(write_offs, movements.WRITE_OFFS),
+        start,
+        end,
+    )
+    return _store_with_totals(Store(spark, output_dir), "write_off_utilisation", charged)

@@ -58,6 +58,19 @@ def tape_from_sources(
     return conform(tape, source_systems.REBUILT_TAPE)
 
 
+def source_arrears_status(
+    spark: SparkSession, data_dir: str, month: date = RECONCILED_MONTH
+) -> DataFrame:
+    """Set the source systems' last arrears and purpose beside the tape's status and purpose."""
+    inputs = Inputs(spark, data_dir)
+    return source_systems.arrears_status(
+        inputs.load_of_day("bo_tranches", month),
+        inputs.load_of_day("bo_loans", month),
+        inputs.load_of_day("mo_applications", month),
+        tape_b(inputs, [month]),
+    )
+
+
 def source_reconciliation(
     spark: SparkSession, data_dir: str, month: date = RECONCILED_MONTH
 ) -> DataFrame:

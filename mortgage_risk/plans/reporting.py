@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +12,7 @@ from mortgage_risk.operators import esma, exposures, macro, movements, reconcile
 from mortgage_risk.operators.relational import union_all
 from mortgage_risk.plans.book import Book
 from mortgage_risk.plans.deliveries import esma_deliveries
-from mortgage_risk.plans.parallel import together
+from mortgage_risk.plans.stored import StoredClose
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.snapshots import latest_load
 from mortgage_risk.sources.store import Store
@@ -47,8 +46,16 @@ def volume_development(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.volume_development(Book.at(spark, data_dir).reported)
 
 
-def bridge_and_undrawn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each portfolio's total, bridge and undrawn exposure at the latest report date."""
+def bridge_and_undrawn(
+    spark: SparkSession, data_dir: str, close_dir: str | None = None
+) -> DataFrame:
+    """Report each portfolio's total, bridge and undrawn exposure at the latest report date.
+
+    With ``close_dir``, only the last month of that stored close is read.
+    """
+    if close_dir:
+        close = StoredClose.of(Store(spark, close_dir))
+        return reports.volume_development(StoredClose(close.store, close.months[-1:]).reported)
     return latest_load(volume_development(spark, data_dir), stamp=REPORT_DATE)
 
 
@@ -126,40 +133,3 @@ def pool_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie the regulatory feed back to the delivered balances, per pool and month."""
     book = Book.at(spark, data_dir)
     return reconcile.pool_totals(book.tape, book.reported, exposures.net_balance(book.portfolios))
-
-
-def quarterly_risk_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Write every section of the quarterly risk report from one run, and return its first page."""
-    store = Store(spark, output_dir)
-    book = Book.at(spark, data_dir, carry=reports.STATS_INPUTS)
-    risk = book.recognised
-
-    def feed_sections() -> None:
-        reported = book.share("provisions").reported
-        sections = (
-            reports.key_risk_indicators,
-            reports.exposure_by_risk_class,
-            reports.volume_development,
-            reports.loan_to_income,
-            reports.ecl_by_stage,
-        )
-        together(spark, *(partial(store.replace, s.__name__, s(reported)) for s in sections))
-
-    def stats_section() -> None:
-        stats = reports.portfolio_stats(risk, book.inputs.parameters, book.portfolios)
-        store.replace("portfolio_stats", stats)
-
-    def arrears_section() -> None:
-        current = risk.where(reports.in_latest_month(risk))
-        store.replace("arrears_stats", reports.arrears_stats(book.arrears, current))
-
-    together(spark, feed_sections, stats_section, arrears_section)
-    return reports.quarterly_headline(
-        store.read("volume_development"),
-        store.read("ecl_by_stage"),
-        store.read("loan_to_income"),
-        store.read("portfolio_stats"),
-        store.read("arrears_stats"),
-    )

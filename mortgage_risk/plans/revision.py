@@ -2,31 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mortgage_risk.functions.months import month_end
+from mortgage_risk.functions.numbers import total
 from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators import ecl, feeds, reconcile, registers, reports, staging
-from mortgage_risk.operators.relational import derive
-from mortgage_risk.plans import provisions
+from mortgage_risk.operators.relational import derive, summarise, union_all
 from mortgage_risk.plans.book import Book
-from mortgage_risk.plans.deliveries import forbearance_register, insurance_register, tape_b
+from mortgage_risk.plans.close import MonthEndClose
+from mortgage_risk.plans.deliveries import (
+    delivered_months,
+    forbearance_register,
+    insurance_register,
+    tape_b,
+)
 from mortgage_risk.plans.parallel import together
+from mortgage_risk.plans.provisions import publish
+from mortgage_risk.plans.stored import StoredClose, booked_or_computed, close_journal
 from mortgage_risk.portfolios import B
 from mortgage_risk.sources.inputs import Inputs
+from mortgage_risk.sources.journal import Journal
 from mortgage_risk.sources.scratch import materialize
 from mortgage_risk.sources.store import Store
 
 # The first month that is calculated by the revised rules.
 SWITCH_MONTH = date(2026, 7, 31)
 
-_ORIGINALS = {
-    "expected_credit_loss": provisions.store_provisions,
-    "finance_feed": provisions.store_finance_feed,
-    "regulatory_feed": provisions.store_regulatory_feed,
+# Per layer of the revised histories, its table and how to read its month and amounts.
+_LAYERS = {
+    "ecl": ("revised_expected_credit_loss", {"calc_date": MONTH, "provision": "ecl"}),
+    "finance": (
+        "revised_finance_feed",
+        {
+            "ead": "onbalance_ead + offbalance_ead",
+            "provision": "coalesce(ecl_on, 0) + coalesce(ecl_off, 0)",
+        },
+    ),
+    "regulatory": ("revised_regulatory_feed", {"provision": "ecl"}),
 }
 
 
@@ -35,10 +52,10 @@ def _with_register_flags(rows: DataFrame, inputs: Inputs) -> DataFrame:
     return registers.with_forbearance(insured, forbearance_register(inputs))
 
 
-def _revised_provisions(book: Book, since: date) -> DataFrame:
+def _revised_provisions(book: Book | StoredClose, inputs: Inputs, since: date) -> DataFrame:
     """Portfolio B from a month on, staged by the revised rules. All of stage 3 has a PD of 100."""
     rows = book.recognised.where(f"portfolio = {literal(B.name)} AND {MONTH} >= {literal(since)}")
-    staged = staging.with_revised_stages(_with_register_flags(rows, book.inputs))
+    staged = staging.with_revised_stages(_with_register_flags(rows, inputs))
     return ecl.with_expected_credit_loss(derive(staged, pd="IF(stage = 3, 100, pd)"), [B])
 
 
@@ -85,44 +102,136 @@ def _continued(original: DataFrame, month: str, since: date, revised: DataFrame)
     return kept.unionByName(revised.select(*kept.columns))
 
 
+class RevisedHistories:
+    """The provision and both feeds of the close in a store, forked for the revised rules.
+
+    Months before ``since`` are copied, once. Later ones are worked out from the close's risk
+    history and the two registers, so no tape is read, and both portfolios come from the same
+    completed months. The close's own tables are only read.
+    """
+
+    def __init__(self, inputs: Inputs, store: Store, since: date = SWITCH_MONTH):
+        self.inputs = inputs
+        self.store = store
+        self.since = since
+        self._journal = Journal(store, "revision")
+
+    def add(self, month: date) -> None:
+        """Add or replace one month, after any earlier closed ones that the fork lacks."""
+        held, closed = self._journal.editions(), close_journal(self.store).editions()
+        self._write([*(m for m in closed if m < month and m not in held), month])
+
+    def catch_up(self, through: date = date.max) -> None:
+        """Add the closed months that the fork lacks, and revised ones that were closed anew."""
+        held = self._journal.editions()
+        due = [
+            month
+            for month, edition in close_journal(self.store).editions().items()
+            if month <= through
+            and (month not in held or (month >= self.since and held[month] < edition))
+        ]
+        if due or not held:
+            self._write(due)
+
+    def totals(self) -> DataFrame:
+        """Tranches, exposure and provision per layer, portfolio, month, stage and reason."""
+        layers = union_all(
+            derive(self.store.read(table), layer=literal(name), **columns)
+            for name, (table, columns) in _LAYERS.items()
+        )
+        return summarise(
+            layers,
+            ("layer", "portfolio", "calc_date", "stage", "stage_reason"),
+            tranches="count(*)",
+            ead=total("ead"),
+            provision=total("provision"),
+        )
+
+    def _write(self, months: Sequence[date]) -> None:
+        close = StoredClose.of(self.store, months)
+        self._journal.run(close.months, {"histories": lambda draft: self._draft(close, draft)})
+
+    def _draft(self, close: StoredClose, draft: Store) -> None:
+        since, months = self.since, close.months
+        revised = materialize(_revised_provisions(close, self.inputs, since))
+        finance = feeds.with_finance_fields(revised)
+        reported = feeds.with_regulatory_fields(finance, [B])
+
+        def losses() -> None:
+            rows = _continued(close.table("expected_credit_loss"), MONTH, since, revised)
+            draft.write_history("revised_expected_credit_loss", rows, months)
+
+        def finance_feed() -> None:
+            rows = _continued(close.finance, "calc_date", since, finance)
+            publish(draft, "revised_finance_feed", rows, months)
+
+        def regulatory_feed() -> None:
+            dated = feeds.with_default_dates(reported, close.table("default_dates"))
+            rows = _continued(close.table("regulatory_feed"), "calc_date", since, dated)
+            flags = forbearance_register(self.inputs).where(f"{MONTH} >= {literal(since)}")
+            flagged = registers.with_month_flag(rows, flags)
+            publish(draft, "revised_regulatory_feed", flagged, months)
+
+        def reasons() -> None:
+            publish(draft, "revised_stage_reasons", reports.stage_reasons(reported), months)
+
+        together(draft.spark, losses, finance_feed, regulatory_feed, reasons)
+
+
+def _fork_of_a_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None, since: date
+) -> RevisedHistories:
+    """The fork in a folder, after closing all months there if none has been closed yet."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    if not close_journal(store).editions():
+        MonthEndClose.of_all_months(inputs, store).run()
+    return RevisedHistories(inputs, store, since)
+
+
+def add_revised_month(
+    spark: SparkSession, data_dir: str, close_dir: str, month: date, since: date = SWITCH_MONTH
+) -> DataFrame:
+    """Append one closed month to the revised histories beside a close, and total them."""
+    fork = RevisedHistories(Inputs(spark, data_dir), Store(spark, close_dir), since)
+    fork.add(month)
+    return fork.totals()
+
+
+def revised_monthly_close(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    since: date = SWITCH_MONTH,
+    runs: int = 3,
+) -> DataFrame:
+    """Append the first months of the revised rules one by one, and total the fork after each.
+
+    It works on the close in ``output_dir``, which is made first if there is none. A run whose
+    month has not been closed adds nothing.
+    """
+    fork, summaries = _fork_of_a_close(spark, data_dir, output_dir, since), []
+    closed = close_journal(fork.store).editions()
+    for month in (month_end(since, ahead) for ahead in range(runs)):
+        if month in closed:
+            fork.add(month)
+        else:
+            fork.catch_up(through=month)
+        summary = fork.totals().where(f"calc_date <= {literal(month)}")
+        summaries.append(materialize(summary.selectExpr(f"{literal(month)} closed_through", "*")))
+    return union_all(summaries)
+
+
 def revised_provision_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = SWITCH_MONTH
 ) -> DataFrame:
     """Copy the provision histories up to the switch, and continue the copies by the revised rules.
 
-    The originals are those of the close in ``output_dir``. They are only read, or computed first
-    where there are none.
+    It works on the close in ``output_dir``, which is made first if there is none. A later run
+    writes only the months that have been closed since.
     """
-    book, store = Book.at(spark, data_dir), Store(spark, output_dir)
-    missing = [write for name, write in _ORIGINALS.items() if not store.has(name)]
-
-    def store_originals() -> None:
-        if missing:
-            book.share("provisions", "arrears")
-            together(spark, *(partial(write, book, store) for write in missing))
-
-    restaged = _revised_provisions(book, since)
-    revised, _ = together(spark, partial(materialize, restaged), store_originals)
-    finance = feeds.with_finance_fields(revised)
-    reported = feeds.with_regulatory_fields(finance, [B])
-
-    def copy_losses() -> None:
-        rows = _continued(store.read("expected_credit_loss"), MONTH, since, revised)
-        store.write_history("revised_expected_credit_loss", rows)
-
-    def copy_finance_feed() -> None:
-        rows = _continued(store.read("finance_feed"), "calc_date", since, finance)
-        provisions.publish(store, "revised_finance_feed", rows)
-
-    def copy_regulatory_feed() -> None:
-        dated = feeds.with_default_dates(reported, book.arrears)
-        rows = _continued(store.read("regulatory_feed"), "calc_date", since, dated)
-        flags = forbearance_register(book.inputs).where(f"{MONTH} >= {literal(since)}")
-        provisions.publish(store, "revised_regulatory_feed", registers.with_month_flag(rows, flags))
-
-    count_reasons = partial(store.replace, "revised_stage_reasons", reports.stage_reasons(reported))
-    together(spark, copy_losses, copy_finance_feed, copy_regulatory_feed, count_reasons)
-    return store.read("revised_regulatory_feed").selectExpr(
+    fork = _fork_of_a_close(spark, data_dir, output_dir, since)
+    fork.catch_up()
+    return fork.store.read("revised_regulatory_feed").selectExpr(
         "report_date",
         "portfolio",
         "loan_identifier",
@@ -139,18 +248,30 @@ def revised_provision_run(
     )
 
 
-def stage_diff(spark: SparkSession, data_dir: str, since: date = SWITCH_MONTH) -> DataFrame:
+def _both_editions(
+    spark: SparkSession, data_dir: str, close_dir: str | None, since: date
+) -> tuple[DataFrame, DataFrame]:
+    """The reported provisions from a month on: by the base rules, and B's by the revised ones."""
+    inputs, store = Inputs(spark, data_dir), close_dir and Store(spark, close_dir)
+    known = close_journal(store).editions() if store else delivered_months(inputs)
+    months = [month for month in known if month >= since]
+    book = booked_or_computed(spark, data_dir, close_dir, months, portfolios=[B])
+    return book.reported, _reported(_revised_provisions(book, inputs, since))
+
+
+def stage_diff(
+    spark: SparkSession, data_dir: str, since: date = SWITCH_MONTH, close_dir: str | None = None
+) -> DataFrame:
     """Show the tranches that the revised rules move to another stage, why, and at what cost."""
-    book = Book.at(spark, data_dir, [B])
-    return reconcile.stage_changes(book.reported, _reported(_revised_provisions(book, since)))
+    return reconcile.stage_changes(*_both_editions(spark, data_dir, close_dir, since))
 
 
 def stage_reason_summary(
-    spark: SparkSession, data_dir: str, since: date = SWITCH_MONTH
+    spark: SparkSession, data_dir: str, since: date = SWITCH_MONTH, close_dir: str | None = None
 ) -> DataFrame:
     """Total portfolio B's tranches, exposure and provision by revised stage and its reason."""
-    book = Book.at(spark, data_dir, [B])
-    return reports.stage_reasons(_reported(_revised_provisions(book, since)))
+    _, revised = _both_editions(spark, data_dir, close_dir, since)
+    return reports.stage_reasons(revised)
 
 
 def insurance_stage_impact(spark: SparkSession, data_dir: str) -> DataFrame:

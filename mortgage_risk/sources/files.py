@@ -45,6 +45,15 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, path: str) -> None:
+        """Rename this file or folder to a path on the same file system where nothing is yet."""
+        target = Location(self._spark, path)
+        if target.exists():
+            raise FileExistsError(path)
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self._path.toString()} to {path}")
+
     def create_temporary_folder(self) -> None:
         """Create a new folder here that goes away when the application ends."""
         if self.exists():

@@ -8,6 +8,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mortgage_risk.sources import snapshots
 from mortgage_risk.sources.parameters import ModelParameters
@@ -48,6 +49,11 @@ class Inputs:
         # A file stream takes a folder or a pattern; the pattern covers a single file as well.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
+    def parameter_list(self, name: str) -> DataFrame:
+        """A parameter set that grows with the book: each ``key1`` once, with its ``text_value``."""
+        entries = self.table("model_parameters").where(F.col("parameter_set") == name)
+        return entries.groupBy("key1").agg(F.max_by("text_value", "key2").alias("text_value"))
+
     @cached_property
     def parameters(self) -> ModelParameters:
         """The model's coefficients, grids and code lists."""

@@ -1,7 +1,8 @@
 """The model's coefficients, grids and code lists.
 
 They are configuration: a few hundred entries that do not grow with the book. They are read once
-and compiled into the plan as literals, which saves some twenty joins per tape row.
+and compiled into the plan as literals, which saves some twenty joins per tape row. The table's
+other sets, such as lists of borrowers, do grow; they stay DataFrames and are joined.
 """
 
 from __future__ import annotations
@@ -12,9 +13,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from mortgage_risk.functions.sql import literal
+from mortgage_risk.functions.sql import is_in, literal
 
-MAX_ENTRIES = 100_000
+CONFIGURATION = (
+    "arrears_floor",
+    "collateral_index",
+    "esma_code",
+    "ff_baseline",
+    "foreclosure_discount",
+    "income_adjustment",
+    "io_adjustment",
+    "pd_factor",
+    "portfolio",
+    "province",
+)
 
 
 class Entry(NamedTuple):
@@ -34,12 +46,10 @@ class ModelParameters:
         self._entries = sorted(entries, key=lambda entry: entry[:3])
 
     @classmethod
-    def read(cls, table: DataFrame, max_entries: int = MAX_ENTRIES) -> ModelParameters:
-        """Load the parameter table, refusing one too large to be configuration."""
-        rows = table.selectExpr(*Entry._fields).take(max_entries + 1)
-        if len(rows) > max_entries:
-            raise ValueError(f"the model parameters hold more than {max_entries} entries")
-        return cls(Entry(*row) for row in rows)
+    def read(cls, table: DataFrame) -> ModelParameters:
+        """Load the sets of the parameter table that are configuration."""
+        rows = table.where(is_in("parameter_set", CONFIGURATION)).selectExpr(*Entry._fields)
+        return cls(Entry(*row) for row in rows.collect())
 
     def grid(self, parameter_set: str) -> dict[str, dict[str, float]]:
         """The numbers of a set with two keys."""

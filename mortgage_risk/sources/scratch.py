@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +30,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back, for a result that several branches of a plan use.
 
     The copy is Parquet on shared storage, so it outlives any executor, each branch reads only its
@@ -39,5 +38,5 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by))
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from mortgage_risk.functions.months import Months, in_months
@@ -16,6 +17,7 @@ from mortgage_risk.sources.scratch import materialize, scratch_folder
 
 BATCH = "batch_id"
 STAMPS = ("loaded_at", "loaded_by")
+_HISTORY, _SNAPSHOT = "history", "snapshot"
 # Enough for months to rarely share one; adaptive execution merges and splits them by size.
 _WRITE_BUCKETS = 256
 
@@ -25,17 +27,20 @@ def months_in(rows: DataFrame) -> list[date]:
     return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
 
 
-def _by_period(rows: DataFrame, period: str) -> DataFrame:
-    """Gather a small period into one file, and split a large one over many tasks."""
-    return rows.hint("rebalance", _WRITE_BUCKETS, period)
+def _writer(rows: DataFrame, partition: str | None) -> DataFrameWriter:
+    """Gather a small partition into one file, and split a large one over many tasks."""
+    if partition is None:
+        return rows.write
+    return rows.hint("rebalance", _WRITE_BUCKETS, partition).write.partitionBy(partition)
 
 
 class Store:
     """Tables under one root, each row stamped with its load time and author.
 
-    A table's schema is recorded in ``_schemas`` before its first write. That makes an empty
-    history readable, keeps one history from mixing layouts, and marks the folder as the store's
-    own: a folder without a recorded schema is never written to.
+    A table's schema, layout and owner are recorded in ``_schemas`` before its first write. That
+    makes an empty history readable, and marks the folder as the store's own: one without a record
+    is never written to. A write in another layout is refused, so a history cannot be replaced by
+    a snapshot, and so is a write to a table that another owner, such as the close, has published.
     """
 
     def __init__(
@@ -44,12 +49,14 @@ class Store:
         root: str | None = None,
         author: str | None = None,
         loaded_at: datetime | None = None,
+        owner: str | None = None,
     ):
         """Open the store at ``root``, or a scratch one that lasts as long as the application."""
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
         self.author = author or spark.sparkContext.sparkUser()
         self.loaded_at = loaded_at or datetime.now(UTC)
+        self.owner = owner
 
     def path(self, name: str) -> str:
         """The folder of a table."""
@@ -57,12 +64,16 @@ class Store:
 
     def has(self, name: str) -> bool:
         """Whether the table has been written."""
-        return self._schema_file(name).exists() and Location(self.spark, self.path(name)).exists()
+        return self._record_file(name).exists() and self._folder(name).exists()
+
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+        return [file.removesuffix(".json") for file in self._folder("_schemas").names()]
 
     def read(self, name: str, stamps: bool = False) -> DataFrame:
         """A stored table, by default without its load stamps."""
-        fields = [f for f in self._recorded_schema(name) if stamps or f.name not in STAMPS]
-        schema = StructType(fields)
+        recorded = StructType.fromJson(self._record(name))
+        schema = StructType([field for field in recorded if stamps or field.name not in STAMPS])
         return self.spark.read.schema(schema).parquet(self.path(name)).to(schema)
 
     def periods(self, name: str) -> list[date]:
@@ -73,12 +84,12 @@ class Store:
         """The micro-batches that have been written to a table."""
         return sorted(map(int, self._partition_values(name)))
 
-    def replace(self, name: str, rows: DataFrame, period: str | None = None) -> None:
-        """Replace a table in full, partitioned by a date column if one is given."""
+    def replace(self, name: str, rows: DataFrame, partition: str | None = None) -> None:
+        """Replace a snapshot in full, partitioned by a column if one is given."""
         stamped = self._stamped(rows)
-        self._record_schema(name, stamped.schema)
-        writer = _by_period(stamped, period).write.partitionBy(period) if period else stamped.write
-        writer.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite")
+        self._declare(name, stamped.schema, _SNAPSHOT, partition)
+        writer = _writer(stamped, partition).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), "overwrite")
 
     def write_history(
         self, name: str, rows: DataFrame, periods: Months = None, period: str = MONTH
@@ -89,29 +100,30 @@ class Store:
         a list, the periods found in ``rows`` are replaced.
         """
         stamped = self._stamped(rows.where(in_months(periods, period)))
-        self._require_schema(name, stamped.schema)
+        self._declare(name, stamped.schema, _HISTORY, period)
         replaced = set(periods or ()).intersection(self.periods(name))
         folders = (f"{self.path(name)}/{period}={day}" for day in replaced)
         old_files = {folder: Location(self.spark, folder).any_entry() for folder in folders}
-        # A single period is one file per task as it is, and needs no shuffle.
-        single = periods is not None and len(periods) == 1
-        writer = (stamped if single else _by_period(stamped, period)).write.partitionBy(period)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), "overwrite")
+        writer = _writer(stamped, period).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(name), "overwrite")
         # Spark replaces only the partitions that it has rows for.
         for folder, old_file in old_files.items():
             if old_file and old_file.exists():
                 stamped.drop(period).limit(0).write.parquet(folder, "overwrite")
 
-    def write_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Write, or write again, one micro-batch's partition of a table."""
+    def write_batch(
+        self, name: str, rows: DataFrame, batch_id: int, partition: str | None = None
+    ) -> None:
+        """Write, or write again, one micro-batch's folder of a table."""
         stamped = self._stamped(rows)
-        self._require_schema(name, StructType([*stamped.schema, StructField(BATCH, LongType())]))
-        stamped.write.parquet(f"{self.path(name)}/{BATCH}={batch_id}", "overwrite")
+        schema = StructType([*stamped.schema, StructField(BATCH, LongType())])
+        self._declare(name, schema, "stream", partition)
+        _writer(stamped, partition).parquet(f"{self.path(name)}/{BATCH}={batch_id}", "overwrite")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a log."""
         stamped = self._stamped(rows)
-        self._require_schema(name, stamped.schema)
+        self._declare(name, stamped.schema, "log")
         stamped.write.mode("append").parquet(self.path(name))
 
     def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> list[date]:
@@ -130,12 +142,44 @@ class Store:
 
     def export_json(self, name: str, documents: DataFrame) -> None:
         """Replace an export of JSON documents, given as one text column, one to a line."""
-        self._record_schema(name, documents.schema)
+        self._declare(name, documents.schema, "export")
         documents.write.mode("overwrite").text(self.path(name))
 
+    def check_draft(self, draft: Store) -> None:
+        """Raise unless every table of a draft may go in here."""
+        for name in draft.tables():
+            self._check(name, draft._record(name))
+
+    def make_room(self, draft: Store, periods: Mapping[str, Months], archive: str) -> None:
+        """Move aside what a draft's tables replace: snapshots, and some periods of histories.
+
+        Those are the periods that the draft holds, and ``periods`` by partition column.
+        """
+        for name in filter(self.has, draft.tables()):
+            record, folders = draft._record(name), [name]
+            if record["layout"] == _HISTORY:
+                column = record["partition"]
+                days = {*periods.get(column, ()), *draft.periods(name)} & set(self.periods(name))
+                folders = [f"{name}/{column}={day}" for day in days]
+            for folder in folders:
+                self._folder(folder).move_to(f"{archive}/{folder}")
+
+    def take_over(self, draft: Store) -> None:
+        """Move a draft's tables in, after ``make_room``. Both can be repeated after a failure."""
+        for name in draft.tables():
+            record = draft._record(name)
+            self._record_file(name).write_text(json.dumps(record))
+            folders = [name] if draft.has(name) else []
+            if self.has(name):
+                folders = [f"{name}/{record['partition']}={day}" for day in draft.periods(name)]
+            for folder in folders:
+                draft._folder(folder).move_to(self.path(folder))
+
+    def _folder(self, name: str) -> Location:
+        return Location(self.spark, self.path(name))
+
     def _partition_values(self, name: str) -> list[str]:
-        folders = Location(self.spark, self.path(name)).names()
-        return [folder.split("=")[1] for folder in folders if "=" in folder]
+        return [folder.split("=")[1] for folder in self._folder(name).names() if "=" in folder]
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
@@ -144,20 +188,35 @@ class Store:
             f"{literal(self.author)} AS loaded_by",
         )
 
-    def _schema_file(self, name: str) -> Location:
-        return Location(self.spark, f"{self.root}/_schemas/{name}.json")
-
-    def _recorded_schema(self, name: str) -> StructType:
-        return StructType.fromJson(json.loads(self._schema_file(name).read_text()))
-
-    def _record_schema(self, name: str, schema: StructType) -> None:
-        schema_file = self._schema_file(name)
-        if not schema_file.exists() and Location(self.spark, self.path(name)).exists():
-            raise FileExistsError(f"{self.path(name)} exists and is not a table of this store")
-        schema_file.write_text(schema.toNullable().json())
-
-    def _require_schema(self, name: str, schema: StructType) -> None:
-        if not self._schema_file(name).exists():
-            self._record_schema(name, schema)
-        elif self._recorded_schema(name).simpleString() != schema.simpleString():
-            raise ValueError(f"{name} is stored with another schema than {schema.simpleString()}")
+    def _record_file(self, name: str) -> Location:
+        return self._folder(f"_schemas/{name}.json")
+
+    def _record(self, name: str) -> dict:
+        return json.loads(self._record_file(name).read_text())
+
+    def _check(self, name: str, record: dict) -> dict | None:
+        """The table's present record, if it may be written as ``record`` says."""
+        if not self._record_file(name).exists():
+            if self._folder(name).exists():
+                raise FileExistsError(f"{self.path(name)} exists and is not a table of this store")
+            return None
+        present = self._record(name)
+        # A record that names only the schema takes the rest from its next write.
+        stored = record | present
+        if (stored["layout"], stored["partition"]) != (record["layout"], record["partition"]):
+            by = f" by {stored['partition']}" if stored["partition"] else ""
+            raise ValueError(f"{name} is stored in another layout: a {stored['layout']}{by}")
+        if stored["owner"] not in (None, record["owner"]):
+            raise PermissionError(f"{name} belongs to the {stored['owner']} in {self.root}")
+        old, new = (StructType.fromJson(side).simpleString() for side in (stored, record))
+        if old != new and record["layout"] != _SNAPSHOT:
+            raise ValueError(f"{name} is stored with another schema than {new}")
+        return present
+
+    def _declare(
+        self, name: str, schema: StructType, layout: str, partition: str | None = None
+    ) -> None:
+        record = schema.toNullable().jsonValue()
+        record |= {"layout": layout, "partition": partition, "owner": self.owner}
+        if self._check(name, record) != record:
+            self._record_file(name).write_text(json.dumps(record))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import date
 from pathlib import Path
@@ -12,12 +13,14 @@ from mortgage_risk import plans
 from mortgage_risk.definitions import definition
 from mortgage_risk.functions.months import month_end
 from mortgage_risk.plans import provisions
-from mortgage_risk.plans.close import MonthEndClose, delivered_months
+from mortgage_risk.plans.close import MonthEndClose
+from mortgage_risk.plans.deliveries import delivered_months
 from mortgage_risk.sources.inputs import Inputs
-from mortgage_risk.sources.store import Store, months_in
+from mortgage_risk.sources.store import Store
 from tests.awkward_book import MONTHS
 from tests.compare import assert_rows, assert_tables, connect, defined
 
+RAW_TAPES = ("ecb_tape", "esma_loans", "esma_collateral")
 LAYERS = (
     "macro_input_load",
     "ecb_tape_load",
@@ -41,12 +44,40 @@ def data_files(store: Store, pattern: str) -> set[Path]:
     return set(Path(store.root).glob(f"{pattern}/*.parquet"))
 
 
+def rows_of(name: str, data_dir: str) -> list[dict]:
+    return defined(name, data_dir).to_pylist()
+
+
+@pytest.fixture(scope="module")
+def split(awkward_dir) -> date:
+    """A month whose feed dates a default by the arrears list of the month after."""
+    feed = rows_of("regulatory_feed", awkward_dir)
+    months = {row["calc_date"] for row in feed if row["dxnpe"] == row["report_date"]}
+    return max(month for month in months if month < MONTHS[-3])
+
+
+@pytest.fixture(scope="module")
+def registers_only(awkward_tables, inputs_from) -> str:
+    """Inputs without any tape."""
+    names = ("insurance_sheets", "forbearance_changes")
+    return inputs_from({name: awkward_tables[name] for name in names})
+
+
+@pytest.fixture(scope="module")
+def through_july(spark, awkward_dir, split, tmp_path_factory) -> Store:
+    """Closed in two runs that each name only their last month, with a report in between."""
+    store = Store(spark, str(tmp_path_factory.mktemp("july")))
+    plans.close_months(spark, awkward_dir, store.root, [split])
+    plans.quarterly_risk_report(spark, awkward_dir, store.root)
+    plans.close_months(spark, awkward_dir, store.root, [MONTHS[-3]])
+    return store
+
+
 @pytest.fixture(scope="module")
-def closed(spark, awkward_dir, tmp_path_factory) -> Store:
+def closed(spark, awkward_dir, through_july, tmp_path_factory) -> Store:
     """A store whose last two months were closed on top of the others."""
-    inputs, store = Inputs(spark, awkward_dir), Store(spark, str(tmp_path_factory.mktemp("close")))
-    MonthEndClose(inputs, store, MONTHS[:-2]).run()
-    MonthEndClose(inputs, store, MONTHS[-2:]).run()
+    store = Store(spark, shutil.copytree(through_july.root, tmp_path_factory.mktemp("all") / "c"))
+    MonthEndClose(Inputs(spark, awkward_dir), store, MONTHS[-2:]).run()
     return store
 
 
@@ -61,12 +92,16 @@ def test_closing_in_instalments_stores_what_the_definition_says(closed, awkward_
     assert_tables(closed.read(layer).toArrow(), defined(layer, awkward_dir))
 
 
-def test_a_failed_close_hides_its_month_and_resumes_where_it_stopped(
-    spark, awkward_dir, reopened, monkeypatch
+def test_a_stopped_close_shows_nothing_and_resumes_where_it_stopped(
+    spark, awkward_dir, through_july, store, monkeypatch
 ):
+    shutil.copytree(through_july.root, store.root)
     inputs = Inputs(spark, awkward_dir)
-    close = MonthEndClose(inputs, reopened, MONTHS[-1:])
-    earlier = data_files(reopened, f"*/pool_cut_off_date={MONTHS[-2]}")
+    close = MonthEndClose(inputs, store, MONTHS[-2:])
+    published = data_files(store, "[a-z]*/**")
+    for step in MonthEndClose.STEPS[:-1]:
+        close.run(stop_after=step)
+        assert data_files(store, "[a-z]*/**") == published
 
     def fail(*_):
         raise OSError("storage is down")
@@ -75,20 +110,89 @@ def test_a_failed_close_hides_its_month_and_resumes_where_it_stopped(
         patch.setattr(provisions, "store_finance_feed", fail)
         with pytest.raises(OSError, match="storage is down"):
             close.run()
-    assert months_in(close.read("expected_credit_loss")) == MONTHS[:-1]
-    assert close.read("regulatory_feed").where(f"calc_date = '{MONTHS[-1]}'").isEmpty()
+    assert data_files(store, "[a-z]*/**") == published
     with pytest.raises(RuntimeError, match="finish the close"):
-        MonthEndClose(inputs, reopened, MONTHS[:1]).run()
+        MonthEndClose(inputs, store, MONTHS[:1]).run()
 
     # As if the run had also died while noting its progress.
-    log = Path(reopened.path("_close_log"))
+    log = Path(store.path("_close/log"))
     (log / f"{len(list(log.glob('*.json'))):08}.json").touch()
 
-    finished = data_files(reopened, "risk_model/*")
-    MonthEndClose(inputs, reopened, MONTHS[-1:]).run()
-    assert data_files(reopened, "risk_model/*") == finished
-    assert data_files(reopened, f"*/pool_cut_off_date={MONTHS[-2]}") == earlier != set()
-    assert_tables(close.read("finance_feed").toArrow(), defined("finance_feed", awkward_dir))
+    drafted = {path.name for path in data_files(store, "_close/drafts/*/risk_model/*")}
+    earlier = data_files(store, "[a-z]*/*_date=2025*")
+    close.run()
+    assert set() < drafted < {path.name for path in data_files(store, "risk_model/*")}
+    assert data_files(store, "[a-z]*/*_date=2025*") == earlier != set()
+    assert_tables(store.read("finance_feed").toArrow(), defined("finance_feed", awkward_dir))
+
+
+def test_one_month_needs_neither_earlier_tapes_nor_earlier_risk_rows(
+    spark, awkward_tables, awkward_dir, inputs_from, through_july, store
+):
+    def recent(row: dict) -> bool:
+        name = row.get("etl_source_file") or row["pool_cut_off_date"] or ""
+        return bool(re.search("2026_?0[89]|0[89].2026", name))
+
+    tapes = {name: list(filter(recent, awkward_tables[name])) for name in RAW_TAPES}
+    shutil.copytree(
+        through_july.root, store.root, ignore=lambda at, names: names if "risk_model" in at else ()
+    )
+    data_dir, august = inputs_from({**awkward_tables, **tapes}), MONTHS[-2]
+    feed = plans.regulatory_feed(spark, data_dir, months=[august], close_dir=store.root)
+    whole = rows_of("regulatory_feed", awkward_dir)
+    assert_rows(feed, [row.values() for row in whole if row["calc_date"] == august])
+    with pytest.raises(ValueError, match="holds no close of 2026-08-31"):
+        plans.regulatory_feed(spark, data_dir, months=MONTHS[-1:], close_dir=store.root)
+
+
+@pytest.mark.parametrize("continued", [False, True], ids=["from the tapes", "from the close"])
+def test_a_month_in_the_middle_comes_out_as_among_all(spark, awkward_dir, closed, split, continued):
+    close_dir = closed.root if continued else None
+    feed = plans.regulatory_feed(spark, awkward_dir, months=[split], close_dir=close_dir)
+    whole = rows_of("regulatory_feed", awkward_dir)
+    assert_rows(feed, [row.values() for row in whole if row["calc_date"] == split])
+
+
+@pytest.mark.parametrize(
+    "job", ["ecl_movement", "loan_tape_export", "bridge_and_undrawn", "stage_diff"]
+)
+def test_reports_from_a_stored_close_need_no_tape(spark, awkward_dir, registers_only, closed, job):
+    report = getattr(plans, job)(spark, registers_only, close_dir=closed.root)
+    assert_tables(report.toArrow(), defined(job, awkward_dir))
+
+
+def test_quarterly_reports_tie_to_the_close_and_leave_it_unchanged(
+    spark, awkward_dir, registers_only, reopened
+):
+    booked = {layer: data_files(reopened, f"{layer}/**") for layer in LAYERS}
+    pages = plans.stored_close_reports(spark, registers_only, reopened.root).collect()
+    headline = rows_of("quarterly_risk_report", awkward_dir)
+    assert_rows([page[:14] for page in pages], [row.values() for row in headline])
+
+    finance, tape = (rows_of(name, awkward_dir) for name in ("finance_feed", "loan_tape_export"))
+    for page in pages:
+        own = [row for row in finance if row["portfolio"] == page.portfolio]
+        opening, closing = (
+            sum(row["ecl_on"] or 0 for row in own if row["report_date"] == day)
+            for day in (month_end(page.report_date, -3), page.report_date)
+        )
+        flags = [row["forbearance_flag"] for row in tape if tuple(row.values())[:2] == page[:2]]
+        assert (page.opening, page.closing) == pytest.approx((opening, closing))
+        assert page.addition - page.release == pytest.approx(closing - opening, abs=0.1)
+        assert (page.tape_rows, page.tape_flagged) == (len(flags), len(flags) - flags.count(None))
+        assert page.tape_ead == pytest.approx(1000 * page.exposure_k)
+        assert page.tape_ecl == pytest.approx(1000 * page.ecl_k)
+
+    june = date(2026, 6, 30)
+    alone = plans.report_quarters(spark, registers_only, reopened.root, reopened.root, [june])
+    assert_rows(alone, [page for page in pages if page.report_date == june])
+    assert reopened.periods("loan_tape") == sorted({page.report_date for page in pages})
+    assert booked == {layer: data_files(reopened, f"{layer}/**") for layer in LAYERS}
+
+
+def test_a_restatement_may_not_overwrite_a_close(spark, awkward_dir, closed):
+    with pytest.raises(PermissionError, match="belongs to the close"):
+        plans.late_delivery_restatement(spark, awkward_dir, closed.root)
 
 
 def test_the_default_month_is_the_last_month_end(spark, store):
@@ -107,19 +211,51 @@ def test_delivered_months_skip_unreadable_ones(spark, awkward_dir):
     assert delivered_months(Inputs(spark, awkward_dir)) == MONTHS
 
 
-def test_the_revised_run_leaves_the_originals_and_can_be_repeated(spark, awkward_dir, reopened):
-    originals = data_files(reopened, "*/*")
-    plans.revised_provision_run(spark, awkward_dir, reopened.root)
-    again = plans.revised_provision_run(spark, awkward_dir, reopened.root)
-    assert originals <= data_files(reopened, "*/*")
+def test_the_revised_run_follows_the_close_month_by_month(
+    spark, awkward_dir, registers_only, through_july, store
+):
+    shutil.copytree(through_july.root, store.root)
+    originals, whole = data_files(store, "*/*"), rows_of("revised_provision_run", awkward_dir)
+    partly = plans.revised_provision_run(spark, awkward_dir, store.root)
+    assert_rows(partly, [row.values() for row in whole if row["calc_date"] <= MONTHS[-3]])
+    assert originals <= data_files(store, "*/*")
+    with pytest.raises(ValueError, match="holds no close of 2026-08-31"):
+        plans.add_revised_month(spark, awkward_dir, store.root, MONTHS[-2])
+
+    forked = data_files(store, "revised_*/*")
+    plans.close_months(spark, awkward_dir, store.root, MONTHS[-1:])
+    plans.revised_provision_run(spark, registers_only, store.root)
+    again = plans.revised_provision_run(spark, registers_only, store.root)
+    assert forked < data_files(store, "revised_*/*")
     assert_tables(again.toArrow(), defined("revised_provision_run", awkward_dir))
     for copy in ("revised_expected_credit_loss", "revised_finance_feed"):
         columns = ("loan_identifier", "stage", "stage_reason")
-        assert_rows(reopened.read(copy).select(*columns), again.select(*columns).collect())
-    summary = reopened.read("revised_stage_reasons")
+        assert_rows(store.read(copy).select(*columns), again.select(*columns).collect())
+    summary = store.read("revised_stage_reasons")
     assert_tables(summary.toArrow(), defined("stage_reason_summary", awkward_dir))
 
 
+def test_revised_months_are_appended_one_by_one_and_can_be_rerun(
+    spark, awkward_dir, registers_only, reopened
+):
+    by_reason = f"""
+        SELECT portfolio, calc_date, stage, stage_reason, count(*), sum(ead), coalesce(sum(ecl), 0)
+        FROM ({definition("revised_provision_run")}) GROUP BY ALL"""
+    groups = connect(awkward_dir).execute(by_reason).fetchall()
+    expected = [(run, *row) for run in MONTHS[-3:] for row in groups if row[1] <= run]
+    totals = plans.revised_monthly_close(spark, registers_only, reopened.root)
+    assert_rows(totals.where("layer = 'regulatory'").drop("layer"), expected)
+    finance = totals.where("layer = 'finance'").drop("layer", "provision")
+    assert_rows(finance, [row[:-1] for row in expected])
+    losses = totals.where("layer = 'ecl'").drop("layer", "ead", "provision")
+    assert_rows(losses, [row[:-2] for row in expected])
+
+    others = data_files(reopened, "revised_finance_feed/*2026-0[1-8]*")
+    again = plans.add_revised_month(spark, registers_only, reopened.root, MONTHS[-2])
+    assert_rows(again, [row[1:] for row in totals.collect() if row[0] == MONTHS[-1]])
+    assert data_files(reopened, "revised_finance_feed/*2026-0[1-8]*") == others != set()
+
+
 def test_restatement_is_the_difference_between_two_full_closes(
     spark, awkward_tables, awkward_dir, inputs_from, store
 ):
@@ -133,7 +269,7 @@ def test_restatement_is_the_difference_between_two_full_closes(
     late = {number for (number,) in connect(awkward_dir).execute(late_rows).fetchall()}
     on_time = {
         name: [row for row in awkward_tables[name] if row["etl_row"] not in late]
-        for name in ("ecb_tape", "esma_loans", "esma_collateral")
+        for name in RAW_TAPES
     }
     old, new = (
         {

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from mortgage_risk import plans
@@ -78,16 +79,32 @@ def extract_dir(inputs_from):
 
 def test_extracts_become_one_table_each_aligned_by_header(spark, extract_dir, store):
     plans.source_file_load(spark, extract_dir, store.root)
-    people = store.read("extract_people").drop("file_path", "line_no", "file_date")
+    stored = plans.stored_extract(spark, store.root, "people")
+    people = stored.drop("file_path", "line_no", "file_date")
     assert people.columns == ["id", "name", "ID_3", "a.b"]
     assert_rows(people, [("1", "Zoë", None, None), ("3", "Née", "4", None)])
-    assert len(list(Path(store.root).glob("extract_odd_name_csv-*"))) == 1
+    assert len(list(Path(store.root).glob("extracts/table_name=extract_odd_name_csv-*"))) == 1
     assert_rows(
         store.read("source_file_problems").select("line_no", "problem"),
         [(3, "more fields than the header"), (None, "no header line")],
     )
 
 
+def test_two_thousand_oddly_named_files_take_no_more_jobs_than_a_few(spark, inputs_from, store):
+    def jobs_to_load(count: int) -> int:
+        files = {f"in/note {number}.txt": [b"n", b"%d" % number] for number in range(count)}
+        context, group = spark.sparkContext, f"load of {count}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        plans.source_file_load(spark, inputs_from(as_lines(files)), store.root)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    # Adaptive execution may start a broadcast more or less.
+    assert jobs_to_load(3) + 2 >= jobs_to_load(2000) > 0
+    loaded = pq.read_table(store.path("extracts"), columns=["cells"])["cells"].to_pylist()
+    assert sorted(int(dict(cells)["n"]) for cells in loaded) == list(range(2000))
+
+
 def test_the_catalogue_holds_samples_and_errors(spark, extract_dir, store):
     plans.source_file_catalog(spark, extract_dir, store.root)
     entries = {entry["file_path"]: entry for entry in exported(store, "source_file_catalog")}
@@ -153,6 +170,7 @@ def test_controls_run_on_the_chosen_months_and_clear_solved_findings(
     assert_rows(scorecard, [r.values() for r in whole if r["pool_cut_off_date"] == MONTHS[-1]])
     assert all(set(store.periods(name)) <= {MONTHS[-1]} for name in MONTHLY_CONTROLS)
     assert not store.read("collateral_country_control").isEmpty()
+    assert_rows(store.read("first_valuation_control").select("breach").distinct(), [(True,)])
 
     corrected = [{**row, "country": "NL"} for row in awkward_tables["mo_collateral"]]
     corrected_dir = inputs_from({**awkward_tables, "mo_collateral": corrected})
@@ -165,7 +183,8 @@ def test_the_quarterly_report_stores_every_section(spark, awkward_dir, store):
     sections = [path.stem for path in Path(store.path("_schemas")).glob("*.json")]
     assert len(sections) == 7
     for section in sections:
-        assert_tables(store.read(section).toArrow(), defined(section, awkward_dir))
+        expected = defined(section.removeprefix("report_"), awkward_dir)
+        assert_tables(store.read(section).toArrow(), expected)
 
 
 def test_scattered_months_look_back_on_the_stored_ones_between(spark, awkward_dir, store):

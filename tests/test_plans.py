@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import re
-from contextlib import redirect_stdout
 from datetime import date
 
 import pytest
@@ -12,13 +10,10 @@ import pytest
 from mortgage_risk.operators import exposures, staging
 from mortgage_risk.plans.book import Book
 from mortgage_risk.plans.deliveries import tape_a, tape_b
+from mortgage_risk.plans.policy import controlled_rows
 from mortgage_risk.sources.inputs import Inputs
-
-
-def plan_of(rows, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+from tests.awkward_book import MONTHS
+from tests.compare import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +79,14 @@ def test_one_month_and_a_few_columns_reach_the_scan(spark, sample_dir, tape, spe
     plan = plan_of(rows, "formatted")
     assert re.search(rf"PushedFilters: .*StringContains\(\w+,{spelling}\)", plan)
     assert "primary_income" not in plan
+
+
+@pytest.mark.parametrize("count", [1, 7, 18])
+def test_the_controls_scan_each_raw_table_once_with_any_number_of_months(large, sample_dir, count):
+    plan = plan_of(controlled_rows(Inputs(large, sample_dir), MONTHS[:count]), "formatted")
+    pushed = re.findall("PushedFilters: .*", plan)
+    assert [filters.count("StringContains") for filters in pushed] == [2 * count] * 2
+
+
+def test_the_risk_model_runs_no_interpreted_lambda(large, sample_dir):
+    assert "lambdafunction" not in plan_of(Book.at(large, sample_dir).risk, "formatted")

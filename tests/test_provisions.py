@@ -94,9 +94,10 @@ def test_movement_without_write_offs(half_year):
 
 @pytest.mark.parametrize(("written_off", "expected"), [(30, (70, 30, 0)), (130, (0, 100, 30))])
 def test_a_write_off_uses_the_provision_up(spark, half_year, written_off, expected):
-    layout = "portfolio STRING, loan_identifier STRING, write_off DOUBLE"
-    write_offs = frame(spark, layout, [("B", "sold", written_off)])
-    movement = movements.ecl_movement(*half_year, write_offs)
+    _, start, end = half_year
+    booked = [("B", "sold", day, written_off) for day in (start, end, date(2026, 7, 31))]
+    write_offs = frame(spark, movements.WRITE_OFFS, booked)
+    movement = movements.with_write_offs(movements.ecl_movement(*half_year), write_offs, start, end)
     row = movement.where("loan_identifier = 'sold'").first()
     assert (row.release, row.utilisation, row.uncovered) == expected
     totals = movements.movement_totals(movement).first()

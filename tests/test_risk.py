@@ -12,8 +12,8 @@ from mortgage_risk.operators.monitoring import edition_drift
 from mortgage_risk.plans.book import Book
 from mortgage_risk.portfolios import PORTFOLIOS, SCENARIO_EDITIONS
 from mortgage_risk.sources.inputs import Inputs
-from mortgage_risk.sources.parameters import ModelParameters
 from mortgage_risk.sources.scratch import materialize
+from tests.compare import plan_of
 from tests.tables import frame
 
 MAY, JUNE = date(2026, 5, 31), date(2026, 6, 30)
@@ -177,6 +177,20 @@ def test_gaps_take_the_last_known_value_of_the_vintage(spark):
     assert [row.real_gdp_growth_rate_hist_q for row in filled.collect()] == [5, 2, 5, 5, 5]
 
 
-def test_a_parameter_table_that_is_not_configuration_is_refused(spark):
-    with pytest.raises(ValueError, match="more than 3"):
-        ModelParameters.read(frame(spark, "model_parameters", PARAMETERS), max_entries=3)
+def test_any_number_of_borrowers_can_be_put_in_default(spark):
+    listed = spark.range(200_000).selectExpr(
+        "'forced_default'", "concat('borrower-', id)", "''", "double(NULL)", "string(NULL)"
+    )
+    inputs = Inputs(spark, "unused").with_tables(
+        model_parameters=materialize(frame(spark, "model_parameters", PARAMETERS).union(listed)),
+        mo_collateral=frame(spark, "mo_collateral", [(1, 1, 1, datetime(2026, 6, 30))]),
+    )
+    rows = [
+        {**PLAIN, "portfolio": "B", "loan_identifier": n, "borrower_identifier": f"borrower-{n}"}
+        for n in ("199999", "200000")
+    ]
+    book = Book(inputs, stored_tape=materialize(frame(spark, MODEL_TAPE, rows)))
+    forced = book.frequencies.selectExpr("loan_identifier", "annual_ff = 100")
+    assert dict(forced.collect()) == {"199999": True, "200000": False}
+    assert "borrower-" not in plan_of(forced, "formatted")
+    assert inputs.parameters.texts("forced_default") == {}

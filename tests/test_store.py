@@ -8,6 +8,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from mortgage_risk.sources.files import Location
+from mortgage_risk.sources.journal import Journal
 from mortgage_risk.sources.scratch import materialize, shared_folder
 from tests.compare import assert_rows
 from tests.tables import frame
@@ -67,6 +69,51 @@ def test_a_history_refuses_another_layout(spark, history):
         history.write_history("t", frame(spark, "pool_cut_off_date DATE, key INT", [(MAY, 1)]))
 
 
+def test_a_history_cannot_be_replaced_by_a_snapshot_or_filed_by_another_column(spark, history):
+    rows = frame(spark, LAYOUT, [(JULY, "a", 4)])
+    for write in (
+        lambda: history.replace("t", rows),
+        lambda: history.replace("t", rows, "pool_cut_off_date"),
+        lambda: history.write_history("t", rows, period="key"),
+        lambda: history.append("t", rows),
+    ):
+        with pytest.raises(ValueError, match="another layout: a history by pool_cut_off_date"):
+            write()
+    assert history.read("t").count() == 3
+
+
+def test_a_run_that_dies_while_publishing_is_completed_and_loses_nothing(spark, store, monkeypatch):
+    journal, move = Journal(store, "job"), Location.move_to
+
+    def run(months, rows):
+        def write(draft):
+            draft.write_history("t", frame(spark, LAYOUT, rows))
+            draft.replace("u", frame(spark, LAYOUT, rows))
+
+        journal.run(months, {"write": write})
+
+    def move_and_die(location, path):
+        move(location, path)
+        raise OSError("stopped")
+
+    run([MAY, JUNE, JULY], [(MAY, "a", 1), (JUNE, "a", 2), (JULY, "a", 3)])
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "move_to", move_and_die)
+        # Three folders are moved aside and two are moved in.
+        for _ in range(5):
+            with pytest.raises(OSError, match="stopped"):
+                run([JUNE, JULY], [(JULY, "a", 9)])
+            assert list(journal.editions()) == [MAY]
+    run([JUNE, JULY], [(JULY, "a", 9)])
+    assert list(journal.editions()) == [MAY, JUNE, JULY]
+    assert_rows(store.read("t"), [(MAY, "a", 1), (JULY, "a", 9)])
+    assert_rows(store.read("u"), [(JULY, "a", 9)])
+    [superseded] = Path(store.root).glob("_job/superseded/*/t")
+    assert_rows(spark.read.parquet(str(superseded)).select("amount"), [(2,), (3,)])
+    with pytest.raises(PermissionError, match="belongs to the job"):
+        store.write_history("t", frame(spark, LAYOUT, [(MAY, "a", 0)]))
+
+
 def test_a_folder_that_is_not_the_stores_own_is_left_alone(spark, store):
     foreign = Path(store.path("notes")) / "keep.txt"
     foreign.parent.mkdir(parents=True)
