@@ -9,10 +9,10 @@ run into ``output_dir``, at most ``files_per_batch`` at a time, and returns the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mortgage_risk.functions import parsing
 from mortgage_risk.functions.months import in_months, is_late, month_index
+from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators import ecb, esma
 from mortgage_risk.operators.arrears import MATERIAL_AMOUNT
@@ -107,7 +107,10 @@ def _last_delivered(rows: DataFrame) -> DataFrame:
 
 
 def arrears_spells(deliveries: DataFrame) -> DataFrame:
-    """Per tranche, the list of its unbroken runs of two or more months behind; possibly empty."""
+    """Per tranche, the list of its unbroken runs of two or more months behind; possibly empty.
+
+    Its ``evidence`` is all that the list rests on: the months behind and the newest month.
+    """
     tranche = "PARTITION BY loan_identifier"
     # Within a run, the month and the count of months behind rise together.
     run = f"{month_index(MONTH)} - count_if({_BEHIND}) OVER ({tranche} ORDER BY {MONTH})"
@@ -122,8 +125,12 @@ def arrears_spells(deliveries: DataFrame) -> DataFrame:
         spell=f"""IF(count(run) >= 2, struct(
             min({MONTH}) AS first_month, max({MONTH}) AS last_month, int(count(run)) AS months,
             max(arrears) AS peak_arrears, max({MONTH}) = max(newest) AS ongoing), NULL)""",
+        evidence=f"""collect_list(
+            IF({_BEHIND} OR {MONTH} = newest, struct({MONTH}, arrears, etl_row), NULL))""",
+    )
+    return summarise(
+        runs, _TRANCHE, spells="collect_list(spell)", evidence="flatten(collect_list(evidence))"
     )
-    return summarise(runs, _TRANCHE, spells="collect_list(spell)")
 
 
 def stream_arrears_spells(
@@ -135,7 +142,7 @@ def stream_arrears_spells(
     """Raise, update and withdraw alerts for portfolio B tranches two months running in arrears.
 
     A correction can join, split or remove spells, so a tranche that a batch touches has its whole
-    list replaced. Tranches that were never behind are not looked at.
+    list replaced. That takes the tranche's stored evidence and the log of the batch's own months.
     """
     store = Store(spark, output_dir)
     reported = BatchLog(store, "reported_arrears")
@@ -143,9 +150,12 @@ def stream_arrears_spells(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = reported.write(_last_delivered(batch), batch_id)
-        history = reported.entries()
-        touched = history.where(_BEHIND).select(*_TRANCHE).intersect(arrived.select(*_TRANCHE))
-        alerts.upsert(arrears_spells(history.join(touched, list(_TRANCHE), "left_semi")), batch_id)
+        logged = reported.entries().where(in_months(months_in(arrived)))
+        known = logged.join(arrived, [*_TRANCHE, MONTH], "left_semi")
+        if alerts.exists():
+            evidence = alerts.before(batch_id, arrived).selectExpr(*_TRANCHE, "inline(evidence)")
+            known = known.unionByName(evidence)
+        alerts.upsert(arrears_spells(known), batch_id)
 
     filed = esma.filed_rows(Inputs(spark, data_dir).stream("esma_loans", files_per_batch), "B")
     rows = project(filed, *_TRANCHE, MONTH, "etl_row", arrears=parsing.number("arrears_balance"))
@@ -181,14 +191,18 @@ def stream_collateral_history(
     history = KeyedTable(store, "collateral_history", _COLLATERAL)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = observed.write(batch.distinct(), batch_id)
+        filed = derive(batch.distinct(), **{MONTH: "last_day(valid_from)"})
+        arrived = observed.write(filed, batch_id).drop(MONTH)
         if not history.exists():
             history.upsert(value_versions(arrived), batch_id)
             return
-        settled = F.col("valid_from") < arrived.selectExpr("min(valid_from)").scalar()
-        stored = history.before(batch_id)
+        oldest = literal(arrived.selectExpr("string(min(valid_from))").first()[0])
+        settled = f"valid_from < CAST({oldest} AS TIMESTAMP_NTZ)"
+        logged = observed.entries().where(f"{MONTH} >= date({oldest}) AND NOT {settled}")
+        later = logged.join(arrived, list(_COLLATERAL), "left_semi").drop(MONTH)
+        stored = history.before(batch_id, arrived)
         starts = stored.selectExpr(*_COLLATERAL, "inline(versions)").select(*arrived.columns)
-        merged = value_versions(starts.where(settled).union(observed.entries().where(~settled)))
+        merged = value_versions(starts.where(settled).unionByName(later))
         history.upsert(merged.subtract(stored), batch_id)
 
     snapshots = Inputs(spark, data_dir).stream("mo_collateral", files_per_batch)

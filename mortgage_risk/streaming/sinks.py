@@ -11,20 +11,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from mortgage_risk.keys import MONTH
 from mortgage_risk.operators.relational import derive, top_row
 from mortgage_risk.sources.store import BATCH, Store
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Facts that accumulate from batch to batch."""
+    """Facts that accumulate from batch to batch, filed by month so that others can be skipped."""
 
     store: Store
     name: str
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one batch, and return the stored copy."""
-        self.store.write_batch(self.name, rows, batch_id)
+        self.store.write_batch(self.name, rows, batch_id, MONTH)
         return self.store.read(self.name).where(f"{BATCH} = {batch_id}").drop(BATCH)
 
     def entries(self) -> DataFrame:
@@ -56,9 +57,10 @@ class KeyedTable:
             rows = self._newest(self._batches_before(batch_id).unionByName(changes))
         self.store.write_batch(self.name, rows, batch_id)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The table as a batch finds it, without what an earlier attempt at that batch wrote."""
-        return self._newest(self._batches_before(batch_id))
+    def before(self, batch_id: int, arrived: DataFrame) -> DataFrame:
+        """The rows of a batch's keys as it finds them, not as an earlier attempt left them."""
+        keys = arrived.select(*self.keys).distinct()
+        return self._newest(self._batches_before(batch_id).join(keys, keys.columns, "left_semi"))
 
     def current(self) -> DataFrame:
         """The table after all batches."""

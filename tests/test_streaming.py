@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from mortgage_risk import streaming
+from mortgage_risk.streaming import monitors
 from mortgage_risk.streaming.sinks import KeyedTable
 from tests.awkward_book import LOADS, MONTHS
 from tests.compare import assert_rows, assert_tables, defined
@@ -102,6 +103,22 @@ def test_a_late_snapshot_splits_a_version_and_an_unchanged_one_writes_nothing(
     )
 
 
+def test_a_batch_of_one_key_reworks_that_key_only(spark, store, tmp_path, monkeypatch):
+    deliver(tmp_path, "mo_collateral", [(loan, 1, 1, LOADS[1], Decimal(100)) for loan in range(50)])
+    streaming.stream_collateral_history(spark, str(tmp_path), store.root)
+    reworked, rework = [], monitors.value_versions
+
+    def note_keys(observations):
+        reworked.extend(row.loannumber for row in observations.collect())
+        return rework(observations)
+
+    monkeypatch.setattr(monitors, "value_versions", note_keys)
+    deliver(tmp_path, "mo_collateral", [(7, 1, 1, LOADS[0], Decimal(90))])
+    assert streaming.stream_collateral_history(spark, str(tmp_path), store.root).count() == 51
+    assert reworked == [7, 7]
+    assert len(list(Path(store.root).glob("observed_values/batch_id=*/pool_cut_off_date=*"))) == 2
+
+
 def test_snapshots_hold_every_key_and_survive_a_replay(spark, store):
     table, expected = KeyedTable(store, "t", ["key"], snapshot_every=3), {}
     for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 7):
