@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from mortgage_risk.functions.numbers import total
 from mortgage_risk.operators.relational import join_lookup, project, summarise
-from mortgage_risk.sources.scratch import materialize
+from mortgage_risk.sources.scratch import iterate, materialize
 
 _EDGE = ("high", "low")
 
@@ -39,10 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Every pass halves the chains, and no task ever holds a whole component.
     """
-    while True:
-        edges = materialize(_distinct(_small_star(_distinct(_large_star(edges)))))
-        if edges.where("moved").isEmpty():
-            return edges.select(*_EDGE)
+    passes = iterate(edges, lambda rows: _distinct(_small_star(_distinct(_large_star(rows)))))
+    return next(rows for rows in passes if rows.where("moved").isEmpty()).select(*_EDGE)
 
 
 def borrower_groups(holdings: DataFrame, tape: DataFrame) -> DataFrame:

@@ -60,3 +60,8 @@ class Location:
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def discard_temporary_folder(self) -> None:
+        """Remove a folder early, if and only if this application created it as a temporary one."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)

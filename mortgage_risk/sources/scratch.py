@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +37,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy is Parquet on shared storage, so it outlives any executor, each branch reads only its
     own columns, and the planner knows its real size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """Apply a step again and again. Each result is materialized, and frees the one before it."""
+    spark, previous = rows.sparkSession, None
+    while True:
+        folder = scratch_folder(spark)
+        rows = _stored_in(folder, step(rows))
+        if previous:
+            Location(spark, previous).discard_temporary_folder()
+        previous = folder
+        yield rows
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -10,7 +10,7 @@ import pytest
 
 from mortgage_risk.sources.files import Location
 from mortgage_risk.sources.journal import Journal
-from mortgage_risk.sources.scratch import materialize, shared_folder
+from mortgage_risk.sources.scratch import iterate, materialize, shared_folder
 from tests.compare import assert_rows
 from tests.tables import frame
 
@@ -123,6 +123,16 @@ def test_a_folder_that_is_not_the_stores_own_is_left_alone(spark, store):
     assert foreign.read_text() == "keep"
 
 
+def test_an_iteration_frees_its_own_earlier_results_and_nothing_else(spark, tmp_path):
+    start = materialize(spark.range(3))
+    passes = iterate(start, lambda rows: rows.selectExpr("id * 2 AS id"))
+    first = next(passes).inputFiles()
+    assert_rows(next(passes), [(0,), (4,), (8,)])
+    assert first and not any(Location(spark, path).exists() for path in first)
+    Location(spark, str(tmp_path)).discard_temporary_folder()
+    assert start.count() == 3 and tmp_path.exists()
+
+
 def session_like(master: str, settings: dict):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
