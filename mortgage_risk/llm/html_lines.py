@@ -49,8 +49,9 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 class Line(NamedTuple):
     """One block of text.
 
-    ``style`` is its element's tag and class, and ``container`` numbers that element's parent.
-    ``distance`` is how far up from the headline one must go to reach an element that holds it.
+    ``style`` is the tag and class of its element and of that one's parent, which ``container``
+    numbers. ``distance`` is how far up from the headline one must go to reach an element that
+    holds it; all of the headline's ``<article>`` is at 0.
     """
 
     text: str
@@ -87,6 +88,7 @@ class _Reader(HTMLParser):
         self.blocks: list[tuple[str, _Element, int]] = []
         self._open, self._open_tags = self.elements[:], Counter()
         self._text, self._linked = [], 0
+        self.title = ""
 
     def end_line(self) -> None:
         if self._text:
@@ -148,6 +150,8 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
+        if element.tag == "title" and not self.title:
+            self.title = " ".join(data.split())
         if not element.unseen:
             self._text.append(data)
             self._linked += len(data.strip()) if element.link else 0
@@ -161,23 +165,22 @@ def _locate_headline(reader: _Reader) -> _Element | None:
     elements = reader.elements
     in_article, in_furniture = [False], [False]
     for element in elements[1:]:
-        in_article.append(element.article or in_article[element.parent])
+        in_article.append(element.tag == "article" or in_article[element.parent])
         in_furniture.append(element.furniture or in_furniture[element.parent])
     headings = [element for _, element, _ in reader.blocks if element.tag == "h1"]
     headline = min(
         headings, key=lambda h1: (not in_article[h1.number], in_furniture[h1.number]), default=None
     )
     for text, element, _ in reader.blocks:
-        element.characters += len(text)
+        element.characters += 0 if element is headline else len(text)
     for element in reversed(elements[1:]):
         elements[element.parent].characters += element.characters
 
-    element, distance, around_article = headline or elements[0], 0, False
+    element, distance, around_article = headline or elements[0], int(not headline), False
     while element.distance < 0:
         around_article |= element.article
         if around_article or 2 * element.characters > elements[0].characters:
             element.furniture = False
-        # All of a declared article is equally near.
         element.distance = distance
         distance += around_article or not in_article[element.number]
         element = elements[element.parent]
@@ -198,15 +201,19 @@ def read_lines(html: str | None) -> list[Line]:
         element.furniture |= parent.furniture
         if element.distance < 0:
             element.distance = parent.distance
+    if headline:
+        # A headline is often set in a header of its own; the title tells it from the site's name.
+        text = next(text for text, element, _ in reader.blocks if element is headline)
+        headline.furniture &= not (headline.article or reader.title.startswith(text))
     return [
         Line(
             text,
-            element.style,
+            f"{reader.elements[element.parent].style}>{element.style}",
             element.parent,
             element.distance,
             headline=element is headline,
             in_article=element.article,
-            furniture=element.furniture and not (element is headline and element.article),
+            furniture=element.furniture,
             links=2 * linked > len(text),
         )
         for text, element, linked in reader.blocks

@@ -84,8 +84,9 @@ def _size(lines: Sequence[Line], places: Iterable[int]) -> int:
 
 def _template(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> set[int]:
     """The places of the lines that the neighbours show to be the site's and not this page's."""
-    ours = [line[:2] for line in lines]
-    aligned = [common_subsequence(ours, [line[:2] for line in other]) for other in neighbours]
+    ours = [line.text for line in lines]
+    theirs = ([line.text for line in other] for other in neighbours if other)
+    aligned = [common_subsequence(ours, other) for other in theirs]
     if not aligned:
         return set()
     # A neighbour that shares most of what is not on all of them is a copy of the article.
@@ -111,20 +112,28 @@ def _template(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> se
     return {place for place in shared if not part_of_article(place)}
 
 
+def _reach(body: Sequence[Line]) -> int:
+    """The headline's ``<article>``, or the smallest element around it with a third of the text."""
+    missing = sum(len(line.text) for line in body) / 3
+    for line in sorted(body, key=lambda line: line.distance):
+        missing -= len(line.text)
+        if line.distance == 0 or missing <= 0:
+            return line.distance
+    return 0
+
+
 def _article(lines: Sequence[Line]) -> list[Line]:
     """Of a page's own lines, those that its markup does not set apart from the article."""
     lines = [line for line in lines if not line.furniture]
-    prose = {line.container for line in lines if not line.links}
-    lines = [line for line in lines if line.headline or line.container in prose]
+    prose = {(line.container, line.style) for line in lines if not line.links}
+    lines = [line for line in lines if line.headline or (line.container, line.style) in prose]
     if all(line.in_article for line in lines if line.headline):
         lines = [line for line in lines if line.in_article] or lines
-    # The article is the smallest element around the headline with a third of what is left.
-    body = sorted((line.distance, len(line.text)) for line in lines if not line.headline)
-    missing = sum(size for _, size in body) / 3
-    for distance, size in body:
-        if (missing := missing - size) <= 0:
-            return [line for line in lines if line.distance <= distance]
-    return lines
+    body = [line for line in lines if not line.headline]
+    reach = _reach(body)
+    # Further sections of the article are marked up like its first.
+    styles = {line.style for line in body if 0 < line.distance <= reach}
+    return [line for line in lines if line.distance <= reach + (line.style in styles)]
 
 
 def main_text(lines: Sequence[Line], neighbours: Iterable[Sequence[Line]]) -> dict:
@@ -202,9 +211,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """The article of each page, without the site's template, adverts, forms and comments.
 
     Each page's lines are aligned, by longest common subsequence, with those of the two pages
-    before and after it by path on its host, and the shared lines are deleted. A neighbour with
-    the same path, or with the same article, is not evidence, and a shared sentence among the
-    article's own paragraphs stays. Blocks are joined by one line break.
+    before and after it by path on its host, and the shared lines are deleted. A neighbour that is
+    empty, or has the same path or the same article, is not evidence, and a shared sentence among
+    the article's own paragraphs stays. Blocks are joined by one line break.
 
     Reads ``page_id``, ``url`` and ``html``. Returns a row per input row, repeated ones too:
     ``page_id``, ``url``, ``text``, ``n_chars``, ``n_shared_lines`` (deleted by comparison) and

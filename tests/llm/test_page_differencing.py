@@ -31,7 +31,10 @@ def extract(html, *neighbours):
         ("<header><h1>site</h1></header><article><header><h1>h</h1>by</header><p>a", "h\na"),
         ("<article><div><h1>h</h1><p>lead</div><div>z</div></article>x", "h\nlead\nz"),
         ('<form><h1>h</h1><p>a <a href="/">link</a></p><ul><li><a href="/">m</a>', "h\na link"),
-        ('<div><h1>h</h1><p>story</div><div><p>stray</div><div class="comments">cc', "h\nstory"),
+        ('<div><h1>h</h1><p>story</div><div class="x"><p>stray</div><p id="reply">c', "h\nstory"),
+        ("<section><h1>h</h1><p>one</section><section><p>two</section>x", "h\none\ntwo"),
+        ("<main><article><h1>h</h1><p>a</article><div>a long unmarked remark</div>", "h\na"),
+        ('<title>h | site</title><div class="post-header"><h1>h</h1>by</div><p>story', "h\nstory"),
         ("<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul>", "a\nb\nc\nd\ne"),
         ("<div>" * 20_000 + "deep<![bad]>&#" + "9" * 5000 + ";", "deep�"),
     ],
