@@ -63,11 +63,19 @@ def _requests(messages: DataFrame) -> DataFrame:
     return project(ordered, "conv_id", "turn", "calls", "acyclic", json=json)
 
 
-def _call_problems(calls: DataFrame, answers: DataFrame, tools: DataFrame) -> DataFrame:
+def _links(calls: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per call id, where it is ``first`` used, its ``uses`` and its ``results``.
+
+    Both sides are counted before they meet, so an id that is used often multiplies no rows.
+    """
+    issued = summarise(calls, _CALL_KEY, first="min(struct(turn, slot))", uses="count(*)")
+    answered = summarise(answers, _CALL_KEY, results="count(*)").hint("shuffle_hash")
+    return materialize(issued.join(answered, list(_CALL_KEY), "left")).hint("shuffle_hash")
+
+
+def _call_problems(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     schemas = summarise(tools, ["name"], parameters="coalesce(min(parameters), '{}')")
-    answered = summarise(answers, _CALL_KEY, results="count(*)")
-    linked = join_lookup(calls, answered.hint("shuffle_hash"), _CALL_KEY)
-    known = join_lookup(linked, schemas, ["name"])
+    known = join_lookup(join_lookup(calls, links, _CALL_KEY), schemas, ["name"])
     checked = derive(known, schema="try_parse_json(parameters)", given="try_parse_json(arguments)")
     own = _problems(
         cyclic_reference="slot > acyclic",
@@ -85,16 +93,14 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """Every message as ``json`` at its place, and rows without ``json`` for the calls' problems.
 
     The order is by ``turn`` and ``slot``. A result takes the turn of its call, wherever it was
-    logged, and that call's place in the topological order as its slot.
+    logged, and that call's place in the topological order as its slot. Where an id is repeated the
+    link is in doubt, and its results stay in their own turns.
     """
     messages = messages.select(*_COLUMNS)
     requests = materialize(_requests(messages))
     listed = requests.selectExpr("conv_id", "turn", "acyclic", "posexplode(calls) AS (place, call)")
     calls = project(listed, "conv_id", "turn", "acyclic", "call.*", slot="place + 1")
     calls = calls.withColumnRenamed("id", "call_id")
-    issued = summarise(calls, _CALL_KEY, first="min(struct(turn, slot))", uses="count(*)")
-    issued = materialize(issued).hint("shuffle_hash")
-
     answers = project(
         messages.where(_ANSWERING),
         "conv_id",
@@ -102,24 +108,26 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
         call_id="tool_call_id",
         json=_json(content="text", role="role", tool_call_id="tool_call_id"),
     ).distinct()
+    links = _links(calls, answers)
+
     results = project(
-        join_lookup(answers, issued, _CALL_KEY),
+        join_lookup(answers, links, _CALL_KEY),
         *_CALL_KEY,
         "json",
         logged="turn",
-        turn="IF(uses IS NULL, turn, first.turn)",
+        turn="IF(uses = 1 AND results = 1, first.turn, turn)",
         slot="coalesce(first.slot, 0)",
         problems=_problems(orphan_result="uses IS NULL"),
     )
     needs = project(calls, "conv_id", "turn", caller="call_id", call_id="explode(needs)")
-    broken = join_lookup(needs, issued, _CALL_KEY).where("uses IS NULL OR first.turn > turn")
+    broken = join_lookup(needs, links, _CALL_KEY).where("uses IS NULL OR first.turn > turn")
     plain = messages.where(f"NOT {_CALLING} AND NOT ({_ANSWERING})")
     return union_all(
         [
             project(plain, "conv_id", "turn", slot="0", json=_json(content="text", role="role")),
             project(requests, "conv_id", "turn", "json", slot="0", n_calls="size(calls)"),
             results,
-            _call_problems(calls, answers, tools),
+            _call_problems(calls, links, tools),
             project(
                 broken,
                 "conv_id",
@@ -128,7 +136,7 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
                 problems="array('unresolved_reference')",
             ),
             project(
-                issued.where("uses > 1"),
+                links.where("uses > 1"),
                 *_CALL_KEY,
                 turn="first.turn",
                 problems="array('repeated_call_id')",

@@ -95,6 +95,8 @@ def test_chains_are_ordered_and_cycles_come_last(formatted):
 def test_broken_links_are_reported_and_nothing_is_dropped(formatted):
     [chat] = formatted[3]
     assert (chat.valid, chat.n_messages, chat.n_calls) == (False, 7, 5)
+    answered = [message.get("tool_call_id") for message in json.loads(chat.json)["messages"]]
+    assert answered == [None, None, "late", "stranger", "a", "b", "b"]
     assert chat.problems == [
         ("a", "repeated_call_id"),
         ("a", "unresolved_reference"),
