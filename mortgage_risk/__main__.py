@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from mortgage_risk import plans, streaming
 from mortgage_risk.session import build_session
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {
     name: getattr(package, name) for package in (plans, streaming) for name in package.__all__
 }
 
@@ -33,11 +35,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, package: str = "mortgage_risk") -> argparse.ArgumentParser:
     """A command for every job, with the job's own parameters as options."""
-    parser = argparse.ArgumentParser(prog="python -m mortgage_risk", description=__doc__)
+    parser = argparse.ArgumentParser(prog=f"python -m {package}", description="Run one job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder to read from")
@@ -47,10 +49,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, package: str = "mortgage_risk"
+) -> None:
     """Run one job, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save = JOBS[options.pop("job")], options.pop("save")
+    options = vars(build_parser(jobs, package).parse_args(arguments))
+    job, save = jobs[options.pop("job")], options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("mortgage_risk").setLevel(logging.INFO)
     result = job(build_session(), **options)
