@@ -47,8 +47,10 @@ def chunk_bounds(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int
     return pairwise(run_offsets(offsets_of(sizes)[:-1] // size).tolist())
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def in_chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Arrow batches, cut down to chunks by the size of one text column."""
     for batch in batches:
-        for start, stop in chunk_bounds(batch[column]):
+        for start, stop in chunk_bounds(batch[column], size):
             yield batch[start:stop]
