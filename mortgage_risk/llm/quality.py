@@ -169,10 +169,11 @@ class _Gaussian:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """Two Gaussian classes, factored once when they are fitted."""
+    """Two Gaussian classes, factored once when they are fitted, and whether both had examples."""
 
     junk: _Gaussian
     good: _Gaussian
+    informed: bool
 
     @classmethod
     def fit(
@@ -208,7 +209,7 @@ class QualityClassifier:
             blended = (1 - pooling) * covariance + pooling * pooled
             shrunk = (1 - shrinkage) * blended + shrinkage * variances
             fitted.append(_Gaussian.of(mean, shrunk, prior))
-        return cls(*fitted)
+        return cls(*fitted, informed=bool(counts.all()))
 
     def score(self, statistics: Column | str) -> Column:
         """The chance that a text with these ``text_statistics`` is good; never null."""
