@@ -29,10 +29,13 @@ from mortgage_risk.sources.scratch import materialize
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, learned from the folder's labelled ones, rejects.
 
-    Every row is judged by its text alone, a null text as an empty one.
+    Every row is judged by its text alone, a null text as an empty one. Unless the labels give
+    examples of both good and bad texts, nothing is rejected.
     """
     labelled = document_statistics(read_table(spark, sf_dir, "documents"))
     model = fit_quality(labelled, read_table(spark, sf_dir, "labels"))
+    if not model.informed:
+        return docs
     return docs.where(model.score(text_statistics(F.col("text").cast("string"))) >= GOOD_SCORE)
 
 
