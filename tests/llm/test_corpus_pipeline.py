@@ -40,6 +40,13 @@ def test_quality_stage_drops_junk(spark, folder, apply):
     assert (3 in kept) == (4 in kept)
 
 
+def test_quality_stage_rejects_nothing_without_labels(spark, folder, tmp_path):
+    docs = read_table(spark, folder, "documents")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    read_table(spark, folder, "labels").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
+    assert pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == docs.count()
+
+
 def test_line_stage_drops_boilerplate_but_leaves_copies_whole(apply):
     rows = [(1, "menu\na"), (None, "bb\nmenu"), (3, f"menu\n{LONG}"), (4, None), (5, "")]
     kept = apply(pipeline.drop_boilerplate_lines, rows + [(6, "copy")] * 3)
