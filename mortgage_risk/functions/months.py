@@ -12,6 +12,9 @@ from mortgage_risk.keys import MONTH
 # Days after a month-end by which its tapes are due.
 DEADLINE_DAYS = 14
 
+# How deliveries and reports spell a date or its month.
+DATE_STYLES = {"iso": "yyyy-MM-dd", "month": "yyyy-MM", "file": "yyyy_MM", "long": "MMMM d, yyyy"}
+
 # Some month-ends, or None for all.
 Months = Collection[date] | None
 
@@ -36,6 +39,11 @@ def shift_month_end(day: str, months: int | str) -> str:
     return f"last_day(add_months({day}, {months}))"
 
 
+def format_date(day: str, style: str = "iso") -> str:
+    """A date as text, in one of the ``DATE_STYLES``."""
+    return f"date_format({day}, {literal(DATE_STYLES[style])})"
+
+
 def month_end(day: date, months: int = 0) -> date:
     """``shift_month_end`` for a Python date."""
     year, month = divmod(day.year * 12 + day.month - 1 + months, 12)

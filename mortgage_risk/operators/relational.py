@@ -93,6 +93,17 @@ def join_lookup(
     )
 
 
+def not_in(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is known not to be listed, as with SQL's ``NOT IN``.
+
+    A listed null could be any key, so it leaves no rows, and a null key passes only an empty list.
+    Spark's own ``NOT IN`` broadcasts the list whatever its size; this does not.
+    """
+    entries, known = (listed.selectExpr(f"count({own})").scalar() for own in ("*", key))
+    decided = rows.where((entries == 0) | (F.col(key).isNotNull() & (known == entries)))
+    return join_lookup(decided, listed.select(key).distinct(), [key], "left_anti")
+
+
 def join_asof(
     rows: DataFrame, history: DataFrame, keys: Sequence[str], dated: str, at: str
 ) -> DataFrame:

@@ -56,6 +56,13 @@ CASES = {
         "DOUBLE",
         {39.99: "<40", 40.0: "40-50", 50.0: ">=50", None: None},
     ),
+    "uneven bands": (
+        numbers.numbered_band("x", (-10, 65, 95)),
+        "DOUBLE",
+        {-1e300: 1, -10.01: 1, -10.0: 2, 64.99: 2, 65.0: 3, 94.99: 3, float("inf"): 4},
+    ),
+    "long date": (months.format_date("x", "long"), "DATE", {DAY: "February 28, 2026", None: None}),
+    "file month": (months.format_date("x", "file"), "DATE", {DAY: "2026_02"}),
     "half up": (numbers.round_half_up("x * 0.1337D", 2), "DOUBLE", {50.0: 6.69, -50.0: -6.69}),
     "finite": (numbers.finite("exp(x) - exp(x)"), "DOUBLE", {1.0: 0.0, 1000.0: None}),
     "grade": (

@@ -7,11 +7,24 @@ from datetime import date
 
 import pytest
 
-from mortgage_risk.operators.relational import conform, join_asof, join_lookup, number_rows, top_row
+from mortgage_risk.operators.relational import (
+    conform,
+    join_asof,
+    join_lookup,
+    not_in,
+    number_rows,
+    top_row,
+)
 from tests.compare import assert_rows
 from tests.tables import frame
 
 
+@pytest.mark.parametrize(("listed", "left"), [([], [1, 2, None]), ([1, 1], [2]), ([1, None], [])])
+def test_not_in_keeps_only_what_is_certainly_unlisted(spark, listed, left):
+    rows, keys = (frame(spark, "key INT", zip(values)) for values in ([1, 2, None], listed))
+    assert_rows(not_in(rows, keys, "key"), zip(left))
+
+
 def test_top_row_keeps_one_of_several_copies(spark):
     rows = frame(spark, "key STRING, n INT", [("a", 1), ("a", 2), ("a", 2), (None, 3)])
     assert_rows(top_row(rows, ["key"], "n DESC"), [("a", 2), (None, 3)])
