@@ -87,10 +87,11 @@ class StoredClose:
 
     @classmethod
     def of(cls, store: Store, months: Months = None, carry: Sequence[str] = ()) -> StoredClose:
-        """All closed months or some. Those before the book began are ignored; open ones refused."""
-        closed = list(close_journal(store).editions())
-        wanted = closed if months is None else sorted(months)
-        unclosed = [m for m in wanted if m not in closed and m > min(closed, default=date.min)]
+        """All closed months or some. Months that are yet to be closed or published are refused."""
+        journal = close_journal(store)
+        closed, withdrawn = list(journal.editions()), journal.withdrawn()
+        wanted = sorted([*closed, *withdrawn] if months is None else months)
+        unclosed = [m for m in wanted if m in withdrawn or m > max(closed, default=date.min)]
         if unclosed:
             raise ValueError(f"{store.root} holds no close of {', '.join(map(str, unclosed))}")
         return cls(store, [month for month in wanted if month in closed], carry)

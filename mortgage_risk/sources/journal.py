@@ -34,6 +34,12 @@ class Journal:
         published = self._last_entry()["published"]
         return {date.fromisoformat(month): published[month] for month in sorted(published)}
 
+    def withdrawn(self) -> list[date]:
+        """The months whose folders a run is exchanging, or was when it stopped."""
+        entry = self._last_entry()
+        exchanging = _WITHDRAW in entry["finished"] and _PUBLISH not in entry["finished"]
+        return [date.fromisoformat(month) for month in entry["months"] if exchanging]
+
     def run(
         self,
         months: Sequence[date],

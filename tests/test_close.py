@@ -15,10 +15,11 @@ from mortgage_risk.functions.months import month_end
 from mortgage_risk.plans import provisions
 from mortgage_risk.plans.close import MonthEndClose
 from mortgage_risk.plans.deliveries import delivered_months
+from mortgage_risk.plans.stored import StoredClose, continued_book
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.store import Store
 from tests.awkward_book import MONTHS
-from tests.compare import assert_rows, assert_tables, connect, defined
+from tests.compare import assert_rows, assert_tables, connect, defined, plan_of
 
 RAW_TAPES = ("ecb_tape", "esma_loans", "esma_collateral")
 LAYERS = (
@@ -129,11 +130,12 @@ def test_a_stopped_close_shows_nothing_and_resumes_where_it_stopped(
 def test_one_month_needs_neither_earlier_tapes_nor_earlier_risk_rows(
     spark, awkward_tables, awkward_dir, inputs_from, through_july, store
 ):
-    def recent(row: dict) -> bool:
-        name = row.get("etl_source_file") or row["pool_cut_off_date"] or ""
-        return bool(re.search("2026_?0[89]|0[89].2026", name))
+    def recent(table: str) -> list[dict]:
+        dated = "pool_cut_off_date" if table == "ecb_tape" else "etl_source_file"
+        spelling = re.compile("2026_0[89]|0[89].2026")
+        return [row for row in awkward_tables[table] if spelling.search(row[dated] or "")]
 
-    tapes = {name: list(filter(recent, awkward_tables[name])) for name in RAW_TAPES}
+    tapes = {name: recent(name) for name in RAW_TAPES}
     shutil.copytree(
         through_july.root, store.root, ignore=lambda at, names: names if "risk_model" in at else ()
     )
@@ -161,6 +163,15 @@ def test_reports_from_a_stored_close_need_no_tape(spark, awkward_dir, registers_
     assert_tables(report.toArrow(), defined(job, awkward_dir))
 
 
+def test_only_the_wanted_month_is_scanned(spark, awkward_dir, closed):
+    july = [date(2026, 7, 31)]
+    booked = plan_of(StoredClose.of(closed, july).reported, "formatted")
+    assert re.findall(r"PartitionFilters: .* = ([\d-]+)", booked) == ["2026-08-31", "2026-07-31"]
+    raw = plan_of(continued_book(spark, awkward_dir, closed.root, july).delivered, "formatted")
+    pushed = re.findall("PushedFilters.*", raw)
+    assert [bool(re.search("07-2026|2026_07", filters)) for filters in pushed] == [True] * 3
+
+
 def test_quarterly_reports_tie_to_the_close_and_leave_it_unchanged(
     spark, awkward_dir, registers_only, reopened
 ):
@@ -256,9 +267,8 @@ def test_revised_months_are_appended_one_by_one_and_can_be_rerun(
     assert data_files(reopened, "revised_finance_feed/*2026-0[1-8]*") == others != set()
 
 
-def test_restatement_is_the_difference_between_two_full_closes(
-    spark, awkward_tables, awkward_dir, inputs_from, store
-):
+@pytest.fixture(scope="module")
+def on_time_dir(awkward_tables, awkward_dir, inputs_from) -> str:
     late_rows = f"""
         SELECT etl_row FROM (
             FROM ({definition("ecb_dated_rows")})
@@ -271,12 +281,23 @@ def test_restatement_is_the_difference_between_two_full_closes(
         name: [row for row in awkward_tables[name] if row["etl_row"] not in late]
         for name in RAW_TAPES
     }
+    return inputs_from({**awkward_tables, **on_time})
+
+
+def test_late_rows_do_not_reach_the_stored_reports(spark, awkward_dir, on_time_dir):
+    pages = [page[:14] for page in plans.stored_close_reports(spark, awkward_dir).collect()]
+    assert_rows(pages, [row.values() for row in rows_of("quarterly_risk_report", on_time_dir)])
+
+
+def test_restatement_is_the_difference_between_two_full_closes(
+    spark, awkward_dir, on_time_dir, store
+):
     old, new = (
         {
             tuple(row.values())[:3]: (row["stage"], row["ecl"])
             for row in defined("expected_credit_loss", folder).to_pylist()
         }
-        for folder in (inputs_from({**awkward_tables, **on_time}), awkward_dir)
+        for folder in (on_time_dir, awkward_dir)
     )
     expected = []
     for key in old.keys() | new.keys():
