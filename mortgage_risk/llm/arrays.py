@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text that a task works on at once. Its arrays take about thirty times as much.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 512 << 10
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -54,3 +54,5 @@ def in_chunks(
     for batch in batches:
         for start, stop in chunk_bounds(batch[column], size):
             yield batch[start:stop]
+        # A worker goes on to other operators, which cannot use what Arrow's allocator keeps.
+        pa.default_memory_pool().release_unused()

@@ -18,9 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mortgage_risk.llm.arrays import CHUNK_BYTES, as_lists, offsets_of, run_offsets
+from mortgage_risk.llm.arrays import as_lists, offsets_of, run_offsets
 from mortgage_risk.operators.relational import project
 
+# The text in a block. Larger blocks send fewer, longer rows, and need more memory.
+BLOCK_BYTES = 4 << 20
 REPLY = "block bigint, bucket bigint, answers array<bigint>"
 _SQL_TYPES = {np.int32: "int", np.int64: "bigint"}
 # What a row weighs besides its text, so that empty texts fill a block too.
@@ -92,7 +94,7 @@ def reply(requests: pa.Table, answers: np.ndarray) -> pa.Table:
     return requests.select(["block", "bucket"]).append_column("answers", as_lists(offsets, answers))
 
 
-def count_blocks(docs: DataFrame, block_bytes: int = CHUNK_BYTES) -> int:
+def count_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
     """How many blocks the texts fill; at least one."""
     size = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES})").first()[0]
     return (size or 0) // block_bytes + 1

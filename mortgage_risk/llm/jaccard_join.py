@@ -19,9 +19,9 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from mortgage_risk.llm.arrays import CHUNK_BYTES, offsets_of, owners
+from mortgage_risk.llm.arrays import offsets_of, owners
 from mortgage_risk.llm.divide_skip import InvertedIndex
-from mortgage_risk.llm.exchange import Blocks, Keys
+from mortgage_risk.llm.exchange import BLOCK_BYTES, Blocks, Keys
 from mortgage_risk.llm.words import hash_words, span_hashes
 from mortgage_risk.operators.connections import connected_components
 from mortgage_risk.operators.relational import derive, join_lookup, project, summarise, top_row
@@ -115,7 +115,7 @@ class JaccardJoin:
         width: int = 5,
         percent: int = 80,
         slice_shingles: int = 500_000,
-        block_bytes: int = CHUNK_BYTES,
+        block_bytes: int = BLOCK_BYTES,
     ):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent from 1 to 100")

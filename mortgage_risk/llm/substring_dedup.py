@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mortgage_risk.llm.arrays import CHUNK_BYTES, as_lists, offsets_of, owners, ranges
-from mortgage_risk.llm.exchange import Blocks, Keys
+from mortgage_risk.llm.arrays import as_lists, offsets_of, owners, ranges
+from mortgage_risk.llm.exchange import BLOCK_BYTES, Blocks, Keys
 from mortgage_risk.llm.words import SECOND_BASE, hash_words, span_hashes
 from mortgage_risk.operators.relational import derive
 
@@ -71,7 +71,7 @@ def _remove(block: pa.Table, keys: Keys, counts: np.ndarray, window: int) -> pa.
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 35, block_bytes: int = CHUNK_BYTES
+    docs: DataFrame, window: int = 35, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Cut out every word that lies in a run of ``window`` words which also occurs elsewhere.
 

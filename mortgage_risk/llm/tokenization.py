@@ -18,6 +18,8 @@ from mortgage_risk.operators.relational import project
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _MEMO_BYTES = 64 << 20
+# Every chunk costs one scan of the remembered words, so these are larger than usual.
+_CHUNK_BYTES = 2 << 20
 # The tokenizer's result objects are large, so it gets this much text at a time.
 _CALL_BYTES = 64 << 10
 _SPACE, _PUNCTUATION = " \t\n\r", ".,;:!?"
@@ -139,7 +141,7 @@ def token_pieces(
         if "encoder" not in kept:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             kept["encoder"] = Encoder(kept["definition"])
-        for chunk in in_chunks(batches):
+        for chunk in in_chunks(batches, size=_CHUNK_BYTES):
             yield _pieces(chunk, kept["encoder"], capacity, end_id)
 
     return project(docs, doc_id="bigint(doc_id)", text="string(text)").mapInArrow(cut, _PIECE)
