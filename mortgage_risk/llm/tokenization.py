@@ -19,7 +19,7 @@ from mortgage_risk.operators.relational import project
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _MEMO_BYTES = 64 << 20
 # Every chunk costs one scan of the remembered words, so these are larger than usual.
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 4 << 20
 # The tokenizer's result objects are large, so it gets this much text at a time.
 _CALL_BYTES = 64 << 10
 _SPACE, _PUNCTUATION = " \t\n\r", ".,;:!?"
