@@ -12,10 +12,12 @@ _LINES = r"split(page.text, '\n')"
 # Lines are compared only with the few that their own site repeats, so 64 bits are plenty.
 _LINE_KEY = r"xxhash64(btrim(line, ' \t\r'))"
 _BLANK_KEY = "xxhash64('')"
+# Spark searches a list from end to end, so a site's keys are filed in this many short ones.
+_SLOTS = 256
 
 
 def _boilerplate(pages: DataFrame, ratio: float, min_pages: int, copies_once: bool) -> DataFrame:
-    """Per site, the keys of its boilerplate: at most its mean lines per page over ``ratio``."""
+    """Per site, its boilerplate's keys by slot: at most its mean lines per page over ``ratio``."""
     # Every page is given a blank line, so the count of that is the site's total.
     keys = f"array_union(array({_BLANK_KEY}), transform({_LINES}, line -> {_LINE_KEY}))"
     keyed = project(
@@ -27,7 +29,9 @@ def _boilerplate(pages: DataFrame, ratio: float, min_pages: int, copies_once: bo
     totals = project(frequent.where(f"key = {_BLANK_KEY}"), "site", total="pages")
     shares = join_lookup(frequent.where(f"key <> {_BLANK_KEY}"), totals, ["site"], "inner")
     repeated = shares.where(F.col("pages") / F.col("total") > ratio)
-    return summarise(repeated, ["site"], boilerplate="collect_list(key)")
+    slots = summarise(repeated, ["site", f"pmod(key, {_SLOTS}) AS slot"], keys="collect_list(key)")
+    by_slot = "map_from_entries(collect_list(struct(slot, keys)))"
+    return summarise(slots, ["site"], boilerplate=by_slot)
 
 
 def drop_site_boilerplate(
@@ -55,7 +59,8 @@ def drop_site_boilerplate(
         F.coalesce(F.concat(F.lit("/"), F.col(host).cast("string")), F.lit("")).alias("site"),
     )
     boilerplate = materialize(_boilerplate(pages, ratio, min_pages, copies_once))
-    own = f"array_contains(boilerplate, {_LINE_KEY}) IS NOT TRUE"
+    slot = f"try_element_at(boilerplate, pmod({_LINE_KEY}, {_SLOTS}))"
+    own = f"array_contains({slot}, {_LINE_KEY}) IS NOT TRUE"
     informed = join_lookup(pages, boilerplate, ["site"])
     cleaned = derive(informed, lines=_LINES, kept=f"filter(lines, line -> {own})")
     page = F.col("page").withField("text", F.array_join("kept", "\n"))

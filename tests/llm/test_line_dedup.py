@@ -33,5 +33,12 @@ def test_copies_count_each_time_or_once(spark):
     assert_rows(drop_site_boilerplate(docs, copies_once=True, counts=False), docs.collect())
 
 
+def test_a_small_site_with_a_very_long_template(spark):
+    template = "\n".join(f"entry {number}" for number in range(60_000))
+    docs = table(spark, [(page, "a", f"{template}\npage {page}") for page in range(3)], PAGES)
+    expected = [(page, "a", f"page {page}", 60_001, 60_000) for page in range(3)]
+    assert_rows(drop_site_boilerplate(docs), expected)
+
+
 def test_no_rows(spark):
     assert drop_site_boilerplate(table(spark, [], PAGES)).collect() == []
