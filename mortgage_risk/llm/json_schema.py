@@ -1,14 +1,25 @@
 """Validation against a JSON Schema, as one Spark SQL expression over variants.
 
 It knows ``type``, ``enum``, ``const``, ``required``, ``properties``, ``additionalProperties``,
-``items``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``, ``minItems`` and ``maxItems``, at
-any depth. Other keywords are ignored, as the standard prescribes for unknown ones.
+``items``, ``minimum``, ``maximum`` and their exclusive forms, ``minLength``, ``maxLength``,
+``minItems``, ``maxItems``, ``allOf``, ``anyOf``, ``oneOf`` and ``$ref`` to a named part of the same
+schema, at any depth. Other keywords, such as ``pattern`` and ``not``, are ignored.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
-_NODES = "array<struct<path: string, value: variant, schema: variant>>"
+# A node pairs a part of the value with a part of the schema, and its trail names it. Its branch is
+# the trail of the alternative that it belongs to, if any, and it has followed the listed references
+# since it last moved into the value.
+_NODES = """array<struct<
+    path: string, value: variant, schema: variant,
+    trail: string, branch: string, followed: array<string>>>"""
+_FAULTS = "array<struct<branch: string, text: string>>"
+# The keywords that list alternatives, and how many of those must match.
+_CHOICES = {"anyOf": "> 0", "oneOf": "= 1"}
 
 
 def _keyword(name: str, kind: str) -> str:
@@ -19,15 +30,40 @@ def _value(kind: str) -> str:
     return f"try_variant_get(node.value, '$', '{kind}')"
 
 
-def _node(path: str, value: str, schema: str) -> str:
-    return f"named_struct('path', {path}, 'value', {value}, 'schema', {schema})"
+def _trail(keyword: str, place: str = "place") -> str:
+    return f"node.trail || '/{keyword}' || {place}"
+
+
+def _node(
+    schema: str,
+    trail: str,
+    path: str = "node.path",
+    value: str = "node.value",
+    branch: str = "node.branch",
+    followed: str = "node.followed",
+) -> str:
+    return f"""named_struct(
+        'path', {path}, 'value', {value}, 'schema', {schema},
+        'trail', {trail}, 'branch', {branch}, 'followed', {followed})"""
+
+
+def _referred(root: str) -> str:
+    """The part of the ``root`` schema that the node's ``$ref`` points at; null if there is none."""
+    pointer = _keyword("$ref", "string")
+    return f"""IF({pointer} RLIKE '^#(/|$)', aggregate(
+        regexp_extract_all({pointer}, '/([^/]*)'),
+        {root},
+        (part, step) -> try_element_at(
+            try_variant_get(part, '$', '{_OBJECT}'), replace(replace(step, '~1', '/'), '~0', '~'))
+    ), NULL)"""
 
 
 def _outside(measure: str, lowest: str, highest: str) -> str:
-    return f"{measure} < {_keyword(lowest, 'double')} OR {measure} > {_keyword(highest, 'double')}"
+    """The limits come first, so that nothing is measured where the schema sets none."""
+    return f"{_keyword(lowest, 'double')} > {measure} OR {_keyword(highest, 'double')} < {measure}"
 
 
-def _faults() -> str:
+def _faults(root: str) -> str:
     """What is wrong with ``node`` itself, leaving its children aside."""
     text = "to_json(node.value)"
     number = f"IF({text} RLIKE '^[-0-9]', {_value('double')}, NULL)"
@@ -47,43 +83,92 @@ def _faults() -> str:
         "wrong_value": f"""
             NOT array_contains({options}, {text})
             OR {text} <> to_json({_keyword("const", "variant")})""",
-        "out_of_range": _outside(number, "minimum", "maximum"),
+        "out_of_range": f"""
+            {_outside(number, "minimum", "maximum")}
+            OR {_keyword("exclusiveMinimum", "double")} >= {number}
+            OR {_keyword("exclusiveMaximum", "double")} <= {number}""",
         "wrong_length": f"""
             {_outside(f"length({string})", "minLength", "maxLength")}
             OR {_outside(f"array_size({_value(_ARRAY)})", "minItems", "maxItems")}""",
+        "unknown_schema": f"{_keyword('$ref', 'string')} IS NOT NULL AND {_referred(root)} IS NULL",
     }
     failed = ", ".join(f"IF({test}, '{name}:' || node.path, NULL)" for name, test in checks.items())
     absent = f"array_except({_keyword('required', 'array<string>')}, map_keys({_value(_OBJECT)}))"
     missing = f"transform({absent}, member -> 'missing:' || node.path || '.' || member)"
-    return f"concat(array_compact(array({failed})), coalesce({missing}, array()))"
+    texts = f"concat(array_compact(array({failed})), coalesce({missing}, array()))"
+    return f"transform({texts}, fault -> named_struct('branch', node.branch, 'text', fault))"
 
 
-def _children() -> str:
-    """The members or elements of ``node`` that its schema says something about."""
+def _inner_nodes() -> str:
+    """The members or elements of the node's value."""
     member_schema = f"""coalesce(
         try_element_at({_keyword("properties", _OBJECT)}, member.key),
         {_keyword("additionalProperties", "variant")})"""
-    member = _node("node.path || '.' || member.key", "member.value", member_schema)
-    element = _node("node.path || '[' || place || ']'", "element", _keyword("items", "variant"))
-    children = f"""coalesce(
-        transform(map_entries({_value(_OBJECT)}), member -> {member}),
-        transform({_value(_ARRAY)}, (element, place) -> {element}),
-        array())"""
-    return f"filter({children}, child -> child.schema IS NOT NULL)"
+    inner = partial(_node, trail=_trail(""), followed="array()")
+    member = inner(member_schema, path="node.path || '.' || member.key", value="member.value")
+    element_schema = _keyword("items", "variant")
+    element = inner(element_schema, path="node.path || '[' || place || ']'", value="element")
+    return f"""coalesce(
+        transform(map_entries({_value(_OBJECT)}), (member, place) -> {member}),
+        transform({_value(_ARRAY)}, (element, place) -> {element}))"""
+
+
+def _listed_nodes(keyword: str) -> str:
+    """The node's value with each of the schemas that a keyword lists."""
+    branch = _trail(keyword) if keyword in _CHOICES else "node.branch"
+    listed = _node("listed", _trail(keyword), branch=branch)
+    return f"transform({_keyword(keyword, _ARRAY)}, (listed, place) -> {listed})"
+
+
+def _referred_nodes(root: str) -> str:
+    """The node's value with the schema that it refers to, unless that closes a circle."""
+    pointer = _keyword("$ref", "string")
+    followed = f"concat(node.followed, array({pointer}))"
+    referred = _node(_referred(root), _trail("ref", "0"), followed=followed)
+    return f"IF(NOT array_contains(node.followed, {pointer}), array({referred}), NULL)"
+
+
+def _children(root: str) -> str:
+    """All else that the schema of ``node`` says something about."""
+    kinds = (_inner_nodes(), _referred_nodes(root), *map(_listed_nodes, ("allOf", *_CHOICES)))
+    children = ", ".join(f"coalesce({nodes}, array())" for nodes in kinds)
+    return f"filter(concat({children}), child -> child.schema IS NOT NULL)"
+
+
+def _settled(faults: str, choices: str) -> str:
+    """The faults that count, once the choices have been decided from the innermost outwards."""
+    broken = " OR ".join(
+        f"""NOT array_size(filter(
+            {_keyword(keyword, _ARRAY)},
+            (listed, place) -> NOT array_contains(known.branch, {_trail(keyword)}))) {wanted}"""
+        for keyword, wanted in _CHOICES.items()
+    )
+    fault = "named_struct('branch', node.branch, 'text', 'wrong_choice:' || node.path)"
+    decide = f"(known, node) -> IF({broken}, concat(array({fault}), known), known)"
+    decided = f"aggregate(reverse({choices}), {faults}, {decide})"
+    return f"filter({decided}, fault -> fault.branch = '').text"
 
 
 def violations(value: str, schema: str) -> str:
     """The ways in which a variant breaks a schema, such as ``missing:$.city``; empty if none.
 
-    The value is checked level by level. No schema has more levels than opening braces, plus one.
+    The value is checked level by level. No schema has more levels than opening braces, plus one;
+    with references, it may go through them again for each object or array of the value.
     """
-    levels = f"sequence(0, regexp_count(to_json({schema}), '[{{]'))"
-    root = _node("'$'", value, schema)
+    passes = f"""IF(
+        contains(to_json({schema}), '"$ref"'), regexp_count(to_json({value}), r'[{{\[]') + 1, 1)"""
+    levels = f"sequence(1, (regexp_count(to_json({schema}), '[{{]') + 1) * {passes})"
+    root = _node(schema, "''", path="'$'", value=value, branch="''", followed="array()")
+    chooses = " OR ".join(f"{_keyword(keyword, _ARRAY)} IS NOT NULL" for keyword in _CHOICES)
+    faults = f"flatten(transform(state.pending, node -> {_faults(schema)}))"
     return f"""aggregate(
         {levels},
         named_struct(
-            'pending', CAST(array({root}) AS {_NODES}), 'faults', CAST(array() AS array<string>)),
+            'pending', CAST(array({root}) AS {_NODES}),
+            'choices', CAST(array() AS {_NODES}),
+            'faults', CAST(array() AS {_FAULTS})),
         (state, level) -> named_struct(
-            'pending', flatten(transform(state.pending, node -> {_children()})),
-            'faults', concat(state.faults, flatten(transform(state.pending, node -> {_faults()})))),
-        state -> state.faults)"""
+            'pending', flatten(transform(state.pending, node -> {_children(schema)})),
+            'choices', concat(state.choices, filter(state.pending, node -> {chooses})),
+            'faults', concat(state.faults, {faults})),
+        state -> {_settled("state.faults", "state.choices")})"""

@@ -133,6 +133,12 @@ def test_no_rows(spark, tools):
     assert format_conversations(table(spark, [], MESSAGES), tools.limit(0)).collect() == []
 
 
+def assert_violations(spark, cases):
+    rows = table(spark, [tuple(map(json.dumps, case[:2])) for case in cases], "v string, s string")
+    found = rows.selectExpr(violations("parse_json(v)", "parse_json(s)")).collect()
+    assert [row[0] for row in found] == [case[2] for case in cases]
+
+
 def test_schema_keywords(spark):
     nested = {"properties": {"a": {"items": {"required": ["b"], "additionalProperties": False}}}}
     cases = [
@@ -150,6 +156,38 @@ def test_schema_keywords(spark):
         ({"a": None}, {"properties": {"a": {"type": "string"}}}, ["wrong_type:$.a"]),
         ({"a": [{"c": 1}], "free": 1}, nested, ["missing:$.a[0].b", "not_allowed:$.a[0].c"]),
     ]
-    rows = table(spark, [tuple(map(json.dumps, case[:2])) for case in cases], "v string, s string")
-    found = rows.selectExpr(violations("parse_json(v)", "parse_json(s)")).collect()
-    assert [row[0] for row in found] == [case[2] for case in cases]
+    assert_violations(spark, cases)
+
+
+def test_combined_schemas(spark):
+    optional = {"anyOf": [{"type": "integer", "exclusiveMinimum": 0}, {"type": "null"}]}
+    either = {"oneOf": [{"required": ["a"]}, {"required": ["b"]}]}
+    nested = {"anyOf": [{"type": "string"}, {"type": "array", "items": optional}]}
+    swapped = {"anyOf": optional["anyOf"][::-1]}
+    cases = [
+        ([1, None, 0, "1"], {"items": optional}, ["wrong_choice:$[2]", "wrong_choice:$[3]"]),
+        ({"a": 1}, either, []),
+        ({"a": 1, "b": 2}, either, ["wrong_choice:$"]),
+        ({}, either, ["wrong_choice:$"]),
+        ([1, None], nested, []),
+        ([1, -1], nested, ["wrong_choice:$"]),
+        ([1], {"allOf": [{"items": optional}, {"items": swapped}]}, []),
+        (5, {"allOf": [{"minimum": 5}, {"exclusiveMaximum": 5}]}, ["out_of_range:$"]),
+        (5, {"anyOf": [False, True]}, []),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_references_within_a_schema(spark):
+    named = {"$defs": {"a/b": {"type": "string"}}, "items": {"$ref": "#/$defs/a~1b"}}
+    lists = {"type": "array", "items": {"$ref": "#"}}
+    circle = {"allOf": [{"$ref": "#"}, {"$ref": "#"}]}
+    cases = [
+        (["x", 1], named, ["wrong_type:$[1]"]),
+        ([[[[[[]]]]]], lists, []),
+        ([[[[[[1]]]]]], lists, ["wrong_type:$" + "[0]" * 6]),
+        ([[[[1]]]], circle, []),
+        (1, {"$ref": "#/$defs/absent"}, ["unknown_schema:$"]),
+        (1, {"$ref": "other.json"}, ["unknown_schema:$"]),
+    ]
+    assert_violations(spark, cases)
