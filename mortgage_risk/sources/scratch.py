@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import repeat
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,11 @@ from mortgage_risk.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Step = Callable[[DataFrame], DataFrame]
+
+# The folders that this thread has made since its current step began.
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder. Only a single-machine session may fall back to a temporary one."""
@@ -28,6 +36,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new folder that lasts as long as the application."""
     path = f"{shared_folder(spark).rstrip('/')}/mortgage-risk-{uuid.uuid4().hex}"
     Location(spark, path).create_temporary_folder()
+    _step_folders.get([]).append(path)
     return path
 
 
@@ -40,18 +49,41 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _stored_in(scratch_folder(rows.sparkSession), rows)
 
 
-def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
-    """Apply a step again and again. Each result is materialized, and frees the one before it."""
+def in_turn(rows: DataFrame, steps: Iterable[Step]) -> Iterator[DataFrame]:
+    """Apply steps one after the other, and materialize each result.
+
+    That frees the result before it and whatever the step materialized on its way, so only the
+    latest result can be read, and the space in use does not grow with the number of steps.
+    """
     spark, previous = rows.sparkSession, None
-    while True:
+    for step in steps:
         folder = scratch_folder(spark)
-        rows = _stored_in(folder, step(rows))
+        with _working_space(spark):
+            rows = _stored_in(folder, step(rows))
         if previous:
             Location(spark, previous).discard_temporary_folder()
         previous = folder
         yield rows
 
 
+def iterate(rows: DataFrame, step: Step) -> Iterator[DataFrame]:
+    """Apply one step ``in_turn``, without end."""
+    return in_turn(rows, repeat(step))
+
+
+@contextmanager
+def _working_space(spark: SparkSession) -> Iterator[None]:
+    """Discard the scratch folders that this thread makes within the block."""
+    folders = []
+    outer = _step_folders.set(folders)
+    try:
+        yield
+    finally:
+        _step_folders.reset(outer)
+        for folder in folders:
+            Location(spark, folder).discard_temporary_folder()
+
+
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
