@@ -19,14 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from mortgage_risk.llm.arrays import as_lists, offsets_of, run_offsets
-from mortgage_risk.operators.relational import project
+from mortgage_risk.operators.relational import derive, project, summarise
+from mortgage_risk.sources.scratch import materialize
 
 # The text in a block. Larger blocks send fewer, longer rows, and need more memory.
 BLOCK_BYTES = 4 << 20
 REPLY = "block bigint, bucket bigint, answers array<bigint>"
 _SQL_TYPES = {np.int32: "int", np.int64: "bigint"}
-# What a row weighs besides its text, so that empty texts fill a block too.
-_ROW_BYTES = 32
+# A row weighs a little more than its text, so that empty texts fill a block too.
+_BYTES = "sum(coalesce(octet_length(text), 0) + 32)"
 
 
 class Keys(NamedTuple):
@@ -96,8 +97,7 @@ def reply(requests: pa.Table, answers: np.ndarray) -> pa.Table:
 
 def count_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
     """How many blocks the texts fill; at least one."""
-    size = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES})").first()[0]
-    return (size or 0) // block_bytes + 1
+    return (docs.selectExpr(_BYTES).first()[0] or 0) // block_bytes + 1
 
 
 @dataclass(frozen=True)
@@ -112,16 +112,20 @@ class Blocks:
     def of(
         cls, docs: DataFrame, keys_of: KeysOf, block_bytes: int, buckets: int | None = None
     ) -> Blocks:
-        """Deal ``doc_id`` and ``text`` out at random; by default there is a bucket per block."""
+        """Deal ``doc_id`` and ``text`` out by their hash; by default there is a bucket per block.
+
+        Equal rows have one hash, so if the rows of one id could overfill a block, all are numbered
+        first. The numbers are stored, so that a retry cannot deal them out differently.
+        """
+        texts = project(docs, doc_id="bigint(doc_id)", text="string(text)")
+        ids = summarise(texts, ["doc_id"], size=_BYTES, repeated="count(*) > 1")
+        size, crowd = ids.selectExpr("sum(size)", "max(IF(repeated, size, 0))").first()
+        if (crowd or 0) > block_bytes:
+            texts = materialize(derive(texts, number="monotonically_increasing_id()"))
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        blocks = max(count_blocks(docs, block_bytes), cores)
-        rows = project(
-            docs,
-            block=f"pmod(xxhash64(doc_id, text), {blocks})",
-            doc_id="bigint(doc_id)",
-            text="string(text)",
-        )
-        return cls(rows, keys_of, buckets or blocks)
+        blocks = max((size or 0) // block_bytes + 1, cores)
+        block = f"pmod(xxhash64({', '.join(texts.columns)}), {blocks}) AS block"
+        return cls(texts.selectExpr(block, "doc_id", "text"), keys_of, buckets or blocks)
 
     def requests(self, key_type: type = np.int64) -> DataFrame:
         """Each block's tally: ``bucket``, ``keys``, ``counts`` and ``block``."""
