@@ -1,9 +1,10 @@
 """Validation against a JSON Schema, as one Spark SQL expression over variants.
 
 It knows ``type``, ``enum``, ``const``, ``required``, ``properties``, ``additionalProperties``,
-``items``, ``minimum``, ``maximum`` and their exclusive forms, ``minLength``, ``maxLength``,
-``minItems``, ``maxItems``, ``allOf``, ``anyOf``, ``oneOf`` and ``$ref`` to a named part of the same
-schema, at any depth. Other keywords, such as ``pattern`` and ``not``, are ignored.
+``items``, ``prefixItems``, ``uniqueItems``, ``minimum``, ``maximum`` and their exclusive forms,
+``multipleOf``, ``pattern`` (in Java's dialect), the bounds on length, items and properties,
+``allOf``, ``anyOf``, ``oneOf``, ``not`` and ``$ref`` to a named part of the same schema, at any
+depth. Other keywords, such as ``format`` and ``if``, are ignored.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ _NODES = """array<struct<
     trail: string, branch: string, followed: array<string>>>"""
 _FAULTS = "array<struct<branch: string, text: string>>"
 # The keywords that list alternatives, and how many of those must match.
-_CHOICES = {"anyOf": "> 0", "oneOf": "= 1"}
+_CHOICES = {"anyOf": "> 0", "oneOf": "= 1", "not": "= 0"}
+# In binary fractions, 0.3 is no multiple of 0.1.
+_EXACT = "decimal(38, 18)"
 
 
 def _keyword(name: str, kind: str) -> str:
@@ -30,6 +33,13 @@ def _value(kind: str) -> str:
     return f"try_variant_get(node.value, '$', '{kind}')"
 
 
+def _listed(keyword: str) -> str:
+    """The schemas that a keyword lists, if the node has it. ``not`` lists a single one."""
+    if keyword == "not":
+        return f"nvl2({_keyword(keyword, 'variant')}, array({_keyword(keyword, 'variant')}), NULL)"
+    return _keyword(keyword, _ARRAY)
+
+
 def _trail(keyword: str, place: str = "place") -> str:
     return f"node.trail || '/{keyword}' || {place}"
 
@@ -63,6 +73,16 @@ def _outside(measure: str, lowest: str, highest: str) -> str:
     return f"{_keyword(lowest, 'double')} > {measure} OR {_keyword(highest, 'double')} < {measure}"
 
 
+def _unmatched(string: str) -> str:
+    """Whether a string lacks the node's ``pattern``. One that cannot be applied matches nothing.
+
+    ``RLIKE`` would fail the job on an invalid pattern, or on one that overflows the stack.
+    """
+    pattern, helper = _keyword("pattern", "string"), "org.apache.commons.lang3.RegExUtils"
+    marked = f"try_reflect('{helper}', 'replaceFirst', {string}, {pattern}, '$0!')"
+    return f"{pattern} IS NOT NULL AND {string} IS NOT NULL AND ({marked} <> {string}) IS NOT TRUE"
+
+
 def _faults(root: str) -> str:
     """What is wrong with ``node`` itself, leaving its children aside."""
     text = "to_json(node.value)"
@@ -77,6 +97,8 @@ def _faults(root: str) -> str:
         END"""
     allowed = f"coalesce({_keyword('type', 'array<string>')}, array({_keyword('type', 'string')}))"
     options = f"transform({_keyword('enum', _ARRAY)}, option -> to_json(option))"
+    elements = f"transform({_value(_ARRAY)}, element -> to_json(element))"
+    members, factor = f"map_keys({_value(_OBJECT)})", _keyword("multipleOf", _EXACT)
     checks = {
         "not_allowed": "to_json(node.schema) = 'false'",
         "wrong_type": f"NOT arrays_overlap({types}, {allowed})",
@@ -89,11 +111,16 @@ def _faults(root: str) -> str:
             OR {_keyword("exclusiveMaximum", "double")} <= {number}""",
         "wrong_length": f"""
             {_outside(f"length({string})", "minLength", "maxLength")}
-            OR {_outside(f"array_size({_value(_ARRAY)})", "minItems", "maxItems")}""",
+            OR {_outside(f"array_size({_value(_ARRAY)})", "minItems", "maxItems")}
+            OR {_outside(f"array_size({members})", "minProperties", "maxProperties")}""",
+        "not_a_multiple": f"try_mod({_value(_EXACT)}, {factor}) <> 0 AND {number} IS NOT NULL",
+        "wrong_pattern": _unmatched(string),
+        "repeated_item": f"""
+            {_keyword("uniqueItems", "boolean")} AND array_distinct({elements}) <> {elements}""",
         "unknown_schema": f"{_keyword('$ref', 'string')} IS NOT NULL AND {_referred(root)} IS NULL",
     }
     failed = ", ".join(f"IF({test}, '{name}:' || node.path, NULL)" for name, test in checks.items())
-    absent = f"array_except({_keyword('required', 'array<string>')}, map_keys({_value(_OBJECT)}))"
+    absent = f"array_except({_keyword('required', 'array<string>')}, {members})"
     missing = f"transform({absent}, member -> 'missing:' || node.path || '.' || member)"
     texts = f"concat(array_compact(array({failed})), coalesce({missing}, array()))"
     return f"transform({texts}, fault -> named_struct('branch', node.branch, 'text', fault))"
@@ -106,7 +133,8 @@ def _inner_nodes() -> str:
         {_keyword("additionalProperties", "variant")})"""
     inner = partial(_node, trail=_trail(""), followed="array()")
     member = inner(member_schema, path="node.path || '.' || member.key", value="member.value")
-    element_schema = _keyword("items", "variant")
+    element_schema = f"""coalesce(
+        get({_keyword("prefixItems", _ARRAY)}, place), {_keyword("items", "variant")})"""
     element = inner(element_schema, path="node.path || '[' || place || ']'", value="element")
     return f"""coalesce(
         transform(map_entries({_value(_OBJECT)}), (member, place) -> {member}),
@@ -117,7 +145,7 @@ def _listed_nodes(keyword: str) -> str:
     """The node's value with each of the schemas that a keyword lists."""
     branch = _trail(keyword) if keyword in _CHOICES else "node.branch"
     listed = _node("listed", _trail(keyword), branch=branch)
-    return f"transform({_keyword(keyword, _ARRAY)}, (listed, place) -> {listed})"
+    return f"transform({_listed(keyword)}, (listed, place) -> {listed})"
 
 
 def _referred_nodes(root: str) -> str:
@@ -139,7 +167,7 @@ def _settled(faults: str, choices: str) -> str:
     """The faults that count, once the choices have been decided from the innermost outwards."""
     broken = " OR ".join(
         f"""NOT array_size(filter(
-            {_keyword(keyword, _ARRAY)},
+            {_listed(keyword)},
             (listed, place) -> NOT array_contains(known.branch, {_trail(keyword)}))) {wanted}"""
         for keyword, wanted in _CHOICES.items()
     )
@@ -155,11 +183,11 @@ def violations(value: str, schema: str) -> str:
     The value is checked level by level. No schema has more levels than opening braces, plus one;
     with references, it may go through them again for each object or array of the value.
     """
-    passes = f"""IF(
+    passes = rf"""IF(
         contains(to_json({schema}), '"$ref"'), regexp_count(to_json({value}), r'[{{\[]') + 1, 1)"""
     levels = f"sequence(1, (regexp_count(to_json({schema}), '[{{]') + 1) * {passes})"
     root = _node(schema, "''", path="'$'", value=value, branch="''", followed="array()")
-    chooses = " OR ".join(f"{_keyword(keyword, _ARRAY)} IS NOT NULL" for keyword in _CHOICES)
+    chooses = " OR ".join(f"{_listed(keyword)} IS NOT NULL" for keyword in _CHOICES)
     faults = f"flatten(transform(state.pending, node -> {_faults(schema)}))"
     return f"""aggregate(
         {levels},

@@ -159,6 +159,27 @@ def test_schema_keywords(spark):
     assert_violations(spark, cases)
 
 
+def test_patterns_multiples_and_the_shape_of_collections(spark):
+    pair = {"prefixItems": [{"type": "string"}, {"type": "number"}], "items": False}
+    cases = [
+        (["NL", "nl", 1, None], {"items": {"pattern": "^[A-Z]{2}$"}}, ["wrong_pattern:$[1]"]),
+        ("a $1 b", {"pattern": r"\$\d"}, []),
+        ("", {"pattern": "^$"}, []),
+        ("(", {"pattern": "("}, ["wrong_pattern:$"]),
+        (LONG, {"pattern": "^[a-z ]*$"}, []),
+        (f"{LONG}?", {"pattern": "^(long| )*$"}, ["wrong_pattern:$"]),
+        ([0.3, -2, 0.35, "0.35", {}], {"items": {"multipleOf": 0.1}}, ["not_a_multiple:$[2]"]),
+        (1, {"multipleOf": 0}, []),
+        ([{"a": 1, "b": 2}, {"b": 2, "a": 1.0}], {"uniqueItems": True}, ["repeated_item:$"]),
+        ([1, "1", None], {"uniqueItems": True}, []),
+        ([1, 1], {"uniqueItems": False}, []),
+        ([{}, {"a": 1}, []], {"items": {"minProperties": 1}}, ["wrong_length:$[0]"]),
+        (["a", 1], pair, []),
+        ([1, 1, 1], pair, ["wrong_type:$[0]", "not_allowed:$[2]"]),
+    ]
+    assert_violations(spark, cases)
+
+
 def test_combined_schemas(spark):
     optional = {"anyOf": [{"type": "integer", "exclusiveMinimum": 0}, {"type": "null"}]}
     either = {"oneOf": [{"required": ["a"]}, {"required": ["b"]}]}
@@ -174,6 +195,9 @@ def test_combined_schemas(spark):
         ([1], {"allOf": [{"items": optional}, {"items": swapped}]}, []),
         (5, {"allOf": [{"minimum": 5}, {"exclusiveMaximum": 5}]}, ["out_of_range:$"]),
         (5, {"anyOf": [False, True]}, []),
+        ([0, 1, None], {"items": {"not": optional}}, ["wrong_choice:$[1]", "wrong_choice:$[2]"]),
+        (5, {"not": {"not": {"type": "string"}}}, ["wrong_choice:$"]),
+        (5, {"not": False}, []),
     ]
     assert_violations(spark, cases)
 
