@@ -17,8 +17,7 @@ from mortgage_risk.llm.quality import text_statistics
 from mortgage_risk.llm.queries import (
     GOOD_SCORE,
     benchmark_items,
-    document_statistics,
-    fit_quality,
+    learn_quality,
     pack_documents,
     read_table,
 )
@@ -32,9 +31,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Every row is judged by its text alone, a null text as an empty one. Unless the labels give
     examples of both good and bad texts, nothing is rejected.
     """
-    # Measuring and fitting in one task would start a second Python worker per core, for good.
-    statistics = materialize(document_statistics(read_table(spark, sf_dir, "documents")))
-    model = fit_quality(statistics, read_table(spark, sf_dir, "labels"))
+    model = learn_quality(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
     if not model.informed:
         return docs
     return docs.where(model.score(text_statistics(F.col("text").cast("string"))) >= GOOD_SCORE)

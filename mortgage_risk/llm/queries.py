@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mortgage_risk.llm.decontamination import find_leaks
 from mortgage_risk.llm.jaccard_join import JaccardJoin
@@ -43,10 +44,28 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text_statistics(docs["text"].cast("string")).alias("statistics"))
 
 
+def _taught(labels: DataFrame) -> DataFrame:
+    return project(labels.where(f"NOT {_held_out(4)}"), "doc_id", label="quality")
+
+
 def fit_quality(statistics: DataFrame, labels: DataFrame) -> QualityClassifier:
     """Learn ``labels.quality`` from the three documents in four that are not held out."""
-    taught = project(labels.where(f"NOT {_held_out(4)}"), "doc_id", label="quality")
-    return QualityClassifier.fit(statistics.join(taught, "doc_id"))
+    return QualityClassifier.fit(statistics.join(_taught(labels), "doc_id"))
+
+
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, broadcast_ids: int = 1_000_000
+) -> QualityClassifier:
+    """``fit_quality`` from the texts, for a caller who has no other use for their statistics.
+
+    The ids of up to ``broadcast_ids`` labels are broadcast, so that only their texts are measured.
+    With more labels all texts are. Either way every label counts and no text is shuffled.
+    """
+    ids = _taught(labels).select("doc_id")
+    if ids.count() <= broadcast_ids:
+        docs = docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    # Measuring and fitting in one task would start a second Python worker per core, for good.
+    return fit_quality(materialize(document_statistics(docs)), labels)
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:

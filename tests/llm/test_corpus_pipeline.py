@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline as pipeline
-from mortgage_risk.llm.queries import decontamination, read_table
+from mortgage_risk.llm.queries import decontamination, learn_quality, read_table
 from tests.compare import assert_rows
 from tests.llm.corpus import prose, table, with_clashes
 from tests.llm.test_packing import count_sequences
@@ -47,6 +47,14 @@ def test_quality_stage_rejects_nothing_without_labels(spark, folder, tmp_path):
     assert pipeline.keep_good_quality(spark, docs, str(tmp_path)).count() == docs.count()
 
 
+def test_the_classifier_is_the_same_when_the_labels_are_too_many_to_broadcast(spark, folder):
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    few, many = learn_quality(docs, labels), learn_quality(docs, labels, broadcast_ids=0)
+    for own, other in ((few.good, many.good), (few.junk, many.junk)):
+        assert own.mean == pytest.approx(other.mean)
+        assert own.log_weight == pytest.approx(other.log_weight)
+
+
 def test_line_stage_drops_boilerplate_but_leaves_copies_whole(apply):
     rows = [(1, "menu\na"), (None, "bb\nmenu"), (3, f"menu\n{LONG}"), (4, None), (5, "")]
     kept = apply(pipeline.drop_boilerplate_lines, rows + [(6, "copy")] * 3)
