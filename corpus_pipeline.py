@@ -21,7 +21,7 @@ from mortgage_risk.llm.queries import (
     pack_documents,
     read_table,
 )
-from mortgage_risk.operators.relational import derive, project, top_row
+from mortgage_risk.operators.relational import derive, project, summarise, top_row
 from mortgage_risk.sources.scratch import materialize
 
 
@@ -51,9 +51,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     One row per id stays, and none without an id. Null and wordless texts are like no other.
     """
-    firsts = JaccardJoin(docs).components().where("doc_id = component_id").select("doc_id")
-    rows = project(docs, "doc_id", document="struct(*)").join(firsts, "doc_id", "left_semi")
-    return top_row(rows, ["doc_id"], "document.text").select("document.*")
+    groups = JaccardJoin(docs).components()
+    ids = summarise(groups, ["doc_id"], stays="any(doc_id = component_id)", repeated="count(*) > 1")
+    # Only the ids that lose a row are joined. While Spark finds them few, no text is shuffled.
+    losing = materialize(ids.where("repeated OR NOT stays").drop("repeated"))
+    rows = project(docs.where("doc_id IS NOT NULL"), "doc_id", document="struct(*)")
+    kept, thinned = rows.join(losing, "doc_id", "left_anti"), losing.where("stays")
+    if not thinned.isEmpty():
+        copies = rows.join(thinned, "doc_id", "left_semi")
+        kept = kept.union(top_row(copies, ["doc_id"], "document.text"))
+    return kept.select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
