@@ -7,6 +7,8 @@ stays empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from mortgage_risk.llm.queries import (
     read_table,
 )
 from mortgage_risk.operators.relational import derive, project, summarise, top_row
-from mortgage_risk.sources.scratch import materialize
+from mortgage_risk.sources.scratch import in_turn, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,8 +89,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, storing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``, storing each result as Parquet for the next to read.
+
+    Once a result is stored, the one before it and the stage's working tables are freed.
+    """
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    *_, packed = in_turn(read_table(spark, sf_dir, "documents"), steps)
+    return packed
