@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from mortgage_risk.llm.arrays import offsets_of, owners, run_offsets
@@ -32,6 +32,7 @@ from mortgage_risk.operators.relational import (
 from mortgage_risk.sources.scratch import materialize
 
 _NEIGHBOUR = "query_id bigint, vec_id bigint, score double"
+_LAYOUT = "codebooks array<array<array<double>>>, starts array<bigint>, share double"
 _CELL_ENTRIES = 32
 # Per half. The table of cells, which is broadcast, has at most the square of this.
 _MAX_CENTROIDS = 512
@@ -215,6 +216,19 @@ class MultiIndex:
         share = _share_to_visit(sample, codebooks, k, recall)
         return cls(entries, codebooks, offsets_of(sizes), share)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> MultiIndex:
+        """The index that ``save`` wrote."""
+        codebooks, starts, share = spark.read.parquet(f"{path}/layout").first()
+        entries = spark.read.parquet(f"{path}/entries")
+        return cls(entries, tuple(map(np.array, codebooks)), np.array(starts), share)
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. It can be loaded only once all entries are there."""
+        self.entries.write.parquet(f"{path}/entries")
+        layout = [half.tolist() for half in self.codebooks], self.starts.tolist(), self.share
+        self.entries.sparkSession.createDataFrame([layout], _LAYOUT).write.parquet(f"{path}/layout")
+
     def _sharded(self, shard_rows: int) -> DataFrame:
         """Cells laid end to end and cut in shards, so a crowded cell spans several."""
         cells = {"start": self.starts[:-1], "size": np.diff(self.starts)}

@@ -56,6 +56,16 @@ def test_clustered_vectors_need_a_small_share_of_the_index(spark):
     assert measure_recall(index.search(queries), index.search(queries, share=1)) >= 0.9
 
 
+@pytest.mark.parametrize("size", [0, 200])
+def test_a_saved_index_finds_the_same(spark, tmp_path, size):
+    points = np.random.default_rng(2).normal(0, 1, (size, 5))
+    vectors = table(spark, enumerate(points.tolist()), VECTORS)
+    index = MultiIndex.build(vectors)
+    index.save(str(tmp_path))
+    loaded = MultiIndex.load(spark, str(tmp_path))
+    assert_rows(loaded.search(vectors), index.search(vectors).collect())
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_fewer_candidates_than_asked_for(spark, size):
     rows = [(i, [float(i * i + 1)]) for i in range(size)]
