@@ -13,7 +13,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from mortgage_risk.functions.months import Months, in_months, month_end, month_ends
-from mortgage_risk.keys import REPORT_DATE
+from mortgage_risk.functions.sql import literal
+from mortgage_risk.keys import MONTH, REPORT_DATE
 from mortgage_risk.operators import (
     ecl,
     esma,
@@ -23,13 +24,14 @@ from mortgage_risk.operators import (
     reconcile,
     registers,
     reports,
+    staging,
 )
 from mortgage_risk.operators.relational import conform, derive, summarise
-from mortgage_risk.plans.book import Book
+from mortgage_risk.plans.book import Book, Opening
 from mortgage_risk.plans.deliveries import esma_deliveries, forbearance_register
 from mortgage_risk.plans.model import LAYER_KEY
 from mortgage_risk.plans.parallel import materialize_together, together
-from mortgage_risk.plans.stored import StoredClose, booked_or_computed, continued_book
+from mortgage_risk.plans.stored import RISK_MODEL, StoredClose, booked_or_computed, continued_book
 from mortgage_risk.portfolios import A
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
@@ -128,10 +130,21 @@ def ecl_term_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ecl_single_scenario(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Months = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    months: Months = None,
+    close_dir: str | None = None,
 ) -> DataFrame:
     """Price portfolio A's positive balances on the base macro path alone, as a benchmark."""
-    store, book = Store(spark, output_dir), Book.at(spark, data_dir, [A], ["lgd"], months)
+    store, book = Store(spark, output_dir), continued_book(spark, data_dir, close_dir, months)
+    book = replace(book, portfolios=[A], carry=["lgd"])
+    if book.opening:
+        # Here a tranche is first recognised with a positive balance, which may be later than in
+        # the close, so the first rows are found anew in its risk history.
+        earlier = f"portfolio = {literal(A.name)} AND {MONTH} < {literal(min(months))}"
+        history = Store(spark, close_dir).read(RISK_MODEL).where(f"{earlier} AND balance > 0")
+        book.opening = Opening(book.opening.arrears, staging.with_initial_recognition(history, [A]))
     book.risk = book.risk.where("balance > 0")
     priced = ecl.with_expected_credit_loss(book.staged, [A], "lgd")
     rows = conform(priced, ecl.EXPECTED_CREDIT_LOSS).drop("portfolio")

@@ -155,6 +155,15 @@ def test_a_month_in_the_middle_comes_out_as_among_all(spark, awkward_dir, closed
     assert_rows(feed, [row.values() for row in whole if row["calc_date"] == split])
 
 
+def test_the_single_scenario_continues_from_a_close(spark, awkward_dir, closed):
+    months = MONTHS[-4:]
+    priced = plans.ecl_single_scenario(spark, awkward_dir, months=months, close_dir=closed.root)
+    whole = rows_of("ecl_single_scenario", awkward_dir)
+    expected = [row.values() for row in whole if row["pool_cut_off_date"] in months]
+    assert expected
+    assert_rows(priced, expected)
+
+
 @pytest.mark.parametrize(
     "job", ["ecl_movement", "loan_tape_export", "bridge_and_undrawn", "stage_diff"]
 )
