@@ -8,11 +8,13 @@ JOBS = (
     queries.decontamination,
     queries.html_extraction,
     queries.jaccard_join,
+    queries.license_scan,
     queries.line_dedup,
     queries.lm_scoring,
     queries.nearest_neighbours,
     queries.quality_classifier,
     queries.substring_dedup,
+    queries.vector_codes,
 )
 
 if __name__ == "__main__":

@@ -1,4 +1,4 @@
-"""What three of the jobs return, in plain SQL for DuckDB. The tests compare the jobs with these."""
+"""What some of the jobs return, in plain SQL for DuckDB. The tests compare the jobs with these."""
 
 _WORDS = r"coalesce(regexp_extract_all({}, '[^\x20\x09-\x0D]+'), [])"
 _LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -73,3 +73,27 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+LICENSES_BY_NAME = rf"""
+WITH texts AS (
+    SELECT doc_id,
+        coalesce(regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'), []) AS words
+    FROM documents
+),
+names(label, phrase) AS (
+    VALUES ('mit', ['mit', 'license']), ('apache', ['apache', 'license']),
+        ('gpl', ['general', 'public', 'license'])
+),
+places AS (
+    SELECT doc_id, label, unnest([
+        i FOR i IN range(len(words)) IF words[i + 1] = phrase[1] AND words[i + 2] = phrase[2]
+            AND (len(phrase) = 2 OR words[i + 3] = phrase[3])
+    ]) AS place
+    FROM texts JOIN names ON list_has_all(words, phrase)
+)
+SELECT doc_id, any_value(len(words)) AS n_words, count(place) AS n_base, min(place) AS first_word,
+    max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id)
+GROUP BY doc_id
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mortgage_risk.llm.decontamination import find_leaks
 from mortgage_risk.llm.jaccard_join import JaccardJoin
 from mortgage_risk.llm.language_model import BloomLanguageModel
+from mortgage_risk.llm.license_scan import scan_licenses
 from mortgage_risk.llm.line_dedup import drop_site_boilerplate
 from mortgage_risk.llm.multi_index import MultiIndex
 from mortgage_risk.llm.packing import pack_best_fit
@@ -21,7 +22,8 @@ from mortgage_risk.llm.page_differencing import extract_main_text
 from mortgage_risk.llm.quality import QualityClassifier, text_statistics
 from mortgage_risk.llm.substring_dedup import remove_repeated_passages
 from mortgage_risk.llm.tokenization import token_pieces
-from mortgage_risk.operators.relational import derive, project, summarise
+from mortgage_risk.llm.vector_codes import VectorCoder
+from mortgage_risk.operators.relational import derive, join_lookup, project, summarise
 from mortgage_risk.sources.scratch import materialize
 
 GOOD_SCORE = 0.7
@@ -159,3 +161,36 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = statistics.withColumn("score", model.score("statistics"))
     predicted = f"int(score >= {GOOD_SCORE}D)"
     return project(scored, "doc_id", held_out=_held_out(4), score="score", predicted=predicted)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to 16 codes of 64 entries, and total the error per label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    coder = VectorCoder.train(vectors, parts=16, entries=64, rounds=2, scale=256)
+    # As a struct, a null label equals another.
+    coded = derive(materialize(coder.encode(vectors, "label")), label="struct(label)")
+    totals = summarise(coded, ["label"], label_error="try_sum(error)")
+    return project(
+        join_lookup(coded, totals, ["label"], "inner"),
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        codebooks_sha256=f"'{coder.fingerprint()}'",
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with its licences, and say where it spells out one of three by name."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return project(
+        derive(scanned, named="filter(spans, span -> span.exact)"),
+        "doc_id",
+        "n_words",
+        n_base="bigint(size(named))",
+        first_word="array_min(named.start)",
+        last_word="array_max(named.start)",
+        base_labels="array_join(sort_array(array_distinct(named.label)), ',')",
+        labels="array_join(labels, ',')",
+        score="score",
+    )
