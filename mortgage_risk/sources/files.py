@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +13,6 @@ class Location:
     """A path on the session's Hadoop file systems: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,13 +25,6 @@ class Location:
         entries = self._system.listStatus(self._path) if self.exists() else ()
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def any_entry(self) -> Location | None:
-        """One entry of this folder, however many it holds."""
-        entries = self._system.listStatusIterator(self._path)
-        if not entries.hasNext():
-            return None
-        return Location(self._spark, entries.next().getPath().toString())
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path)
@@ -37,22 +33,20 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Write a small UTF-8 file, creating its folders."""
-        stream = self._system.create(self._path)
+    def create_text(self, text: str) -> None:
+        """Create a small UTF-8 file, whole or not at all. Of two writers, one gets an error."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.tmp")
+        stream = self._system.create(draft)
         try:
-            stream.write(text.encode())
+            with closing(stream):
+                stream.write(text.encode())
+            if self._system.getUri().getScheme() == "file":
+                # A local rename would replace the other writer's file; a link does not.
+                os.link(draft.toUri().getPath(), self._path.toUri().getPath())
+            elif self.exists() or not self._system.rename(draft, self._path):
+                raise FileExistsError(self._path.toString())
         finally:
-            stream.close()
-
-    def move_to(self, path: str) -> None:
-        """Rename this file or folder to a path on the same file system where nothing is yet."""
-        target = Location(self._spark, path)
-        if target.exists():
-            raise FileExistsError(path)
-        self._system.mkdirs(target._path.getParent())
-        if not self._system.rename(self._path, target._path):
-            raise OSError(f"could not move {self._path.toString()} to {path}")
+            self._system.delete(draft, False)
 
     def create_temporary_folder(self) -> None:
         """Create a new folder here that goes away when the application ends."""

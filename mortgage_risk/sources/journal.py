@@ -2,27 +2,23 @@
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime
+from itertools import count
 
-from mortgage_risk.functions.months import Months, month_end
-from mortgage_risk.keys import MONTH, REPORT_DATE
-from mortgage_risk.sources.files import Location
-from mortgage_risk.sources.store import Store
+from mortgage_risk.sources.log import Log
+from mortgage_risk.sources.store import Draft, Store
 
 logger = logging.getLogger(__name__)
 
-_WITHDRAW, _MAKE_ROOM, _PUBLISH = "withdraw", "make room", "publish"
-
 
 class Journal:
-    """The runs of one owner in a store, noted in its folder ``_<owner>/log``.
+    """The runs of one owner in a store.
 
-    A run writes all its tables to a draft that readers of the store do not see. Only after its
-    last step are the draft's folders moved in. What they replace is kept in ``superseded``, under
-    the run's start time, so figures that were once booked are never lost.
+    A run writes all its tables to a draft, and notes that draft in the folder ``_<owner>`` after
+    each step. After the last, one edition of the store publishes the tables together with the list
+    of months that they hold. Readers see all of a run or nothing, wherever it dies.
     """
 
     def __init__(self, store: Store, owner: str):
@@ -30,77 +26,66 @@ class Journal:
         self.owner = owner
 
     def editions(self) -> dict[date, str]:
-        """The published months, in order, with the start time of the run that wrote each."""
-        published = self._last_entry()["published"]
+        """The published months, in order, with the start time of the run that last wrote each."""
+        published = (self.store.note(self.owner) or {}).get("months", {})
         return {date.fromisoformat(month): published[month] for month in sorted(published)}
 
-    def withdrawn(self) -> list[date]:
-        """The months whose folders a run is exchanging, or was when it stopped."""
-        entry = self._last_entry()
-        exchanging = _WITHDRAW in entry["finished"] and _PUBLISH not in entry["finished"]
-        return [date.fromisoformat(month) for month in entry["months"] if exchanging]
+    def draft(self) -> Draft:
+        """A new draft of this owner's. Of any two, only the first to be published will be."""
+        draft = Draft(self.store, self.owner)
+        self.mark(draft, ())
+        return draft
+
+    def mark(self, draft: Draft, months: Iterable[date]) -> None:
+        """Have a draft publish some months."""
+        now = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        editions = Journal(draft, self.owner).editions() | dict.fromkeys(months, now)
+        published = {str(month): started for month, started in editions.items()}
+        draft.set_note(self.owner, {"run": now, "months": published})
 
     def run(
         self,
         months: Sequence[date],
-        steps: Mapping[str, Callable[[Store], None]],
+        steps: Mapping[str, Callable[[Draft], None]],
         stop_after: str | None = None,
-        outdated: Mapping[str, Months] | None = None,
     ) -> None:
-        """Call each step with the draft, then publish it. A stopped run skips its finished steps.
+        """Call each step with a draft, then publish it. A stopped run skips its finished steps.
 
-        The months replace theirs in every table of the draft, even where they have no rows.
-        ``outdated`` names more periods that go, by partition column.
+        It starts afresh if what it built on has changed since. A run cannot tell whether another
+        has stopped, so of two at once the later takes over, and the earlier is refused as soon as
+        it has finished its current step.
         """
         if stop_after not in (None, *steps):
             raise ValueError(f"the steps are {', '.join(steps)}")
-        entry, names = self._last_entry(), [str(month) for month in months]
-        if _PUBLISH not in entry["finished"] and entry["months"] != names:
-            if _WITHDRAW in entry["finished"] or not set(entry["months"]) <= set(names):
-                raise RuntimeError(f"finish the {self.owner} of {', '.join(entry['months'])} first")
-        if _PUBLISH in entry["finished"] or entry["months"] != names:
-            started = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-            entry |= {"started": started, "months": names, "finished": []}
-            self._note(entry)
-
-        store, edition, published = self.store, entry["started"], entry["published"]
-        folder, archive = (self._path(f"{kind}/{edition}") for kind in ("drafts", "superseded"))
-        draft = Store(store.spark, folder, store.author, store.loaded_at, self.owner)
-        periods = {MONTH: months, REPORT_DATE: [month_end(month, 1) for month in months]}
-
-        def withdraw(draft: Store) -> None:
-            store.check_draft(draft)
-            for name in names:
-                published.pop(name, None)
-
-        def make_room(draft: Store) -> None:
-            store.make_room(draft, {**periods, **(outdated or {})}, archive)
-
-        def publish(draft: Store) -> None:
-            store.take_over(draft)
-            published.update(dict.fromkeys(names, edition))
-
-        all_steps = {**steps, _WITHDRAW: withdraw, _MAKE_ROOM: make_room, _PUBLISH: publish}
-        for name, step in all_steps.items():
-            if name not in entry["finished"]:
+        log = Log(self.store.spark, self.store.path(f"_{self.owner}"))
+        last, names = log.last(), [str(month) for month in months]
+        draft, finished = self._resumed(log.read(last), names) or (self.draft(), [])
+        self.mark(draft, months)
+        numbers = count(last + 1)
+
+        def note() -> None:
+            progress = {"months": names, "finished": finished}
+            log.create(next(numbers), progress | {"base": draft.edition, "changes": draft.changes})
+
+        note()
+        for name, step in steps.items():
+            if name not in finished:
                 logger.info("%s: %s", self.owner, name)
                 step(draft)
-                entry["finished"].append(name)
-                self._note(entry)
+                finished.append(name)
+                note()
             if name == stop_after:
                 return
-
-    def _path(self, name: str) -> str:
-        return self.store.path(f"_{self.owner}/{name}")
-
-    def _log(self, entry: str = "") -> Location:
-        return Location(self.store.spark, self._path(f"log/{entry}"))
-
-    def _last_entry(self) -> dict:
-        # An entry is empty if the run died while writing it.
-        texts = (self._log(entry).read_text() for entry in reversed(self._log().names()))
-        blank = {"months": [], "finished": [_PUBLISH], "published": {}}
-        return next((json.loads(text) for text in texts if text), blank)
-
-    def _note(self, entry: dict) -> None:
-        self._log(f"{len(self._log().names()):08}.json").write_text(json.dumps(entry))
+        draft.publish()
+
+    def _resumed(self, entry: dict, months: list[str]) -> tuple[Draft, list[str]] | None:
+        """The draft and finished steps of a stopped run of the same months."""
+        if not entry:
+            return None
+        draft = Draft(self.store.as_of(entry["base"]), self.owner, entry["changes"])
+        # A draft that has been published conflicts with itself.
+        if draft.conflicts():
+            return None
+        if not set(entry["months"]) <= set(months):
+            raise RuntimeError(f"finish the {self.owner} of {', '.join(entry['months'])} first")
+        return (draft, entry["finished"]) if entry["months"] == months else None

@@ -1,46 +1,67 @@
-"""An output folder of plain Parquet tables, written so that any job can be run again."""
+"""An output folder of Parquet tables, written so that any job can fail or be run again.
+
+Every write goes to a new folder, and becomes visible when a new *edition* of the store's manifest
+names it. No data file is ever moved, overwritten or deleted, so publishing takes one small file
+whatever the size of the tables, and every earlier edition can still be read.
+"""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
+import uuid
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
+from copy import copy
+from dataclasses import asdict, replace
 from datetime import UTC, date, datetime
+from functools import lru_cache
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from mortgage_risk.functions.months import Months, in_months
 from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH
+from mortgage_risk.operators.relational import project
 from mortgage_risk.sources.files import Location
-from mortgage_risk.sources.scratch import materialize, scratch_folder
+from mortgage_risk.sources.log import ConcurrentWriteError, Log
+from mortgage_risk.sources.scratch import scratch_folder
+from mortgage_risk.sources.tables import EXPORT, HISTORY, SNAPSHOT, STREAM, WHOLE, Table, Writes
 
 BATCH = "batch_id"
+# The partition column of a table that is filed by the hash of its key. Readers do not see it.
+BUCKET = "key_bucket"
 STAMPS = ("loaded_at", "loaded_by")
-_HISTORY, _SNAPSHOT = "history", "snapshot"
+# A part that has been added to or amended so often is written anew in one piece.
+MAX_WRITES = 16
 # Enough for months to rarely share one; adaptive execution merges and splits them by size.
 _WRITE_BUCKETS = 256
+_WRITE = "write-"
+_TABLE, _NOTE, _STAMP = "table/", "note/", "stamp"
+
+
+def values_in(rows: DataFrame, column: str) -> list:
+    """The values of a column that has few, such as months or buckets, in order."""
+    return sorted(row[column] for row in rows.select(column).distinct().collect())
 
 
 def months_in(rows: DataFrame) -> list[date]:
     """The months that occur in a table, which the calendar keeps few."""
-    return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
+    return values_in(rows, MONTH)
 
 
-def _writer(rows: DataFrame, partition: str | None) -> DataFrameWriter:
+def _gathered(rows: DataFrame, partition: str | None) -> DataFrame:
     """Gather a small partition into one file, and split a large one over many tasks."""
-    if partition is None:
-        return rows.write
-    return rows.hint("rebalance", _WRITE_BUCKETS, partition).write.partitionBy(partition)
+    return rows.hint("rebalance", _WRITE_BUCKETS, partition) if partition else rows
 
 
 class Store:
     """Tables under one root, each row stamped with its load time and author.
 
-    A table's schema, layout and owner are recorded in ``_schemas`` before its first write. That
-    makes an empty history readable, and marks the folder as the store's own: one without a record
-    is never written to. A write in another layout is refused, so a history cannot be replaced by
-    a snapshot, and so is a write to a table that another owner, such as the close, has published.
+    A table's schema, layout and owner are part of the manifest. That makes an empty history
+    readable. A write in another layout is refused, so a history cannot be replaced by a snapshot,
+    and so is a write to a table that another owner, such as the close, has published.
     """
 
     def __init__(
@@ -57,129 +78,218 @@ class Store:
         self.author = author or spark.sparkContext.sparkUser()
         self.loaded_at = loaded_at or datetime.now(UTC)
         self.owner = owner
+        self._log = Log(spark, self.path("_editions"))
+        self._published = lru_cache(4)(self._log.read)
+        self._pinned: int | None = None
+
+    @property
+    def edition(self) -> int:
+        """The edition that is read: the latest, unless one was chosen. An empty store is at 0."""
+        return self._log.last() if self._pinned is None else self._pinned
+
+    def as_of(self, edition: int | None = None) -> Store:
+        """The store as it stood at an edition, by default this one, whatever is published later."""
+        if edition is not None and not 0 <= edition <= self._log.last():
+            raise ValueError(f"{self.root} has no edition {edition}")
+        pinned = copy(self)
+        pinned._pinned = self.edition if edition is None else edition
+        return pinned
+
+    @contextmanager
+    def transaction(self) -> Iterator[Draft]:
+        """A draft that is published as one edition if the block succeeds."""
+        draft = Draft(self, self.owner)
+        yield draft
+        draft.publish()
 
     def path(self, name: str) -> str:
-        """The folder of a table."""
+        """The folder that holds all editions of a table."""
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
         """Whether the table has been written."""
-        return self._record_file(name).exists() and self._folder(name).exists()
+        return _TABLE + name in self._manifest()
 
     def tables(self) -> list[str]:
         """The names of all tables."""
-        return [file.removesuffix(".json") for file in self._folder("_schemas").names()]
+        return sorted(key[len(_TABLE) :] for key in self._manifest() if key.startswith(_TABLE))
 
-    def read(self, name: str, stamps: bool = False) -> DataFrame:
-        """A stored table, by default without its load stamps."""
-        recorded = StructType.fromJson(self._record(name))
-        schema = StructType([field for field in recorded if stamps or field.name not in STAMPS])
-        return self.spark.read.schema(schema).parquet(self.path(name)).to(schema)
+    def note(self, name: str) -> Any:
+        """A small value that was published along with some tables, or None."""
+        return self._manifest().get(_NOTE + name)
+
+    def parts(self, name: str) -> list[str]:
+        """The values of its partition column that a history has been written for."""
+        return sorted(self._table(name).parts) if self.has(name) else []
 
     def periods(self, name: str) -> list[date]:
         """The dates that a history has been written for."""
-        return [date.fromisoformat(value) for value in self._partition_values(name)]
+        return [date.fromisoformat(part) for part in self.parts(name)]
 
     def batches(self, name: str) -> list[int]:
         """The micro-batches that have been written to a table."""
         return sorted(map(int, self._partition_values(name)))
 
+    def read(self, name: str, parts: Collection | None = None, stamps: bool = False) -> DataFrame:
+        """A table, by default without its load stamps. Only the files of ``parts`` are listed."""
+        table = self._table(name)
+        chosen = table.parts if parts is None else [str(part) for part in parts]
+        rows = table.rows(self.spark, self.path(name), chosen)
+        return rows.drop(BUCKET, *(() if stamps else STAMPS))
+
+    def folders(self, name: str, parts: Collection | None = None) -> list[str]:
+        """Where another system finds the files of a table. Amended parts need ``fold`` first."""
+        table = self._table(name)
+        chosen = sorted(table.parts if parts is None else map(str, parts))
+        if not table.amendments.keys().isdisjoint(chosen):
+            raise ValueError(f"the files of {name} have been amended")
+        return table.folders(self.path(name), table.parts, chosen)
+
+    def editions(self) -> list[tuple[int, datetime, str, list[str]]]:
+        """The number, time and author of every edition, and the tables that it changed."""
+        editions, before = [], {}
+        for number in range(1, self.edition + 1):
+            manifest = self._published(number)
+            changed = sorted(key for key in manifest if manifest[key] != before.get(key))
+            tables = [key[len(_TABLE) :] for key in changed if key.startswith(_TABLE)]
+            at, author = manifest[_STAMP]
+            editions.append((number, datetime.fromisoformat(at), author, tables))
+            before = manifest
+        return editions
+
+    def in_use(self) -> set[str]:
+        """The folders of all tables of this edition."""
+        return {
+            folder
+            for name, table in ((name, self._table(name)) for name in self.tables())
+            for filed in (table.parts, table.amendments)
+            for folder in table.folders(self.path(name), filed, filed)
+        }
+
+    def superseded(self, edition: int) -> list[str]:
+        """The folders that only editions before one need, for a retention policy to remove."""
+        earlier = (self.as_of(number).in_use() for number in range(edition))
+        return sorted(set().union(*earlier) - self.as_of(edition).in_use())
+
     def replace(self, name: str, rows: DataFrame, partition: str | None = None) -> None:
         """Replace a snapshot in full, partitioned by a column if one is given."""
         stamped = self._stamped(rows)
-        self._declare(name, stamped.schema, _SNAPSHOT, partition)
-        writer = _writer(stamped, partition).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), "overwrite")
+        with self.transaction() as draft:
+            table, write = draft._declared(name, stamped.schema, SNAPSHOT, partition), _new_write()
+            writer = _gathered(stamped, partition).write
+            writer.parquet(self.path(f"{name}/{write}"), partitionBy=partition)
+            draft._put(name, table.with_parts({WHOLE: [write]}))
 
     def write_history(
-        self, name: str, rows: DataFrame, periods: Months = None, period: str = MONTH
+        self,
+        name: str,
+        rows: DataFrame,
+        periods: Months = None,
+        period: str = MONTH,
+        stamps: bool = True,
     ) -> None:
         """Replace some periods of a history and leave the others untouched.
 
         Only ``periods`` are written, and a stored one that no longer has rows is emptied. Without
         a list, the periods found in ``rows`` are replaced.
         """
-        stamped = self._stamped(rows.where(in_months(periods, period)))
-        self._declare(name, stamped.schema, _HISTORY, period)
-        replaced = set(periods or ()).intersection(self.periods(name))
-        folders = (f"{self.path(name)}/{period}={day}" for day in replaced)
-        old_files = {folder: Location(self.spark, folder).any_entry() for folder in folders}
-        writer = _writer(stamped, period).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), "overwrite")
-        # Spark replaces only the partitions that it has rows for.
-        for folder, old_file in old_files.items():
-            if old_file and old_file.exists():
-                stamped.drop(period).limit(0).write.parquet(folder, "overwrite")
+        rows = (self._stamped(rows) if stamps else rows).where(in_months(periods, period))
+        with self.transaction() as draft:
+            table = draft._declared(name, rows.schema, HISTORY, period)
+            emptied = dict.fromkeys(map(str, periods or ()), ())
+            written = draft._write(name, rows, period, draft.observed.get(name))
+            draft._put(name, table.with_parts(emptied | written))
+
+    def append(self, name: str, rows: DataFrame, partition: str) -> DataFrame:
+        """Add rows to the parts of a history, and return their stored copy."""
+        stamped = self._stamped(rows)
+        with self.transaction() as draft:
+            table = draft._declared(name, stamped.schema, HISTORY, partition)
+            written = draft._write(name, stamped, partition)
+            draft._put(name, table.with_rows(written))
+            draft.fold(name, MAX_WRITES)
+        return self._read_back(name, rows.schema, partition, written)
+
+    def amend(self, name: str, old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Exchange some stored rows of a history for ``new`` ones, and return those that changed.
+
+        Only the differences are written, and readers merge them in. The ``key`` is unique within
+        a period and never null. One that has no new row is ``withdrawn``.
+        """
+        with self.transaction() as draft:
+            table = draft._owned(name)
+            key, schema = [*key, table.partition], draft.read(name, ()).schema
+            before, after = (
+                project(rows.to(schema), *key, **{side: "struct(*)"})
+                for side, rows in (("old_row", old), ("new_row", new))
+            )
+            differing = project(
+                before.join(after, key, "full").where("old_row IS DISTINCT FROM new_row"),
+                fields="coalesce(new_row, old_row)",
+                withdrawn="new_row IS NULL",
+            )
+            changes = project(differing, "fields.*", "withdrawn", amendment=f"{table.amended}L")
+            written = draft._write(name, self._stamped(changes), table.partition)
+            if written:
+                draft._put(name, table.with_amendment(written, key))
+                draft.fold(name, MAX_WRITES)
+        return self._read_back(name, changes.drop("amendment").schema, table.partition, written)
+
+    def fold(self, name: str, writes: int = 1) -> None:
+        """Write anew, with the same rows, the parts of a history that take more than ``writes``."""
+        with self.transaction() as draft:
+            table = draft._table(name)
+            if scattered := [part for part in table.parts if table.is_scattered(part, writes)]:
+                rows = table.rows(self.spark, self.path(name), scattered)
+                written = draft._write(name, rows, table.partition)
+                draft._put(name, table.with_parts(dict.fromkeys(scattered, ()) | written))
+
+    def drop_periods(self, name: str, periods: Collection[date]) -> None:
+        """Take some periods out of a history. Their files stay, for the earlier editions."""
+        with self.transaction() as draft:
+            if draft.has(name):
+                draft._put(name, draft._owned(name).without(periods))
 
     def write_batch(
         self, name: str, rows: DataFrame, batch_id: int, partition: str | None = None
     ) -> None:
-        """Write, or write again, one micro-batch's folder of a table."""
-        stamped = self._stamped(rows)
-        schema = StructType([*stamped.schema, StructField(BATCH, LongType())])
-        self._declare(name, schema, "stream", partition)
-        _writer(stamped, partition).parquet(f"{self.path(name)}/{BATCH}={batch_id}", "overwrite")
+        """Write, or write again, one micro-batch's folder of a table.
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a log."""
-        stamped = self._stamped(rows)
-        self._declare(name, stamped.schema, "log")
-        stamped.write.mode("append").parquet(self.path(name))
-
-    def upsert(self, name: str, rows: DataFrame, keys: DataFrame) -> list[date]:
-        """In a monthly history, replace all rows of ``keys``; a key without new rows is withdrawn.
-
-        Only the months in which those keys have old or new rows are rewritten; they are returned.
+        A stream's checkpoint says which of its batches count, so these are written in place and
+        have no editions.
         """
-        rows = touched = materialize(rows)
-        if self.has(name):
-            stored = self.read(name)
-            touched = rows.unionByName(stored.join(keys, keys.columns, "left_semi"))
-            rows = rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
-        months = months_in(touched)
-        self.write_history(name, rows, months)
-        return months
-
-    def export_json(self, name: str, documents: DataFrame) -> None:
-        """Replace an export of JSON documents, given as one text column, one to a line."""
-        self._declare(name, documents.schema, "export")
-        documents.write.mode("overwrite").text(self.path(name))
-
-    def check_draft(self, draft: Store) -> None:
-        """Raise unless every table of a draft may go in here."""
-        for name in draft.tables():
-            self._check(name, draft._record(name))
-
-    def make_room(self, draft: Store, periods: Mapping[str, Months], archive: str) -> None:
-        """Move aside what a draft's tables replace: snapshots, and some periods of histories.
-
-        Those are the periods that the draft holds, and ``periods`` by partition column.
-        """
-        for name in filter(self.has, draft.tables()):
-            record, folders = draft._record(name), [name]
-            if record["layout"] == _HISTORY:
-                column = record["partition"]
-                days = {*periods.get(column, ()), *draft.periods(name)} & set(self.periods(name))
-                folders = [f"{name}/{column}={day}" for day in days]
-            for folder in folders:
-                self._folder(folder).move_to(f"{archive}/{folder}")
-
-    def take_over(self, draft: Store) -> None:
-        """Move a draft's tables in, after ``make_room``. Both can be repeated after a failure."""
-        for name in draft.tables():
-            record = draft._record(name)
-            self._record_file(name).write_text(json.dumps(record))
-            folders = [name] if draft.has(name) else []
-            if self.has(name):
-                folders = [f"{name}/{record['partition']}={day}" for day in draft.periods(name)]
-            for folder in folders:
-                draft._folder(folder).move_to(self.path(folder))
-
-    def _folder(self, name: str) -> Location:
-        return Location(self.spark, self.path(name))
-
-    def _partition_values(self, name: str) -> list[str]:
-        return [folder.split("=")[1] for folder in self._folder(name).names() if "=" in folder]
+        stamped = self._stamped(rows)
+        schema = StructType([*stamped.schema, StructField(BATCH, LongType())])
+        with self.transaction() as draft:
+            table = draft._declared(name, schema, STREAM, partition)
+            folder = self.path(f"{name}/{BATCH}={batch_id}")
+            _gathered(stamped, partition).write.parquet(folder, "overwrite", partition)
+            if not table.parts:
+                draft._put(name, table.with_parts({WHOLE: [""]}))
+
+    def export_text(self, name: str, lines: DataFrame, partition: str | None = None) -> None:
+        """Replace an export of one text column. The lines keep their tasks and their order."""
+        with self.transaction() as draft:
+            table, write = draft._declared(name, lines.schema, EXPORT, partition), _new_write()
+            lines.write.save(self.path(f"{name}/{write}"), "text", partitionBy=partition)
+            draft._put(name, table.with_parts({WHOLE: [write]}))
+
+    def _manifest(self) -> Mapping[str, Any]:
+        return self._published(self.edition)
+
+    def _table(self, name: str) -> Table:
+        record = self._manifest().get(_TABLE + name)
+        if record is None:
+            raise FileNotFoundError(f"{self.root} holds no table {name}")
+        return Table(**record)
+
+    def _read_back(self, name: str, schema: StructType, partition: str, parts: Writes) -> DataFrame:
+        alone = Table(schema.toNullable().jsonValue(), HISTORY, partition, self.owner, parts)
+        return alone.rows(self.spark, self.path(name), parts)
+
+    def _partition_values(self, folder: str) -> list[str]:
+        names = Location(self.spark, self.path(folder)).names()
+        return [name.split("=")[1] for name in names if "=" in name]
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
@@ -188,35 +298,93 @@ class Store:
             f"{literal(self.author)} AS loaded_by",
         )
 
-    def _record_file(self, name: str) -> Location:
-        return self._folder(f"_schemas/{name}.json")
 
-    def _record(self, name: str) -> dict:
-        return json.loads(self._record_file(name).read_text())
+class Draft(Store):
+    """An edition of a store with ``changes`` that nobody else sees until they are published.
+
+    For a history in ``observed``, that aggregate is worked out by the tasks that write periods of
+    it, and kept as the note ``observed/<table>``.
+    """
 
-    def _check(self, name: str, record: dict) -> dict | None:
-        """The table's present record, if it may be written as ``record`` says."""
-        if not self._record_file(name).exists():
-            if self._folder(name).exists():
+    def __init__(self, store: Store, owner: str | None, changes: Mapping[str, Any] | None = None):
+        vars(self).update(vars(store.as_of()))
+        self.owner = owner
+        self.changes = dict(changes or {})
+        self.observed: Mapping[str, str] = {}
+
+    @contextmanager
+    def transaction(self) -> Iterator[Draft]:
+        """This draft itself, so that the writes of a nested block are published with the rest."""
+        yield self
+
+    def set_note(self, name: str, value: Any) -> None:
+        """Publish a small JSON value with this draft. None removes it."""
+        self.changes[_NOTE + name] = value
+
+    def conflicts(self, edition: int | None = None) -> list[str]:
+        """What both this draft and others have changed, up to an edition or the latest."""
+        latest = self._published(self._log.last() if edition is None else edition)
+        base = self._published(self.edition)
+        return [key for key in self.changes if latest.get(key) != base.get(key)]
+
+    def publish(self) -> None:
+        """Show all changes at once. Others' changes stay, unless they conflict: then none shows."""
+        while self.changes:
+            latest = self._log.last()
+            if changed := self.conflicts(latest):
+                raise ConcurrentWriteError(f"another run has changed {', '.join(changed)}")
+            stamp = {_STAMP: [datetime.now(UTC).isoformat(), self.author]}
+            with suppress(ConcurrentWriteError):
+                self._log.create(latest + 1, self._changed(self._published(latest)) | stamp)
+                self._pinned, self.changes = latest + 1, {}
+
+    def _manifest(self) -> Mapping[str, Any]:
+        return self._changed(self._published(self.edition))
+
+    def _changed(self, manifest: Mapping[str, Any]) -> dict[str, Any]:
+        merged = {**manifest, **self.changes}
+        return {key: value for key, value in merged.items() if value is not None}
+
+    def _put(self, name: str, table: Table) -> None:
+        self.changes[_TABLE + name] = asdict(table)
+
+    def _owned(self, name: str) -> Table:
+        table = self._table(name)
+        if table.owner not in (None, self.owner):
+            raise PermissionError(f"{name} belongs to the {table.owner} in {self.root}")
+        return replace(table, owner=self.owner)
+
+    def _declared(self, name: str, schema: StructType, layout: str, partition: str | None) -> Table:
+        """The table, or a new one, if it may be written in this form."""
+        fields = schema.toNullable().jsonValue()
+        if not self.has(name):
+            names = Location(self.spark, self.path(name)).names()
+            if not all(entry.startswith((_WRITE, f"{BATCH}=")) for entry in names):
                 raise FileExistsError(f"{self.path(name)} exists and is not a table of this store")
-            return None
-        present = self._record(name)
-        # A record that names only the schema takes the rest from its next write.
-        stored = record | present
-        if (stored["layout"], stored["partition"]) != (record["layout"], record["partition"]):
-            by = f" by {stored['partition']}" if stored["partition"] else ""
-            raise ValueError(f"{name} is stored in another layout: a {stored['layout']}{by}")
-        if stored["owner"] not in (None, record["owner"]):
-            raise PermissionError(f"{name} belongs to the {stored['owner']} in {self.root}")
-        old, new = (StructType.fromJson(side).simpleString() for side in (stored, record))
-        if old != new and record["layout"] != _SNAPSHOT:
-            raise ValueError(f"{name} is stored with another schema than {new}")
-        return present
-
-    def _declare(
-        self, name: str, schema: StructType, layout: str, partition: str | None = None
-    ) -> None:
-        record = schema.toNullable().jsonValue()
-        record |= {"layout": layout, "partition": partition, "owner": self.owner}
-        if self._check(name, record) != record:
-            self._record_file(name).write_text(json.dumps(record))
+            return Table(fields, layout, partition, self.owner)
+        table = self._owned(name)
+        if (table.layout, table.partition) != (layout, partition):
+            by = f" by {table.partition}" if table.partition else ""
+            raise ValueError(f"{name} is stored in another layout: a {table.layout}{by}")
+        stored = StructType.fromJson(table.schema)
+        if layout != SNAPSHOT and stored.simpleString() != schema.simpleString():
+            raise ValueError(f"{name} is stored with another schema than {schema.simpleString()}")
+        return replace(table, schema=fields)
+
+    def _write(
+        self, name: str, rows: DataFrame, partition: str, observed: str | None = None
+    ) -> Writes:
+        """Write rows to a new folder of a table, and return the parts that it has rows for."""
+        rows, write, observation = _gathered(rows, partition), _new_write(), Observation()
+        if observed:
+            # After the last shuffle, a task that is run again is still counted once.
+            rows = rows.observe(observation, F.expr(f"{observed} AS value"))
+        rows.write.parquet(self.path(f"{name}/{write}"), partitionBy=partition)
+        parts = self._partition_values(f"{name}/{write}")
+        if observed:
+            self.set_note(f"observed/{name}", observation.get["value"] if parts else "")
+        return {part: [write] for part in parts}
+
+
+def _new_write() -> str:
+    return f"{_WRITE}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"

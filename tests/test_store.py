@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
+from functools import partial
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
+from mortgage_risk import plans
+from mortgage_risk.functions.sql import is_in
+from mortgage_risk.plans.parallel import together
 from mortgage_risk.sources.files import Location
 from mortgage_risk.sources.journal import Journal
+from mortgage_risk.sources.log import ConcurrentWriteError, Log
 from mortgage_risk.sources.scratch import iterate, materialize, shared_folder
-from tests.compare import assert_rows
+from mortgage_risk.sources.store import Store
+from tests.compare import assert_rows, plan_of
 from tests.tables import frame
 
 LAYOUT = "pool_cut_off_date DATE, key STRING, amount INT"
@@ -49,10 +58,78 @@ def test_a_failed_write_leaves_the_month_as_it_was(spark, history):
     assert history.read("t").count() == 3
 
 
-def test_upsert_updates_inserts_and_withdraws(spark, history):
-    keys = frame(spark, "key STRING", [("b",), ("c",)])
-    assert history.upsert("t", frame(spark, LAYOUT, [(JULY, "c", 5)]), keys) == [JUNE, JULY]
-    assert_rows(history.read("t"), [(MAY, "a", 1), (JUNE, "a", 2), (JULY, "c", 5)])
+def amend(store, rows: list[tuple], *keys: str):
+    old = store.read("t").where(is_in("key", keys))
+    return store.amend("t", old, frame(store.spark, LAYOUT, rows), ["key"])
+
+
+def test_an_amendment_updates_inserts_and_withdraws_and_touches_no_file(history):
+    files = set(history.read("t").inputFiles())
+    changed = amend(history, [(MAY, "a", 1), (JUNE, "a", None), (JULY, "c", 5)], "a", "b", "c")
+    assert_rows(changed, [(JUNE, "a", None, False), (JUNE, "b", 3, True), (JULY, "c", 5, False)])
+    assert_rows(history.read("t"), [(MAY, "a", 1), (JUNE, "a", None), (JULY, "c", 5)])
+    assert files < set(history.read("t").inputFiles())
+    assert "Join" not in plan_of(history.read("t", [MAY]))
+
+    amend(history, [(JUNE, "b", 4)], "b", "c")
+    assert_rows(history.read("t", [JUNE, JULY]), [(JUNE, "a", None), (JUNE, "b", 4)])
+    edition = history.edition
+    assert amend(history, [(JUNE, "b", 4)], "b").isEmpty() and history.edition == edition
+
+
+def test_a_part_that_is_amended_often_is_written_anew(history, monkeypatch):
+    monkeypatch.setattr("mortgage_risk.sources.store.MAX_WRITES", 2)
+    for amount, files in ((7, 2), (8, 1)):
+        amend(history, [(JUNE, "b", amount)], "b")
+        assert_rows(history.read("t", [JUNE]), [(JUNE, "a", 2), (JUNE, "b", amount)])
+        assert len(history.read("t", [JUNE]).inputFiles()) == files
+
+
+def test_a_snapshot_survives_a_failed_write_and_every_edition_stays_readable(spark, store):
+    store.replace("u", spark.range(2))
+    reading = store.read("u")
+    with pytest.raises(Exception, match="lost"):
+        store.replace("u", spark.range(9).selectExpr("IF(id < 8, id, raise_error('lost')) AS id"))
+    assert store.read("u").count() == 2
+    store.replace("u", spark.range(5))
+    assert (reading.count(), store.read("u").count()) == (2, 5)
+
+    assert plans.stored_table(spark, store.root, "u", edition=1).count() == 2
+    editions = plans.store_editions(spark, store.root).drop("published_at")
+    assert_rows(editions, [(1, "tester", ["u"]), (2, "tester", ["u"])])
+    assert_rows(plans.superseded_folders(spark, store.root, 2), zip(store.as_of(1).folders("u")))
+    assert store.superseded(1) == []
+    with pytest.raises(ValueError, match="no edition 3"):
+        store.as_of(3)
+
+
+def test_of_two_writers_of_a_table_the_second_is_refused_whole(spark, history):
+    other = Store(spark, history.root)
+    with pytest.raises(ConcurrentWriteError, match="table/t"), history.transaction() as draft:
+        draft.write_history("t", frame(spark, LAYOUT, [(MAY, "second", 0)]))
+        draft.replace("u", spark.range(1))
+        other.write_history("t", frame(spark, LAYOUT, [(MAY, "first", 0)]))
+    assert_rows(history.read("t", [MAY]), [(MAY, "first", 0)])
+    assert history.tables() == ["t"]
+
+    with history.transaction() as draft:
+        draft.replace("u", spark.range(1))
+        other.replace("v", spark.range(1))
+    assert history.tables() == ["t", "u", "v"]
+
+
+def test_exactly_one_of_many_writers_gets_each_log_entry(spark, tmp_path):
+    def claims(number: int, writer: int) -> bool:
+        with suppress(ConcurrentWriteError):
+            Log(spark, str(tmp_path)).create(number, {"writer": writer})
+            return True
+        return False
+
+    for number in range(1, 12):
+        won = together(spark, *(partial(claims, number, writer) for writer in range(6)))
+        log = Log(spark, str(tmp_path))
+        assert (sum(won), log.last(), log.read(number)) == (1, number, {"writer": won.index(True)})
+    assert len(list(tmp_path.iterdir())) == 11
 
 
 def test_rows_carry_their_load_time_and_author(history):
@@ -60,8 +137,14 @@ def test_rows_carry_their_load_time_and_author(history):
     assert_rows(stamps, [(history.loaded_at.replace(tzinfo=None), "tester")])
 
 
-def test_a_history_is_plain_parquet(spark, history):
-    assert spark.read.parquet(history.path("t")).where(f"pool_cut_off_date = '{MAY}'").count() == 1
+def test_the_folders_of_a_history_are_plain_parquet(spark, history):
+    assert spark.read.parquet(*history.folders("t", [MAY])).count() == 1
+    amend(history, [(JUNE, "b", 4)], "b")
+    with pytest.raises(ValueError, match="amended"):
+        history.folders("t")
+    folders = [row.folder for row in plans.table_folders(spark, history.root, "t").collect()]
+    amounts = [sorted(pq.read_table(folder)["amount"].to_pylist()) for folder in folders]
+    assert amounts == [[1], [2, 4]]
 
 
 def test_a_history_refuses_another_layout(spark, history):
@@ -75,45 +158,73 @@ def test_a_history_cannot_be_replaced_by_a_snapshot_or_filed_by_another_column(s
         lambda: history.replace("t", rows),
         lambda: history.replace("t", rows, "pool_cut_off_date"),
         lambda: history.write_history("t", rows, period="key"),
-        lambda: history.append("t", rows),
+        lambda: history.append("t", rows, "key"),
     ):
         with pytest.raises(ValueError, match="another layout: a history by pool_cut_off_date"):
             write()
     assert history.read("t").count() == 3
 
 
-def test_a_run_that_dies_while_publishing_is_completed_and_loses_nothing(spark, store, monkeypatch):
-    journal, move = Journal(store, "job"), Location.move_to
-
-    def run(months, rows):
-        def write(draft):
-            draft.write_history("t", frame(spark, LAYOUT, rows))
-            draft.replace("u", frame(spark, LAYOUT, rows))
-
-        journal.run(months, {"write": write})
-
-    def move_and_die(location, path):
-        move(location, path)
-        raise OSError("stopped")
-
-    run([MAY, JUNE, JULY], [(MAY, "a", 1), (JUNE, "a", 2), (JULY, "a", 3)])
-    with monkeypatch.context() as patch:
-        patch.setattr(Location, "move_to", move_and_die)
-        # Three folders are moved aside and two are moved in.
-        for _ in range(5):
-            with pytest.raises(OSError, match="stopped"):
-                run([JUNE, JULY], [(JULY, "a", 9)])
-            assert list(journal.editions()) == [MAY]
-    run([JUNE, JULY], [(JULY, "a", 9)])
-    assert list(journal.editions()) == [MAY, JUNE, JULY]
-    assert_rows(store.read("t"), [(MAY, "a", 1), (JULY, "a", 9)])
-    assert_rows(store.read("u"), [(JULY, "a", 9)])
-    [superseded] = Path(store.root).glob("_job/superseded/*/t")
-    assert_rows(spark.read.parquet(str(superseded)).select("amount"), [(2,), (3,)])
+def run(store, months, rows, stop_after=None, meanwhile=lambda: None):
+    def snapshot(draft):
+        meanwhile()
+        draft.replace("u", draft.read("t", months))
+
+    def history(draft):
+        draft.write_history("t", frame(store.spark, LAYOUT, rows), months)
+
+    Journal(store, "job").run(months, {"history": history, "snapshot": snapshot}, stop_after)
+
+
+@pytest.mark.parametrize("written", [False, True], ids=["before", "after"])
+@pytest.mark.parametrize("entry", range(4), ids=["start", "history", "snapshot", "publication"])
+def test_a_run_that_dies_anywhere_shows_all_or_nothing_and_is_completed(
+    spark, store, monkeypatch, entry, written
+):
+    old, new = [(MAY, "a", 1), (JUNE, "a", 2)], [(JULY, "a", 9)]
+    run(store, [MAY, JUNE], old)
+    create, entries = Location.create_text, count()
+
+    def create_or_die(location, text):
+        dies = next(entries) == entry
+        if written or not dies:
+            create(location, text)
+        if dies:
+            raise OSError("stopped")
+
+    def assert_shows(published: bool):
+        reader = Store(spark, store.root)
+        assert_rows(reader.read("t"), [old[0], *new] if published else old)
+        assert_rows(reader.read("u"), new if published else old)
+        assert list(Journal(reader, "job").editions()) == [MAY, JUNE, JULY][: 2 + published]
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Location, "create_text", create_or_die)
+        run(store, [JUNE, JULY], new)
+    assert_shows(published=written and entry == 3)
+    run(store, [JUNE, JULY], new)
+    assert_shows(published=True)
+    assert_rows(store.as_of(1).read("t"), old)
     with pytest.raises(PermissionError, match="belongs to the job"):
         store.write_history("t", frame(spark, LAYOUT, [(MAY, "a", 0)]))
 
 
+def test_of_two_runs_at_once_only_one_publishes(spark, store):
+    second = partial(run, Store(spark, store.root), [MAY, JUNE], [(JUNE, "second", 2)])
+    with pytest.raises(ConcurrentWriteError, match="another run"):
+        run(store, [MAY], [(MAY, "first", 1)], meanwhile=partial(second, stop_after="history"))
+    assert store.tables() == []
+    second()
+    assert_rows(store.read("t"), [(JUNE, "second", 2)])
+
+
+def test_a_stopped_run_starts_afresh_if_its_tables_have_changed(spark, store):
+    run(store, [JUNE], [(JUNE, "stale", 1)], stop_after="history")
+    store.write_history("t", frame(spark, LAYOUT, [(MAY, "a", 1)]))
+    run(store, [JUNE], [(JUNE, "fresh", 2)])
+    assert_rows(store.read("t"), [(MAY, "a", 1), (JUNE, "fresh", 2)])
+
+
 def test_a_folder_that_is_not_the_stores_own_is_left_alone(spark, store):
     foreign = Path(store.path("notes")) / "keep.txt"
     foreign.parent.mkdir(parents=True)
