@@ -56,6 +56,16 @@ def month_ends(first: date, last: date) -> list[date]:
     return [month_end(first, ahead) for ahead in range(count)]
 
 
+def report_dates(months: Months) -> Months:
+    """The month-ends after the calculated ``months``, at which they are reported."""
+    return None if months is None else [month_end(month, 1) for month in months]
+
+
+def with_months_before(months: Months) -> Months:
+    """The months that a comparison of each with the month before has to read."""
+    return None if months is None else {month_end(m, back) for m in months for back in (-1, 0)}
+
+
 def in_months(months: Months, column: str = MONTH) -> str:
     """A condition for some month-ends, or for all when there is no list."""
     return "TRUE" if months is None else is_in(column, sorted(months))

@@ -60,6 +60,7 @@ _FILE_NAMES = {
 }
 _ANY_FILE_NAME = _FileName(*(f"IF({_SIX_DIGITS}, {a}, {b})" for a, b in zip(*_FILE_NAMES.values())))
 
+FILE_PORTFOLIO = _ANY_FILE_NAME.portfolio
 # The month of a raw row; null when its file name is unreadable.
 FILE_MONTH = f"IF({_ANY_FILE_NAME.readable}, {_ANY_FILE_NAME.month}, NULL)"
 

@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from mortgage_risk.functions.months import Months, in_months
+from mortgage_risk.functions.months import DEADLINE_DAYS, Months, in_months, is_late
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators import arrears, ecb, esma, exposures, registers
 from mortgage_risk.operators.relational import union_all
 from mortgage_risk.portfolios import Portfolios
 from mortgage_risk.sources.inputs import Inputs
+from mortgage_risk.sources.landing import RAW_TAPES
 from mortgage_risk.sources.scratch import materialize
 from mortgage_risk.sources.store import months_in
 
@@ -20,13 +21,13 @@ def esma_deliveries(
     inputs: Inputs, portfolio: str | None, months: Months = None
 ) -> list[DataFrame]:
     """The filed loan rows and the filed collateral rows of one portfolio, or of all."""
-    tables = ("esma_loans", "esma_collateral")
-    return [esma.filed_rows(inputs.table(name), portfolio, months) for name in tables]
+    tables = (inputs.table(name, months, portfolio) for name in ("esma_loans", "esma_collateral"))
+    return [esma.filed_rows(raw, portfolio, months) for raw in tables]
 
 
 def tape_a(inputs: Inputs, months: Months = None) -> DataFrame:
     """Portfolio A's canonical tape."""
-    return ecb.typed_tape(inputs.table("ecb_tape"), months)
+    return ecb.typed_tape(inputs.table("ecb_tape", months), months)
 
 
 def paired_b(inputs: Inputs, months: Months = None) -> DataFrame:
@@ -44,6 +45,9 @@ TAPES = {"A": tape_a, "B": tape_b}
 
 def delivered_months(inputs: Inputs, among: Months = None) -> list[date]:
     """The month-ends, of all or of some, for which either portfolio's tape has been delivered."""
+    tapes = ("ecb_tape", "esma_loans")
+    if inputs.landing and inputs.overrides.keys().isdisjoint(tapes):
+        return [month for month in inputs.landing.months(*tapes) if among is None or month in among]
     cut_offs = inputs.table("ecb_tape").where(ecb.mentions_cut_off(among)).select(MONTH).distinct()
     files = inputs.table("esma_loans").select("etl_source_file").distinct()
     filed = esma.dated_rows(files, months=among).select(MONTH)
@@ -51,6 +55,16 @@ def delivered_months(inputs: Inputs, among: Months = None) -> list[date]:
     return months_in(months.where(f"{MONTH} = last_day({MONTH}) AND {in_months(among)}"))
 
 
+def on_time(inputs: Inputs, deadline_days: int = DEADLINE_DAYS) -> Inputs:
+    """The inputs without the tape rows that missed their month's deadline."""
+
+    def punctual(tape: str) -> DataFrame:
+        month = ecb.CUT_OFF if tape == "ecb_tape" else esma.FILE_MONTH
+        return inputs.table(tape).where(f"NOT {is_late('etl_updated', month, deadline_days)}")
+
+    return inputs.with_tables(**{tape: punctual(tape) for tape in RAW_TAPES})
+
+
 def arrears_tape(
     inputs: Inputs, portfolios: Portfolios, *more: str, months: Months = None
 ) -> DataFrame:

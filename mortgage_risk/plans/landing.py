@@ -1,13 +1,76 @@
-"""Reading delivered text files into the input tables that the loads start from."""
+"""Taking delivered files and tape rows into the input tables that the loads start from."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from mortgage_risk.operators import extracts
-from mortgage_risk.operators.relational import conform, join_lookup, project, summarise
+from mortgage_risk.functions.months import DEADLINE_DAYS
+from mortgage_risk.operators import arrivals, extracts
+from mortgage_risk.operators.relational import (
+    conform,
+    join_lookup,
+    project,
+    summarise,
+    top_row,
+    union_all,
+)
+from mortgage_risk.plans.parallel import together
+from mortgage_risk.sources.files import Location
+from mortgage_risk.sources.landing import DELIVERY, MANIFEST, RAW_TAPES, landed
 from mortgage_risk.sources.schemas import SCHEMAS
 from mortgage_risk.sources.scratch import materialize
+from mortgage_risk.sources.store import Store, values_in
+
+
+def land_batch(landing: Store, batch: Mapping[str, DataFrame]) -> None:
+    """Add a batch of raw rows, by the name of their tape, to the deliveries that have landed.
+
+    Rows are stored unchanged under their portfolio and month, however late they come, and those
+    without a readable month apart. A record number lands once, so batches may overlap, repeat and
+    come in any order. Of what has landed, only the record numbers of the batch's own deliveries
+    are read. The rows and the manifest that counts them are published together.
+    """
+    if unknown := set(batch).difference(RAW_TAPES):
+        raise ValueError(f"{', '.join(sorted(unknown))}: the tapes are {', '.join(RAW_TAPES)}")
+
+    def land(draft: Store, tape: str) -> DataFrame:
+        raw = conform(batch.get(tape, draft.spark.range(0)), SCHEMAS[tape], fill=tape not in batch)
+        filed = arrivals.with_delivery(raw, tape)
+        new = top_row(filed, ["etl_row"], "etl_updated")
+        if draft.parts(landed(tape)):
+            held = draft.read(landed(tape), values_in(filed, DELIVERY))
+            new = new.join(held, "etl_row", "left_anti")
+        added = draft.append(landed(tape), new.select(*raw.columns, DELIVERY), DELIVERY)
+        return arrivals.manifest(arrivals.with_delivery(added, tape), tape, DEADLINE_DAYS)
+
+    with landing.transaction() as draft:
+        counts = together(draft.spark, *(partial(land, draft, tape) for tape in RAW_TAPES))
+        earlier = [draft.read(MANIFEST)] if draft.has(MANIFEST) else []
+        draft.replace(MANIFEST, arrivals.combined(union_all([*counts, *earlier])))
+
+
+def tape_delivery_landing(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+) -> DataFrame:
+    """Land a folder's raw tapes by portfolio and month, and return the manifest of all deliveries.
+
+    The folder is one batch and need not hold all three tapes. Land them beside the other input
+    tables, and the jobs given that folder open only the deliveries of their own months.
+    """
+    landing = Store(spark, landing_dir)
+    paths = {tape: f"{data_dir}/{tape}.parquet" for tape in RAW_TAPES}
+    batch = {
+        tape: spark.read.schema(SCHEMAS[tape]).parquet(path)
+        for tape, path in paths.items()
+        if Location(spark, path).exists()
+    }
+    if not batch:
+        raise FileNotFoundError(f"{data_dir} holds no tape")
+    land_batch(landing, batch)
+    return landing.read(MANIFEST).drop(DELIVERY)
 
 
 def read_source_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,23 +10,31 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mortgage_risk.functions.months import Months
 from mortgage_risk.sources import snapshots
+from mortgage_risk.sources.landing import MANIFEST, RAW_TAPES, Landing
 from mortgage_risk.sources.parameters import ModelParameters
 from mortgage_risk.sources.schemas import SCHEMAS
+from mortgage_risk.sources.store import Store
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads ``<data_dir>/<table>.parquet``, a file or a folder, against its declared schema."""
+    """Reads ``<data_dir>/<table>.parquet``, a file or a folder, against its declared schema.
+
+    If tapes have been landed in the folder, those are read in place of the three raw tables.
+    """
 
     spark: SparkSession
     data_dir: str
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
-    def table(self, name: str) -> DataFrame:
-        """One input table."""
+    def table(self, name: str, months: Months = None, portfolio: str | None = None) -> DataFrame:
+        """One input table. Of a landed tape, the deliveries that are not wanted stay unopened."""
         if name in self.overrides:
             return self.overrides[name]
+        if name in RAW_TAPES and self.landing:
+            return self.landing.rows(name, months, portfolio)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
     def with_tables(self, **tables: DataFrame) -> Inputs:
@@ -54,6 +62,12 @@ class Inputs:
         entries = self.table("model_parameters").where(F.col("parameter_set") == name)
         return entries.groupBy("key1").agg(F.max_by("text_value", "key2").alias("text_value"))
 
+    @cached_property
+    def landing(self) -> Landing | None:
+        """The landed tapes, if any. What lands later does not reach a job that has begun."""
+        store = Store(self.spark, self.data_dir).as_of()
+        return Landing(store) if store.has(MANIFEST) else None
+
     @cached_property
     def parameters(self) -> ModelParameters:
         """The model's coefficients, grids and code lists."""
