@@ -23,6 +23,7 @@ from mortgage_risk.operators.relational import (
     union_all,
 )
 
+_SECTION = ("loannumber", "source_table")
 _PURCHASE_KEY = ("loan_identifier", "borrower_identifier", MONTH)
 _PURCHASE_FIGURES = (
     "original_balance",
@@ -186,8 +187,8 @@ def monthly_sample(tape: DataFrame, size: int, seed: int) -> DataFrame:
     return drawn.select(MONTH, "sample_no", "population", *tape.drop(MONTH).columns)
 
 
-def dossier_sections(requests: DataFrame, loads: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Per requested loan and table, its records as a JSON array, empty if there are none.
+def dossier_records(requests: DataFrame, loads: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per requested loan and table, each distinct ``record`` as JSON, and one that is null.
 
     ``loads`` gives each table's rows and the name of its loan-number column.
     """
@@ -204,17 +205,61 @@ def dossier_sections(requests: DataFrame, loads: Mapping[str, tuple[DataFrame, s
 
     blanks = loans.selectExpr("requested", f"explode(array({literals(loads)})) AS source_table")
     found = union_all([blanks, *(records(table, *load) for table, load in loads.items())])
+    return found.distinct().withColumnRenamed("requested", "loannumber")
+
+
+def dossier_sections(records: DataFrame) -> DataFrame:
+    """Per loan and table, its records as one JSON array, which has to fit in a row."""
     return summarise(
-        found.distinct(),
-        ("requested AS loannumber", "source_table"),
+        records,
+        _SECTION,
         record_count="count(record)",
         records_json="concat('[', array_join(sort_array(collect_list(record)), ','), ']')",
     )
 
 
-def dossier_documents(sections: DataFrame) -> DataFrame:
-    """One JSON document per loan, holding its number and a list for each source table."""
-    members = """sort_array(collect_list(concat('"', source_table, '":', records_json)))"""
-    opening = r"regexp_replace(to_json(struct(loannumber)), r'\}\z', ',')"
-    document = f"concat({opening}, array_join({members}, ','), '}}')"
-    return summarise(sections, ["loannumber"], document=document).select("document")
+def dossier_fragments(records: DataFrame, line_bytes: int) -> DataFrame:
+    """The ``text`` around every record that, in order of table and ``place``, makes a document.
+
+    A loan's JSON document holds its number and a list for each source table. It ``is_large`` if
+    its records take more than ``line_bytes``.
+    """
+    placed = derive(records, place="coalesce(sha2(record, 256), '')")
+    sections = summarise(
+        placed,
+        _SECTION,
+        size="sum(coalesce(octet_length(record), 0))",
+        first_place="min(nullif(place, ''))",
+        last_place="max(place)",
+    )
+    of_loan = "OVER (PARTITION BY loannumber)"
+    bounds = derive(
+        sections,
+        opens=f"source_table = min(source_table) {of_loan}",
+        closes=f"source_table = max(source_table) {of_loan}",
+        is_large=f"sum(size) {of_loan} > {line_bytes}",
+    )
+    number = r"regexp_replace(to_json(struct(loannumber)), r'\}\z', '')"
+    heading = f"""concat(IF(opens, {number}, ''), ',"', source_table, '":[')"""
+    body = f"coalesce(concat(IF(place = first_place, '', ','), record), {heading})"
+    ending = "IF(place = last_place, IF(closes, ']}', ']'), '')"
+    return project(
+        join_lookup(placed, bounds, _SECTION, "inner"),
+        *_SECTION,
+        "place",
+        "is_large",
+        text=f"concat({body}, {ending})",
+    )
+
+
+def small_dossiers(fragments: DataFrame) -> DataFrame:
+    """The documents that fit on a line, one to a row."""
+    in_order = "sort_array(collect_list(struct(source_table, place, text))).text"
+    small = fragments.where("NOT is_large")
+    return summarise(small, ["loannumber"], text=f"array_join({in_order}, '')").select("text")
+
+
+def large_dossiers(fragments: DataFrame) -> DataFrame:
+    """The other documents, a record to a row, sorted over as many tasks as they need."""
+    large = fragments.where("is_large").orderBy(*_SECTION, "place")
+    return large.select("loannumber", "text")

@@ -17,6 +17,7 @@ from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
 from mortgage_risk.sources.store import Store
 
+DOSSIER_DAY = date(2026, 7, 31)
 # The tables that a dossier draws on, with their loan-number column.
 DOSSIER_TABLES = {
     "bo_loans": "nr_lnng",
@@ -95,15 +96,34 @@ def audit_loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.requested_histories(tape, arrears_list(tape, [B]), _requests(inputs))
 
 
-def loan_dossier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date = date(2026, 7, 31)
+def export_loan_dossiers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    day: date = DOSSIER_DAY,
+    line_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """Export what the source systems held on each requested loan as one JSON document."""
-    inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
+    """Export what the source systems held on each requested loan, and return it record by record.
+
+    A loan's JSON document is a line of ``loan_dossier``. If it is longer than ``line_bytes``, it is
+    a folder of ``large_loan_dossier`` instead, whose files make the document in order of name.
+    Those are written by many tasks, so no loan has to fit in the memory of one.
+    """
+    inputs = Inputs(spark, data_dir)
     loads = {name: (inputs.load_of_day(name, day), key) for name, key in DOSSIER_TABLES.items()}
-    sections = materialize(audit.dossier_sections(materialize(_requests(inputs)), loads))
-    store.export_json("loan_dossier", audit.dossier_documents(sections))
-    return sections
+    records = materialize(audit.dossier_records(materialize(_requests(inputs)), loads))
+    fragments = materialize(audit.dossier_fragments(records, line_bytes))
+    with Store(spark, output_dir).transaction() as draft:
+        draft.export_text("loan_dossier", audit.small_dossiers(fragments))
+        draft.export_text("large_loan_dossier", audit.large_dossiers(fragments), "loannumber")
+    return records
+
+
+def loan_dossier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date = DOSSIER_DAY
+) -> DataFrame:
+    """Export a JSON document per requested loan, and return its records as an array per table."""
+    return audit.dossier_sections(export_loan_dossiers(spark, data_dir, output_dir, day))
 
 
 def tape_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0) -> DataFrame:

@@ -14,18 +14,19 @@ from mortgage_risk.functions.months import Months
 from mortgage_risk.functions.sql import is_in, literal
 from mortgage_risk.keys import MONTH, TRANCHE_MONTH
 from mortgage_risk.operators import arrears, ecb, esma, extracts, macro, registers
-from mortgage_risk.operators.relational import conform, join_lookup, project, top_row, union_all
+from mortgage_risk.operators.relational import conform, derive, not_in, project, top_row, union_all
 from mortgage_risk.plans.book import Book
 from mortgage_risk.plans.deliveries import esma_deliveries, tape_a, tape_b
 from mortgage_risk.plans.parallel import together
 from mortgage_risk.portfolios import B
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
-from mortgage_risk.sources.store import Store
+from mortgage_risk.sources.store import BUCKET, Store, values_in
 
 # The stored canonical tape of each portfolio.
 TAPE_TABLES = {"A": "ecb_tape_load", "B": "esma_tape_load"}
 _REJECTS = "ecb_tape_rejects"
+REGISTER_BUCKETS = 32
 
 
 def store_macro(inputs: Inputs, store: Store, vintages: Months = None) -> None:
@@ -39,21 +40,26 @@ def store_macro(inputs: Inputs, store: Store, vintages: Months = None) -> None:
     )
 
 
-def store_tape_a(
-    inputs: Inputs, store: Store, months: Months = None, continued: Store | None = None
-) -> None:
-    """Store portfolio A's canonical tape, and beside it the rows that had to be rejected.
+def store_rejects(arrived: DataFrame, store: Store) -> None:
+    """Set aside the raw ECB rows that cannot be keyed, unless they have been already.
 
-    A rejected row may have no readable month, so those are filed by when they arrived. Earlier
-    arrivals are skipped if the store, or the one that it is a draft for, has them already.
+    Such a row may have no readable month, so they are filed by when they arrived.
     """
-    arrived = inputs.table("ecb_tape")
-    if months and (continued or store).has(_REJECTS):
+    rejected = ecb.rejected_rows(arrived)
+    if store.has(_REJECTS):
+        rejected = not_in(rejected, store.read(_REJECTS), "etl_row")
+    store.append(_REJECTS, rejected, "arrival_month")
+
+
+def store_tape_a(inputs: Inputs, store: Store, months: Months = None) -> None:
+    """Store portfolio A's canonical tape, and beside it the rows that had to be rejected."""
+    arrived = inputs.table("ecb_tape", months and [*months, None])
+    if months and store.has(_REJECTS):
         arrived = arrived.where(f"etl_updated >= {literal(min(months).replace(day=1))}")
     together(
         inputs.spark,
         lambda: store.write_history(TAPE_TABLES["A"], tape_a(inputs, months), months),
-        lambda: store.write_history(_REJECTS, ecb.rejected_rows(arrived), period="arrival_month"),
+        partial(store_rejects, arrived, store),
     )
 
 
@@ -70,20 +76,27 @@ def store_tape_b(inputs: Inputs, store: Store, months: Months = None) -> None:
     store.write_history(name, full_tape_b(tape_b(inputs, months), history), months)
 
 
-def merge_forbearance_changes(changes: DataFrame, store: Store) -> None:
-    """Merge a batch of changes into the stored register.
+def merge_forbearance_changes(
+    changes: DataFrame, store: Store, buckets: int = REGISTER_BUCKETS
+) -> None:
+    """Merge a batch of changes into the stored register. Applying it again changes nothing.
 
-    A late change may belong between two earlier ones, so changes are kept in a log and the records
-    that a batch touches are rebuilt from it. Applying a batch again, also after a stop halfway,
-    gives the same register.
+    A late change may belong between two earlier ones, so changes are kept in a log. Log and
+    register are filed in the same ``buckets`` by the hash of their key, as many as the first batch
+    asked for. A batch reads and rebuilds only the buckets that it has new changes for.
     """
     log = "forbearance_change_log"
-    batch = registers.keyed_changes(changes)
-    unseen = batch.join(store.read(log), "change_id", "left_anti") if store.has(log) else batch
-    store.append(log, unseen)
-    touched = batch.select(*registers.FORBEARANCE_KEY).distinct()
-    history = join_lookup(store.read(log), touched, registers.FORBEARANCE_KEY, "left_semi")
-    store.upsert("forbearance_register", registers.forbearance_register(history), touched)
+    with store.transaction() as draft:
+        buckets = draft.note(log) or buckets
+        draft.set_note(log, buckets)
+        filing = {BUCKET: f"pmod(xxhash64({', '.join(registers.FORBEARANCE_KEY)}), {buckets})"}
+        batch = derive(registers.keyed_changes(changes), **filing)
+        if draft.has(log):
+            logged = draft.read(log, values_in(batch, BUCKET))
+            batch = batch.join(logged, "change_id", "left_anti")
+        changed = values_in(draft.append(log, batch, BUCKET), BUCKET)
+        records = derive(registers.forbearance_register(draft.read(log, changed)), **filing)
+        draft.write_history("forbearance_register", records, period=BUCKET)
 
 
 def macro_input_load(
@@ -151,11 +164,14 @@ def insurance_register_load(
 
 
 def forbearance_register_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    buckets: int = REGISTER_BUCKETS,
 ) -> DataFrame:
     """Merge the delivered entries and edits into the stored forbearance register."""
     store = Store(spark, output_dir)
-    merge_forbearance_changes(Inputs(spark, data_dir).table("forbearance_changes"), store)
+    merge_forbearance_changes(Inputs(spark, data_dir).table("forbearance_changes"), store, buckets)
     return store.read("forbearance_register")
 
 
@@ -208,5 +224,5 @@ def source_file_catalog(
     files = materialize(extracts.files(lines))
     targets = project(inputs.parameter_list("file_table"), base_name="key1", target="text_value")
     catalog = extracts.catalog(lines, files, targets)
-    store.export_json("source_file_catalog", project(catalog, document="to_json(struct(*))"))
-    return spark.read.schema(extracts.CATALOG).json(store.path("source_file_catalog"))
+    store.export_text("source_file_catalog", project(catalog, document="to_json(struct(*))"))
+    return spark.read.schema(extracts.CATALOG).json(store.folders("source_file_catalog"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+import shutil
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -17,6 +18,7 @@ from mortgage_risk.plans.audits import DOSSIER_TABLES
 from mortgage_risk.plans.loads import merge_forbearance_changes
 from mortgage_risk.plans.policy import MONTHLY_CONTROLS
 from mortgage_risk.sources.inputs import Inputs
+from mortgage_risk.sources.store import Store
 from tests.awkward_book import LOADS, MONTHS
 from tests.compare import assert_rows, assert_tables, defined
 from tests.tables import arrow_table, frame
@@ -28,7 +30,7 @@ def as_lines(files: dict[str, list[bytes]]) -> dict[str, list]:
 
 
 def exported(store, name: str) -> list[dict]:
-    texts = (part.read_text() for part in Path(store.path(name)).glob("part-*"))
+    texts = (part.read_text() for part in Path(*store.folders(name)).glob("part-*"))
     return [json.loads(line, parse_float=Decimal) for text in texts for line in text.splitlines()]
 
 
@@ -65,6 +67,31 @@ def test_forbearance_batches_may_come_in_any_order_and_twice(
     assert_tables(register, defined("forbearance_register_merge", awkward_dir))
 
 
+def test_a_change_to_one_record_reads_and_writes_one_bucket(
+    spark, awkward_tables, inputs_from, store, tmp_path
+):
+    changes = awkward_tables["forbearance_changes"]
+    merge_forbearance_changes(frame(spark, "forbearance_changes", changes), store, buckets=8)
+    edited = next(row for row in changes if row["loan_identifier"] and row["pool_cut_off_date"])
+    edit = {**edited, "change_id": 10**6, "changed_at": datetime(2030, 1, 1), "reason": "edited"}
+    batch = frame(spark, "forbearance_changes", [edit])
+    [bucket] = batch.selectExpr("pmod(xxhash64(pool_cut_off_date, loan_identifier), 8)").first()
+
+    def other_buckets(_, names: list[str]) -> list[str]:
+        return [name for name in names if "key_bucket=" in name and name != f"key_bucket={bucket}"]
+
+    alone = Store(spark, shutil.copytree(store.root, tmp_path / "alone", ignore=other_buckets))
+    before = set(Path(alone.root).rglob("*.parquet"))
+    merge_forbearance_changes(batch, alone)
+    written = set(Path(alone.root).rglob("*.parquet")) - before
+    assert [file.parent.name for file in (*before, *written)] == [f"key_bucket={bucket}"] * 4
+
+    shutil.copytree(store.root, alone.root, dirs_exist_ok=True)
+    whole = inputs_from({"forbearance_changes": [*changes, edit]})
+    register = alone.read("forbearance_register").toArrow()
+    assert_tables(register, defined("forbearance_register_merge", whole))
+
+
 @pytest.fixture(scope="module")
 def extract_dir(inputs_from):
     # Made-up extracts, some damaged on purpose.
@@ -101,7 +128,7 @@ def test_two_thousand_oddly_named_files_take_no_more_jobs_than_a_few(spark, inpu
 
     # Adaptive execution may start a broadcast more or less.
     assert jobs_to_load(3) + 2 >= jobs_to_load(2000) > 0
-    loaded = pq.read_table(store.path("extracts"), columns=["cells"])["cells"].to_pylist()
+    loaded = pq.read_table(*store.folders("extracts"), columns=["cells"])["cells"].to_pylist()
     assert sorted(int(dict(cells)["n"]) for cells in loaded) == list(range(2000))
 
 
@@ -162,6 +189,27 @@ def test_a_dossier_round_trips_the_source_records(spark, awkward_tables, awkward
         assert record_count == len(expected)
 
 
+def test_a_loan_with_most_of_the_rows_is_exported_by_many_tasks(spark, inputs_from, store):
+    chance = random.Random(0)
+    properties = [
+        {"loannumber": loan, "etl_updated": LOADS[0], "buildtype": chance.randbytes(500).hex()}
+        for loan in (*[7] * 3000, 8, 8, 9)
+    ]
+    request = as_lines({"in/audit_request_20260731.csv": [b"loannumber", b"7", b"8", b"unknown"]})
+    data_dir = inputs_from({"mo_collateral": properties, **request})
+    plans.export_loan_dossiers(spark, data_dir, store.root, line_bytes=100_000)
+
+    files = sorted(Path(*store.folders("large_loan_dossier")).glob("loannumber=7/part-*"))
+    large = json.loads("".join(file.read_text() for file in files))
+    assert max(file.stat().st_size for file in files) < sum(f.stat().st_size for f in files) / 3
+    documents = {doc.pop("loannumber"): doc for doc in [large, *exported(store, "loan_dossier")]}
+    assert list(documents.pop("unknown").values()) == [[]] * 4 and set(documents) == {"7", "8"}
+    for loan, document in documents.items():
+        own = [row["buildtype"] for row in properties if row["loannumber"] == int(loan)]
+        assert sorted(row["buildtype"] for row in document.pop("mo_collateral")) == sorted(own)
+        assert document == {"bo_loans": [], "bo_tranches": [], "mo_applications": []}
+
+
 def test_controls_run_on_the_chosen_months_and_clear_solved_findings(
     spark, awkward_tables, awkward_dir, inputs_from, store
 ):
@@ -180,7 +228,7 @@ def test_controls_run_on_the_chosen_months_and_clear_solved_findings(
 
 def test_the_quarterly_report_stores_every_section(spark, awkward_dir, store):
     plans.quarterly_risk_report(spark, awkward_dir, store.root)
-    sections = [path.stem for path in Path(store.path("_schemas")).glob("*.json")]
+    sections = store.tables()
     assert len(sections) == 7
     for section in sections:
         expected = defined(section.removeprefix("report_"), awkward_dir)
