@@ -1,4 +1,4 @@
-"""Groups of borrowers that are linked through shared properties."""
+"""Borrowers that are linked through shared properties, or through tranches that changed hands."""
 
 from __future__ import annotations
 
@@ -33,6 +33,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def tied_holdings(holdings: DataFrame, tranches: DataFrame) -> DataFrame:
+    """The pairs of tranche and borrower that some tranches are tied to, directly or in chains.
+
+    The search spreads from those tranches alone, so the ``holdings`` are only scanned and filtered.
+    It takes two passes, and one more for each change of hands that leads to a further borrower.
+    """
+
+    def held(key: str, known: DataFrame) -> DataFrame:
+        return join_lookup(holdings, known.select(key).distinct(), [key], "left_semi").distinct()
+
+    def spread(known: DataFrame) -> DataFrame:
+        return held("borrower_identifier", materialize(held("loan_identifier", known)))
+
+    passes, size = iterate(tranches, spread), None
+    while (count := (tied := next(passes)).count()) != size:
+        size = count
+    return tied
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Turn edges (``high``, ``low``) into one edge from each node to its component's lowest.
 

@@ -68,6 +68,19 @@ def net_balance(portfolios: Portfolios) -> str:
     return f"current_balance - IF({setting(portfolios, 'gross_balance')}, undrawn, 0)"
 
 
+def why_not_live(portfolios: Portfolios) -> str:
+    """The reason for which ``live_tranches`` leaves a tape row out; null if it does not."""
+    by_status = setting(portfolios, "drops_redeemed")
+    return first_match(
+        [
+            ("current_balance IS NULL", "'the balance is unreadable'"),
+            ("current_balance = 0", "'nothing is outstanding'"),
+            (f"{by_status} AND account_status = 4", "'it is redeemed'"),
+            (f"{by_status} AND account_status IS NULL", "'the status is unreadable'"),
+        ]
+    )
+
+
 def live_tranches(tape: DataFrame, portfolios: Portfolios) -> DataFrame:
     """The tranches with something outstanding, and all that follows from their own row.
 

@@ -12,7 +12,7 @@ from mortgage_risk.functions.months import shift_month_end
 from mortgage_risk.functions.rating import DEFAULT_GRADE, grade_of
 from mortgage_risk.functions.sql import first_match, is_in, literal, literals
 from mortgage_risk.keys import BORROWER, MONTH, TRANCHE_MONTH
-from mortgage_risk.operators.relational import derive, join_lookup, summarise
+from mortgage_risk.operators.relational import derive, join_lookup, project, summarise, union_all
 from mortgage_risk.portfolios import Portfolios, per_portfolio
 
 MONTHS_PER_DAY = 0.0329
@@ -85,13 +85,20 @@ def with_regulatory_fields(finance: DataFrame, portfolios: Portfolios) -> DataFr
     )
 
 
-def default_dates(arrears: DataFrame) -> DataFrame:
-    """Per listed tranche, ``dxnpe``: the borrower's first default month up to the report date."""
-    first_defaults = summarise(arrears.where("bucket = 'default'"), BORROWER, dxnpe=f"min({MONTH})")
-    listed = join_lookup(
-        arrears, first_defaults, BORROWER, "inner", f"dxnpe <= {shift_month_end(MONTH, 1)}"
-    )
-    return listed.select(*TRANCHE_MONTH, "dxnpe")
+def first_defaults(arrears: DataFrame) -> DataFrame:
+    """Each borrower's first month in default, in the columns of the arrears list that say so."""
+    defaults = arrears.where("bucket = 'default'")
+    return summarise(defaults, (*BORROWER, "bucket"), **{MONTH: f"min({MONTH})"})
+
+
+def default_dates(arrears: DataFrame, *other_months: DataFrame) -> DataFrame:
+    """Per listed tranche, ``dxnpe``: the borrower's first default month up to the report date.
+
+    ``other_months`` are the lists before and after, or only their ``first_defaults``.
+    """
+    firsts = project(first_defaults(union_all([arrears, *other_months])), *BORROWER, dxnpe=MONTH)
+    known = f"dxnpe <= {shift_month_end(MONTH, 1)}"
+    return join_lookup(arrears, firsts, BORROWER, "inner", known).select(*TRANCHE_MONTH, "dxnpe")
 
 
 def with_default_dates(feed: DataFrame, dates: DataFrame) -> DataFrame:

@@ -68,6 +68,20 @@ PROVISION_DRIVERS = """
     collateral_index DOUBLE, model_grade INT, model_pd DOUBLE
 """
 
+# The kinds of transfer between stages; the first that fits counts.
+_TRANSFERS = {
+    "entered": "from_stage = 0",
+    "exited": "to_stage = 0",
+    "worsened": "to_stage > from_stage",
+    "improved": "to_stage < from_stage",
+    "stayed": "TRUE",
+}
+_ARREARS_GROUP = ("portfolio", MONTH, "bucket", "segment")
+_ARREARS_TOTALS = {
+    "borrowers": "count(DISTINCT borrower_identifier)",
+    "principal": "sum(current_balance)",
+    "arrears": "sum(own_arrears)",
+}
 _VOLUMES = {
     "exposure_k": f"{total('ead')} / 1000",
     "bridge_k": f"{total('ead', where='bridge')} / 1000",
@@ -141,21 +155,41 @@ def portfolio_returns(
     )
 
 
+def _with_current_risk(arrears: DataFrame, current_risk: DataFrame, how: str) -> DataFrame:
+    keys = [*TRANCHE, "borrower_identifier"]
+    return _with_total_segment(arrears.join(current_risk.select(*keys, "pd", "lgd"), keys, how))
+
+
 def arrears_stats(arrears: DataFrame, current_risk: DataFrame) -> DataFrame:
     """Per month, bucket and segment, what is in arrears, weighed by the tranches' current risk."""
-    keys = [*TRANCHE, "borrower_identifier"]
-    rated = arrears.join(current_risk.select(*keys, "pd", "lgd"), keys, "left")
     return summarise(
-        _with_total_segment(rated),
-        ("portfolio", MONTH, "bucket", "segment"),
-        borrowers="count(DISTINCT borrower_identifier)",
-        principal="sum(current_balance)",
-        arrears="sum(own_arrears)",
+        _with_current_risk(arrears, current_risk, "left"),
+        _ARREARS_GROUP,
+        **_ARREARS_TOTALS,
         avg_pd=weighted_average("pd", "current_balance"),
         avg_lgd=weighted_average("lgd", "current_balance"),
     )
 
 
+def arrears_totals(arrears: DataFrame) -> DataFrame:
+    """The counts and sums of ``arrears_stats``, which later months do not change."""
+    return summarise(_with_total_segment(arrears), _ARREARS_GROUP, **_ARREARS_TOTALS)
+
+
+def reweighed_arrears(totals: DataFrame, arrears: DataFrame, current_risk: DataFrame) -> DataFrame:
+    """``arrears_stats`` from stored totals. Only tranches still on the book are added up again."""
+    weights = summarise(
+        _with_current_risk(arrears, current_risk, "inner"),
+        _ARREARS_GROUP,
+        **{name: f"sum({name} * current_balance)" for name in ("pd", "lgd")},
+    )
+    return project(
+        totals.join(weights, list(_ARREARS_GROUP), "left"),
+        *totals.columns,
+        **{f"avg_{name}": f"try_divide({name}, principal)" for name in ("pd", "lgd")},
+    )
+
+
 def in_latest_month(exposures: DataFrame) -> str:
     """A condition for each portfolio's latest month, as literals that prune the scan."""
     latest = summarise(exposures, ["portfolio"], month=f"max({MONTH})").collect()
@@ -342,3 +376,25 @@ def quarterly_headline(
     for section in (provisions, leverage.drop("max_lti"), whole_book, defaults):
         page = page.join(section, keys, "left")
     return derive(page, default_borrowers="coalesce(default_borrowers, 0)")
+
+
+def monthly_headline(stages: DataFrame, leverage: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The first page of a month's reports: the provision, and what explains its change.
+
+    The opening provision and the changes of the five kinds of transfer add up to ``ecl_on``. They
+    are null for a portfolio that was not on the book the month before.
+    """
+    keys = [REPORT_DATE, "portfolio"]
+    kinds = first_match((rule, literal(kind)) for kind, rule in _TRANSFERS.items())
+    change = "closing_ecl - opening_ecl"
+    explained = summarise(
+        derive(transfers, kind=kinds),
+        keys,
+        **{kind: total("tranches", where=f"kind = '{kind}'") for kind in _TRANSFERS},
+        opening_ecl="sum(opening_ecl)",
+        **{f"{kind}_ecl": total(change, where=f"kind = '{kind}'") for kind in _TRANSFERS},
+    )
+    totals = stages.where("stage_group = 'total'").select(
+        *keys, "tranches", "ead", "ecl", "ecl_on", "coverage_pct"
+    )
+    return totals.join(leverage, keys).join(explained, keys, "left")

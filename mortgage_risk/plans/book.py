@@ -13,7 +13,6 @@ from mortgage_risk.functions.months import Months, in_months, month_end, month_e
 from mortgage_risk.functions.sql import is_in, literal
 from mortgage_risk.keys import MONTH, TRANCHE_MONTH
 from mortgage_risk.operators import arrears, ecl, energy, exposures, feeds, macro, risk, staging
-from mortgage_risk.operators.relational import union_all
 from mortgage_risk.plans.deliveries import TAPES, arrears_tape, delivered_months
 from mortgage_risk.plans.parallel import materialize_together
 from mortgage_risk.portfolios import PORTFOLIOS, Portfolios
@@ -50,10 +49,11 @@ PROVISION_INPUTS = (
 
 
 class Opening(NamedTuple):
-    """What some months need of those before them: the arrears lists, and the first risk rows."""
+    """What months need of those before: the last arrears list, first PDs and first defaults."""
 
     arrears: DataFrame
     first_rows: DataFrame
+    first_defaults: DataFrame
 
 
 @dataclass
@@ -112,10 +112,8 @@ class Book:
 
     def list_arrears(self, portfolios: Portfolios) -> DataFrame:
         """The arrears lists of some of the portfolios."""
-        theirs, carried = is_in("portfolio", (p.name for p in portfolios)), None
-        if self.opening:
-            previous = in_months([month_end(min(self.months), -1)])
-            carried = self.opening.arrears.where(f"{previous} AND {theirs}")
+        theirs = is_in("portfolio", (p.name for p in portfolios))
+        carried = self.opening and self.opening.arrears.where(theirs)
         return arrears.arrears_list(self.tape.where(theirs), portfolios, carried)
 
     @cached_property
@@ -123,16 +121,21 @@ class Book:
         """The arrears lists."""
         return self.list_arrears(self.portfolios)
 
+    def following_arrears(self) -> list[DataFrame]:
+        """The arrears list of the month after the book's last, if that has been delivered."""
+        ahead = self.months and delivered_months(self.inputs, [month_end(max(self.months), 1)])
+        if not ahead:
+            return []
+        tape = arrears_tape(self.inputs, self.portfolios, months=ahead)
+        last = self.arrears.where(in_months([max(self.months)]))
+        return [arrears.arrears_list(tape, self.portfolios, last)]
+
     @cached_property
     def default_dates(self) -> DataFrame:
         """The listed tranches' first defaults, which may lie a month after the book's last."""
-        lists = [self.arrears, *([self.opening.arrears] if self.opening else [])]
-        ahead = self.months and delivered_months(self.inputs, [month_end(max(self.months), 1)])
-        if ahead:
-            tape = arrears_tape(self.inputs, self.portfolios, months=ahead)
-            last = self.arrears.where(in_months([max(self.months)]))
-            lists.append(arrears.arrears_list(tape, self.portfolios, last))
-        return feeds.default_dates(union_all(lists)).where(in_months(self.months))
+        earlier = [self.opening.first_defaults] if self.opening else []
+        dates = feeds.default_dates(self.arrears, *earlier, *self.following_arrears())
+        return dates.where(in_months(self.months))
 
     @cached_property
     def streaks(self) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mortgage_risk.functions.months import Months, in_months, month_end, month_ends
+from mortgage_risk.functions.months import Months, in_months, month_end, month_ends, report_dates
 from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH, REPORT_DATE
 from mortgage_risk.operators import (
@@ -27,7 +27,7 @@ from mortgage_risk.operators import (
     staging,
 )
 from mortgage_risk.operators.relational import conform, derive, summarise
-from mortgage_risk.plans.book import Book, Opening
+from mortgage_risk.plans.book import Book
 from mortgage_risk.plans.deliveries import esma_deliveries, forbearance_register
 from mortgage_risk.plans.model import LAYER_KEY
 from mortgage_risk.plans.parallel import materialize_together, together
@@ -61,11 +61,6 @@ _DRIVERS = (
 )
 
 
-def report_dates(months: Months) -> Months:
-    """The month-ends after the calculated ``months``, at which they are reported."""
-    return None if months is None else [month_end(month, 1) for month in months]
-
-
 def publish(store: Store, name: str, rows: DataFrame, months: Months = None) -> None:
     """Write the calculated ``months`` to a history by report date."""
     store.write_history(name, rows, report_dates(months), REPORT_DATE)
@@ -92,7 +87,7 @@ def store_loan_tape(book: Book | StoredClose, inputs: Inputs, store: Store) -> D
     rows = registers.with_forbearance(book.reported, forbearance_register(inputs), REPORT_DATE)
     tape = conform(reports.with_loan_tape_fields(rows), reports.LOAN_TAPE)
     publish(store, "loan_tape", tape, book.months)
-    written = store.read("loan_tape").where(in_months(report_dates(book.months), REPORT_DATE))
+    written = store.read("loan_tape", report_dates(book.months))
     totals = summarise(written, (REPORT_DATE, "portfolio"), ead="sum(ead)", ecl="sum(ecl)")
     publish(store, "loan_tape_totals", totals, book.months)
     return written
@@ -144,7 +139,8 @@ def ecl_single_scenario(
         # the close, so the first rows are found anew in its risk history.
         earlier = f"portfolio = {literal(A.name)} AND {MONTH} < {literal(min(months))}"
         history = Store(spark, close_dir).read(RISK_MODEL).where(f"{earlier} AND balance > 0")
-        book.opening = Opening(book.opening.arrears, staging.with_initial_recognition(history, [A]))
+        first_rows = staging.with_initial_recognition(history, [A])
+        book.opening = book.opening._replace(first_rows=first_rows)
     book.risk = book.risk.where("balance > 0")
     priced = ecl.with_expected_credit_loss(book.staged, [A], "lgd")
     rows = conform(priced, ecl.EXPECTED_CREDIT_LOSS).drop("portfolio")
@@ -237,8 +233,9 @@ def _movement(
 
 
 def _store_with_totals(store: Store, name: str, movement: DataFrame) -> DataFrame:
-    store.replace(name, movement)
-    store.replace(f"{name}_totals", movements.movement_totals(store.read(name)))
+    with store.transaction() as draft:
+        draft.replace(name, movement)
+        draft.replace(f"{name}_totals", movements.movement_totals(draft.read(name)))
     return store.read(name)
 
 

@@ -10,10 +10,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mortgage_risk.functions.months import Months, in_months, month_end
+from mortgage_risk.functions.months import Months, month_end, report_dates
 from mortgage_risk.functions.sql import literal
-from mortgage_risk.keys import MONTH, REPORT_DATE, TRANCHE_MONTH
-from mortgage_risk.operators import esma, staging
+from mortgage_risk.keys import MONTH, TRANCHE_MONTH
+from mortgage_risk.operators import esma, exposures, feeds, staging
 from mortgage_risk.operators.relational import derive, union_all
 from mortgage_risk.plans.book import PROVISION_INPUTS, Book, Opening
 from mortgage_risk.plans.loads import TAPE_TABLES
@@ -25,53 +25,82 @@ from mortgage_risk.sources.store import Store
 ARREARS_TABLES = {"A": "arrears_list_a", "B": "arrears_list_b"}
 # The model row that the later steps, later months and the reports work from.
 RISK_MODEL = "risk_model"
+# The histories that file a month under its report date.
+FEEDS = ("finance_feed", "regulatory_feed", "key_risk_indicators")
 # The last month that a carried table sums up.
 CARRIED_FROM = "carried_from"
 
 
-class Carried(NamedTuple):
-    """A few rows per tranche that stand in for a whole history, and how to pick them from it."""
-
-    table: str
-    history: str
-    pick: Callable[[DataFrame], DataFrame]
-
-
-LAST_ARREARS = Carried("carried_arrears", TAPE_TABLES["B"], esma.last_arrears)
-FIRST_ROWS = Carried("carried_recognition", RISK_MODEL, staging.first_rows)
-
-
 def close_journal(store: Store) -> Journal:
     """The record of the closes in a store."""
     return Journal(store, "close")
 
 
-def by_portfolio(store: Store, tables: Mapping[str, str]) -> DataFrame:
+def read_months(store: Store, name: str, months: Months) -> DataFrame:
+    """What a history of the close holds for some calculated months."""
+    return store.read(name, report_dates(months) if name in FEEDS else months)
+
+
+def by_portfolio(store: Store, tables: Mapping[str, str], months: Months = None) -> DataFrame:
     """The portfolios' own tables as one."""
     return union_all(
-        derive(store.read(table), portfolio=literal(name)) for name, table in tables.items()
+        derive(store.read(table, months), portfolio=literal(name)) for name, table in tables.items()
     )
 
 
+def united_tapes(store: Store, months: Months) -> DataFrame:
+    """Both portfolios' stored tapes, as the model reads them."""
+    return exposures.unite_tapes({name: store.read(t, months) for name, t in TAPE_TABLES.items()})
+
+
+class Carried(NamedTuple):
+    """A few rows per ``key`` that stand in for a whole history, and how to pick them from it."""
+
+    table: str
+    key: Sequence[str]
+    history: Callable[[Store, Months], DataFrame]
+    pick: Callable[[DataFrame], DataFrame]
+
+
+LAST_ARREARS = Carried(
+    "carried_arrears",
+    ("loan_identifier", MONTH),
+    lambda store, months: store.read(TAPE_TABLES["B"], months),
+    esma.last_arrears,
+)
+FIRST_ROWS = Carried(
+    "carried_recognition",
+    TRANCHE_MONTH,
+    lambda store, months: store.read(RISK_MODEL, months),
+    staging.first_rows,
+)
+FIRST_DEFAULTS = Carried(
+    "carried_defaults",
+    ("borrower_identifier", "portfolio"),
+    lambda store, months: by_portfolio(store, ARREARS_TABLES, months),
+    feeds.first_defaults,
+)
+
+
 def carried_into(store: Store, carried: Carried, month: date) -> DataFrame:
     """The carried rows for a month. If the run before ended just there, no history is read."""
-    rows = store.read(carried.history).where(f"{MONTH} < {literal(month)}")
-    latest = max((day for day in store.periods(carried.table) if day < month), default=None)
-    if latest is None:
-        return carried.pick(rows)
-    kept = store.read(carried.table).where(in_months([latest], CARRIED_FROM)).drop(CARRIED_FROM)
-    if latest == month_end(month, -1):
+    latest = max((day for day in store.periods(carried.table) if day < month), default=date.min)
+    kept = store.read(carried.table, [latest]).drop(CARRIED_FROM)
+    since = [closed for closed in close_journal(store).editions() if latest < closed < month]
+    if not since:
         return kept
-    since = rows.where(f"{MONTH} > {literal(latest)}")
-    return carried.pick(kept.union(since.select(*kept.columns)))
+    return carried.pick(kept.union(carried.history(store, since).select(*kept.columns)))
 
 
 def opening_of(store: Store, month: date) -> Opening | None:
     """What the closed months before one leave to it; None if there are none."""
     if all(closed >= month for closed in close_journal(store).editions()):
         return None
-    lists = by_portfolio(store, ARREARS_TABLES).where(f"{MONTH} < {literal(month)}")
-    return Opening(lists, carried_into(store, FIRST_ROWS, month))
+    return Opening(
+        by_portfolio(store, ARREARS_TABLES, [month_end(month, -1)]),
+        carried_into(store, FIRST_ROWS, month),
+        carried_into(store, FIRST_DEFAULTS, month),
+    )
 
 
 @dataclass
@@ -87,38 +116,48 @@ class StoredClose:
 
     @classmethod
     def of(cls, store: Store, months: Months = None, carry: Sequence[str] = ()) -> StoredClose:
-        """All closed months or some. Months that are yet to be closed or published are refused."""
-        journal = close_journal(store)
-        closed, withdrawn = list(journal.editions()), journal.withdrawn()
-        wanted = sorted([*closed, *withdrawn] if months is None else months)
-        unclosed = [m for m in wanted if m in withdrawn or m > max(closed, default=date.min)]
-        if unclosed:
+        """All closed months or some, in the store's present edition. Later months are refused."""
+        store = store.as_of()
+        closed = list(close_journal(store).editions())
+        wanted = sorted(set(closed if months is None else months))
+        if unclosed := [month for month in wanted if month > max(closed, default=date.min)]:
             raise ValueError(f"{store.root} holds no close of {', '.join(map(str, unclosed))}")
         return cls(store, [month for month in wanted if month in closed], carry)
 
     def table(self, name: str) -> DataFrame:
-        """The months' rows of a stored table. Feeds file them under the month-end after."""
-        rows = self.store.read(name)
-        if REPORT_DATE in rows.columns:
-            return rows.where(in_months([month_end(m, 1) for m in self.months], REPORT_DATE))
-        return rows.where(in_months(self.months))
+        """The months' rows of a stored history."""
+        return read_months(self.store, name, self.months)
+
+    @cached_property
+    def tape(self) -> DataFrame:
+        """The united tapes."""
+        return united_tapes(self.store, self.months)
 
     @cached_property
     def recognised(self) -> DataFrame:
         """The model's rows."""
         return self.table(RISK_MODEL).selectExpr(*PROVISION_INPUTS, *self.carry)
 
+    @cached_property
+    def provisions(self) -> DataFrame:
+        """The expected credit losses."""
+        return self.table("expected_credit_loss")
+
     @cached_property
     def finance(self) -> DataFrame:
         """The finance feed."""
         return self.table("finance_feed")
 
+    @cached_property
+    def regulatory(self) -> DataFrame:
+        """The regulatory feed, with the month that was calculated."""
+        return derive(self.table("regulatory_feed"), **{MONTH: "calc_date"})
+
     @cached_property
     def reported(self) -> DataFrame:
         """The regulatory feed, with the model's other columns."""
-        feed = self.table("regulatory_feed")
-        model = self.recognised.drop(*set(feed.columns).difference(TRANCHE_MONTH))
-        return derive(feed, **{MONTH: "calc_date"}).join(model, list(TRANCHE_MONTH))
+        model = self.recognised.drop(*set(self.regulatory.columns).difference(TRANCHE_MONTH))
+        return self.regulatory.join(model, list(TRANCHE_MONTH))
 
 
 def booked_or_computed(
