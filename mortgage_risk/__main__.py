@@ -24,9 +24,12 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     """Offer a job's parameter as an option, typed after its annotation."""
     annotation = parameter.annotation.replace("Months", "Sequence[date]")
     readers = {"date": date.fromisoformat, "int": int}
-    required = parameter.default is parameter.empty
+    flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+    if annotation == "bool":
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        return
     parser.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        flag,
         type=next((read for name, read in readers.items() if name in annotation), str),
         nargs="+" if "Sequence" in annotation else None,
         required=required,
@@ -42,9 +45,10 @@ def build_parser(jobs: Jobs = JOBS, package: str = "mortgage_risk") -> argparse.
     for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="the folder to read from")
+        _, folder, *options = inspect.signature(job).parameters.values()
+        command.add_argument(folder.name, help="the folder to read from")
         command.add_argument("--save", help="a new folder to write the result to, as Parquet")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in options:
             _add_option(command, parameter)
     return parser
 

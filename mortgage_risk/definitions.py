@@ -10,8 +10,12 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+from mortgage_risk.sources.landing import RAW_TAPES
+
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _TABLE = re.compile(r"(?:FROM|JOIN)\s+(\w+)")
+# The statements for which the raw tapes hold only the rows that met their deadline.
+_ON_TIME = ("close_tie_out", "monthly_report_pack")
 
 
 def defined_names() -> list[str]:
@@ -29,7 +33,18 @@ def _with_uses(name: str, found: dict[str, str]) -> dict[str, str]:
     return found
 
 
+def _after(statements: dict[str, str], body: str) -> str:
+    steps = (f"{name} AS MATERIALIZED (\n{text})" for name, text in statements.items())
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {body}"
+
+
 def definition(name: str) -> str:
     """One self-contained statement that reads only the input tables."""
-    steps = [f"{step} AS MATERIALIZED (\n{text})" for step, text in _with_uses(name, {}).items()]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    statement = _after(_with_uses(name, {}), name)
+    if name not in _ON_TIME:
+        return statement
+    punctual = {tape: f"FROM on_time_{tape}" for tape in RAW_TAPES}
+    filters = {}
+    for tape in RAW_TAPES:
+        _with_uses(f"on_time_{tape}", filters)
+    return _after(filters, f"({_after(punctual, f'({statement})')})")

@@ -14,6 +14,7 @@ from mortgage_risk.plans.audits import (
     arrears_by_energy_label,
     audit_loan_history,
     default_lookback,
+    export_loan_dossiers,
     loan_dossier,
     new_defaults,
     new_originations,
@@ -21,7 +22,17 @@ from mortgage_risk.plans.audits import (
     tape_sample,
 )
 from mortgage_risk.plans.close import close_months, month_end_close, month_end_close_restart
-from mortgage_risk.plans.landing import read_insurance_sheets, read_source_lines
+from mortgage_risk.plans.editions import (
+    store_editions,
+    stored_table,
+    superseded_folders,
+    table_folders,
+)
+from mortgage_risk.plans.landing import (
+    read_insurance_sheets,
+    read_source_lines,
+    tape_delivery_landing,
+)
 from mortgage_risk.plans.loads import (
     ecb_tape_load,
     esma_assemble,
@@ -54,6 +65,13 @@ from mortgage_risk.plans.model import (
     scenario_model_variants,
     scenario_risk,
 )
+from mortgage_risk.plans.monthly import (
+    close_tie_out,
+    monthly_report_pack,
+    report_months,
+    sign_off_months,
+    tie_out_months,
+)
 from mortgage_risk.plans.policy import (
     bridge_flag_check,
     bridge_ltv_control,
@@ -122,16 +140,18 @@ from mortgage_risk.plans.reporting import (
     stage_migration,
     volume_development,
 )
-from mortgage_risk.plans.restatement import late_delivery_restatement
+from mortgage_risk.plans.restatement import late_delivery_restatement, restate_close
 from mortgage_risk.plans.revision import (
     add_revised_month,
     ifrs9_staging_revised,
     insurance_stage_impact,
     register_flags_asof,
+    regulatory_submission,
     revised_monthly_close,
     revised_provision_run,
     stage_diff,
     stage_reason_summary,
+    submit_regulatory_feed,
 )
 
 __all__ = [
@@ -155,6 +175,7 @@ __all__ = [
     "bullet_ltv_control",
     "cardinality_control",
     "close_months",
+    "close_tie_out",
     "code_domain_control",
     "collateral_country_control",
     "connected_borrowers",
@@ -175,6 +196,7 @@ __all__ = [
     "esma_migration_load",
     "esma_tape_load",
     "expected_credit_loss",
+    "export_loan_dossiers",
     "exposure_by_risk_class",
     "feed_comparison",
     "finance_feed",
@@ -210,6 +232,7 @@ __all__ = [
     "model_input_gaps",
     "month_end_close",
     "month_end_close_restart",
+    "monthly_report_pack",
     "nationality_control",
     "negative_balance_control",
     "new_applications_report",
@@ -229,13 +252,17 @@ __all__ = [
     "read_source_lines",
     "register_flags_asof",
     "regulatory_feed",
+    "regulatory_submission",
+    "report_months",
     "report_quarters",
+    "restate_close",
     "revised_monthly_close",
     "revised_provision_run",
     "risk_bands",
     "roll_rate_projection",
     "scenario_model_variants",
     "scenario_risk",
+    "sign_off_months",
     "source_arrears_status",
     "source_file_catalog",
     "source_file_load",
@@ -243,10 +270,17 @@ __all__ = [
     "stage_diff",
     "stage_migration",
     "stage_reason_summary",
+    "store_editions",
     "stored_close_reports",
     "stored_extract",
+    "stored_table",
+    "submit_regulatory_feed",
+    "superseded_folders",
+    "table_folders",
+    "tape_delivery_landing",
     "tape_from_sources",
     "tape_sample",
+    "tie_out_months",
     "valuation_report_control",
     "valuation_type_control",
     "volume_development",

@@ -1,4 +1,8 @@
-"""Management reports on the book."""
+"""Management reports on the book.
+
+``months`` limits a report to some calculation months. With ``close_dir`` it shows what that stored
+close booked, and reads neither a tape nor any other month; without, it runs the model.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from mortgage_risk.functions import parsing
+from mortgage_risk.functions.months import Months, in_months, with_months_before
 from mortgage_risk.keys import REPORT_DATE
 from mortgage_risk.operators import esma, exposures, macro, movements, reconcile, reports
 from mortgage_risk.operators.relational import union_all
 from mortgage_risk.plans.book import Book
 from mortgage_risk.plans.deliveries import esma_deliveries
-from mortgage_risk.plans.stored import StoredClose
+from mortgage_risk.plans.stored import StoredClose, booked_or_computed
+from mortgage_risk.portfolios import PORTFOLIOS
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.snapshots import latest_load
 from mortgage_risk.sources.store import Store
@@ -31,19 +37,28 @@ def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.portfolio_returns(stats, book.inputs.parameters, book.portfolios)
 
 
-def key_risk_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_risk_indicators(
+    spark: SparkSession, data_dir: str, months: Months = None, close_dir: str | None = None
+) -> DataFrame:
     """Report the provisioned, non-performing, guaranteed and high-LTV shares of the book."""
-    return reports.key_risk_indicators(Book.at(spark, data_dir).reported)
+    book = booked_or_computed(spark, data_dir, close_dir, months)
+    return reports.key_risk_indicators(book.reported)
 
 
-def exposure_by_risk_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_by_risk_class(
+    spark: SparkSession, data_dir: str, months: Months = None, close_dir: str | None = None
+) -> DataFrame:
     """Split total, bridge and off-balance exposure by guarantee and loan-to-value class."""
-    return reports.exposure_by_risk_class(Book.at(spark, data_dir).reported)
+    book = booked_or_computed(spark, data_dir, close_dir, months)
+    return reports.exposure_by_risk_class(book.reported)
 
 
-def volume_development(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_development(
+    spark: SparkSession, data_dir: str, months: Months = None, close_dir: str | None = None
+) -> DataFrame:
     """Follow each portfolio's total, bridge and undrawn exposure from month to month."""
-    return reports.volume_development(Book.at(spark, data_dir).reported)
+    book = booked_or_computed(spark, data_dir, close_dir, months)
+    return reports.volume_development(book.reported)
 
 
 def bridge_and_undrawn(
@@ -59,24 +74,36 @@ def bridge_and_undrawn(
     return latest_load(volume_development(spark, data_dir), stamp=REPORT_DATE)
 
 
-def loan_to_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_to_income(
+    spark: SparkSession, data_dir: str, months: Months = None, close_dir: str | None = None
+) -> DataFrame:
     """Report the exposure-weighted and the highest loan-to-income ratio per portfolio."""
-    return reports.loan_to_income(Book.at(spark, data_dir).reported)
+    book = booked_or_computed(spark, data_dir, close_dir, months)
+    return reports.loan_to_income(book.reported)
 
 
-def ecl_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def ecl_by_stage(
+    spark: SparkSession, data_dir: str, months: Months = None, close_dir: str | None = None
+) -> DataFrame:
     """Summarise exposure, provision and coverage by portfolio and stage, with subtotals."""
-    return reports.ecl_by_stage(Book.at(spark, data_dir).reported)
+    book = booked_or_computed(spark, data_dir, close_dir, months)
+    return reports.ecl_by_stage(book.reported)
 
 
-def ecl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def ecl_coverage(
+    spark: SparkSession, data_dir: str, months: Months = None, close_dir: str | None = None
+) -> DataFrame:
     """Follow the on-balance provision as a share of on-balance exposure, as finance books it."""
-    return reports.ecl_coverage(Book.at(spark, data_dir).finance)
+    book = booked_or_computed(spark, data_dir, close_dir, months)
+    return reports.ecl_coverage(book.finance)
 
 
-def stage_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_migration(
+    spark: SparkSession, data_dir: str, months: Months = None, close_dir: str | None = None
+) -> DataFrame:
     """Tabulate monthly transfers between stages, with the exposure and provision that moved."""
-    return movements.stage_migration(Book.at(spark, data_dir).provisions)
+    book = booked_or_computed(spark, data_dir, close_dir, with_months_before(months))
+    return movements.stage_migration(book.provisions).where(in_months(months))
 
 
 def arrears_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,26 +137,34 @@ def macro_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return macro.alerts(Inputs(spark, data_dir).table("macro_scenarios"))
 
 
-def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace row counts and balances through the close, to show where exposure is gained or lost."""
-    book = Book.at(spark, data_dir)
-    deposit = parsing.number("deposit_amount")
-    delivered = f"{parsing.number('current_balance')} - coalesce({deposit}, 0)"
-    assembled = esma.assemble(*esma_deliveries(book.inputs, portfolio=None))
-    live = exposures.live_tranches(book.tape, book.portfolios)
-    return union_all(
-        [
-            reconcile.layer_totals(assembled, "assembled", delivered, deposit),
-            reconcile.layer_totals(
-                book.tape, "tape", exposures.net_balance(book.portfolios), "undrawn"
-            ),
-            reconcile.layer_totals(live, "exposures", "balance", "undrawn"),
-            reconcile.layer_totals(book.reported, "feed", "onbalance_ead", "offbalance_ead", "ecl"),
-        ]
-    )
-
-
-def pool_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_totals(
+    spark: SparkSession, data_dir: str, months: Months = None, close_dir: str | None = None
+) -> DataFrame:
+    """Trace row counts and balances through the close, to show where exposure is gained or lost.
+
+    Of a stored close, each layer is counted as it is stored. It keeps no ``assembled`` layer.
+    """
+    book = booked_or_computed(spark, data_dir, close_dir, months)
+    if close_dir:
+        layers, live, feed = [], book.recognised, book.regulatory
+    else:
+        deposit = parsing.number("deposit_amount")
+        delivered = f"{parsing.number('current_balance')} - coalesce({deposit}, 0)"
+        assembled = esma.assemble(*esma_deliveries(book.inputs, None, months))
+        layers = [reconcile.layer_totals(assembled, "assembled", delivered, deposit)]
+        live, feed = exposures.live_tranches(book.tape, PORTFOLIOS), book.reported
+    layers += [
+        reconcile.layer_totals(book.tape, "tape", exposures.net_balance(PORTFOLIOS), "undrawn"),
+        reconcile.layer_totals(live, "exposures", "balance", "undrawn"),
+        reconcile.layer_totals(feed, "feed", "onbalance_ead", "offbalance_ead", "ecl"),
+    ]
+    return union_all(layers).where(in_months(months))
+
+
+def pool_totals(
+    spark: SparkSession, data_dir: str, months: Months = None, close_dir: str | None = None
+) -> DataFrame:
     """Tie the regulatory feed back to the delivered balances, per pool and month."""
-    book = Book.at(spark, data_dir)
-    return reconcile.pool_totals(book.tape, book.reported, exposures.net_balance(book.portfolios))
+    book = booked_or_computed(spark, data_dir, close_dir, months)
+    tape = book.tape.where(in_months(months))
+    return reconcile.pool_totals(tape, book.reported, exposures.net_balance(PORTFOLIOS))

@@ -7,13 +7,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mortgage_risk.functions.months import month_end
+from mortgage_risk.functions.months import Months, month_end, report_dates
 from mortgage_risk.functions.numbers import total
-from mortgage_risk.functions.sql import literal
-from mortgage_risk.keys import MONTH
-from mortgage_risk.operators import ecl, feeds, reconcile, registers, reports, staging
+from mortgage_risk.functions.sql import literal, look_up
+from mortgage_risk.keys import MONTH, REPORT_DATE
+from mortgage_risk.operators import ecl, feeds, reconcile, registers, reports, staging, submission
 from mortgage_risk.operators.relational import derive, summarise, union_all
 from mortgage_risk.plans.book import Book
+from mortgage_risk.plans.booking import redate_feed
 from mortgage_risk.plans.close import MonthEndClose
 from mortgage_risk.plans.deliveries import (
     delivered_months,
@@ -28,10 +29,11 @@ from mortgage_risk.portfolios import B
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.journal import Journal
 from mortgage_risk.sources.scratch import materialize
-from mortgage_risk.sources.store import Store
+from mortgage_risk.sources.store import Draft, Store
 
 # The first month that is calculated by the revised rules.
 SWITCH_MONTH = date(2026, 7, 31)
+_OWNER = "revision"
 
 # Per layer of the revised histories, its table and how to read its month and amounts.
 _LAYERS = {
@@ -107,14 +109,15 @@ class RevisedHistories:
 
     Months before ``since`` are copied, once. Later ones are worked out from the close's risk
     history and the two registers, so no tape is read, and both portfolios come from the same
-    completed months. The close's own tables are only read.
+    completed months. The close's own tables are only read. As in the close, a month amends the
+    default dates of the month before.
     """
 
     def __init__(self, inputs: Inputs, store: Store, since: date = SWITCH_MONTH):
         self.inputs = inputs
         self.store = store
         self.since = since
-        self._journal = Journal(store, "revision")
+        self._journal = Journal(store, _OWNER)
 
     def add(self, month: date) -> None:
         """Add or replace one month, after any earlier closed ones that the fork lacks."""
@@ -151,7 +154,7 @@ class RevisedHistories:
         close = StoredClose.of(self.store, months)
         self._journal.run(close.months, {"histories": lambda draft: self._draft(close, draft)})
 
-    def _draft(self, close: StoredClose, draft: Store) -> None:
+    def _draft(self, close: StoredClose, draft: Draft) -> None:
         since, months = self.since, close.months
         revised = materialize(_revised_provisions(close, self.inputs, since))
         finance = feeds.with_finance_fields(revised)
@@ -171,6 +174,9 @@ class RevisedHistories:
             flags = forbearance_register(self.inputs).where(f"{MONTH} >= {literal(since)}")
             flagged = registers.with_month_flag(rows, flags)
             publish(draft, "revised_regulatory_feed", flagged, months)
+            held = self._journal.editions().keys() - months
+            if previous := [month for month in held if month_end(month, 1) in months]:
+                redate_feed(draft, "revised_regulatory_feed", previous)
 
         def reasons() -> None:
             publish(draft, "revised_stage_reasons", reports.stage_reasons(reported), months)
@@ -248,6 +254,47 @@ def revised_provision_run(
     )
 
 
+def submit_regulatory_feed(
+    spark: SparkSession, close_dir: str, output_dir: str | None = None, dates: Months = None
+) -> DataFrame:
+    """Export some report dates, by default all, of the revised histories beside a stored close.
+
+    Each date is a folder of Parquet files with exactly the reporting system's columns, and a rerun
+    takes its place. ``regulatory_submission_totals`` names each date's folder and adds up what it
+    holds. Returns the exported rows, followed by the ``book`` that each comes from.
+    """
+    histories = Store(spark, close_dir).as_of()
+    held = report_dates(Journal(histories, _OWNER).editions())
+    dates = held if dates is None else sorted(set(dates))
+    if absent := [str(day) for day in dates if day not in held]:
+        raise ValueError(f"{histories.root} holds no revised feed of {', '.join(absent)}")
+    revised = (histories.read(f"revised_{feed}_feed", dates) for feed in ("regulatory", "finance"))
+    rows, name = materialize(submission.submission(*revised)), "regulatory_submission"
+    with Store(spark, output_dir).transaction() as draft:
+        filed = derive(rows.drop("book"), **{REPORT_DATE: "reportdate"})
+        draft.write_history(name, filed, dates, REPORT_DATE, stamps=False)
+        folders = {str(day): folder for day in dates for folder in draft.folders(name, [day])}
+        sums = {"tranches": "count(*)", "ead": total("ead"), "ecl": total("ecl")}
+        totals = derive(
+            summarise(draft.read(name, dates), [REPORT_DATE], **sums),
+            folder=look_up(folders, REPORT_DATE, result_type="STRING"),
+        )
+        draft.write_history(f"{name}_totals", totals, dates, REPORT_DATE)
+    return rows
+
+
+def regulatory_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = SWITCH_MONTH
+) -> DataFrame:
+    """Deliver the whole revised regulatory history in the layout of the reporting system.
+
+    It works on the close in ``output_dir``, which is made and forked first if need be.
+    """
+    fork = _fork_of_a_close(spark, data_dir, output_dir, since)
+    fork.catch_up()
+    return submit_regulatory_feed(spark, fork.store.root, fork.store.root)
+
+
 def _both_editions(
     spark: SparkSession, data_dir: str, close_dir: str | None, since: date
 ) -> tuple[DataFrame, DataFrame]:

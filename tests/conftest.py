@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from mortgage_risk.session import build_session
 from mortgage_risk.sources.store import Store
-from tests.awkward_book import AwkwardBook
+from tests.awkward_book import MONTHS, AwkwardBook
+from tests.closes import rows_of
 from tests.tables import write_inputs
 
 
@@ -54,6 +56,14 @@ def awkward_dir(inputs_from, awkward_tables) -> str:
     return inputs_from(awkward_tables)
 
 
+@pytest.fixture(scope="session")
+def split(awkward_dir) -> date:
+    """A month whose feed dates a default by the arrears list of the month after."""
+    feed = rows_of("regulatory_feed", awkward_dir)
+    months = {row["calc_date"] for row in feed if row["dxnpe"] == row["report_date"]}
+    return max(month for month in months if month < MONTHS[-3])
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "output"), author="tester")

@@ -4,58 +4,31 @@ from __future__ import annotations
 
 import re
 import shutil
-from datetime import date
+from collections import Counter
+from datetime import date, datetime
+from operator import itemgetter
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from mortgage_risk import plans
 from mortgage_risk.definitions import definition
 from mortgage_risk.functions.months import month_end
-from mortgage_risk.plans import provisions
+from mortgage_risk.operators.relational import derive
+from mortgage_risk.plans.booking import Booking
 from mortgage_risk.plans.close import MonthEndClose
 from mortgage_risk.plans.deliveries import delivered_months
+from mortgage_risk.plans.layers import ControlBreak
 from mortgage_risk.plans.stored import StoredClose, continued_book
 from mortgage_risk.sources.inputs import Inputs
+from mortgage_risk.sources.landing import RAW_TAPES
 from mortgage_risk.sources.store import Store
 from tests.awkward_book import MONTHS
+from tests.closes import LAYERS, assert_is_a_full_close, data_files, rows_of
 from tests.compare import assert_rows, assert_tables, connect, defined, plan_of
 
-RAW_TAPES = ("ecb_tape", "esma_loans", "esma_collateral")
-LAYERS = (
-    "macro_input_load",
-    "ecb_tape_load",
-    "esma_tape_load",
-    "arrears_list_a",
-    "arrears_list_b",
-    "probability_of_default",
-    "loss_given_default",
-    "scenario_risk",
-    "portfolio_stats",
-    "expected_credit_loss",
-    "finance_feed",
-    "regulatory_feed",
-    "key_risk_indicators",
-    "arrears_stats",
-)
-
-
-def data_files(store: Store, pattern: str) -> set[Path]:
-    """Every write makes new file names, so equal sets mean that nothing was rewritten."""
-    return set(Path(store.root).glob(f"{pattern}/*.parquet"))
-
-
-def rows_of(name: str, data_dir: str) -> list[dict]:
-    return defined(name, data_dir).to_pylist()
-
-
-@pytest.fixture(scope="module")
-def split(awkward_dir) -> date:
-    """A month whose feed dates a default by the arrears list of the month after."""
-    feed = rows_of("regulatory_feed", awkward_dir)
-    months = {row["calc_date"] for row in feed if row["dxnpe"] == row["report_date"]}
-    return max(month for month in months if month < MONTHS[-3])
-
 
 @pytest.fixture(scope="module")
 def registers_only(awkward_tables, inputs_from) -> str:
@@ -99,32 +72,53 @@ def test_a_stopped_close_shows_nothing_and_resumes_where_it_stopped(
     shutil.copytree(through_july.root, store.root)
     inputs = Inputs(spark, awkward_dir)
     close = MonthEndClose(inputs, store, MONTHS[-2:])
-    published = data_files(store, "[a-z]*/**")
-    for step in MonthEndClose.STEPS[:-1]:
+    published, write = data_files(store, "*"), Booking.write
+    for step in list(MonthEndClose.STEPS)[:-1]:
         close.run(stop_after=step)
-        assert data_files(store, "[a-z]*/**") == published
-
-    def fail(*_):
-        raise OSError("storage is down")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(provisions, "store_finance_feed", fail)
-        with pytest.raises(OSError, match="storage is down"):
+        assert data_files(store, "*") == published
+
+    def fail(book, name, rows):
+        if name == "finance_feed":
+            raise OSError("storage is down")
+        write(book, name, rows)
+
+    def lose_a_row(book, name, rows):
+        write(book, name, rows.offset(1) if name == "regulatory_feed" else rows)
+
+    for fault, error, message in (
+        (fail, OSError, "storage is down"),
+        (lose_a_row, ControlBreak, "regulatory_feed, portfolio . at 2026-0.-3.: row_count is"),
+    ):
+        with monkeypatch.context() as patch, pytest.raises(error, match=message):
+            patch.setattr(Booking, "write", fault)
             close.run()
-    assert data_files(store, "[a-z]*/**") == published
+        assert data_files(store, "*") == published
     with pytest.raises(RuntimeError, match="finish the close"):
         MonthEndClose(inputs, store, MONTHS[:1]).run()
 
-    # As if the run had also died while noting its progress.
-    log = Path(store.path("_close/log"))
-    (log / f"{len(list(log.glob('*.json'))):08}.json").touch()
-
-    drafted = {path.name for path in data_files(store, "_close/drafts/*/risk_model/*")}
-    earlier = data_files(store, "[a-z]*/*_date=2025*")
+    drafted = set(Path(store.root).glob("risk_model/*/*/*.parquet")) - published
+    earlier = data_files(store, "*_date=2025*")
     close.run()
-    assert set() < drafted < {path.name for path in data_files(store, "risk_model/*")}
-    assert data_files(store, "[a-z]*/*_date=2025*") == earlier != set()
-    assert_tables(store.read("finance_feed").toArrow(), defined("finance_feed", awkward_dir))
+    assert set() < drafted < data_files(store, "risk_model/*")
+    assert data_files(store, "*_date=2025*") == earlier != set()
+    for feed in ("finance_feed", "regulatory_feed"):
+        assert_tables(store.read(feed).toArrow(), defined(feed, awkward_dir))
+
+
+def test_the_recorded_totals_are_those_of_the_layers(closed, awkward_dir):
+    tables = {
+        "tape": {"A": "ecb_tape_load", "B": "esma_tape_load"},
+        "exposures": dict.fromkeys("AB", "risk_model"),
+        "feed": dict.fromkeys("AB", "regulatory_feed"),
+    }
+    counted = (row.values() for row in rows_of("control_totals", awkward_dir))
+    expected = [
+        (tables[layer][portfolio], portfolio, month, count, balance)
+        for layer, portfolio, month, count, _, balance, *_ in counted
+        if layer in tables
+    ]
+    recorded = closed.read("layer_totals").drop("checksum", "provision")
+    assert_rows(recorded.where(recorded.layer.isin({row[0] for row in expected})), expected)
 
 
 def test_one_month_needs_neither_earlier_tapes_nor_earlier_risk_rows(
@@ -172,10 +166,113 @@ def test_reports_from_a_stored_close_need_no_tape(spark, awkward_dir, registers_
     assert_tables(report.toArrow(), defined(job, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "control_totals",
+        "ecl_by_stage",
+        "ecl_coverage",
+        "exposure_by_risk_class",
+        "key_risk_indicators",
+        "loan_to_income",
+        "pool_totals",
+        "stage_migration",
+        "volume_development",
+    ],
+)
+def test_one_stored_month_is_reported_as_among_all(spark, awkward_dir, closed, job):
+    july, august = MONTHS[-3:-1]
+    expected = [
+        row.values()
+        for row in rows_of(job, awkward_dir)
+        if row.get("pool_cut_off_date") == july or row.get("report_date") == august
+        if row.get("layer") != "assembled"
+    ]
+    assert expected
+    assert_rows(getattr(plans, job)(spark, "absent", [july], closed.root), expected)
+
+
+def test_the_monthly_pack_explains_the_change_and_a_rerun_replaces_its_month(
+    spark, awkward_dir, reopened
+):
+    booked = data_files(reopened, "*")
+    pages = plans.report_months(spark, reopened.root, reopened.root).collect()
+    for page in pages:
+        if page.report_date > MONTHS[1]:
+            assert sum(page[-6:]) == pytest.approx(page.ecl_on or 0)
+            assert page.entered + page.worsened + page.improved + page.stayed == page.tranches
+
+    february = date(2026, 2, 28)
+    others = data_files(reopened, "monthly_*") - data_files(reopened, f"monthly_*={february}/*")
+    alone = plans.report_months(spark, reopened.root, reopened.root, [february])
+    assert_rows(alone, [page for page in pages if page.report_date == february])
+    assert booked | others < data_files(reopened, "*")
+    sections = [name for name in reopened.tables() if name.startswith("monthly_")]
+    assert len(sections) == 5
+    for name in sections:
+        expected = defined(name.removeprefix("monthly_"), awkward_dir)
+        assert_tables(reopened.read(name).select(*expected.column_names).toArrow(), expected)
+    with pytest.raises(ValueError, match="holds no close of 2026-10-31"):
+        plans.report_months(spark, reopened.root, dates=[date(2026, 11, 30)])
+
+
+def test_the_tie_out_finds_each_kind_of_break_and_fails_only_that_month(spark, reopened):
+    june, july = MONTHS[-4:-2]
+    sound = plans.sign_off_months(spark, reopened.root, reopened.root)
+    dropped = reopened.read("tie_out_findings")
+    assert dropped.count() == sum(row.dropped for row in sound.collect()) > 0
+    assert dropped.where("is_break OR rows_out > 0").isEmpty()
+
+    # Damaged on purpose, as a faulty repair by hand might.
+    feed = reopened.read("regulatory_feed", [july])
+    priced = feed.where("portfolio = 'B' AND stage = 1 AND ecl_on > 0")
+    lost, doubled, restaged, repriced = sorted(row.loan_identifier for row in priced.collect())[:4]
+    damaged = derive(
+        feed.union(feed.where(f"loan_identifier = '{doubled}' AND portfolio = 'B'")),
+        loan_identifier=f"IF(loan_identifier = '{lost}' AND portfolio = 'B', 'x', loan_identifier)",
+        stage=f"IF(loan_identifier = '{restaged}' AND portfolio = 'B', 2, stage)",
+        ecl_on=f"ecl_on + IF(loan_identifier = '{repriced}' AND portfolio = 'B', 0.01D, 0)",
+    )
+    tampering = Store(spark, reopened.root, owner="close")
+    tampering.write_history("regulatory_feed", damaged, [july], "report_date")
+    booked = data_files(reopened, "[!t]*")
+
+    with pytest.raises(ControlBreak, match=f"^{june}: see tie_out_findings"):
+        plans.sign_off_months(spark, reopened.root, reopened.root, [june, july])
+    breaks = reopened.read("tie_out_findings").where("is_break")
+    reasons = {"x": "added", lost: "lost", doubled: "doubled"}
+    reasons |= {restaged: "stage changed", repriced: "provision changed"}
+    assert_rows(
+        breaks.select("pool_cut_off_date", "layer", "loan_identifier", "reason"),
+        [(june, "regulatory", *reason) for reason in reasons.items()],
+    )
+    verdicts = reopened.read("tie_out_sign_off").drop("close_edition")
+    assert_rows(verdicts, [(month, 5 * (month == june), month != june) for month in MONTHS])
+    assert data_files(reopened, "[!t]*") == booked
+
+
+def test_a_submission_holds_the_layout_alone_and_a_rerun_replaces_it(
+    spark, awkward_dir, registers_only, reopened
+):
+    expected = defined("regulatory_submission", awkward_dir)
+    delivered = plans.regulatory_submission(spark, registers_only, reopened.root)
+    assert_tables(delivered.toArrow(), expected)
+    plans.submit_regulatory_feed(spark, reopened.root, reopened.root, MONTHS[-1:])
+    totals = reopened.read("regulatory_submission_totals").collect()
+    assert len(totals) == len(MONTHS)
+    for day, tranches, ead, ecl, folder in totals:
+        own = expected.filter(pc.field("reportdate") == day).drop_columns("book")
+        assert_tables(pq.read_table(folder, partitioning=None), own)
+        sums = (pc.sum(own[name]).as_py() for name in ("ead", "ecl"))
+        assert (41, tranches, ead, ecl) == pytest.approx((own.num_columns, own.num_rows, *sums))
+    with pytest.raises(ValueError, match="no revised feed of 2026-11-30"):
+        plans.submit_regulatory_feed(spark, reopened.root, dates=[date(2026, 11, 30)])
+
+
 def test_only_the_wanted_month_is_scanned(spark, awkward_dir, closed):
     july = [date(2026, 7, 31)]
-    booked = plan_of(StoredClose.of(closed, july).reported, "formatted")
-    assert re.findall(r"PartitionFilters: .* = ([\d-]+)", booked) == ["2026-08-31", "2026-07-31"]
+    booked = {Path(file).parent.name for file in StoredClose.of(closed, july).reported.inputFiles()}
+    assert booked == {"report_date=2026-08-31", "pool_cut_off_date=2026-07-31"}
     raw = plan_of(continued_book(spark, awkward_dir, closed.root, july).delivered, "formatted")
     pushed = re.findall("PushedFilters.*", raw)
     assert [bool(re.search("07-2026|2026_07", filters)) for filters in pushed] == [True] * 3
@@ -184,7 +281,7 @@ def test_only_the_wanted_month_is_scanned(spark, awkward_dir, closed):
 def test_quarterly_reports_tie_to_the_close_and_leave_it_unchanged(
     spark, awkward_dir, registers_only, reopened
 ):
-    booked = {layer: data_files(reopened, f"{layer}/**") for layer in LAYERS}
+    booked = {layer: data_files(reopened, f"{layer}/*") for layer in LAYERS}
     pages = plans.stored_close_reports(spark, registers_only, reopened.root).collect()
     headline = rows_of("quarterly_risk_report", awkward_dir)
     assert_rows([page[:14] for page in pages], [row.values() for row in headline])
@@ -207,12 +304,12 @@ def test_quarterly_reports_tie_to_the_close_and_leave_it_unchanged(
     alone = plans.report_quarters(spark, registers_only, reopened.root, reopened.root, [june])
     assert_rows(alone, [page for page in pages if page.report_date == june])
     assert reopened.periods("loan_tape") == sorted({page.report_date for page in pages})
-    assert booked == {layer: data_files(reopened, f"{layer}/**") for layer in LAYERS}
+    assert booked == {layer: data_files(reopened, f"{layer}/*") for layer in LAYERS}
 
 
-def test_a_restatement_may_not_overwrite_a_close(spark, awkward_dir, closed):
+def test_another_job_may_not_overwrite_a_close(spark, awkward_dir, closed):
     with pytest.raises(PermissionError, match="belongs to the close"):
-        plans.late_delivery_restatement(spark, awkward_dir, closed.root)
+        plans.esma_tape_load(spark, awkward_dir, closed.root)
 
 
 def test_the_default_month_is_the_last_month_end(spark, store):
@@ -299,7 +396,7 @@ def test_late_rows_do_not_reach_the_stored_reports(spark, awkward_dir, on_time_d
 
 
 def test_restatement_is_the_difference_between_two_full_closes(
-    spark, awkward_dir, on_time_dir, store
+    spark, awkward_dir, on_time_dir, closed, store
 ):
     old, new = (
         {
@@ -322,5 +419,58 @@ def test_restatement_is_the_difference_between_two_full_closes(
 
     assert {row[3] for row in expected} == {"added", "removed", "stage", "amount"}
     assert_rows(plans.late_delivery_restatement(spark, awkward_dir, store.root), expected)
-    for layer in ("ecb_tape_load", "esma_tape_load", "expected_credit_loss"):
-        assert_tables(store.read(layer).toArrow(), defined(layer, awkward_dir))
+    assert_is_a_full_close(store, awkward_dir)
+    for carried in ("carried_arrears", "carried_recognition", "carried_defaults"):
+        assert_rows(store.read(carried), closed.read(carried, MONTHS[-1:]).collect())
+    for table in ("layer_totals", "ecb_tape_rejects"):
+        own, full = (side.read(table) for side in (store, closed))
+        dated = "reason NOT LIKE '%cut-off%'" if table == "ecb_tape_rejects" else "TRUE"
+        assert_rows(own.where(dated), full.where(dated).collect())
+    before = store.as_of(1).read("regulatory_feed")
+    assert_tables(before.toArrow(), defined("regulatory_feed", on_time_dir))
+
+    restated = data_files(store, "*")
+    assert plans.restate_close(spark, awkward_dir, store.root).isEmpty()
+    assert data_files(store, "*") == restated
+
+
+def test_one_correction_reprices_only_its_borrower_and_amends_the_feeds(
+    spark, awkward_tables, awkward_dir, inputs_from, reopened, monkeypatch
+):
+    tapes = [*rows_of("ecb_tape_load", awkward_dir), *rows_of("esma_tape_load", awkward_dir)]
+    held = {(row["loan_identifier"], row["borrower_identifier"]) for row in tapes}
+    holders = Counter(loan for loan, _ in held)
+    entangled = {borrower for loan, borrower in held if holders[loan] > 1}
+    priced = {
+        (row["loan_identifier"], row["borrower_identifier"], f"{row['pool_cut_off_date']:%Y_%m}")
+        for row in rows_of("expected_credit_loss", awkward_dir)
+        if row["borrower_identifier"] not in entangled and row["portfolio"] == "B" and row["ecl"]
+    }
+    loan, borrower, month = min(row for row in priced if row[2] > "2026_01")
+    original = max(
+        (
+            row
+            for row in awkward_tables["esma_loans"]
+            if row["loan_identifier"] == loan and month in row["etl_source_file"]
+        ),
+        key=itemgetter("etl_row"),
+    )
+    late = {"etl_row": 10**7, "etl_updated": datetime(2027, 3, 1), "current_balance": "654321.00"}
+    loans = [*awkward_tables["esma_loans"], {**original, **late}]
+    corrected_dir = inputs_from({**awkward_tables, "esma_loans": loans})
+
+    modelled, store_risk = set(), Booking.store_risk
+
+    def watch(book):
+        modelled.update(row.borrower_identifier for row in book.tape.collect())
+        store_risk(book)
+
+    monkeypatch.setattr(Booking, "store_risk", watch)
+    booked = {name: data_files(reopened, f"{name}/*") for name in ("risk_model", "regulatory_feed")}
+    changes = plans.restate_close(spark, corrected_dir, reopened.root, since=date(2027, 3, 1))
+    assert modelled == {borrower} and loan in {row.loan_identifier for row in changes.collect()}
+    for name, files in booked.items():
+        assert files < data_files(reopened, f"{name}/*")
+        written = pq.read_table(list(data_files(reopened, f"{name}/*") - files))
+        assert set(written["borrower_identifier"].to_pylist()) == {borrower}
+    assert_is_a_full_close(reopened, corrected_dir)

@@ -16,6 +16,8 @@ def test_options_are_typed_after_the_jobs_parameters():
     assert (close.output_dir, close.months) == ("out", [date(2026, 8, 31)])
     assert parse(["latest_loan_view", "in", "--pools", "1", "2"]).pools == [1, 2]
     assert parse(["default_lookback", "in"]).years == 3
+    assert parse(["report_quarters", "in", "--close-dir", "c", "--provisional"]).provisional is True
+    assert parse(["report_months", "closed"]).close_dir == "closed"
 
 
 def test_a_close_needs_an_output_folder(capsys):
