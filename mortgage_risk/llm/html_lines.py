@@ -15,6 +15,7 @@ _UNSEEN = set(
     "title video".split()
 )
 _PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
+_SECTIONING = set("h2 h3 h4 h5 h6 section".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _LAYOUT = set(
     "address article blockquote body br caption center dd details div dl dt fieldset figcaption "
@@ -31,16 +32,28 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role that name what surrounds an article.
-_FURNITURE_NAMES = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog foot footer header "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share side sidebar social sponsor sponsored subscribe toolbar widget".split()
+# Words in a class, id or role that name what surrounds an article, whatever stands beside them.
+_SURE_NAMES = set(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comments contentinfo footer "
+    "masthead nav navbar newsletter pagination popup promo replies sidebar sponsored".split()
+)
+# Words that do so too, but may also be an article's subject, as in "share-price" or "side-effects".
+_DOUBTFUL_NAMES = set(
+    "advertising alert banner comment complementary consent cookie cookies copyright dialog foot "
+    "header menu modal navigation notice related reply share side social sponsor subscribe toolbar "
+    "widget".split()
+)
+# Words for the parts and places of a page, beside which the doubtful ones are no longer in doubt.
+_LAYOUT_NAMES = set(
+    "actions area article articles author bar block body bottom box btn button buttons card col "
+    "column container content cta entry form icons inline inner item items left link links list "
+    "main media meta news page panel post posts reader right row section site stories text this "
+    "thread title tools top user wrap wrapper".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names such as "has-sidebar" or "tag-social" describe an element; they do not name it.
 _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
+_LINKED_HOST = re.compile(r"(?:https?:)?//(?:www\.)?([^/?#:]*)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits; these are beyond Unicode anyway.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -79,11 +92,22 @@ class _Element:
     distance: int = -1
 
 
+def _names_furniture(names: str, surely: bool) -> bool:
+    """Whether one of some class names, ids and roles says, or ``surely`` says, it is no article."""
+    for name in _DESCRIPTION.sub("", names).split():
+        words = set(map(str.lower, _NAME_WORD.findall(name)))
+        in_doubt = surely and words - _DOUBTFUL_NAMES - _LAYOUT_NAMES
+        if words & _SURE_NAMES or (words & _DOUBTFUL_NAMES and not in_doubt):
+            return True
+    return False
+
+
 class _Reader(HTMLParser):
     """Collects the elements, and the text of each block with the length of its links."""
 
-    def __init__(self):
+    def __init__(self, host: str):
         super().__init__()
+        self._host = host.removeprefix("www.")
         self.elements = [_Element("", 0, 0, 0)]
         self.blocks: list[tuple[str, _Element, int]] = []
         self._open, self._open_tags = self.elements[:], Counter()
@@ -125,17 +149,21 @@ class _Reader(HTMLParser):
         self._open.append(element)
         self._open_tags[tag] += 1
 
-    @staticmethod
-    def _read_attributes(element: _Element, attributes: dict[str, str], is_block: bool) -> None:
+    def _read_attributes(self, element: _Element, attributes: dict[str, str], block: bool) -> None:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words = map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", names)))
-        named = not _FURNITURE_NAMES.isdisjoint(words)
+        in_article = self._open_tags["article"] > 0
+        in_text = in_article or not block or element.tag in _SECTIONING
+        in_code = not block and self._open_tags["pre"] + self._open_tags["code"] > 0
+        named = not in_code and _names_furniture(names, surely=in_text)
         hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        if element.tag == "a" and "href" in attributes:
+            # An article's links to other sites are its sources, not the site's navigation.
+            target = _LINKED_HOST.match(attributes["href"].lower())
+            element.link |= not (in_article and target and target[1] != self._host)
         element.style += attributes.get("class", "")
-        element.link |= element.tag == "a" and "href" in attributes
         element.article |= attributes.get("role") == "main"
         element.furniture |= named
-        element.unseen |= hidden or (named and not is_block)
+        element.unseen |= hidden or (named and not block)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in ("br", "p") and not self._open[-1].unseen:
@@ -187,9 +215,9 @@ def _locate_headline(reader: _Reader) -> _Element | None:
     return headline
 
 
-def read_lines(html: str | None) -> list[Line]:
+def read_lines(html: str | None, host: str = "") -> list[Line]:
     """The visible blocks of a whole page in order, decoded and with single spaces."""
-    reader = _Reader()
+    reader = _Reader(host)
     # Browsers read "<![" as the start of a comment; some versions of Python's parser reject it.
     reader.feed(_HUGE_REFERENCE.sub("�", html or "").replace("<![", "<! ["))
     reader.close()

@@ -154,7 +154,7 @@ def _parse(pages: pa.RecordBatch, borders: Sequence[Sequence[bytes]]) -> pa.Reco
     compress, sent = zstandard.ZstdCompressor(level=1).compress, []
     sources = pages["html"].fill_null("").cast(pa.binary()).to_pylist()
     for row, (key, source) in enumerate(zip(pages["key"].to_pylist(), sources)):
-        lines = read_lines(source.decode(errors="replace"))
+        lines = read_lines(source.decode(errors="replace"), key.partition(b"\0")[0].decode())
         packed = compress(json.dumps(lines, ensure_ascii=False).encode())
         home = bisect_right(borders, key, key=lambda border: border[_REACH])
         sent.append((row, home, True, packed))
@@ -213,7 +213,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Each page's lines are aligned, by longest common subsequence, with those of the two pages
     before and after it by path on its host, and the shared lines are deleted. A neighbour that is
     empty, or has the same path or the same article, is not evidence, and a shared sentence among
-    the article's own paragraphs stays. Blocks are joined by one line break.
+    the article's own paragraphs stays. Within the article, markup deletes only what is named beyond
+    doubt; anything else goes only if a neighbour has it too. Blocks are joined by one line break.
 
     Reads ``page_id``, ``url`` and ``html``. Returns a row per input row, repeated ones too:
     ``page_id``, ``url``, ``text``, ``n_chars``, ``n_shared_lines`` (deleted by comparison) and

@@ -1,11 +1,15 @@
 """Extracting articles from made-up web pages whose main text is known."""
 
+import re
+from html import unescape
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mortgage_risk.llm.html_lines import read_lines
 from mortgage_risk.llm.page_differencing import common_subsequence, extract_main_text, main_text
+from mortgage_risk.llm.queries import html_extraction, read_table
 from tests.compare import assert_rows
 from tests.llm.corpus import prose, table, with_clashes
 
@@ -54,6 +58,45 @@ def test_shared_lines_go_but_not_a_sentence_that_two_articles_quote():
     assert extract(inside("one"), inside("two")) == "one\none text"
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<p>It closed at <span class="share-price">42 EUR</span>.', "It closed at 42 EUR."),
+        ('<section id="side-effects"><p>Nausea</section>', "Nausea"),
+        ('<h2 id="related-work">Related work</h2>', "Related work"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ('<ul><li><a href="https://journal.example/7">A study</a></ul>', "A study"),
+        ('<ul><li><a href="https://www.own.example/7">More</a><li><a href="/8">More</a></ul>', ""),
+        ('<div class="share-buttons">x</div><div class="postComment big">y</div>', ""),
+        ('<div id="related">x</div><div class="ad-leaderboard">y</div>', ""),
+    ],
+    ids=lambda value: value[:24],
+)
+def test_only_an_unambiguous_name_deletes_part_of_an_article(html, text):
+    lines = read_lines(f"<article><h1>h</h1><p>{prose(0, 9)}</p>{html}</article>", "own.example")
+    assert main_text(lines, [])["text"] == f"h\n{prose(0, 9)}\n{text}".strip()
+
+
+def test_the_job_deletes_a_doubtful_block_only_where_neighbours_share_it(spark, tmp_path):
+    plea = "Pass it on"
+    page = f'<article><h1>{{}}</h1><p>{{}}</p><div class="share-love">{plea}</div></article>'.format
+    rows = [(n, f"http://{host}/{n}", page(n, prose(n, 9))) for n, host in enumerate("aab")]
+    table(spark, rows, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    texts = html_extraction(spark, str(tmp_path)).select("page_id", "text")
+    assert_rows(texts, [(n, f"{n}\n{prose(n, 9)}" + f"\n{plea}" * (n == 2)) for n in range(3)])
+
+
+def test_the_job_returns_the_articles_of_the_sample_pages(spark, sample_dir):
+    def article(source: str) -> str:
+        blocks = re.split("</?(?:h1|p|br)>", re.search("(?s)<article>(.*)</article>", source)[1])
+        lines = (" ".join(unescape(re.sub("</?b>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, lines))
+
+    pages = read_table(spark, sample_dir, "pages").collect()
+    texts = html_extraction(spark, sample_dir).select("page_id", "text")
+    assert_rows(texts, [(page.page_id, article(page.html)) for page in pages])
+
+
 def test_a_copy_of_the_article_is_no_evidence():
     page, copy = unmarked("the whole story", "a"), unmarked("the whole story", "b")
     assert extract(page, copy, page, unmarked("other")) == "the whole story\na"
