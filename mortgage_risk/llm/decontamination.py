@@ -38,6 +38,7 @@ _LEAK = from_arrow_schema(_FINDING.insert(0, pa.field("doc_id", pa.int64())))
 # Items are indexed in parts of up to this many words. Passages are twice as long and start this
 # far apart, so every part that a document holds lies whole in one of them.
 _STRIDE = 48
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _ASCII_TO_WORDS = bytes(
     code if code > 127 else ord(chr(code).lower() if chr(code).isalnum() else " ")
     for code in range(256)
@@ -48,25 +49,29 @@ _ASCII_TO_WORDS = bytes(
 class LeakRules:
     """When an item counts as leaked.
 
-    A passage retrieves it at ``min_score`` of the BM25 score that the item gives itself. It has
-    leaked if ``min_overlap`` of its question's words lie in runs of ``run_words`` found around
-    that passage. An item of fewer than ``min_words`` cannot be told from chance and is skipped.
+    A passage retrieves it at ``min_score`` of the BM25 score that the item gives itself. Its
+    question, and likewise its answer, has leaked if ``min_overlap`` of its words lie in runs of
+    ``run_words`` found around that passage. Part of an item of at most ``run_words`` cannot be told
+    from chance, so that must stand there whole.
     """
 
     min_score: float = 0.5
     min_overlap: float = 0.5
     run_words: int = 4
-    min_words: int = 5
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The runs of letters and digits of each text, in lower case and Unicode's NFKC form."""
+    """The runs of letters and digits of each text, in lower case and Unicode's NFKC form.
+
+    In scripts that are written without spaces, each character is a word.
+    """
     raw = texts.fill_null("").cast(pa.binary()).to_pylist()
     spaced = [text.translate(_ASCII_TO_WORDS).decode(errors="replace") for text in raw]
     rough, offsets = split_words(pa.array(spaced, pa.string()))
     # Beyond ASCII the work is dearer, so it is done once per distinct word.
     encoded = rough.dictionary_encode()
     folded = pc.utf8_lower(pc.utf8_normalize(encoded.dictionary, "NFKC"))
+    folded = pc.replace_substring_regex(folded, _UNSPACED, r" \0 ")
     parts, bounds = split_words(pc.replace_substring_regex(folded, r"[^\pL\pN\pM]+", " "))
     codes = encoded.indices.to_numpy()
     counts = np.diff(bounds)[codes]
@@ -109,6 +114,8 @@ class _Benchmark:
         words = self._words.hashes[self._words.offsets[item] : self._words.offsets[item + 1]]
         starts, scores = zip(*hits)
         around = text[max(min(starts) - len(words), 0) : max(starts) + 2 * _STRIDE + len(words)]
+        if len(words) <= self._rules.run_words and not _overlap(words, around, len(words)):
+            return None
         question = _overlap(words[: self._asked[item]], around, self._rules.run_words)
         if question < self._rules.min_overlap:
             return None
@@ -118,7 +125,7 @@ class _Benchmark:
             "score": min(max(scores), 1.0),
             "question_overlap": question,
             "answer_overlap": answer,
-            "answer_leaked": answer is not None and answer >= self._rules.min_overlap,
+            "answer_leaked": answer is None or answer >= self._rules.min_overlap,
         }
 
     def leaks(self, docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -151,7 +158,7 @@ def _hashed_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(columns)
 
 
-def _item_words(items: DataFrame, min_words: int) -> DataFrame:
+def _item_words(items: DataFrame) -> DataFrame:
     """Each item's ``words``, of which the first ``asked`` are its question."""
     texts = project(
         items, item_id="bigint(item_id)", question="string(question)", answer="string(answer)"
@@ -162,7 +169,7 @@ def _item_words(items: DataFrame, min_words: int) -> DataFrame:
         words="concat(question, answer)",
         asked="IF(size(question) IN (0, size(words)), ceil(0.75D * size(words)), size(question))",
     )
-    return hashed.where(f"size(words) >= {max(min_words, 1)}").distinct()
+    return hashed.where("size(words) > 0").distinct()
 
 
 def _scan(docs: DataFrame, shard: tuple, rules: LeakRules) -> DataFrame:
@@ -177,19 +184,21 @@ def _scan(docs: DataFrame, shard: tuple, rules: LeakRules) -> DataFrame:
 def find_leaks(
     docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), shard_words: int = 1_000_000
 ) -> DataFrame:
-    """Every pair of a document and a benchmark item that it holds.
+    """Every pair of a document and a benchmark item whose question it holds.
 
     Reads ``doc_id`` and ``text`` of the documents, and ``item_id``, ``question`` and ``answer``
     of the items. An item with only one of the two is a text to be continued: its last quarter is
     the answer. Returns both ids, the best retrieval ``score``, ``question_overlap``,
-    ``answer_overlap`` and ``answer_leaked``. Null and empty texts match nothing, and null ids are
-    passed on. A repeated item counts once; a repeated document is reported each time.
+    ``answer_overlap`` and ``answer_leaked``. Only the latter shows that the item has leaked, since
+    many questions begin alike; an item too short to have an answer leaks with its question. Null
+    and wordless texts match nothing, and null ids are passed on. A repeated item counts once; a
+    repeated document is reported each time.
 
     The documents are never shuffled. The items are broadcast in shards of about ``shard_words``
     words, with one scan of the documents for each. Word weights come from all items, so the
     result does not depend on the shards.
     """
-    hashed = materialize(_item_words(items, rules.min_words))
+    hashed = materialize(_item_words(items))
     count, words, parts = hashed.selectExpr(
         "count(*)", "sum(size(words))", f"sum(ceil(size(words) / {_STRIDE}))"
     ).first()

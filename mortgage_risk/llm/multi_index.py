@@ -28,14 +28,13 @@ from mortgage_risk.operators.relational import (
     summarise,
     top_row,
     top_rows,
+    union_all,
 )
 from mortgage_risk.sources.scratch import materialize
 
 _NEIGHBOUR = "query_id bigint, vec_id bigint, score double"
 _LAYOUT = "codebooks array<array<array<double>>>, starts array<bigint>, share double"
 _CELL_ENTRIES = 32
-# Per half. The table of cells, which is broadcast, has at most the square of this.
-_MAX_CENTROIDS = 512
 _LLOYD_STEPS = 12
 _CALIBRATION_QUERIES = 400
 # Vectors whose distances to a whole shard or codebook are held at once.
@@ -185,13 +184,21 @@ class MultiIndex:
 
     @classmethod
     def build(
-        cls, rows: DataFrame, sample_rows: int = 20_000, k: int = 10, recall: float = 0.97
+        cls,
+        rows: DataFrame,
+        sample_rows: int = 20_000,
+        k: int = 10,
+        recall: float = 0.97,
+        max_centroids: int = 512,
     ) -> MultiIndex:
         """Index all ``usable_vectors`` that have the commonest length, one per id.
 
         The codebooks are fitted on a repeatable sample of at most ``sample_rows`` vectors. Brute
         force on that sample also tells what share of the entries a query must visit to find
         ``recall`` of its ``k`` nearest: little for clustered vectors, much for unstructured ones.
+
+        Codebooks grow with the vectors up to ``max_centroids``, whose square bounds the table of
+        cells that is broadcast. From there on, 8 million vectors by default, the cells fill up.
         """
         vectors = usable_vectors(rows)
         lengths = summarise(vectors, ["size(embedding) AS length"], rows="count(*)")
@@ -203,7 +210,7 @@ class MultiIndex:
         count = vectors.count()
         drawn = vectors.where(f"pmod(xxhash64(vec_id), {count}) < {2 * sample_rows + 64}")
         sample = _matrix(drawn.orderBy(F.hash("vec_id")).limit(sample_rows).toArrow()["embedding"])
-        size = min(math.isqrt(count // _CELL_ENTRIES) + 1, _MAX_CENTROIDS)
+        size = min(math.isqrt(count // _CELL_ENTRIES) + 1, max_centroids)
         codebooks = tuple(_k_means(half, size) for half in np.array_split(sample, 2, axis=1))
 
         def cell(embedding: pa.Array) -> pa.Array:
@@ -298,6 +305,18 @@ class MultiIndex:
         return _ranked(tiles.applyInArrow(rerank, _NEIGHBOUR), k)
 
 
+def search_every_length(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """``MultiIndex.search`` with an index for each length that a query has.
+
+    Vectors of different lengths have no distance, so they are not each other's candidates.
+    """
+    lengths = usable_vectors(queries).selectExpr("size(embedding)").distinct().collect()
+    return union_all(
+        MultiIndex.build(rows.where(f"size(embedding) = {length}"), k=k).search(queries, k)
+        for (length,) in lengths or [(0,)]
+    )
+
+
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours that a search found; 1 if there are none."""
     pair = ["query_id", "vec_id"]

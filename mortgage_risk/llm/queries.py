@@ -16,7 +16,7 @@ from mortgage_risk.llm.jaccard_join import JaccardJoin
 from mortgage_risk.llm.language_model import BloomLanguageModel
 from mortgage_risk.llm.license_scan import scan_licenses
 from mortgage_risk.llm.line_dedup import drop_site_boilerplate
-from mortgage_risk.llm.multi_index import MultiIndex
+from mortgage_risk.llm.multi_index import search_every_length
 from mortgage_risk.llm.packing import pack_best_fit
 from mortgage_risk.llm.page_differencing import extract_main_text
 from mortgage_risk.llm.quality import QualityClassifier, text_statistics
@@ -76,13 +76,18 @@ def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(items, "item_id", question="text", answer="string(NULL)")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each piece's place in a sequence, with a checksum of its token ids.
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids, in pieces that fit a sequence.
 
     The tokenizer's folder is by default the one that the variable ``TOKENIZER_DIR`` names.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = derive(token_pieces(docs, path, SEQUENCE_TOKENS), ids_crc32="crc32(ids)")
+    return token_pieces(docs, path, SEQUENCE_TOKENS)
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece's place in a sequence, with a checksum of its token ids."""
+    pieces = derive(document_pieces(docs, tokenizer_dir), ids_crc32="crc32(ids)")
     return pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -122,7 +127,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten nearest of all embeddings for those whose id is divisible by 100."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return MultiIndex.build(vectors).search(vectors.where("vec_id % 100 = 0"))
+    return search_every_length(vectors, vectors.where("vec_id % 100 = 0"))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,14 +137,15 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every document whether it holds benchmark items, and which."""
+    """Say of every document which benchmark items it holds, and of which only the question."""
     docs = read_table(spark, data_dir, "documents")
     leaks = find_leaks(docs, benchmark_items(spark, data_dir))
     return summarise(
         leaks.unionByName(docs.select("doc_id"), allowMissingColumns=True),
         ["doc_id"],
-        contaminated="count(score) > 0",
-        item_ids="sort_array(collect_set(item_id))",
+        contaminated="count_if(answer_leaked) > 0",
+        item_ids="sort_array(collect_set(item_id) FILTER (WHERE answer_leaked))",
+        question_only_ids="sort_array(collect_set(item_id) FILTER (WHERE NOT answer_leaked))",
         score="coalesce(max(score), 0)",
         question_overlap="coalesce(max(question_overlap), 0)",
         answer_overlap="coalesce(max(answer_overlap), 0)",

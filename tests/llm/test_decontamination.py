@@ -42,7 +42,7 @@ def test_planted_leaks_are_found_and_nothing_else(spark, shard_words):
     items = [(1, question, answer)] * 2 + [
         (2, long, None),
         (None, None, prose(4, 20)),
-        (3, "too short", None),
+        (3, "very short", None),
         (4, None, None),
         *((seed, prose(seed, 20), "yes") for seed in range(10, 30)),
     ]
@@ -54,7 +54,7 @@ def test_planted_leaks_are_found_and_nothing_else(spark, shard_words):
         (103, " ".join([*reworded, answer])),
         (104, f"{prose(43, 31)} {long}"),
         (105, " ".join(sorted(f"{question} {answer}".split()))),
-        (106, f"too short {answer} {' '.join(question.split()[:6])}"),
+        (106, f"very short {answer} {' '.join(question.split()[:6])}"),
         *[(None, prose(4, 20))] * 2,
     ]
     docs = with_clashes(table(spark, [*enumerate(ODD_TEXTS), *planted]), "item_id", "score")
@@ -66,11 +66,35 @@ def test_planted_leaks_are_found_and_nothing_else(spark, shard_words):
             (102, 1, 1.0, 0.0, False),
             (103, 1, 23 / 24, 1.0, True),
             (104, 2, 1.0, 1.0, True),
+            (106, 3, 1.0, None, True),
             *[(None, None, 1.0, 1.0, True)] * 2,
         ],
     )
 
 
+def test_short_and_unspaced_items_leak_but_a_shared_opening_does_not(spark, tmp_path):
+    # Made-up benchmark items.
+    opening = "Which of the following statements is true about"
+    items = [
+        "Capital of Australia? Canberra",
+        "澳大利亚的首都是哪里？堪培拉",
+        f"{opening} mitosis? It yields two identical cells",
+    ]
+    docs = [
+        "capital of Australia: Canberra.",
+        "Canberra was not always the capital of Australia",
+        "他问我澳大利亚的首都是哪里堪培拉是我的回答",
+        f"{opening} dogs and their food",
+    ]
+    table(spark, enumerate(docs)).write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark = table(spark, enumerate(items), "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert_rows(
+        [row[:4] for row in decontamination(spark, str(tmp_path)).collect()],
+        [(0, True, [0], []), (1, False, [], []), (2, True, [1], []), (3, False, [], [2])],
+    )
+
+
 def test_no_documents_or_no_items(spark):
     docs, items = table(spark, [(1, prose(0, 9))]), table(spark, [(1, prose(0, 9), None)], ITEMS)
     assert find_leaks(docs.limit(0), items).collect() == []

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from mortgage_risk.llm.multi_index import MultiIndex, cells_by_distance, measure_recall
-from mortgage_risk.llm.queries import read_table
+from mortgage_risk.llm.queries import nearest_neighbours, read_table
 from tests.compare import assert_rows
 from tests.llm.corpus import table, with_clashes
 
@@ -71,3 +71,12 @@ def test_fewer_candidates_than_asked_for(spark, size):
     rows = [(i, [float(i * i + 1)]) for i in range(size)]
     vectors = table(spark, rows, VECTORS)
     assert_rows(MultiIndex.build(vectors).search(vectors), brute_force(rows, range(size)))
+
+
+def test_the_job_searches_each_query_among_the_vectors_of_its_length(spark, tmp_path):
+    pairs = [(i, [1.0, i % 7 + 1.0]) for i in (0, 1, 2, 3, 4, 200)]
+    triples = [(i, [1.0, 2.0, float(i)]) for i in (5, 100)]
+    alone = (300, [1.0])
+    table(spark, [*pairs, *triples, alone], VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = [*brute_force(pairs, [0, 200]), *brute_force(triples, [100])]
+    assert_rows(nearest_neighbours(spark, str(tmp_path)), expected)
