@@ -50,8 +50,8 @@ Redistribution and use in source and binary forms, with or without modification,
 provided that the following conditions are met: Redistributions of source code must retain the
 above copyright notice, this list of conditions and the following disclaimer. Redistributions in
 binary form must reproduce the above copyright notice, this list of conditions and the following
-disclaimer in the documentation and/or other materials provided with the distribution. {third_clause}
-THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+disclaimer in the documentation and/or other materials provided with the distribution.
+{third_clause} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
 """
 _NO_ENDORSEMENT = """
 Neither the name of the copyright holder nor the names of its contributors may be used to endorse

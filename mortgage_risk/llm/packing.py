@@ -11,6 +11,7 @@ Only the count of rows of each length is collected: at most two numbers per toke
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from mortgage_risk.sources.scratch import materialize
 
 # At equal size a gap sorts before a piece, which can then take it.
 _GAP, _WAITING, _PLACED = 0, 1, 2
-_ORDER = (f"kind = {_PLACED}", "-size", "kind", "sequence_id", "piece")
+_ORDER = (f"kind = {_PLACED}", "-size", "kind", "sequence_id")
 
 
 class _Census(NamedTuple):
@@ -135,10 +136,13 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         sequence_id="bigint(NULL)",
         offset="bigint(NULL)",
     )
+    # Maps and variants have no order of their own.
+    unordered = re.search("map<|variant", pieces.schema.simpleString())
+    order = (*_ORDER, "to_json(piece)" if unordered else "piece")
     # A range sort reads its input twice, first to sample it.
     state, steps, sequences, unseated = materialize(state), [], 0, None
     while unseated != 0:
-        state = number_rows(state, _ORDER, "position")
+        state = number_rows(state, order, "position")
         rows = state.where(f"kind <> {_PLACED}")
         census = _Census.of(rows, capacity)
         if not census.waiting.any():
@@ -164,11 +168,13 @@ def build_sequences(places: DataFrame, pieces: DataFrame) -> DataFrame:
     """The training sequences: ``sequence_id``, ``length``, ``ids`` and where each piece starts.
 
     ``pieces`` comes from ``token_pieces`` and ``places`` from packing them. They are matched on
-    ``doc_id`` and ``piece``, so rows with the same id must hold the same text.
+    ``doc_id`` and ``piece``, so rows with the same id must hold the same text. Pieces without a
+    place are in no sequence, and without any pieces there are no sequences.
     """
     key = "struct(doc_id, piece)"
     tokens = project(pieces, "ids", key=key).dropDuplicates(["key"])
-    filled = project(places, "sequence_id", "offset", "length", key=key).join(tokens, "key")
+    placed = places.where("sequence_id IS NOT NULL")
+    filled = project(placed, "sequence_id", "offset", "length", key=key).join(tokens, "key")
     sequences = summarise(
         filled,
         ["sequence_id"],

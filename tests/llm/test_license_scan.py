@@ -63,7 +63,8 @@ def test_edited_wording_is_chained_and_a_fragment_only_scores(spark):
     labels = [[span.label for span in row.spans] for row in rows]
     assert labels == [["mit"], ["bsd-3-clause"], [], [], ["mit", "isc", "mit"], []]
     assert 0.95 < rows[1].spans[0].coverage < 1
-    assert rows[5].score == 0 < rows[2].score < rows[3].score == 45 / rows[0].n_words
+    before_tear = len(re.findall("[a-z]+", " ".join(words[:45]).lower()))
+    assert rows[5].score == 0 < rows[2].score < rows[3].score == before_tear / rows[0].n_words
     assert rows[4].labels == ["isc", "mit"]
 
 

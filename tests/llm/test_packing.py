@@ -100,3 +100,10 @@ def test_each_piece_takes_the_tightest_gap_and_ties_go_by_rank(spark):
 
 def test_no_rows(spark):
     assert pack_best_fit(token_pieces(table(spark, []), str(tokenizer_file()))).collect() == []
+
+
+def test_a_column_that_cannot_be_sorted_is_carried_along(spark):
+    rows = [(3, {"a": 1}), (3, {"b": 2}), (1, None)]
+    places = pack_best_fit(table(spark, rows, "length int, tags map<string, int>"), 4).collect()
+    assert sorted(map(repr, rows)) == sorted(repr(row[:2]) for row in places)
+    assert count_sequences(places, 4) == 2
