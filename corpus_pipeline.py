@@ -2,12 +2,13 @@
 
 A stage is a function of the session, the documents that the stage before it kept, and the folder of
 tables. All but the last return the columns they were given, extra ones included. An empty table
-stays empty.
+stays empty, and a text of any length is judged whole.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from mortgage_risk.llm.decontamination import find_leaks
 from mortgage_risk.llm.jaccard_join import JaccardJoin
 from mortgage_risk.llm.line_dedup import drop_site_boilerplate
+from mortgage_risk.llm.packing import build_sequences
 from mortgage_risk.llm.quality import text_statistics
 from mortgage_risk.llm.queries import (
     GOOD_SCORE,
     benchmark_items,
+    document_pieces,
     learn_quality,
     pack_documents,
     read_table,
@@ -51,7 +54,8 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group of copies and near copies.
 
-    One row per id stays, and none without an id. Null and wordless texts are like no other.
+    One row per id stays, and none without an id: that with the least text, and of rows that differ
+    only in other columns any one. Null and wordless texts are like no other.
     """
     groups = JaccardJoin(docs).components()
     ids = summarise(groups, ["doc_id"], stays="any(doc_id = component_id)", repeated="count(*) > 1")
@@ -66,11 +70,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark.
+    """Drop the documents that hold both question and answer of an item of the folder's benchmark.
 
     Rows with the same id, a null one too, stay or go together. Null and empty texts stay.
     """
-    leaks = materialize(find_leaks(docs, benchmark_items(spark, sf_dir)).select("doc_id"))
+    found = find_leaks(docs, benchmark_items(spark, sf_dir))
+    leaks = materialize(found.where("answer_leaked").select("doc_id"))
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
 
 
@@ -88,11 +93,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, storing each result as Parquet for the next to read.
 
-    Once a result is stored, the one before it and the stage's working tables are freed.
+    Once a result is stored, the one before it and the stage's working tables are freed. Returns
+    the place of every piece. With ``output_dir``, two new tables are delivered there: the cleaned
+    ``documents`` that were packed, and the training ``sequences`` with their token ids.
     """
     steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
-    *_, packed = in_turn(read_table(spark, sf_dir, "documents"), steps)
+    results = in_turn(read_table(spark, sf_dir, "documents"), steps)
+    *_, cleaned = islice(results, len(STAGES) - 1)
+    if output_dir:
+        cleaned.write.parquet(f"{output_dir}/documents.parquet")
+    packed = next(results)
+    if output_dir:
+        pieces = document_pieces(read_table(spark, output_dir, "documents"))
+        build_sequences(packed, pieces).write.parquet(f"{output_dir}/sequences.parquet")
     return packed
