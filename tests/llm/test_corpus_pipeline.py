@@ -1,9 +1,14 @@
 """The pipeline's stages on planted and odd rows, and the whole of it on the sample tables."""
 
+import os
+from collections import defaultdict
+
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline as pipeline
-from mortgage_risk.llm.queries import decontamination, learn_quality, read_table
+from mortgage_risk.llm.queries import TOKENIZER_FILE, decontamination, learn_quality, read_table
 from tests.compare import assert_rows
 from tests.llm.corpus import prose, table, with_clashes
 from tests.llm.test_packing import count_sequences
@@ -87,8 +92,8 @@ def test_no_rows(apply, name, stage):
     assert apply(stage, []).collect() == []
 
 
-def test_whole_run_packs_only_clean_distinct_documents(spark, folder):
-    places = pipeline.run(spark, folder).collect()
+def test_whole_run_delivers_only_clean_distinct_documents(spark, folder, tmp_path):
+    places = pipeline.run(spark, folder, str(tmp_path)).collect()
     kept = {row.doc_id for row in places}
     texts = dict(read_table(spark, folder, "documents").select("doc_id", "text").collect())
     junk = read_table(spark, folder, "labels").where("quality = 0").select("doc_id")
@@ -96,3 +101,12 @@ def test_whole_run_packs_only_clean_distinct_documents(spark, folder):
     assert kept.isdisjoint(row.doc_id for row in unwanted.collect())
     assert len({texts[doc_id] for doc_id in kept}) == len(kept) > 0.6 * len(texts)
     assert count_sequences(places, 2048) <= sum(row.length for row in places) // 2048 + 2
+
+    delivered = (read_table(spark, str(tmp_path), n).collect() for n in ("sequences", "documents"))
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in next(delivered)}
+    ids = defaultdict(list)
+    for row in sorted(places):
+        ids[row.doc_id] += sequences[row.sequence_id][row.offset :][: row.length].tolist()
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
+    decoded = {doc_id: tokenizer.decode(own[:-1], False) for doc_id, own in ids.items()}
+    assert decoded == {row.doc_id: row.text for row in next(delivered)}
