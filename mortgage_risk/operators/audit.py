@@ -24,6 +24,8 @@ from mortgage_risk.operators.relational import (
 )
 
 _SECTION = ("loannumber", "source_table")
+# A dossier's records are in the order of their digests, which are short however long they are.
+_PLACE = "coalesce(sha2(record, 256), '')"
 _PURCHASE_KEY = ("loan_identifier", "borrower_identifier", MONTH)
 _PURCHASE_FIGURES = (
     "original_balance",
@@ -210,11 +212,12 @@ def dossier_records(requests: DataFrame, loads: Mapping[str, tuple[DataFrame, st
 
 def dossier_sections(records: DataFrame) -> DataFrame:
     """Per loan and table, its records as one JSON array, which has to fit in a row."""
+    in_order = f"sort_array(collect_list(struct({_PLACE}, record))).record"
     return summarise(
         records,
         _SECTION,
         record_count="count(record)",
-        records_json="concat('[', array_join(sort_array(collect_list(record)), ','), ']')",
+        records_json=f"concat('[', array_join({in_order}, ','), ']')",
     )
 
 
@@ -224,7 +227,7 @@ def dossier_fragments(records: DataFrame, line_bytes: int) -> DataFrame:
     A loan's JSON document holds its number and a list for each source table. It ``is_large`` if
     its records take more than ``line_bytes``.
     """
-    placed = derive(records, place="coalesce(sha2(record, 256), '')")
+    placed = derive(records, place=_PLACE)
     sections = summarise(
         placed,
         _SECTION,

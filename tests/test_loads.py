@@ -110,7 +110,8 @@ def test_extracts_become_one_table_each_aligned_by_header(spark, extract_dir, st
     people = stored.drop("file_path", "line_no", "file_date")
     assert people.columns == ["id", "name", "ID_3", "a.b"]
     assert_rows(people, [("1", "Zoë", None, None), ("3", "Née", "4", None)])
-    assert len(list(Path(store.root).glob("extracts/table_name=extract_odd_name_csv-*"))) == 1
+    extracts = Path(*store.folders("extracts"))
+    assert len(list(extracts.glob("table_name=extract_odd_name_csv-*"))) == 1
     assert_rows(
         store.read("source_file_problems").select("line_no", "problem"),
         [(3, "more fields than the header"), (None, "no header line")],
