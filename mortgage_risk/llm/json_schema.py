@@ -4,13 +4,16 @@ It knows ``type``, ``enum``, ``const``, ``required``, ``properties``, ``addition
 ``items``, ``prefixItems``, ``uniqueItems``, ``minimum``, ``maximum`` and their exclusive forms,
 ``multipleOf``, ``pattern`` (in Java's dialect), the bounds on length, items and properties,
 ``allOf``, ``anyOf``, ``oneOf``, ``not`` and ``$ref`` to a named part of the same schema, at any
-depth. Other keywords, such as ``format`` and ``if``, are ignored.
+depth. The remaining keywords that constrain a value, such as ``if``, are reported where they apply,
+as ``unsupported_keyword``. Annotations, such as ``format``, are ignored.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
+from mortgage_risk.functions.sql import literals
+
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 # A node pairs a part of the value with a part of the schema, and its trail names it. Its branch is
 # the trail of the alternative that it belongs to, if any, and it has followed the listed references
@@ -21,6 +24,11 @@ _NODES = """array<struct<
 _FAULTS = "array<struct<branch: string, text: string>>"
 # The keywords that list alternatives, and how many of those must match.
 _CHOICES = {"anyOf": "> 0", "oneOf": "= 1", "not": "= 0"}
+# JSON Schema's other keywords that constrain a value.
+_UNSUPPORTED = """
+    if patternProperties propertyNames contains dependencies dependentRequired dependentSchemas
+    additionalItems unevaluatedItems unevaluatedProperties $dynamicRef
+""".split()
 # In binary fractions, 0.3 is no multiple of 0.1.
 _EXACT = "decimal(38, 18)"
 
@@ -123,14 +131,20 @@ def _faults(root: str) -> str:
     absent = f"array_except({_keyword('required', 'array<string>')}, {members})"
     missing = f"transform({absent}, member -> 'missing:' || node.path || '.' || member)"
     texts = f"concat(array_compact(array({failed})), coalesce({missing}, array()))"
-    return f"transform({texts}, fault -> named_struct('branch', node.branch, 'text', fault))"
+    own = f"transform({texts}, fault -> named_struct('branch', node.branch, 'text', fault))"
+    # What cannot be judged is reported whichever alternative it lies in.
+    keywords = f"map_keys(try_variant_get(node.schema, '$', '{_OBJECT}'))"
+    doubt = "named_struct('branch', '', 'text', 'unsupported_keyword:' || node.path)"
+    unsupported = f"arrays_overlap({keywords}, array({literals(_UNSUPPORTED)}))"
+    return f"concat({own}, IF({unsupported}, array({doubt}), array()))"
 
 
 def _inner_nodes() -> str:
     """The members or elements of the node's value."""
     member_schema = f"""coalesce(
         try_element_at({_keyword("properties", _OBJECT)}, member.key),
-        {_keyword("additionalProperties", "variant")})"""
+        nvl2({_keyword("patternProperties", "variant")}, NULL,
+            {_keyword("additionalProperties", "variant")}))"""
     inner = partial(_node, trail=_trail(""), followed="array()")
     member = inner(member_schema, path="node.path || '.' || member.key", value="member.value")
     element_schema = f"""coalesce(

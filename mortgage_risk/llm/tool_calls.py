@@ -2,8 +2,8 @@
 
 Messages have ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (a list of ``id``, ``name``
 and JSON ``arguments``) and ``tool_call_id``, which a message of role ``tool`` answers. Arguments
-refer to the result of another call as ``${id}``. Tools have a ``name`` and JSON Schema
-``parameters``.
+refer to the result of another call as ``${id}``; ``$${`` starts no reference. Tools have a ``name``
+and JSON Schema ``parameters``.
 """
 
 from __future__ import annotations
@@ -19,22 +19,38 @@ _CALL_KEY = ("conv_id", "call_id")
 _CALLING = "coalesce(array_size(tool_calls) > 0, FALSE)"
 _ANSWERING = f"role <=> 'tool' AND NOT {_CALLING}"
 
-# Reading JSON as a variant sorts its keys and drops its white space. Unreadable text is kept.
-_PARSED = """transform(array_compact(tool_calls), call -> named_struct(
+# Spark stops reading after one value, so a mark is put behind it to tell that nothing was left.
+_MARKED = """try_parse_json(concat('[', call.arguments, ',"', md5(call.arguments), '"]'))"""
+_READABLE = f"(try_variant_get({_MARKED}, '$[1]', 'string') = md5(call.arguments)) IS TRUE"
+# Numbers are read as decimals of 38 digits or, with an exponent, as doubles.
+_OUTSIDE_STRINGS = r"""regexp_replace(regexp_replace(call.arguments, r'\\.', ''), '"[^"]*"', '')"""
+_TOO_PRECISE = r"r'(\d\.?){39}|(\d\.?){18}[eE]|[eE][-+]?0*(29\d|[3-9]\d\d|[1-9]\d{3})'"
+_REFERENCES = "regexp_extract_all(call.arguments, '(?<![$])[$][{]([^}]+)[}]')"
+_JUDGED = f"""transform(array_compact(tool_calls), call -> named_struct(
     'id', call.id,
     'name', call.name,
-    'readable', try_parse_json(call.arguments) IS NOT NULL,
-    'arguments', to_json(coalesce(try_parse_json(call.arguments), call.arguments::variant)),
-    'needs', coalesce(
-        array_distinct(regexp_extract_all(call.arguments, '[$][{]([^}]+)[}]')), array())))"""
-# Kahn's algorithm: each pass moves the calls that need no waiting call, keeping their order.
+    'arguments', call.arguments,
+    'flaw', CASE WHEN NOT {_READABLE} THEN 'unreadable_arguments'
+        WHEN {_OUTSIDE_STRINGS} RLIKE {_TOO_PRECISE} THEN 'inexact_number' END))"""
+# Reading JSON as a variant sorts its keys and drops its white space. Flawed text is kept as it is.
+_PARSED = f"""transform({_JUDGED}, call -> named_struct(
+    'id', call.id,
+    'name', call.name,
+    'flaw', call.flaw,
+    'arguments', to_json(nvl2(call.flaw, call.arguments::variant, try_parse_json(call.arguments))),
+    'needs', coalesce(array_distinct({_REFERENCES}), array())))"""
+# Kahn's algorithm: each pass frees the calls that await no other, keeping their order, and strikes
+# them off what the rest await.
 _SORTED = """aggregate(
     parsed,
-    named_struct('ready', slice(parsed, 1, 0), 'waiting', parsed),
-    (state, pass) -> named_struct(
-        'ready', concat(state.ready, filter(
-            state.waiting, call -> arrays_overlap(call.needs, state.waiting.id) IS NOT TRUE)),
-        'waiting', filter(state.waiting, call -> arrays_overlap(call.needs, state.waiting.id))))"""
+    named_struct('ready', slice(parsed, 1, 0), 'waiting', transform(parsed, call -> named_struct(
+        'call', call, 'awaits', filter(call.needs, id -> array_contains(parsed.id, id))))),
+    (state, pass) -> IF(NOT exists(state.waiting, one -> size(one.awaits) = 0), state, transform(
+        array(filter(state.waiting, one -> size(one.awaits) = 0).call),
+        freed -> named_struct('ready', concat(state.ready, freed), 'waiting', transform(
+            filter(state.waiting, one -> size(one.awaits) > 0),
+            one -> named_struct('call', one.call, 'awaits', array_except(one.awaits, freed.id))
+        )))[0]))"""
 _CALLS_JSON = """transform(calls, call -> named_struct(
     'arguments', try_parse_json(call.arguments), 'id', call.id, 'name', call.name))"""
 
@@ -56,7 +72,7 @@ def _requests(messages: DataFrame) -> DataFrame:
     parsed = derive(messages.where(_CALLING).distinct(), parsed=_PARSED)
     ordered = derive(
         derive(parsed, sorted=_SORTED),
-        calls="concat(sorted.ready, sorted.waiting)",
+        calls="concat(sorted.ready, sorted.waiting.call)",
         acyclic="size(sorted.ready)",
     )
     json = _json(content="text", role="role", tool_calls=_CALLS_JSON)
@@ -83,9 +99,9 @@ def _call_problems(calls: DataFrame, links: DataFrame, tools: DataFrame) -> Data
         repeated_result="results > 1",
         unknown_tool="parameters IS NULL",
         unreadable_schema="parameters IS NOT NULL AND schema IS NULL",
-        unreadable_arguments="NOT readable",
     )
-    invalid = f"IF(readable AND schema IS NOT NULL, {violations('given', 'schema')}, array())"
+    invalid = f"""CASE WHEN flaw IS NOT NULL THEN array(flaw) WHEN schema IS NULL THEN array()
+        ELSE {violations("given", "schema")} END"""
     return project(checked, *_CALL_KEY, "turn", problems=f"concat({own}, {invalid})")
 
 
@@ -145,43 +161,74 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     )
 
 
+def _later_parts(messages: DataFrame, part_bytes: int) -> DataFrame:
+    """The ``stretch`` of each turn that comes after its conversation's first ``part_bytes``."""
+    weight = "coalesce(octet_length(text), 0) + coalesce(octet_length(string(tool_calls)), 0) + 64"
+    placed = messages.where("conv_id IS NOT NULL AND turn IS NOT NULL")
+    turns = summarise(placed, ("conv_id", "turn", "turn DIV 4096 AS block"), size=f"sum({weight})")
+    # A running sum in two levels, so that a long conversation is spread over many tasks.
+    running = "sum(size) OVER (PARTITION BY {} ROWS UNBOUNDED PRECEDING) - size".format
+    blocks = summarise(turns, ("conv_id", "block"), size="sum(size)")
+    starts = project(blocks, "conv_id", "block", start=running("conv_id ORDER BY block"))
+    before = f"start + {running('conv_id, block ORDER BY turn')}"
+    joined = turns.join(starts, ["conv_id", "block"])
+    cut = project(joined, "conv_id", "turn", stretch=f"({before}) DIV {part_bytes}")
+    return materialize(cut.where("stretch > 0"))
+
+
 def format_conversations(
-    messages: DataFrame, tools: DataFrame, turns_per_part: int = 256
+    messages: DataFrame, tools: DataFrame, part_bytes: int = 4 << 20
 ) -> DataFrame:
     """Link tool calls with their results, order and validate them, and write canonical JSON.
 
     The calls of a message are sorted so that each follows those it refers to, and their results
     follow the message in that order. A reference to a later turn cannot be honoured and is
     reported, so the whole transcript is in topological order. Keys are sorted at every depth and
-    there is no white space between tokens.
+    there is no white space between tokens. Arguments that are not one JSON value, or hold a number
+    that would be rounded, are kept as text and reported.
 
     Returns ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``valid``, ``problems`` (pairs of
-    ``call_id`` and ``problem``) and ``json``. A part spans ``turns_per_part`` turns, so no task
-    gathers a very long conversation. Nothing is dropped for being invalid. Repeated rows count
-    once, and messages that share a turn are ordered by their JSON. A null role or text is left
-    out of the JSON. A message without a conversation or turn has no place among others, and comes
-    back as a row of its own.
+    ``call_id`` and ``problem``) and ``json``. A conversation is one JSON document with one verdict.
+    So that no task gathers a very long one, it comes in parts of about ``part_bytes``, numbered
+    from 0, whose ``json`` concatenates to that document. Nothing is dropped for being invalid.
+    Repeated rows count once, and messages that share a turn stay in one part, ordered by their
+    JSON. A null role or text is left out of the JSON. A message without a conversation or turn has
+    no place among others, and comes back as a document of its own with a null part.
     """
+    linked = link_messages(messages, tools)
     rows = derive(
-        link_messages(messages, tools),
-        part=f"floor(turn / {turns_per_part})",
-        stray="IF(conv_id IS NULL OR turn IS NULL, xxhash64(turn, call_id, json), 0)",
+        linked.join(_later_parts(messages, part_bytes), ["conv_id", "turn"], "left"),
+        stray="IF(conv_id IS NULL OR turn IS NULL, xxhash64(turn, call_id, json), NULL)",
         message="IF(json IS NULL, NULL, struct(turn, slot, logged, json))",
         found="transform(problems, name -> named_struct('call_id', call_id, 'problem', name))",
     )
     parts = summarise(
         rows,
-        ["conv_id", "part", "stray"],
+        ["struct(conv_id, stray) AS document", "coalesce(stretch, 0) AS stretch"],
         messages="sort_array(collect_set(message)).json",
         n_calls="coalesce(sum(n_calls), 0)",
         problems="sort_array(array_distinct(flatten(collect_set(found))))",
     )
-    return parts.selectExpr(
-        "conv_id",
-        "part",
-        "size(messages) AS n_messages",
+    parts = materialize(derive(parts, n_messages="size(messages)"))
+
+    whole, so_far = "OVER (PARTITION BY document)", "OVER (PARTITION BY document ORDER BY stretch)"
+    seams = project(
+        parts,
+        "document",
+        "stretch",
+        place=f"row_number() {so_far} - 1",
+        following=f"count(*) {whole} - row_number() {so_far}",
+        continues=f"n_messages > 0 AND sum(n_messages) {so_far} > n_messages",
+        all_valid=f"every(size(problems) = 0) {whole}",
+    ).where("place + following > 0")
+    opening = """CASE WHEN continues THEN ',' WHEN place > 0 THEN '' ELSE '{"messages":[' END"""
+    return project(
+        parts.join(materialize(seams), ["document", "stretch"], "left"),
+        "document.conv_id",
+        "nvl2(document.stray, NULL, bigint(coalesce(place, 0))) AS part",
+        "n_messages",
         "n_calls",
-        "size(problems) = 0 AS valid",
+        "coalesce(all_valid, size(problems) = 0) AS valid",
         "problems",
-        """'{"messages":[' || array_join(messages, ',') || ']}' AS json""",
+        json=f"concat({opening}, array_join(messages, ','), IF(following > 0, '', ']}}'))",
     )

@@ -28,6 +28,7 @@ def result(turn, call_id, text="ok"):
     return turn, "tool", text, None, call_id
 
 
+KEPT_AS_TEXT = {"a": '{"n":1e400}', "b": "1" * 42, "c": '{"a":1} trailing', "d": "1, 2"}
 CHATS = {
     1: [
         says(0, 'Hé "you"\n'),
@@ -53,6 +54,12 @@ CHATS = {
         *(result(2, key) for key in ("a", "b", "c", None)),
     ],
     5: [says(0, "b"), says(0, "a"), says(10, LONG), says(None, "x"), says(None, None, None)],
+    6: [
+        calls(0, **KEPT_AS_TEXT, e='[1e3, "1e400", "echo $${HOME}"]'),
+        *(result(1, key) for key in "abcde"),
+    ],
+    7: [*(says(1000 * turn, "word " * 300) for turn in range(1000)), result(10**7, "stranger")],
+    8: [calls(0, **{f"c{n}": f'"${{c{n + 1}}}"' for n in range(1000)}, c1000="0")],
     None: [says(0, "x"), (1, "user", "y", [], None)],
 }
 
@@ -67,7 +74,7 @@ def tools(spark):
 def formatted(spark, tools):
     rows = [(conv_id, *message) for conv_id, chat in CHATS.items() for message in chat]
     messages = with_clashes(table(spark, rows, MESSAGES), "json", "slot", "call_id", "name")
-    parts = format_conversations(messages, tools, turns_per_part=10).collect()
+    parts = format_conversations(messages, tools, part_bytes=500_000).collect()
     return {conv_id: [part for part in parts if part.conv_id == conv_id] for conv_id in CHATS}
 
 
@@ -120,15 +127,35 @@ def test_calls_are_checked_against_their_tools(formatted):
     ]
 
 
-def test_ties_long_conversations_and_messages_without_a_place(formatted):
+def test_ties_long_messages_and_messages_without_a_place(formatted):
     def contents(part):
         return tuple(message.get("content") for message in json.loads(part.json)["messages"])
 
-    expected = {(0, ("a", "b")), (1, (LONG,)), (None, ("x",)), (None, (None,))}
+    expected = {(0, ("a", "b", LONG)), (None, ("x",)), (None, (None,))}
     assert {(part.part, contents(part)) for part in formatted[5]} == expected
     assert sorted(map(contents, formatted[None])) == [("x",), ("y",)]
 
 
+def test_no_value_is_changed_silently(formatted):
+    [chat] = formatted[6]
+    written = {c["id"]: c["arguments"] for c in json.loads(chat.json)["messages"][0]["tool_calls"]}
+    assert written == {**KEPT_AS_TEXT, "e": [1000, "1e400", "echo $${HOME}"]}
+    assert chat.problems == list(zip("abcd", ["inexact_number"] * 2 + ["unreadable_arguments"] * 2))
+
+
+def test_the_parts_of_a_long_conversation_make_one_document_with_one_verdict(formatted):
+    parts = sorted(formatted[7])
+    assert [(part.part, part.valid) for part in parts] == [(n, False) for n in range(4)]
+    assert max(len(part.json) for part in parts) < 500_000
+    messages = json.loads("".join(part.json for part in parts))["messages"]
+    assert [message["content"] for message in messages] == [row[2] for row in CHATS[7]]
+
+
+def test_a_long_chain_of_calls_is_put_in_order(formatted):
+    [request] = json.loads(formatted[8][0].json)["messages"]
+    assert [call["id"] for call in request["tool_calls"]] == [f"c{n}" for n in range(1000, -1, -1)]
+
+
 def test_no_rows(spark, tools):
     assert format_conversations(table(spark, [], MESSAGES), tools.limit(0)).collect() == []
 
@@ -215,3 +242,13 @@ def test_references_within_a_schema(spark):
         (1, {"$ref": "other.json"}, ["unknown_schema:$"]),
     ]
     assert_violations(spark, cases)
+
+
+def test_what_cannot_be_judged_is_reported(spark):
+    patterned = {"patternProperties": {"^x": {}}, "additionalProperties": False}
+    cases = [
+        ({"x1": 1}, patterned, ["unsupported_keyword:$"]),
+        ([1], {"items": {"anyOf": [{"if": True, "then": False}]}}, ["unsupported_keyword:$[0]"]),
+        ({"if": "a"}, {"properties": {"if": {"format": "date", "title": "When"}}}, []),
+    ]
+    assert_violations(spark, cases)
