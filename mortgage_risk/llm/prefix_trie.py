@@ -9,7 +9,7 @@ therefore grows with the length of a conversation or with the number of its copi
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice
 from operator import itemgetter
@@ -47,15 +47,8 @@ _ID_RANGE_BITS = 14
 _DIGESTS_PER_BATCH = 10_000
 
 
-def number_turns(turns: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add each turn's ``depth`` from 1 in its conversation, which may span many tasks."""
-    numbered = number_rows(turns, ("conv_id", *order), "place")
-    firsts = summarise(numbered, ["conv_id"], first_place="min(place)")
-    joined = join_lookup(numbered, firsts, ["conv_id"], "inner")
-    return project(joined, *turns.columns, depth="place - first_place + 1")
-
-
 def _digested(turns: DataFrame, *kept: str) -> DataFrame:
+    """Each turn's ``digest``, ``chars`` and ``depth``. A conversation may span many tasks."""
     rows = project(
         turns.where("conv_id IS NOT NULL"),
         "turn",
@@ -65,7 +58,10 @@ def _digested(turns: DataFrame, *kept: str) -> DataFrame:
     )
     digest = "unhex(left(sha2(concat(length(role), ':', role, text), 256), 32))"
     narrow = project(rows, "conv_id", "turn", *kept, digest=digest, chars="length(text)")
-    return number_turns(narrow, ("turn", "digest"))
+    # A range sort reads its input twice, first to sample it.
+    numbered = number_rows(materialize(narrow), ("conv_id", "turn", "digest"), "place")
+    firsts = summarise(numbered, ["conv_id"], first="min(place)")
+    return derive(join_lookup(numbered, firsts, ["conv_id"], "inner"), depth="place - first + 1")
 
 
 def _stretches(turns: DataFrame, size: int) -> DataFrame:
