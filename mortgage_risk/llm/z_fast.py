@@ -15,9 +15,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from mortgage_risk.operators.relational import derive, join_lookup, project, summarise
+from mortgage_risk.operators.relational import derive, join_lookup, project, summarise, top_rows
 from mortgage_risk.sources.scratch import iterate, materialize
 
+# The keys that one batch inserts for each place and way in which any leave the trie.
+KEYS_PER_EXIT = 16
+
 BOTTOM = "(top + size(path) - 1)"
 PARENT = "path[0].signature"
 NAME = "get(path, 1).signature"
@@ -82,46 +85,65 @@ def exits(keys: DataFrame, edges: DataFrame, probes: int) -> DataFrame:
     )
 
 
-def _split(edges: DataFrame, located: DataFrame) -> DataFrame:
-    """Put a node wherever a key leaves an edge or ends inside it."""
-    inside = located.where("splits IS NOT NULL").select("splits", "depth").distinct()
-    cuts = summarise(inside, ["splits AS name"], cuts="sort_array(collect_list(depth))")
-    rows = derive(
-        derive(edges, name=NAME).join(cuts, "name", "left"),
-        bounds=f"concat(array(top), coalesce(cuts, array()), array({BOTTOM}))",
-    )
-    pieces = rows.selectExpr("*", "explode(sequence(1, size(bounds) - 1)) AS piece")
+def _cut(rows: DataFrame, bounds: str) -> DataFrame:
+    """The edges of each path between its successive ``bounds``."""
+    bounded = derive(rows, bounds=f"sort_array(array_distinct({bounds}))").where("size(bounds) > 1")
+    pieces = bounded.selectExpr("*", "explode(sequence(1, size(bounds) - 1)) AS piece")
     upper, lower = "bounds[piece - 1]", "bounds[piece]"
     return project(pieces, top=upper, path=_path_between(upper, lower))
 
 
-def _insert_batch(state: DataFrame, probes: int) -> DataFrame:
-    """Insert one of the waiting keys for each place and way in which any leave the trie."""
-    edges = state.where("placed")
-    located = materialize(exits(state.where("NOT placed"), edges, probes))
-    leaving = derive(located.where(f"depth < {BOTTOM}"), name=_signature_at("depth + 1"))
-    chosen = summarise(leaving, ["name"], chosen=f"min({EXTENT})")
-    judged = derive(join_lookup(leaving, chosen, ["name"], "inner"), placed=f"chosen = {EXTENT}")
-    keys = project(
-        judged,
-        "placed",
-        top="IF(placed, depth, top)",
-        path=f"IF(placed, {_path_between('depth', BOTTOM)}, path)",
+def _split(edges: DataFrame, located: DataFrame) -> DataFrame:
+    """Put a node wherever a key leaves an edge or ends inside it."""
+    inside = located.where("splits IS NOT NULL")
+    cuts = summarise(inside, ["splits AS name"], cuts="collect_set(depth)")
+    rows = derive(edges, name=NAME).join(cuts, "name", "left")
+    return _cut(rows, f"concat(array(top, {BOTTOM}), coalesce(cuts, array()))")
+
+
+def _grown(chosen: DataFrame) -> DataFrame:
+    """The edges below the exits. Each key adds what those before it at its exit do not hold."""
+    rests = f"collect_list({_path_between('depth', BOTTOM)})"
+    groups = summarise(chosen, ("name", "depth"), rests=rests)
+    keys = groups.selectExpr("depth AS top", "rests", "posexplode(rests) AS (place, path)")
+    parting = "top + size(array_intersect(path.signature, other.signature)) - 1"
+    compared = derive(
+        keys,
+        partings=f"transform(rests, other -> {parting})",
+        start="coalesce(array_max(slice(partings, 1, place)), top)",
     )
-    return keys.unionByName(derive(_split(edges, located), placed="TRUE"))
-
-
-def insert(keys: DataFrame, edges: DataFrame) -> DataFrame:
+    return _cut(compared, "array_append(filter(partings, depth -> depth > start), start)")
+
+
+def _insert_batch(state: DataFrame, probes: int, keys_per_exit: int) -> DataFrame:
+    """Locate all keys that are not yet ``placed``, and insert the first few at each exit."""
+    edges, keys = state.where("placed").drop("placed"), state.where("NOT placed")
+    if edges.isEmpty():
+        located = derive(keys, depth="top")
+    else:
+        located = materialize(exits(keys, edges, probes))
+        edges = _split(edges, located)
+    leaving = located.where(f"depth < {BOTTOM}")
+    leaving = derive(leaving, name=_signature_at("depth + 1"), extent=EXTENT)
+    chosen = top_rows(leaving, ["name"], "extent", keys_per_exit, "rank")
+    waiting = leaving.join(chosen, "extent", "left_anti")
+    placed = derive(edges.unionByName(_grown(chosen)), placed="TRUE")
+    return placed.unionByName(project(waiting, "top", "path", placed="FALSE"))
+
+
+def insert(keys: DataFrame, edges: DataFrame, keys_per_exit: int = KEYS_PER_EXIT) -> DataFrame:
     """The edges after inserting distinct keys, each of which then ends at a node.
 
     Keys that leave the trie at the same place in the same way have more in common with each other
-    than with it. One of them is inserted, and the others search again in the next batch. It is
-    chosen by signature, so at random, which makes the batches logarithmically few.
+    than with it, and may be a third of all. A few of them are inserted, and the others search again
+    in the next batch. The few are chosen by signature, so at random, and each batch shrinks the
+    largest such group about ``keys_per_exit`` times.
     """
     keys = materialize(keys)
     longest = keys.selectExpr("max(size(path)) - 1").first()[0]
     if not longest:
         return edges
     state = derive(keys, placed="FALSE").unionByName(derive(edges, placed="TRUE"))
-    states = iterate(state, partial(_insert_batch, probes=longest.bit_length()))
-    return next(rows for rows in states if rows.where("NOT placed").isEmpty()).drop("placed")
+    batch = partial(_insert_batch, probes=longest.bit_length(), keys_per_exit=keys_per_exit)
+    done = (rows for rows in iterate(state, batch) if rows.where("NOT placed").isEmpty())
+    return next(done).drop("placed")

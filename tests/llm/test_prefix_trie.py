@@ -83,7 +83,7 @@ def test_fat_binary_search_finds_the_longest_prefix_in_a_compacted_trie(spark):
     chance = random.Random(2)
     words = ["".join(chance.choices("ab", [9, 1], k=chance.randint(1, 31))) for _ in range(400)]
     held = {word[:n] for word in words[:25] for n in range(len(word) + 1)}
-    edges = z_fast.insert(keys(words[:25]), keys([]))
+    edges = z_fast.insert(keys(words[:25]), keys([]), keys_per_exit=3)
     forks = {prefix for prefix in held if prefix and {prefix + "a", prefix + "b"} <= held}
     assert_rows(edges.selectExpr(f"string({z_fast.EXTENT})"), zip(forks | set(words[:25])))
     found = z_fast.exits(keys(words), edges, probes=5)
