@@ -45,7 +45,7 @@ def _anchor_of(points: np.ndarray, sizes: np.ndarray, anchors: int) -> np.ndarra
         pivots[:, new] = pivot = points[_first_least(-distance, offsets)]
         halfway = squared_norms(pivots - pivot[:, None]).ravel() // 4
         exposed = np.flatnonzero(distance > halfway[anchor])
-        offered = squared_norms(points[exposed] - pivot[group[exposed]])
+        offered = squared_norms(points.take(exposed, 0) - pivot.take(group[exposed], 0))
         nearer = offered < distance[exposed]
         taken = exposed[nearer]
         anchor[taken], distance[taken] = group[taken] * anchors + new, offered[nearer]
@@ -103,7 +103,7 @@ class BallTree:
         return tree, places
 
     def _centres(self, balls: np.ndarray) -> np.ndarray:
-        return self.sums[balls] / self.counts[balls][..., None]
+        return self.sums.take(balls, 0) / self.counts[balls][..., None]
 
     def _grow(self, leaf_points: int) -> int:
         """Cut crowded leaves into anchors, about the root of their size, and join those upwards."""
@@ -169,9 +169,11 @@ class BallTree:
         that is nearest to the centre.
         """
         offsets = run_offsets(balls)
-        distances = squared_norms(candidates - self._centres(balls))
+        centres = self._centres(balls[offsets[:-1]]).repeat(np.diff(offsets), 0)
+        distances = squared_norms(candidates - centres)
         best = np.repeat(_first_least(distances, offsets), np.diff(offsets))
-        leeway = 2 * self.radii[balls] * np.sqrt(squared_norms(candidates - candidates[best]))
+        apart = np.sqrt(squared_norms(candidates - candidates.take(best, 0)))
+        leeway = 2 * self.radii[balls] * apart
         return distances <= (distances[best] + leeway) * (1 + _MARGIN) + _MARGIN
 
     def _settle(
@@ -183,7 +185,8 @@ class BallTree:
         members = self._points_of(sizes > 0)
         own = self.leaves[members]
         tried = listed[ranges(offsets_of(sizes)[own], sizes[own])]
-        distances = squared_norms(np.repeat(self.points[members], sizes[own], 0) - entries[tried])
+        points = self.points.take(members.repeat(sizes[own]), 0)
+        distances = squared_norms(points - entries.take(tried, 0))
         return members, tried[_first_least(distances, offsets_of(sizes[own]))]
 
     def ownership(self, entries: np.ndarray) -> Ownership:
@@ -195,7 +198,7 @@ class BallTree:
         listed = np.sort(np.unique(entries, axis=0, return_index=True)[1])
         balls, owned, contested = np.zeros_like(listed), [], []
         while len(balls):
-            kept = self._contenders(balls, entries[listed])
+            kept = self._contenders(balls, entries.astype(float).take(listed, 0))
             balls, listed = balls[kept], listed[kept]
             sizes = np.diff(run_offsets(balls))
             is_owned, is_leaf = np.repeat(sizes == 1, sizes), self.children[balls, 0] == 0
