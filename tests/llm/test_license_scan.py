@@ -24,7 +24,7 @@ def scanned(spark, texts, *options) -> list:
     return scan_licenses(table(spark, enumerate(texts)), *options).orderBy("doc_id").collect()
 
 
-@settings(max_examples=400, deadline=None)
+@settings(database=None, max_examples=400, deadline=None)
 @given(st.lists(st.text("abc", max_size=9), max_size=4), st.text("abcd"), st.integers(1, 4))
 def test_matches_are_all_those_that_cannot_be_extended(sequences, stream, min_length):
     expected = []
