@@ -133,6 +133,8 @@ class Store:
     def read(self, name: str, parts: Collection | None = None, stamps: bool = False) -> DataFrame:
         """A table, by default without its load stamps. Only the files of ``parts`` are listed."""
         table = self._table(name)
+        if parts is not None and table.layout != HISTORY:
+            raise ValueError(f"{name} is a {table.layout}, which is read whole")
         chosen = table.parts if parts is None else [str(part) for part in parts]
         rows = table.rows(self.spark, self.path(name), chosen)
         return rows.drop(BUCKET, *(() if stamps else STAMPS))

@@ -101,6 +101,8 @@ def test_a_snapshot_survives_a_failed_write_and_every_edition_stays_readable(spa
     assert store.superseded(1) == []
     with pytest.raises(ValueError, match="no edition 3"):
         store.as_of(3)
+    with pytest.raises(ValueError, match="read whole"):
+        store.read("u", [MAY])
 
 
 def test_of_two_writers_of_a_table_the_second_is_refused_whole(spark, history):
