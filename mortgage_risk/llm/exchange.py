@@ -6,17 +6,24 @@ answers with an array in the same order, so no document id or position has to tr
 a third of all documents hold still arrives only once per block.
 
     blocks ──requests──▶ buckets ──replies──▶ blocks
+
+Buckets grow in number with the corpus, so these rows would end up holding one key each. Beyond
+``FAN_OUT`` buckets a block therefore sends a row per *region* of buckets. A relay merges the rows
+that a gang of blocks has for one region, and asks that region's buckets on behalf of them all.
+
+    blocks ──▶ relays ──▶ buckets ──▶ relays ──▶ blocks
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from mortgage_risk.llm.arrays import as_lists, offsets_of, run_offsets
 from mortgage_risk.operators.relational import derive, project, summarise
@@ -24,6 +31,9 @@ from mortgage_risk.sources.scratch import materialize
 
 # The text in a block. Larger blocks send fewer, longer rows, and need more memory.
 BLOCK_BYTES = 4 << 20
+# The most buckets that a block asks directly. Its rows then still hold about forty keys, which
+# costs less than shuffling every key twice.
+FAN_OUT = 1 << 14
 REPLY = "block bigint, bucket bigint, answers array<bigint>"
 _SQL_TYPES = {np.int32: "int", np.int64: "bigint"}
 # A row weighs a little more than its text, so that empty texts fill a block too.
@@ -46,20 +56,27 @@ class Tally(NamedTuple):
     buckets: np.ndarray
     places: np.ndarray
 
-    def rows(self, key_type: type = np.int64) -> pa.Table:
-        """One row per bucket: ``bucket``, ``keys`` and ``counts``."""
-        offsets = run_offsets(self.buckets)
-        return pa.table(
-            {
-                "bucket": self.buckets[offsets[:-1]],
-                "keys": as_lists(offsets, self.keys.astype(key_type)),
-                "counts": as_lists(offsets, self.counts.astype(np.int32)),
-            }
-        )
+    def rows(self, block: int, key_type: type, count_type: type, region: int = 1) -> pa.Table:
+        """One row per bucket: ``bucket``, ``keys``, ``counts`` and the ``block`` that asks.
+
+        If a ``region`` has several buckets, a row is for all of them, with each key's in ``homes``.
+        """
+        addresses = self.buckets // region
+        offsets = run_offsets(addresses)
+        columns = {
+            "bucket": addresses[offsets[:-1]],
+            "keys": as_lists(offsets, self.keys.astype(key_type)),
+            "counts": as_lists(offsets, self.counts.astype(count_type)),
+            "block": np.full(len(offsets) - 1, block, np.int64),
+        }
+        if region > 1:
+            columns["homes"] = as_lists(offsets, self.buckets.astype(np.int32))
+        return pa.table(columns)
 
 
 KeysOf = Callable[[pa.Array], Keys]
 Finish = Callable[[pa.Table, Keys, np.ndarray], pa.Table]
+Serve = Callable[[GroupedData], DataFrame]
 
 
 def bucket_of(routes: np.ndarray, buckets: int) -> np.ndarray:
@@ -95,6 +112,74 @@ def reply(requests: pa.Table, answers: np.ndarray) -> pa.Table:
     return requests.select(["block", "bucket"]).append_column("answers", as_lists(offsets, answers))
 
 
+def _merged(requests: pa.Table) -> Tally:
+    """The tally of the rows that a relay receives, whatever their order."""
+    keys, homes = flat(requests["keys"]), flat(requests["homes"]).astype(np.int64)
+    order = np.lexsort((keys, homes))
+    keys, homes = keys[order], homes[order]
+    first = np.ones(len(keys), bool)
+    first[1:] = (keys[1:] != keys[:-1]) | (homes[1:] != homes[:-1])
+    places = np.empty_like(order)
+    places[order] = np.cumsum(first) - 1
+    return Tally(keys[first], np.bincount(places, flat(requests["counts"])), homes[first], places)
+
+
+@dataclass(frozen=True)
+class Route:
+    """How keys travel to so many ``buckets``, of which a relay serves a ``region``.
+
+    A gang has as many blocks as a region has buckets, so a relay holds about one block's keys.
+    """
+
+    buckets: int
+    region: int
+    key_type: type = np.int64
+
+    @classmethod
+    def to(cls, buckets: int, key_type: type = np.int64) -> Route:
+        """Directly if the buckets are few, and otherwise in two steps of equal fan-out."""
+        return cls(buckets, 1 if buckets <= FAN_OUT else isqrt(buckets - 1) + 1, key_type)
+
+    @property
+    def schema(self) -> str:
+        """The layout of ``requests``."""
+        return self._layout("int") + (", homes array<int>" if self.region > 1 else "")
+
+    def requests(self, keys: Keys, block: int) -> pa.Table:
+        """The rows that a block sends."""
+        return tally(keys, self.buckets).rows(block, self.key_type, np.int32, self.region)
+
+    def delivered(self, requests: DataFrame) -> DataFrame:
+        """The requests as the buckets receive them."""
+
+        def forward(received: pa.Table) -> pa.Table:
+            return _merged(received).rows(received["gang"][0].as_py(), self.key_type, np.int64)
+
+        if self.region == 1:
+            return requests
+        return self._by_relay(requests).applyInArrow(forward, self._layout("bigint"))
+
+    def returned(self, requests: DataFrame, replies: DataFrame) -> DataFrame:
+        """A reply to each of the requests, from the replies to what was ``delivered``."""
+
+        def hand_back(asked: pa.Table, received: pa.Table) -> pa.Table:
+            return reply(asked, flat(received.sort_by("bucket")["answers"])[_merged(asked).places])
+
+        if self.region == 1:
+            return replies
+        regions = replies.selectExpr("*", f"bucket DIV {self.region} AS region")
+        pairs = self._by_relay(requests).cogroup(regions.groupBy("block", "region"))
+        return pairs.applyInArrow(hand_back, REPLY)
+
+    def _by_relay(self, requests: DataFrame) -> GroupedData:
+        gangs = requests.selectExpr("*", f"block DIV {self.region} AS gang")
+        return gangs.groupBy("gang", "bucket")
+
+    def _layout(self, count_type: str) -> str:
+        keys = f"keys array<{_SQL_TYPES[self.key_type]}>"
+        return f"bucket bigint, {keys}, counts array<{count_type}>, block bigint"
+
+
 def count_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
     """How many blocks the texts fill; at least one."""
     return (docs.selectExpr(_BYTES).first()[0] or 0) // block_bytes + 1
@@ -127,27 +212,26 @@ class Blocks:
         block = f"pmod(xxhash64({', '.join(texts.columns)}), {blocks}) AS block"
         return cls(texts.selectExpr(block, "doc_id", "text"), keys_of, buckets or blocks)
 
-    def requests(self, key_type: type = np.int64) -> DataFrame:
-        """Each block's tally: ``bucket``, ``keys``, ``counts`` and ``block``."""
-        keys_of, buckets = self.keys_of, self.buckets
-
-        def request(block: pa.Table) -> pa.Table:
-            rows = tally(keys_of(block["text"].combine_chunks()), buckets).rows(key_type)
-            return rows.append_column("block", pa.repeat(block["block"][0], len(rows)))
+    def answered(
+        self, serve: Serve, finish: Finish, schema: str, key_type: type = np.int64
+    ) -> DataFrame:
+        """Call ``finish`` with each block, its keys and the answer for each of them.
 
-        keys = f"keys array<{_SQL_TYPES[key_type]}>"
-        schema = f"bucket bigint, {keys}, counts array<int>, block bigint"
-        return self.rows.groupBy("block").applyInArrow(request, schema)
+        ``serve`` is given the requests grouped by bucket, and returns a ``reply`` to each.
+        """
+        keys_of, route = self.keys_of, Route.to(self.buckets, key_type)
 
-    def answered(self, replies: DataFrame, finish: Finish, schema: str) -> DataFrame:
-        """Call ``finish`` with each block, its keys and the answer for each of them."""
-        keys_of, buckets = self.keys_of, self.buckets
+        def request(block: pa.Table) -> pa.Table:
+            keys = keys_of(block["text"].combine_chunks())
+            return route.requests(keys, block["block"][0].as_py())
 
         def gather(block: pa.Table, received: pa.Table) -> pa.Table:
             keys = keys_of(block["text"].combine_chunks())
             answers = flat(received.sort_by("bucket")["answers"])
-            return finish(block, keys, answers[tally(keys, buckets).places])
+            return finish(block, keys, answers[tally(keys, route.buckets).places])
 
+        requests = self.rows.groupBy("block").applyInArrow(request, route.schema)
+        replies = route.returned(requests, serve(route.delivered(requests).groupBy("bucket")))
         pairs = self.rows.groupBy("block").cogroup(replies.groupBy("block"))
         return pairs.applyInArrow(gather, schema)
 
@@ -161,5 +245,7 @@ class Blocks:
             _, totals, places = add_up(requests)
             return reply(requests, totals[places])
 
-        replies = self.requests(key_type).groupBy("bucket").applyInArrow(count, REPLY)
-        return self.answered(replies, finish, schema)
+        def serve(buckets: GroupedData) -> DataFrame:
+            return buckets.applyInArrow(count, REPLY)
+
+        return self.answered(serve, finish, schema, key_type)
