@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,22 @@ def plain_words(texts: pa.Array) -> Words:
     return Words(hash_strings(parts)[ranges(bounds[codes], counts)], offsets_of(counts)[offsets])
 
 
+def _hashed_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document with the ``hashes`` of its words, as bytes."""
+    for chunk in in_chunks(batches):
+        words = plain_words(chunk["text"])
+        hashes = [words.hashes[start:stop].tobytes() for start, stop in pairwise(words.offsets)]
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "hashes": pa.array(hashes, pa.binary())})
+
+
+def _words_of(docs: pa.RecordBatch) -> Words:
+    """The words of documents that have either a ``text`` or its ``hashes``."""
+    if "text" in docs.column_names:
+        return plain_words(docs["text"])
+    hashes = np.frombuffer(b"".join(docs["hashes"].to_pylist()), np.uint64)
+    return Words(hashes, offsets_of(pc.binary_length(docs["hashes"]).to_numpy()) // hashes.itemsize)
+
+
 def _overlap(part: np.ndarray, passage: np.ndarray, run_words: int) -> float | None:
     """The share of a question's or answer's words that lie in runs found in the passage."""
     if not len(part):
@@ -130,7 +147,7 @@ class _Benchmark:
 
     def leaks(self, docs: pa.RecordBatch) -> pa.RecordBatch:
         """The verified items of each document."""
-        words = plain_words(docs["text"])
+        words = _words_of(docs)
         counts = (-(-words.lengths // _STRIDE) - 1).clip(1)
         doc, starts = owners(counts), ranges(0, counts) * _STRIDE
         lengths = np.minimum(words.lengths[doc] - starts, 2 * _STRIDE)
@@ -173,10 +190,10 @@ def _item_words(items: DataFrame) -> DataFrame:
 
 
 def _scan(docs: DataFrame, shard: tuple, rules: LeakRules) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(shard)
+    shared, content = docs.sparkSession.sparkContext.broadcast(shard), docs.columns[-1]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_Benchmark(*shared.value, rules).leaks, in_chunks(batches))
+        return map(_Benchmark(*shared.value, rules).leaks, in_chunks(batches, content))
 
     return docs.mapInArrow(search, _LEAK)
 
@@ -194,9 +211,9 @@ def find_leaks(
     and wordless texts match nothing, and null ids are passed on. A repeated item counts once; a
     repeated document is reported each time.
 
-    The documents are never shuffled. The items are broadcast in shards of about ``shard_words``
-    words, with one scan of the documents for each. Word weights come from all items, so the
-    result does not depend on the shards.
+    The documents are read and split into words once, and never shuffled. The items are broadcast
+    in shards of about ``shard_words`` words; if there are several, the documents' words are stored
+    for each to scan. Word weights come from all items, so the result does not depend on the shards.
     """
     hashed = materialize(_item_words(items))
     count, words, parts = hashed.selectExpr(
@@ -211,6 +228,8 @@ def find_leaks(
     weights = materialize(join_lookup(terms.distinct(), idf, ["word"], "inner"))
 
     texts = project(docs, doc_id="bigint(doc_id)", text="string(text)")
+    if shards > 1:
+        texts = materialize(texts.mapInArrow(_hashed_docs, "doc_id bigint, hashes binary"))
     scans = []
     for shard in range(shards):
         own, own_weights = (rows.where(f"shard = {shard}").toArrow() for rows in (dealt, weights))

@@ -18,7 +18,9 @@ from mortgage_risk.llm.arrays import offsets_of, owners, ranges, run_offsets
 _K1, _B = 1.2, 0.75
 _BLOCK_ENTRIES = 4
 # Block bounds that are added up in one go.
-_BOUNDS_AT_ONCE = 1 << 19
+_BOUNDS_AT_ONCE = 1 << 16
+# An array of all cells beats sorting while at least one cell in so many gets a bound.
+_DENSE_ONE_IN = 16
 # Sums of impacts are rounded, so a score that equals the threshold gets this much grace.
 _ROUNDING = 1e-9
 
@@ -48,6 +50,16 @@ def _wand(
         cursors = [cursor for cursor in cursors if cursor[0] >= pivot]
 
 
+def _sums_from(cells: np.ndarray, bounds: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+    """The cells whose bounds add up to ``least`` or more, and their sums."""
+    if cells.max(initial=0) < _DENSE_ONE_IN * len(cells):
+        sums = np.bincount(cells, bounds)
+        return np.flatnonzero(sums >= least), sums[sums >= least]
+    touched, places = np.unique(cells, return_inverse=True)
+    sums = np.bincount(places, bounds)
+    return touched[sums >= least], sums[sums >= least]
+
+
 class BlockMaxIndex:
     """Short texts, indexed by word. A score is BM25 over what the entry scores against itself."""
 
@@ -95,17 +107,21 @@ class BlockMaxIndex:
         self._rare_offsets = offsets_of(self._rare_counts)
 
     def _live_blocks(self, query: np.ndarray, term: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The (query, block) pairs whose block maxima add up to the threshold."""
-        step = max(_BOUNDS_AT_ONCE // self._blocks, 1)
-        for start, stop in pairwise(run_offsets(query // step)):
+        """The (query, block) pairs whose block maxima add up to the threshold.
+
+        What is granted never reaches it alone, so only the blocks that a query touches cost work.
+        """
+        least = self._threshold - self._granted.max()
+        work = offsets_of(np.bincount(query, self._rare_counts[term]).astype(np.int64))
+        for start, stop in pairwise(run_offsets(work[query] // _BOUNDS_AT_ONCE)):
             counts = self._rare_counts[term[start:stop]]
             lists = ranges(self._rare_offsets[term[start:stop]], counts)
             rows = query[start:stop] - query[start]
             cells = np.repeat(rows * self._blocks, counts) + self._rare_blocks[lists]
-            sums = np.bincount(cells, self._rare_maxima[lists], (rows[-1] + 1) * self._blocks)
-            bounds = sums.reshape(-1, self._blocks) + self._granted
-            rows, blocks = np.nonzero(bounds >= self._threshold)
-            yield from zip((rows + query[start]).tolist(), blocks.tolist())
+            cells, sums = _sums_from(cells, self._rare_maxima[lists], least)
+            rows, blocks = np.divmod(cells, self._blocks)
+            live = sums + self._granted[blocks] >= self._threshold
+            yield from zip((rows[live] + query[start]).tolist(), blocks[live].tolist())
 
     def _search_block(self, terms: np.ndarray, block: int) -> Iterator[tuple[int, float]]:
         first, last = self._block_offsets[block : block + 2]

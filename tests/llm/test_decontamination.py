@@ -5,17 +5,21 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from mortgage_risk.llm import wand
 from mortgage_risk.llm.decontamination import find_leaks
 from mortgage_risk.llm.queries import decontamination, read_table
 from mortgage_risk.llm.wand import BlockMaxIndex
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
+from tests.llm.corpus import DOCS, ODD_TEXTS, prose, table, with_clashes
 
 ITEMS = "item_id bigint, question string, answer string"
 
 
+@pytest.mark.parametrize("dense_one_in", [0, 10**9], ids=["sorted", "dense"])
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.9])
-def test_index_returns_what_scoring_every_entry_returns(threshold):
+def test_index_returns_what_scoring_every_entry_returns(monkeypatch, threshold, dense_one_in):
+    monkeypatch.setattr(wand, "_DENSE_ONE_IN", dense_one_in)
+    monkeypatch.setattr(wand, "_BOUNDS_AT_ONCE", 1000)
     chance = np.random.default_rng(0)
     entries = [chance.zipf(1.3, chance.integers(1, 30)) % 200 for _ in range(101)]
     queries = [chance.zipf(1.3, chance.integers(0, 90)) % 201 - 1 for _ in range(150)] + entries
@@ -95,6 +99,20 @@ def test_short_and_unspaced_items_leak_but_a_shared_opening_does_not(spark, tmp_
     )
 
 
+def test_documents_are_read_once_for_several_shards(spark):
+    reads, texts = spark.sparkContext.accumulator(0), [prose(seed, 20) for seed in range(12)]
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    docs = spark.sparkContext.parallelize(enumerate(texts), 2).map(read).toDF(DOCS)
+    items = table(spark, [(number, text, None) for number, text in enumerate(texts)], ITEMS)
+    found = find_leaks(docs, items, shard_words=80).select("doc_id", "item_id")
+    assert_rows(found, [(number, number) for number in range(len(texts))])
+    assert reads.value == len(texts)
+
+
 def test_no_documents_or_no_items(spark):
     docs, items = table(spark, [(1, prose(0, 9))]), table(spark, [(1, prose(0, 9), None)], ITEMS)
     assert find_leaks(docs.limit(0), items).collect() == []
