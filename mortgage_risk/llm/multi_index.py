@@ -101,19 +101,46 @@ def cells_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
             heappush(heap, (down[i + 1] + across[0], i + 1, 0))
 
 
-def _share_to_visit(sample: np.ndarray, codebooks: Codebooks, k: int, recall: float) -> float:
-    """The share of the sample's entries that holds ``recall`` of its own true neighbours.
-
-    A larger corpus has nearer neighbours, so the same share serves it at least as well.
+def _neighbour_cells(entries: DataFrame, trials: pa.Table, k: int) -> pa.Table:
+    """The ``cell`` of each ``trial`` query's ``k`` true neighbours, by one scan of all entries."""
+    own_ids, queries = trials["vec_id"].to_numpy(), _matrix(trials["embedding"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, cells = np.full((len(queries), k), np.inf), np.zeros((len(queries), k), np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                part = batch[start : start + _ROWS_AT_ONCE]
+                distances = _squared_distances(queries, _matrix(part["embedding"]))
+                distances[own_ids[:, None] == part["vec_id"].to_numpy()] = np.inf
+                homes = np.broadcast_to(part["cell"].to_numpy(), distances.shape)
+                met = np.hstack([best, distances]), np.hstack([cells, homes])
+                nearest = np.argpartition(met[0], k - 1)[:, :k]
+                best, cells = (np.take_along_axis(values, nearest, 1) for values in met)
+        found = np.nonzero(best < np.inf)
+        yield pa.record_batch({"trial": found[0], "cell": cells[found], "distance": best[found]})
+
+    met = entries.mapInArrow(compare, "trial bigint, cell bigint, distance double")
+    return top_rows(met, ["trial"], "distance, cell", k, "rank").toArrow()
+
+
+def _share_to_visit(
+    entries: DataFrame,
+    trials: pa.Table,
+    codebooks: Codebooks,
+    sizes: np.ndarray,
+    k: int,
+    recall: float,
+) -> float:
+    """The share of all entries that some trial queries must visit to find ``recall`` of theirs.
+
+    It is measured on the whole index, because a larger one has nearer neighbours and needs less.
     """
-    cells, needed = _cells(sample, codebooks), []
-    sizes = np.bincount(cells, minlength=math.prod(map(len, codebooks)))
-    lengths = np.square(sample).sum(axis=1)
-    for query in sample[:_CALIBRATION_QUERIES]:
-        nearest = np.argsort(lengths - 2 * (sample @ query))[1 : k + 1]
+    neighbours, needed = _neighbour_cells(entries, trials, k), []
+    numbers, cells = neighbours["trial"].to_numpy(), neighbours["cell"].to_numpy()
+    for number, query in enumerate(_matrix(trials["embedding"])):
         distances = np.add.outer(*_half_distances(query, codebooks)).ravel()
-        needed += [sizes[distances <= distances[cell]].sum() for cell in cells[nearest]]
-    return float(np.quantile(needed or [1], recall)) / len(sample)
+        needed += [sizes[distances <= distances[cell]].sum() for cell in cells[numbers == number]]
+    return float(np.quantile(needed or [1], recall) / sizes.sum())
 
 
 def _visits(
@@ -194,8 +221,8 @@ class MultiIndex:
         """Index all ``usable_vectors`` that have the commonest length, one per id.
 
         The codebooks are fitted on a repeatable sample of at most ``sample_rows`` vectors. Brute
-        force on that sample also tells what share of the entries a query must visit to find
-        ``recall`` of its ``k`` nearest: little for clustered vectors, much for unstructured ones.
+        force for up to 400 of those, against all entries, tells how many a query must visit to find
+        ``recall`` of its ``k`` nearest: few for clustered vectors, most for unstructured ones.
 
         Codebooks grow with the vectors up to ``max_centroids``, whose square bounds the table of
         cells that is broadcast. From there on, 8 million vectors by default, the cells fill up.
@@ -209,9 +236,10 @@ class MultiIndex:
         vectors = materialize(vectors)
         count = vectors.count()
         drawn = vectors.where(f"pmod(xxhash64(vec_id), {count}) < {2 * sample_rows + 64}")
-        sample = _matrix(drawn.orderBy(F.hash("vec_id")).limit(sample_rows).toArrow()["embedding"])
+        sample = drawn.orderBy(F.hash("vec_id")).limit(sample_rows).toArrow()
+        halves = np.array_split(_matrix(sample["embedding"]), 2, axis=1)
         size = min(math.isqrt(count // _CELL_ENTRIES) + 1, max_centroids)
-        codebooks = tuple(_k_means(half, size) for half in np.array_split(sample, 2, axis=1))
+        codebooks = tuple(_k_means(half, size) for half in halves)
 
         def cell(embedding: pa.Array) -> pa.Array:
             return pa.array(_cells(_matrix(embedding), codebooks))
@@ -220,7 +248,7 @@ class MultiIndex:
         filled = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(math.prod(map(len, codebooks)), np.int64)
         sizes[filled["cell"].to_numpy()] = filled["count"].to_numpy()
-        share = _share_to_visit(sample, codebooks, k, recall)
+        share = _share_to_visit(entries, sample[:_CALIBRATION_QUERIES], codebooks, sizes, k, recall)
         return cls(entries, codebooks, offsets_of(sizes), share)
 
     @classmethod

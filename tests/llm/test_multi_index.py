@@ -56,6 +56,18 @@ def test_clustered_vectors_need_a_small_share_of_the_index(spark):
     assert measure_recall(index.search(queries), index.search(queries, share=1)) >= 0.9
 
 
+def test_a_larger_index_is_searched_less_deeply_whatever_the_sample(spark):
+    points = np.random.default_rng(3).uniform(1, 2, (20_000, 4))
+    vectors = table(spark, enumerate(points.tolist()), VECTORS)
+    small, large = (
+        MultiIndex.build(vectors.where(f"vec_id < {size}"), sample_rows=1000)
+        for size in (1000, 20_000)
+    )
+    assert large.share < small.share / 5
+    queries = vectors.where("vec_id % 50 = 0")
+    assert measure_recall(large.search(queries), large.search(queries, share=1)) >= 0.9
+
+
 @pytest.mark.parametrize("size", [0, 200])
 def test_a_saved_index_finds_the_same(spark, tmp_path, size):
     points = np.random.default_rng(2).normal(0, 1, (size, 5))
