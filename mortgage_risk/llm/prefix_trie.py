@@ -15,7 +15,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mortgage_risk.llm import z_fast
 from mortgage_risk.llm.z_fast import BOTTOM, EXTENT, PARENT
@@ -156,8 +156,43 @@ class ConversationTrie:
         ends = project(none, conv_id="id", node_id=f"{_ROOT}.signature")
         return cls(edges, ends, stretch_turns).insert(turns, ids)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ConversationTrie:
+        """The trie that ``save`` wrote."""
+        [stretch_turns] = spark.read.parquet(f"{path}/layout").first()
+        edges, ends = (spark.read.parquet(f"{path}/{name}") for name in ("edges", "ends"))
+        return cls(edges, ends, stretch_turns)
+
+    def save(self, path: str) -> None:
+        """Write the trie to a new folder. It can be loaded only once all of it is there."""
+        self.edges.write.parquet(f"{path}/edges")
+        self.ends.write.parquet(f"{path}/ends")
+        layout = project(self.edges.sparkSession.range(1), stretch_turns=str(self.stretch_turns))
+        layout.write.parquet(f"{path}/layout")
+
+    def longest_prefixes(self, turns: DataFrame) -> DataFrame:
+        """How much of each of some conversations the trie holds, as a prompt cache would.
+
+        Returns ``conv_id``, its ``n_turns``, and the ``depth``, ``node_id`` and ``shared_chars`` of
+        the deepest node that it starts with: the root if no other. Nothing is inserted.
+        """
+        stretches = materialize(derive(_stretches(turns, self.stretch_turns), extent=EXTENT))
+        keys = top_row(stretches, ["extent"], "conv_id")
+        located = z_fast.exits(keys, self.edges, self.stretch_turns.bit_length())
+        held = project(
+            located.where("depth > top"), "depth", extent=EXTENT, node="path[int(depth - top)]"
+        )
+        return summarise(
+            join_lookup(project(stretches, "conv_id", "extent", bottom=BOTTOM), held, ["extent"]),
+            ["conv_id"],
+            n_turns="max(bottom)",
+            depth="coalesce(max(depth), 0)",
+            node_id=f"coalesce(max_by(node, depth), {_ROOT}).signature",
+            shared_chars="coalesce(max(node.chars), 0)",
+        )
+
     def insert(self, turns: DataFrame, ids: DataFrame | None = None) -> ConversationTrie:
-        """This trie with more conversations, whose ids are new to it."""
+        """This trie with more conversations. An id that it holds already is refused."""
         stretches = materialize(_stretches(turns, self.stretch_turns))
         keys = top_row(derive(stretches, extent=EXTENT), ["extent"], "conv_id")
         reached = project(stretches, "conv_id", depth=BOTTOM, node_id=EXTENT)
@@ -165,6 +200,8 @@ class ConversationTrie:
             named = project(ids.where("conv_id IS NOT NULL"), conv_id="bigint(conv_id)")
             reached = reached.union(derive(named, depth="0L", node_id=f"{_ROOT}.signature"))
         ends = materialize(top_row(reached, ["conv_id"], "depth DESC").drop("depth"))
+        if known := ends.join(self.ends, "conv_id", "left_semi").first():
+            raise ValueError(f"conversation {known.conv_id} is in the trie already")
         edges = z_fast.insert(keys.select("top", "path"), self.edges)
         return ConversationTrie(edges, self.ends.union(ends), self.stretch_turns)
 

@@ -113,6 +113,22 @@ def test_inserting_later_gives_the_same_trie_which_holds_every_conversation(spar
     assert {end.conv_id: spelled(nodes[end.node_id]) for end in trie.ends.collect()} == chats
 
 
+def test_a_saved_trie_tells_how_much_of_other_conversations_it_holds(spark, chats, tmp_path):
+    early = dict(list(chats.items())[::3])
+    ConversationTrie.build(turns_of(spark, early), stretch_turns=4).save(str(tmp_path))
+    trie = ConversationTrie.load(spark, str(tmp_path))
+    nodes = {early[row.conv_id][: row.depth]: row.node_id for row in trie.nodes().collect()}
+    asked, expected = {**chats, 10**6: (("system", "unheard of"),)}, []
+    for conv, chat in asked.items():
+        held = max((chat[:n] for n in range(len(chat) + 1) if chat[:n] in nodes), key=len)
+        if chat:
+            chars = sum(len(text) for _, text in held)
+            expected.append((conv, len(chat), len(held), nodes[held], chars))
+    assert_rows(trie.longest_prefixes(turns_of(spark, asked)), expected)
+    with pytest.raises(ValueError, match="is in the trie already"):
+        trie.insert(turns_of(spark, chats))
+
+
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     long = "x" * 300_000
     rows = [
