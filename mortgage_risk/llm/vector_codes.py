@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mortgage_risk.llm.anchors import BallTree, squared_norms
@@ -120,6 +120,19 @@ class VectorCoder:
                 coder = coder._refined(trees)
         return coder
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorCoder:
+        """The coder that ``save`` wrote."""
+        saved = spark.read.parquet(path).first().asDict()
+        components, grid = np.array(saved.pop("components"), np.int64), _Grid(**saved)
+        return cls(components.reshape(grid.parts, -1, grid.width), grid)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the coder as a new Parquet table, for other applications to code or decode with."""
+        saved = {name: [value] for name, value in asdict(self.grid).items()}
+        components = pa.array([self.codebooks.ravel()], pa.list_(pa.int64()))
+        spark.createDataFrame(pa.table({**saved, "components": components})).write.parquet(path)
+
     def _refined(self, trees: DataFrame) -> VectorCoder:
         shared = trees.sparkSession.sparkContext.broadcast(self.codebooks)
 

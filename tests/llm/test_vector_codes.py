@@ -124,6 +124,16 @@ def test_job_matches_the_plain_version(spark, sample_dir, tmp_path, rows, source
     assert_rows(queries.vector_codes(spark, folder), expected)
 
 
+@pytest.mark.parametrize("size", [0, 100])
+def test_a_saved_coder_gives_the_same_codes(spark, rows, tmp_path, size):
+    vectors, path = table(spark, rows[:size], VECTORS), str(tmp_path / "coder")
+    coder = VectorCoder.train(vectors, parts=4, entries=5, rounds=1, scale=100)
+    coder.save(spark, path)
+    loaded = VectorCoder.load(spark, path)
+    assert (loaded.fingerprint(), loaded.grid) == (coder.fingerprint(), coder.grid)
+    assert_rows(loaded.encode(vectors), coder.encode(vectors).collect())
+
+
 def test_uneven_and_huge_vectors_are_padded_and_clipped_and_decode_back(spark):
     rows = [(1, [0.5, -0.25, 0.125], 0), (None, [1.0], 0), (3, [], 0), (4, [1e300, -1e300], 0)]
     vectors = table(spark, rows, VECTORS)
