@@ -1,8 +1,13 @@
-"""Dropping a site's boilerplate, on hand-worked pages."""
+"""Dropping a site's boilerplate, on hand-worked pages and against plain counting."""
+
+import random
+from collections import Counter
+
+import pytest
 
 from mortgage_risk.llm.line_dedup import drop_site_boilerplate
 from tests.compare import assert_rows
-from tests.llm.corpus import prose, table, with_clashes
+from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
 
 PAGES = "doc_id bigint, source string, text string"
 
@@ -40,5 +45,35 @@ def test_a_small_site_with_a_very_long_template(spark):
     assert_rows(drop_site_boilerplate(docs), expected)
 
 
+@pytest.mark.parametrize("copies_once", [False, True])
+def test_matches_counting_in_plain_python(spark, copies_once):
+    chance = random.Random(0)
+
+    def line():
+        own = f"line {int(chance.paretovariate(0.5))}"
+        return chance.choice([own, own, own.upper(), f" {own}\r", f"\t{own}", "", " "])
+
+    texts = ["\n".join(line() for _ in range(chance.randrange(9))) for _ in range(300)]
+    texts += [*ODD_TEXTS, *["a much copied story"] * 100]
+    sites = chance.choices(["hot", "b", "", None, "tiny"], [30, 10, 5, 5, 1], k=len(texts))
+    pages = set(zip(sites, texts)) if copies_once else list(zip(sites, texts))
+    totals, holding = Counter(site for site, _ in pages), Counter()
+    for site, text in pages:
+        holding.update({(site, own.strip(" \t\r")) for own in (text or "").split("\n")})
+
+    def stays(site, own):
+        count = holding[site, own.strip(" \t\r")]
+        return not own.strip(" \t\r") or count < 3 or 10 * count <= totals[site]
+
+    rows = list(zip(range(len(texts)), sites, texts))
+    expected = [
+        (doc_id, site, text and "\n".join(own for own in text.split("\n") if stays(site, own)))
+        for doc_id, site, text in rows
+    ]
+    assert expected != rows
+    docs = table(spark, rows, PAGES)
+    assert_rows(drop_site_boilerplate(docs, copies_once=copies_once, counts=False), expected)
+
+
 def test_no_rows(spark):
     assert drop_site_boilerplate(table(spark, [], PAGES)).collect() == []

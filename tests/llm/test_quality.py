@@ -55,6 +55,27 @@ def test_without_regularisation_it_is_the_textbook_discriminant(spark):
         assert score == pytest.approx(good / (good + junk))
 
 
+def test_the_default_regularisation_matches_plain_arithmetic_on_a_singular_class(spark):
+    chance, width = np.random.default_rng(1), len(STATISTICS)
+    classes = [chance.normal(0, 1, (width // 2, width)), chance.normal(0.2, 1.2, (40, width))]
+    rows = [(row.tolist(), label) for label, own in enumerate(classes) for row in own]
+    labelled = table(spark, rows, LABELLED)
+    priors = [(len(own) + 1) / (len(rows) + 2) for own in classes]
+    covariances = [np.cov(own.T, bias=True) for own in classes]
+    pooled = priors[0] * covariances[0] + priors[1] * covariances[1]
+    variances = np.diag(np.concatenate(classes).var(axis=0))
+
+    def weight(label, row):
+        covariance = 0.9 * (covariances[label] + pooled) / 2 + 0.1 * variances
+        offset = row - classes[label].mean(axis=0)
+        density = math.exp(-offset @ np.linalg.solve(covariance, offset) / 2)
+        return priors[label] * density / math.sqrt(np.linalg.det(covariance))
+
+    scored = labelled.select("statistics", QualityClassifier.fit(labelled).score("statistics"))
+    for row, score in scored.collect():
+        assert score == pytest.approx(weight(1, row) / (weight(0, row) + weight(1, row)))
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([1, 1], 0.75), ([0, 1], None)])
 def test_odd_texts_get_a_score_whatever_was_learned(spark, labels, expected):
     rows = [([float(n)] * len(STATISTICS), label) for n, label in enumerate(labels)]
