@@ -21,12 +21,15 @@ from mortgage_risk.plans.parallel import together
 from mortgage_risk.portfolios import B
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
-from mortgage_risk.sources.store import BUCKET, Store, values_in
+from mortgage_risk.sources.store import BUCKET, STAMPS, Store, values_in
 
 # The stored canonical tape of each portfolio.
 TAPE_TABLES = {"A": "ecb_tape_load", "B": "esma_tape_load"}
 _REJECTS = "ecb_tape_rejects"
+_CHANGE_LOG, _REGISTER = "forbearance_change_log", "forbearance_register"
 REGISTER_BUCKETS = 32
+# The most changes that a bucket of the log holds on average, and so what one edit has to read.
+BUCKET_CHANGES = 1_000_000
 
 
 def store_macro(inputs: Inputs, store: Store, vintages: Months = None) -> None:
@@ -76,27 +79,47 @@ def store_tape_b(inputs: Inputs, store: Store, months: Months = None) -> None:
     store.write_history(name, full_tape_b(tape_b(inputs, months), history), months)
 
 
+def _in_buckets(rows: DataFrame, buckets: int) -> DataFrame:
+    key = ", ".join(registers.FORBEARANCE_KEY)
+    return derive(rows, **{BUCKET: f"pmod(xxhash64({key}), {buckets})"})
+
+
 def merge_forbearance_changes(
-    changes: DataFrame, store: Store, buckets: int = REGISTER_BUCKETS
+    changes: DataFrame,
+    store: Store,
+    buckets: int = REGISTER_BUCKETS,
+    bucket_changes: int = BUCKET_CHANGES,
 ) -> None:
     """Merge a batch of changes into the stored register. Applying it again changes nothing.
 
     A late change may belong between two earlier ones, so changes are kept in a log. Log and
-    register are filed in the same ``buckets`` by the hash of their key, as many as the first batch
-    asked for. A batch reads and rebuilds only the buckets that it has new changes for.
+    register are filed in the same buckets by the hash of their key, at first in so many
+    ``buckets``. A batch reads and rebuilds only those that it has new changes for.
+
+    When they come to hold over ``bucket_changes`` each, their number is doubled, in the same
+    edition as the batch. So an edit does not get dearer as the register grows, and all doublings
+    together rewrite less than twice the log.
     """
-    log = "forbearance_change_log"
     with store.transaction() as draft:
-        buckets = draft.note(log) or buckets
-        draft.set_note(log, buckets)
-        filing = {BUCKET: f"pmod(xxhash64({', '.join(registers.FORBEARANCE_KEY)}), {buckets})"}
-        batch = derive(registers.keyed_changes(changes), **filing)
-        if draft.has(log):
-            logged = draft.read(log, values_in(batch, BUCKET))
+        buckets = draft.note(_CHANGE_LOG) or buckets
+        batch = _in_buckets(registers.keyed_changes(changes), buckets)
+        if draft.has(_CHANGE_LOG):
+            logged = draft.read(_CHANGE_LOG, values_in(batch, BUCKET))
             batch = batch.join(logged, "change_id", "left_anti")
-        changed = values_in(draft.append(log, batch, BUCKET), BUCKET)
-        records = derive(registers.forbearance_register(draft.read(log, changed)), **filing)
-        draft.write_history("forbearance_register", records, period=BUCKET)
+        added = dict(draft.append(_CHANGE_LOG, batch, BUCKET).groupBy(BUCKET).count().collect())
+        changed, size = list(added), (draft.note(f"{_CHANGE_LOG}/size") or 0) + sum(added.values())
+        if size > buckets * bucket_changes:
+            buckets <<= ((size - 1) // (buckets * bucket_changes)).bit_length()
+            refiled = _in_buckets(draft.read(_CHANGE_LOG, stamps=True), buckets)
+            refiled = refiled.select(*batch.columns, *STAMPS)
+            for name in (_CHANGE_LOG, _REGISTER):
+                draft.drop_periods(name, draft.parts(name))
+            draft.write_history(_CHANGE_LOG, refiled, period=BUCKET, stamps=False)
+            changed = draft.parts(_CHANGE_LOG)
+        records = registers.forbearance_register(draft.read(_CHANGE_LOG, changed))
+        draft.write_history(_REGISTER, _in_buckets(records, buckets), period=BUCKET)
+        draft.set_note(_CHANGE_LOG, buckets)
+        draft.set_note(f"{_CHANGE_LOG}/size", size)
 
 
 def macro_input_load(
@@ -172,7 +195,7 @@ def forbearance_register_merge(
     """Merge the delivered entries and edits into the stored forbearance register."""
     store = Store(spark, output_dir)
     merge_forbearance_changes(Inputs(spark, data_dir).table("forbearance_changes"), store, buckets)
-    return store.read("forbearance_register")
+    return store.read(_REGISTER)
 
 
 def forbearance_candidates(

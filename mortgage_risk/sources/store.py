@@ -246,7 +246,7 @@ class Store:
                 written = draft._write(name, rows, table.partition)
                 draft._put(name, table.with_parts(dict.fromkeys(scattered, ()) | written))
 
-    def drop_periods(self, name: str, periods: Collection[date]) -> None:
+    def drop_periods(self, name: str, periods: Collection) -> None:
         """Take some periods out of a history. Their files stay, for the earlier editions."""
         with self.transaction() as draft:
             if draft.has(name):

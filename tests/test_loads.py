@@ -92,6 +92,28 @@ def test_a_change_to_one_record_reads_and_writes_one_bucket(
     assert_tables(register, defined("forbearance_register_merge", whole))
 
 
+def test_a_growing_register_doubles_its_buckets_and_keeps_every_change(
+    spark, awkward_tables, awkward_dir, store
+):
+    changes, log, limit = awkward_tables["forbearance_changes"], "forbearance_change_log", 5
+    batches = {"first": changes[::4], "second": changes, "third": changes}
+    sizes, filings = [], []
+    for author, batch in batches.items():
+        rows, own = frame(spark, "forbearance_changes", batch), Store(spark, store.root, author)
+        merge_forbearance_changes(rows, own, buckets=1, bucket_changes=limit)
+        sizes.append(store.read(log).count())
+        filings.append(store.note(log))
+        assert filings[-1] * limit / 2 < sizes[-1] <= filings[-1] * limit
+        assert store.parts(log) == store.parts("forbearance_register")
+
+    assert 1 < filings[0] < filings[1] == filings[2]
+    authors = store.read(log, stamps=True).groupBy("loaded_by").count()
+    assert_rows(authors, [("first", sizes[0]), ("second", sizes[1] - sizes[0])])
+    assert store.as_of(1).read(log).count() == sizes[0]
+    register = store.read("forbearance_register").toArrow()
+    assert_tables(register, defined("forbearance_register_merge", awkward_dir))
+
+
 @pytest.fixture(scope="module")
 def extract_dir(inputs_from):
     # Made-up extracts, some damaged on purpose.
