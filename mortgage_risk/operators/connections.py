@@ -33,6 +33,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def tranche_holders(tape: DataFrame) -> DataFrame:
+    """Each tranche with every borrower that has held it."""
+    return tape.select("loan_identifier", "borrower_identifier").dropna().distinct()
+
+
 def tied_holdings(holdings: DataFrame, tranches: DataFrame) -> DataFrame:
     """The pairs of tranche and borrower that some tranches are tied to, directly or in chains.
 

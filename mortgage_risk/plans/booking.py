@@ -113,7 +113,7 @@ class Booking(Book):
         return [by_portfolio(self.draft, ARREARS_TABLES, report_dates(self.months[-1:]))]
 
     def store_arrears(self) -> None:
-        """Store the arrears lists."""
+        """Store the arrears lists, and what later runs need to know of the tapes."""
 
         def store_list(portfolio: Portfolio) -> None:
             listed = self.list_arrears([portfolio])
@@ -123,6 +123,7 @@ class Booking(Book):
             self.draft.spark,
             *(partial(store_list, portfolio) for portfolio in self.portfolios),
             partial(self._carry, stored.LAST_ARREARS),
+            partial(self._carry, stored.HOLDERS),
         )
 
     def store_risk(self) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mortgage_risk.functions.months import Months, month_end, report_dates
 from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH, TRANCHE_MONTH
-from mortgage_risk.operators import esma, exposures, feeds, staging
+from mortgage_risk.operators import connections, esma, exposures, feeds, staging
 from mortgage_risk.operators.relational import derive, union_all
 from mortgage_risk.plans.book import PROVISION_INPUTS, Book, Opening
 from mortgage_risk.plans.loads import TAPE_TABLES
@@ -80,13 +80,21 @@ FIRST_DEFAULTS = Carried(
     lambda store, months: by_portfolio(store, ARREARS_TABLES, months),
     feeds.first_defaults,
 )
+HOLDERS = Carried(
+    "carried_holders",
+    ("loan_identifier", "borrower_identifier"),
+    united_tapes,
+    connections.tranche_holders,
+)
 
 
 def carried_into(store: Store, carried: Carried, month: date) -> DataFrame:
     """The carried rows for a month. If the run before ended just there, no history is read."""
     latest = max((day for day in store.periods(carried.table) if day < month), default=date.min)
-    kept = store.read(carried.table, [latest]).drop(CARRIED_FROM)
     since = [closed for closed in close_journal(store).editions() if latest < closed < month]
+    if not store.has(carried.table):
+        return carried.pick(carried.history(store, since))
+    kept = store.read(carried.table, [latest]).drop(CARRIED_FROM)
     if not since:
         return kept
     return carried.pick(kept.union(carried.history(store, since).select(*kept.columns)))

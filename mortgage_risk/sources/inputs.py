@@ -50,10 +50,16 @@ class Inputs:
         return snapshots.load_of_day(self.table(name), day)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """One input table as a stream of the files that arrive in it."""
+        """One input table as a stream of the files that arrive in it.
+
+        Of a landed tape, those are the files published so far. A delivery that the landing has
+        compacted comes again, so the consumer must not mind repeated rows.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if name in RAW_TAPES and self.landing:
+            return reader.parquet(self.landing.pattern(name))
         # A file stream takes a folder or a pattern; the pattern covers a single file as well.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 

@@ -9,8 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 
 from mortgage_risk.functions.months import Months
+from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH
-from mortgage_risk.sources.store import Store
+from mortgage_risk.sources.store import Store, months_in
 
 RAW_TAPES = ("ecb_tape", "esma_loans", "esma_collateral")
 MANIFEST = "delivery_manifest"
@@ -41,6 +42,17 @@ class Landing:
         """The months for which any of some tapes has been delivered."""
         return sorted({month for tape, _, month, _ in self._deliveries if month and tape in tapes})
 
+    def months_where(self, tape: str, condition: str) -> list[date]:
+        """The months for which a tape has a delivery whose line in the manifest meets a test."""
+        own = f"source_table = {literal(tape)} AND {MONTH} IS NOT NULL"
+        return months_in(self.store.read(MANIFEST).where(own).where(condition))
+
+    def pattern(self, tape: str) -> str:
+        """A path pattern for a tape's published files, and not those of a landing that failed."""
+        table = self.store.path(landed(tape))
+        folders = (folder.removeprefix(f"{table}/") for folder in self.store.folders(landed(tape)))
+        return f"{table}/{{{','.join(folders) or 'none'}}}"
+
     def rows(self, tape: str, months: Months = None, portfolio: str | None = None) -> DataFrame:
         """The deliveries of a tape. Among the ``months``, None stands for the undated rows."""
         chosen = [

@@ -21,7 +21,7 @@ from mortgage_risk.plans.booking import Booking
 from mortgage_risk.plans.close import MonthEndClose
 from mortgage_risk.plans.deliveries import delivered_months
 from mortgage_risk.plans.layers import ControlBreak
-from mortgage_risk.plans.stored import StoredClose, continued_book
+from mortgage_risk.plans.stored import HOLDERS, StoredClose, carried_into, continued_book
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.landing import RAW_TAPES
 from mortgage_risk.sources.store import Store
@@ -66,6 +66,16 @@ def test_closing_in_instalments_stores_what_the_definition_says(closed, awkward_
     assert_tables(closed.read(layer).toArrow(), defined(layer, awkward_dir))
 
 
+def test_every_holder_of_a_tranche_is_known_without_reading_a_tape(closed, awkward_dir):
+    tapes = [*rows_of("ecb_tape_load", awkward_dir), *rows_of("esma_tape_load", awkward_dir)]
+    pairs = {(row["loan_identifier"], row["borrower_identifier"]) for row in tapes}
+    holders = carried_into(closed, HOLDERS, date.max)
+    assert_rows(holders, [pair for pair in pairs if None not in pair])
+    assert all("/carried_holders/" in file for file in holders.inputFiles())
+    never_stored = HOLDERS._replace(table="absent")
+    assert_rows(carried_into(closed, never_stored, date.max), holders.collect())
+
+
 def test_a_stopped_close_shows_nothing_and_resumes_where_it_stopped(
     spark, awkward_dir, through_july, store, monkeypatch
 ):
@@ -420,7 +430,8 @@ def test_restatement_is_the_difference_between_two_full_closes(
     assert {row[3] for row in expected} == {"added", "removed", "stage", "amount"}
     assert_rows(plans.late_delivery_restatement(spark, awkward_dir, store.root), expected)
     assert_is_a_full_close(store, awkward_dir)
-    for carried in ("carried_arrears", "carried_recognition", "carried_defaults"):
+    for subject in ("arrears", "recognition", "defaults", "holders"):
+        carried = f"carried_{subject}"
         assert_rows(store.read(carried), closed.read(carried, MONTHS[-1:]).collect())
     for table in ("layer_totals", "ecb_tape_rejects"):
         own, full = (side.read(table) for side in (store, closed))

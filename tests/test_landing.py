@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 import pytest
 
-from mortgage_risk import plans
+from mortgage_risk import plans, streaming
 from mortgage_risk.functions.months import month_end
 from mortgage_risk.functions.sql import literal
 from mortgage_risk.operators.arrivals import with_delivery
@@ -17,7 +17,7 @@ from mortgage_risk.plans.landing import land_batch
 from mortgage_risk.plans.stored import close_journal
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.landing import RAW_TAPES
-from mortgage_risk.sources.store import Store
+from mortgage_risk.sources.store import Draft, Store
 from tests.awkward_book import MONTHS
 from tests.closes import assert_is_a_full_close, data_files, rows_of
 from tests.compare import assert_rows, assert_tables, defined
@@ -56,6 +56,63 @@ def test_a_late_row_joins_its_month_and_an_undated_one_is_set_aside(spark, store
         land_batch(store, {"bo_loans": spark.range(1)})
 
 
+def test_streams_follow_the_landing_and_see_nothing_of_one_that_failed(
+    spark, awkward_tables, awkward_dir, store, tmp_path, monkeypatch
+):
+    def land(tables: dict[str, list]) -> None:
+        land_batch(store, {tape: frame(spark, tape, rows) for tape, rows in tables.items()})
+
+    def watched(name: str):
+        return getattr(streaming, name)(spark, store.root, str(tmp_path / name))
+
+    def fail(draft: Draft) -> None:
+        raise OSError("storage is down")
+
+    land({"esma_loans": awkward_tables["esma_loans"][::3]})
+    matches = watched("stream_delivery_match").collect()
+    assert matches and all(row.loan_only and not row.matched for row in matches)
+
+    stray = [
+        {**row, "etl_row": 10**7 + number, "loan_identifier": f"stray-{number}"}
+        for number, row in enumerate(awkward_tables["ecb_tape"][:50])
+    ]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is down"):
+        patch.setattr(Draft, "publish", fail)
+        land({"ecb_tape": stray})
+    land({tape: awkward_tables[tape] for tape in RAW_TAPES})
+    for name in ("stream_tape_positions", "stream_delivery_match", "stream_arrears_spells"):
+        assert_tables(watched(name).toArrow(), defined(name, awkward_dir))
+
+    store.fold("landed_esma_loans")
+    name = "stream_delivery_match"
+    assert_tables(watched(name).toArrow(), defined(name, awkward_dir))
+
+
+def test_a_restatement_opens_only_the_deliveries_that_have_had_new_rows(
+    spark, awkward_tables, inputs_from, store, tmp_path
+):
+    month = f"{MONTHS[-2]:%Y_%m}"
+    corrected = {"etl_updated": datetime(2030, 1, 2), "current_balance": "654321.00"}
+    corrections = [
+        {**row, **corrected, "etl_row": 10**7 + number}
+        for number, row in enumerate(awkward_tables["esma_loans"])
+        if month in row["etl_source_file"]
+    ][:5]
+    landing = Store(spark, inputs_from(awkward_tables))
+    plans.tape_delivery_landing(spark, landing.root, landing.root)
+    plans.month_end_close(spark, landing.root, store.root)
+    land_batch(landing, {"esma_loans": frame(spark, "esma_loans", corrections)})
+
+    alone = shutil.copytree(
+        landing.root,
+        tmp_path / "alone",
+        ignore=lambda _, names: [n for n in names if "delivery=" in n and f"B_{month}" not in n],
+    )
+    assert not plans.restate_close(spark, str(alone), store.root, since=date(2030, 1, 1)).isEmpty()
+    loans = [*awkward_tables["esma_loans"], *corrections]
+    assert_is_a_full_close(store, inputs_from({**awkward_tables, "esma_loans": loans}))
+
+
 def test_closing_months_as_their_tapes_arrive_gives_the_full_close(
     spark, awkward_tables, awkward_dir, inputs_from, split, store, tmp_path
 ):
