@@ -1,7 +1,8 @@
 """T-occurrence search among the sets that one task holds.
 
 MergeSkip and DivideSkip are from Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for
-Approximate String Searches" (2008).
+Approximate String Searches" (2008). The bound that spares most merges is from Sandes, Teodoro and
+Melo, "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations" (2020).
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from mortgage_risk.llm.arrays import offsets_of, owners
 
 # The paper's weight of a binary probe against a step of the heap.
 _PROBE_COST = 0.0085
+# The width of a bitmap, per element of the average set.
+_BITS_PER_ELEMENT = 4
 
 
 def merge_skip(lists: Sequence[list[int]], threshold: int) -> Iterator[tuple[int, int]]:
@@ -40,6 +43,15 @@ def merge_skip(lists: Sequence[list[int]], threshold: int) -> Iterator[tuple[int
                 heappush(heap, (lists[number][place], number, place))
 
 
+def _bitmaps(terms: np.ndarray, holders: np.ndarray, sets: int) -> np.ndarray:
+    """Each element flips one bit, so two sets differ in at least as many elements as bits."""
+    words = _BITS_PER_ELEMENT * len(terms) // (64 * sets) + 1
+    bitmaps = np.zeros((sets, words), np.uint64)
+    bits = np.uint64(1) << (terms % 64).astype(np.uint64)
+    np.bitwise_xor.at(bitmaps.ravel(), holders * words + terms // 64 % words, bits)
+    return bitmaps
+
+
 class InvertedIndex:
     """Sets, numbered from 0, listed by the elements that at least two of them hold."""
 
@@ -57,6 +69,16 @@ class InvertedIndex:
         self._list_offsets = offsets_of(frequencies)
         self._postings = np.sort(self._terms * len(sizes) + holders)
         self._holders = self._postings % len(sizes)
+        self._bitmaps = _bitmaps(self._terms, holders, len(sizes))
+
+    def _hopeful(self, query: int, among: np.ndarray, required: np.ndarray) -> np.ndarray:
+        """The sets that neither their size nor their bitmap keeps from the required overlap."""
+        hopeful = among & (required <= np.minimum(self._shared, self._shared[query]))
+        rows = np.flatnonzero(hopeful)
+        flipped = np.bitwise_count(self._bitmaps[rows] ^ self._bitmaps[query])
+        paired = self._shared[rows] + self._shared[query] - flipped.sum(axis=1, dtype=np.int64)
+        hopeful[rows] = paired >= 2 * required[rows]
+        return hopeful
 
     def _list(self, term: int, wanted: np.ndarray) -> list[int]:
         holders = self._holders[self._list_offsets[term] : self._list_offsets[term + 1]]
@@ -71,7 +93,7 @@ class InvertedIndex:
     def search(self, query: int, among: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
         """The sets marked in ``among`` that are ``percent`` like the query, and their overlaps."""
         required = -(-percent * (self._sizes[query] + self._sizes) // (100 + percent))
-        wanted = among & (required <= np.minimum(self._shared, self._shared[query]))
+        wanted = self._hopeful(query, among, required)
         if not wanted.any():
             return np.empty(0, np.int64), np.empty(0, np.int64)
         threshold = int(required[wanted].min())

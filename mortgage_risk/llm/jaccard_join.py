@@ -3,7 +3,7 @@
 1. Shingles are counted over the corpus, and each document keeps those it shares, rarest first.
    One that shares too few has no partner. Equal sets become one, named after their lowest id.
 2. Two similar sets have a shingle in common among their first few. The inverted lists of those
-   shingles form cells, and a large cell is cut in slices of bounded size.
+   shingles form cells, and a large cell is cut in slices of bounded size and number of pairs.
 3. In each slice a T-occurrence search (DivideSkip) finds the sets that reach the overlap needed.
 """
 
@@ -105,8 +105,10 @@ class JaccardJoin:
     Reads ``doc_id`` and ``text``. A shingle is a run of ``width`` words, which are separated by
     ASCII white space, with A-Z in lower case; a shorter text is one shingle. A null or wordless
     text has none and is linked with nothing. A row without an id takes no part, and a repeated
-    row comes back as often as it came. Texts count in full, and no list or group is cut short:
-    ``slice_shingles`` and ``block_bytes`` only bound what one task holds.
+    row comes back as often as it came. Different texts under one id are different sets; those that
+    it is the lowest id of share that name, and so one component. Texts count in full, and no list
+    or group is cut short: ``slice_shingles`` and ``block_bytes`` only bound what one task holds,
+    and ``slice_sets`` the pairs that it may have to compare.
     """
 
     def __init__(
@@ -116,10 +118,11 @@ class JaccardJoin:
         percent: int = 80,
         slice_shingles: int = 500_000,
         block_bytes: int = BLOCK_BYTES,
+        slice_sets: int = 512,
     ):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent from 1 to 100")
-        self._percent, self._slice_shingles = percent, slice_shingles
+        self._percent, self._slice_shingles, self._slice_sets = percent, slice_shingles, slice_sets
         keys_of = partial(_shingle_keys, width=width)
         blocks = Blocks.of(docs.where("doc_id IS NOT NULL"), keys_of, block_bytes)
         # A count that is too high costs work but loses no link, so short keys will do.
@@ -153,8 +156,8 @@ class JaccardJoin:
         return summarise(listed, ["cell", "set_id"], weight="max(weight)")
 
     def _slice_counts(self, members: DataFrame, name: str) -> DataFrame:
-        count = f"least(count(*), ceil(sum(weight) / {self._slice_shingles}))"
-        return summarise(members, ["cell"], **{name: count})
+        needed = f"greatest(sum(weight) / {self._slice_shingles}, count(*) / {self._slice_sets})"
+        return summarise(members, ["cell"], **{name: f"least(count(*), ceil({needed}))"})
 
     def _with_slices(self, members: DataFrame, name: str) -> DataFrame:
         members = materialize(members)

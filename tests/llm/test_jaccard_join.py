@@ -4,11 +4,13 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mortgage_risk.llm.divide_skip import merge_skip
+from mortgage_risk.llm import divide_skip
+from mortgage_risk.llm.divide_skip import InvertedIndex, merge_skip
 from mortgage_risk.llm.jaccard_join import JaccardJoin
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes, words
@@ -61,15 +63,56 @@ def rows():
     return [*enumerate(texts), (999, prose(14, 20)), (999, prose(14, 20))]
 
 
-@pytest.mark.parametrize("slice_shingles", [500_000, 400], ids=["whole cells", "sliced cells"])
-def test_matches_brute_force(spark, rows, slice_shingles):
+@pytest.mark.parametrize("bounds", [{}, {"slice_shingles": 400}, {"slice_sets": 7}], ids=str)
+def test_matches_brute_force(spark, rows, bounds):
     docs = with_clashes(table(spark, [*rows, (None, "no id")]), "set_id", "cell", "shared")
-    join = JaccardJoin(docs, slice_shingles=slice_shingles)
+    join = JaccardJoin(docs, **bounds)
     components, links = brute_force(rows)
     assert_rows(join.components(), components)
     assert_rows(join.links(), links)
 
 
+def test_one_id_with_different_texts(spark):
+    a, b, c, d = (prose(seed, 100) for seed in range(4))
+    rows = [(1, a), (1, b), (2, f"{a} more"), (3, f"{b} more"), (4, c), (5, c), (5, d)]
+    expected = [(1, 96, 1, 1)] * 2 + [(2, 97, 1, 2), (3, 97, 1, 3)]
+    expected += [(4, 96, 4, 4), (5, 96, 4, 4), (5, 96, 5, 5)]
+    assert_rows(JaccardJoin(table(spark, rows)).components(), expected)
+
+
+def indexed(sets):
+    sizes = np.array([len(own) for own in sets])
+    return InvertedIndex(np.array([value for own in sets for value in own]), sizes, sizes)
+
+
+@settings(database=None, deadline=None)
+@given(
+    st.lists(st.sets(st.integers(0, 400), max_size=60), min_size=1, max_size=8), st.integers(1, 100)
+)
+def test_a_search_finds_every_similar_set(differences, percent):
+    # The many small sets make the bitmaps narrow, so that the large ones' elements collide.
+    sets = [set(range(200)) ^ own for own in differences] + [{n % 3} for n in range(60)]
+    found = indexed(sets).search(0, np.arange(len(sets)) > 0, percent)
+    overlaps = [(n, len(own & sets[0]), len(own | sets[0])) for n, own in enumerate(sets) if n]
+    assert list(zip(*found)) == [row[:2] for row in overlaps if 100 * row[1] >= percent * row[2]]
+
+
+def test_pages_that_share_only_a_template_are_told_apart_without_merging(monkeypatch):
+    template, merges = prose(0, 200), []
+    texts = [edited(template, seed, 6) for seed in range(500)]
+    numbers = {}
+    sets = [[numbers.setdefault(own, len(numbers)) for own in sorted(shingles(t))] for t in texts]
+
+    def counted(lists, threshold):
+        merges.append(len(set().union(*lists)))
+        return merge_skip(lists, threshold)
+
+    monkeypatch.setattr(divide_skip, "merge_skip", counted)
+    components, _ = brute_force(list(enumerate(texts)))
+    assert indexed(sets).groups(80).tolist() == [row[2] for row in components]
+    assert sum(merges) < len(sets)
+
+
 def test_no_rows(spark):
     assert JaccardJoin(table(spark, [])).components().collect() == []
 
