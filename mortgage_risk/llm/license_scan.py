@@ -15,7 +15,7 @@ from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mortgage_risk.llm.arrays import in_chunks
@@ -25,6 +25,7 @@ from mortgage_risk.operators.relational import derive, project
 
 # The automaton takes about a kilobyte per template word, in every Python worker.
 MAX_TEMPLATE_WORDS = 250_000
+MAX_TEMPLATE_BYTES = 16 * MAX_TEMPLATE_WORDS
 # The part of a text whose words are held at once.
 _PIECE_BYTES = 1 << 20
 # Lower-cases A-Z, and turns all other ASCII but letters and digits into spaces.
@@ -105,7 +106,9 @@ class _Scanner:
             earlier = recent[template]
             while earlier and earlier[0].stop < stop - self._sizes[template] - gap:
                 earlier.popleft()
-            for before in earlier:
+            for before in reversed(earlier):
+                if before.stop < stop - length - gap:
+                    break
                 near, far = sorted((stop - before.stop, template_stop - before.template_stop))
                 if near > 0 and far - length <= gap:
                     covered = before.covered + min(length, near)
@@ -147,6 +150,20 @@ class _Scanner:
         return {"n_words": n_words, "spans": sorted(spans), "score": score}
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[Template]:
+    """A template for each UTF-8 file ``<label>.txt`` in a folder, such as the SPDX licence texts.
+
+    Labels are in lower case. An empty file gives no template. The files are measured before any is
+    read, and more than a scan can take are refused.
+    """
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.txt")
+    if (files.selectExpr("sum(length)").first()[0] or 0) > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"{folder} holds more than {MAX_TEMPLATE_BYTES} bytes of templates")
+    label = "lower(regexp_extract(path, '([^/]*)[.]txt$'))"
+    texts = project(files, "content", label=label).collect()
+    return sorted(Template(row.label, row.content.decode(errors="replace")) for row in texts)
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, rules: ScanRules = ScanRules()
 ) -> DataFrame:

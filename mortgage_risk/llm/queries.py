@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from mortgage_risk.llm.decontamination import find_leaks
 from mortgage_risk.llm.jaccard_join import JaccardJoin
 from mortgage_risk.llm.language_model import BloomLanguageModel
-from mortgage_risk.llm.license_scan import scan_licenses
+from mortgage_risk.llm.license_scan import read_templates, scan_licenses
+from mortgage_risk.llm.license_templates import TEMPLATES
 from mortgage_risk.llm.line_dedup import drop_site_boilerplate
 from mortgage_risk.llm.multi_index import search_every_length
 from mortgage_risk.llm.packing import pack_best_fit
@@ -186,9 +187,13 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every document with its licences, and say where it spells out one of three by name."""
-    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+def license_scan(spark: SparkSession, data_dir: str, template_dir: str | None = None) -> DataFrame:
+    """Label every document with its licences, and say where it spells out one of three by name.
+
+    ``template_dir`` may hold more licence texts to look for, each as ``<label>.txt``.
+    """
+    more = read_templates(spark, template_dir) if template_dir else ()
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"), [*TEMPLATES, *more])
     return project(
         derive(scanned, named="filter(spans, span -> span.exact)"),
         "doc_id",

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mortgage_risk.llm import definitions, license_scan, queries
-from mortgage_risk.llm.license_scan import ScanRules, scan_licenses
+from mortgage_risk.llm.license_scan import ScanRules, read_templates, scan_licenses
 from mortgage_risk.llm.license_templates import TEMPLATES, Template
 from mortgage_risk.llm.suffix_automaton import SuffixAutomaton
 from tests.compare import assert_rows, assert_tables, plan_of
@@ -122,6 +122,30 @@ def test_more_template_words_than_a_worker_should_hold_are_refused(spark):
         scan_licenses(table(spark, []), [Template("x", "a " * 250_001)])
 
 
+def test_long_licences_from_a_folder_are_told_from_their_other_editions(spark, tmp_path):
+    # Made-up terms that repeat one phrase in every clause, as long licences do.
+    clauses = [f"under the terms of this agreement {prose(seed, 20)}." for seed in range(200)]
+    first, second = " ".join(clauses[:190]), " ".join(clauses[10:])
+    folder = tmp_path / "templates"
+    folder.mkdir()
+    files = {"Own-1.0.txt": first, "Own-2.0.txt": second, "empty.txt": "", "notes.md": "no terms"}
+    for name, text in files.items():
+        (folder / name).write_text(text)
+    assert read_templates(spark, str(folder)) == [
+        Template("own-1.0", first),
+        Template("own-2.0", second),
+    ]
+
+    texts = [first, f"MIT license {second.replace(clauses[99], 'Struck out.')}", clauses[50]]
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.license_scan(spark, str(tmp_path), str(folder))
+    assert_rows(found.select("doc_id", "labels"), enumerate(["own-1.0", "mit,own-2.0", ""]))
+
+    (folder / "huge.txt").write_bytes(b"a" * license_scan.MAX_TEMPLATE_BYTES)
+    with pytest.raises(ValueError, match="bytes of templates"):
+        read_templates(spark, str(folder))
+
+
 def test_job_matches_its_definition_and_adds_labels(spark, sample_dir):
     result = queries.license_scan(spark, sample_dir).toArrow()
     with duckdb.connect() as connection:
