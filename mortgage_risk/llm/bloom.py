@@ -34,9 +34,14 @@ def _places(keys: np.ndarray, level: int, sizes: np.ndarray | int) -> Iterator[n
         mixed += step
 
 
+def levels_of(counts: np.ndarray) -> np.ndarray:
+    """The level that each count is rounded to."""
+    return np.searchsorted(_FLOORS, counts, side="right")
+
+
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """A filter of just the size that these distinct keys and their counts need."""
-    levels = np.searchsorted(_FLOORS, counts, side="right")
+    levels = levels_of(counts)
     bits = np.zeros((int(levels.sum()) * _BITS_PER_ENTRY // 512 + 1) * 512, bool)
     for level in range(levels.max(initial=0)):
         keys, levels = keys[levels > level], levels[levels > level]

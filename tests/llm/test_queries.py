@@ -1,5 +1,7 @@
 """The jobs against their SQL definitions."""
 
+import zlib
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -24,6 +26,9 @@ def test_job_matches_its_definition(spark, sample_dir, job, sql):
 
 
 def test_the_model_predicts_held_out_documents_better_than_the_base(spark, sample_dir):
-    held_out = queries.lm_scoring(spark, sample_dir).where("held_out")
-    base, score = held_out.selectExpr("sum(base_score)", "sum(score)").first()
-    assert base < score < 0
+    rows = queries.lm_scoring(spark, sample_dir).collect()
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 7 == 2) for row in rows)
+    learned = sum(row.n_tokens for row in rows if not row.held_out)
+    assert {row.train_tokens for row in rows} == {learned}
+    held_out = [row for row in rows if row.held_out]
+    assert sum(row.base_score for row in held_out) < sum(row.score for row in held_out) < 0
