@@ -9,6 +9,7 @@ and JSON Schema ``parameters``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mortgage_risk.llm.json_schema import violations
 from mortgage_risk.operators.relational import derive, join_lookup, project, summarise, union_all
@@ -67,9 +68,17 @@ def _problems(**tests: str) -> str:
     return f"array_compact(array({named}))"
 
 
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    """Spread rows that take much work per byte. Going by their size, few tasks would get any."""
+    spark = rows.sparkSession
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffled, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, F.xxhash64(*rows.columns))
+
+
 def _requests(messages: DataFrame) -> DataFrame:
     """The messages that call tools, with ``calls`` in topological order and any cycle last."""
-    parsed = derive(messages.where(_CALLING).distinct(), parsed=_PARSED)
+    parsed = derive(_dealt_out(messages.where(_CALLING).distinct()), parsed=_PARSED)
     ordered = derive(
         derive(parsed, sorted=_SORTED),
         calls="concat(sorted.ready, sorted.waiting.call)",
@@ -89,20 +98,31 @@ def _links(calls: DataFrame, answers: DataFrame) -> DataFrame:
     return materialize(issued.join(answered, list(_CALL_KEY), "left")).hint("shuffle_hash")
 
 
+def _invalid_arguments(calls: DataFrame, schemas: DataFrame) -> DataFrame:
+    """The pairs of tool and arguments that have ``faults``. Each pair is validated once."""
+    pairs = calls.where("flaw IS NULL").select("name", "arguments").distinct()
+    known = _dealt_out(join_lookup(pairs, schemas, ["name"], "inner"))
+    read = derive(known, schema="try_parse_json(parameters)", given="try_parse_json(arguments)")
+    judged = materialize(project(read, *pairs.columns, faults=violations("given", "schema")))
+    return judged.where("size(faults) > 0")
+
+
 def _call_problems(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = summarise(tools, ["name"], parameters="coalesce(min(parameters), '{}')")
-    known = join_lookup(join_lookup(calls, links, _CALL_KEY), schemas, ["name"])
-    checked = derive(known, schema="try_parse_json(parameters)", given="try_parse_json(arguments)")
+    schemas = derive(
+        summarise(tools, ["name"], parameters="coalesce(min(parameters), '{}')"),
+        readable="try_parse_json(parameters) IS NOT NULL",
+    )
+    invalid = _invalid_arguments(calls, schemas.where("readable"))
+    judged = join_lookup(join_lookup(calls, invalid, ["name", "arguments"]), schemas, ["name"])
     own = _problems(
         cyclic_reference="slot > acyclic",
         missing_result="results IS NULL",
         repeated_result="results > 1",
-        unknown_tool="parameters IS NULL",
-        unreadable_schema="parameters IS NOT NULL AND schema IS NULL",
+        unknown_tool="readable IS NULL",
+        unreadable_schema="NOT readable",
     )
-    invalid = f"""CASE WHEN flaw IS NOT NULL THEN array(flaw) WHEN schema IS NULL THEN array()
-        ELSE {violations("given", "schema")} END"""
-    return project(checked, *_CALL_KEY, "turn", problems=f"concat({own}, {invalid})")
+    problems = f"concat({own}, nvl2(flaw, array(flaw), coalesce(faults, array())))"
+    return project(join_lookup(judged, links, _CALL_KEY), *_CALL_KEY, "turn", problems=problems)
 
 
 def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
