@@ -8,15 +8,25 @@ and JSON Schema ``parameters``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mortgage_risk.llm.json_schema import violations
-from mortgage_risk.operators.relational import derive, join_lookup, project, summarise, union_all
+from mortgage_risk.operators.relational import (
+    derive,
+    join_lookup,
+    number_rows,
+    project,
+    summarise,
+    union_all,
+)
 from mortgage_risk.sources.scratch import materialize
 
 _COLUMNS = ("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
 _CALL_KEY = ("conv_id", "call_id")
+_TURN_KEY = ("conv_id", "turn")
 _CALLING = "coalesce(array_size(tool_calls) > 0, FALSE)"
 _ANSWERING = f"role <=> 'tool' AND NOT {_CALLING}"
 
@@ -181,19 +191,45 @@ def link_messages(messages: DataFrame, tools: DataFrame) -> DataFrame:
     )
 
 
-def _later_parts(messages: DataFrame, part_bytes: int) -> DataFrame:
-    """The ``stretch`` of each turn that comes after its conversation's first ``part_bytes``."""
+def _with_bytes_before(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``before``: the ``size`` of the key's rows with a lower number in the column ``order``.
+
+    The running sum has two levels, so that a key with many rows is spread over many tasks.
+    """
+    rows, own = derive(rows, block=f"{order} DIV 4096"), ", ".join(keys)
+    running = "sum(size) OVER (PARTITION BY {} ROWS UNBOUNDED PRECEDING) - size".format
+    blocks = summarise(rows, (*keys, "block"), size="sum(size)")
+    starts = project(blocks, *keys, "block", start=running(f"{own} ORDER BY block"))
+    before = f"start + {running(f'{own}, block ORDER BY {order}')}"
+    return derive(rows.join(starts, [*keys, "block"]), before=before)
+
+
+def _cut_turns(messages: DataFrame, part_bytes: int) -> DataFrame:
+    """The turns that lie in a later ``stretch`` than the first, or are too ``crowded`` for one."""
     weight = "coalesce(octet_length(text), 0) + coalesce(octet_length(string(tool_calls)), 0) + 64"
     placed = messages.where("conv_id IS NOT NULL AND turn IS NOT NULL")
-    turns = summarise(placed, ("conv_id", "turn", "turn DIV 4096 AS block"), size=f"sum({weight})")
-    # A running sum in two levels, so that a long conversation is spread over many tasks.
-    running = "sum(size) OVER (PARTITION BY {} ROWS UNBOUNDED PRECEDING) - size".format
-    blocks = summarise(turns, ("conv_id", "block"), size="sum(size)")
-    starts = project(blocks, "conv_id", "block", start=running("conv_id ORDER BY block"))
-    before = f"start + {running('conv_id, block ORDER BY turn')}"
-    joined = turns.join(starts, ["conv_id", "block"])
-    cut = project(joined, "conv_id", "turn", stretch=f"({before}) DIV {part_bytes}")
-    return materialize(cut.where("stretch > 0"))
+    turns = summarise(placed, _TURN_KEY, size=f"sum({weight})", shared="count(*) > 1")
+    cut = project(
+        _with_bytes_before(turns, ["conv_id"], "turn"),
+        *_TURN_KEY,
+        stretch=f"before DIV {part_bytes}",
+        crowded=f"shared AND size > {part_bytes}",
+    )
+    return materialize(cut.where("stretch > 0 OR crowded"))
+
+
+def _in_stretches(linked: DataFrame, turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Give each row a ``stretch`` that sorts as the parts do. A crowded turn is cut by rank."""
+    rows = derive(join_lookup(linked, turns, _TURN_KEY), piece="0L")
+    if not turns.where("crowded").isEmpty():
+        # A range sort reads its input twice, first to sample it.
+        crowd = materialize(rows.where("crowded").distinct())
+        order = (*_TURN_KEY, "slot", "logged", "json", "call_id", "problems")
+        ranked = derive(number_rows(crowd, order, "rank"), size="nvl(octet_length(json), 0) + 64")
+        placed = _with_bytes_before(ranked, _TURN_KEY, "rank")
+        cut = derive(placed, piece=f"before DIV {part_bytes}")
+        rows = rows.where("crowded IS NOT TRUE").union(cut.select(*rows.columns))
+    return derive(rows, stretch="struct(coalesce(stretch, 0) AS turns, piece)")
 
 
 def format_conversations(
@@ -211,20 +247,20 @@ def format_conversations(
     ``call_id`` and ``problem``) and ``json``. A conversation is one JSON document with one verdict.
     So that no task gathers a very long one, it comes in parts of about ``part_bytes``, numbered
     from 0, whose ``json`` concatenates to that document. Nothing is dropped for being invalid.
-    Repeated rows count once, and messages that share a turn stay in one part, ordered by their
-    JSON. A null role or text is left out of the JSON. A message without a conversation or turn has
-    no place among others, and comes back as a document of its own with a null part.
+    Repeated rows count once. Messages that share a turn are ordered by their JSON, and may fill
+    several parts. A null role or text is left out of the JSON. A message without a conversation or
+    turn has no place among others, and comes back as a document of its own with a null part.
     """
     linked = link_messages(messages, tools)
     rows = derive(
-        linked.join(_later_parts(messages, part_bytes), ["conv_id", "turn"], "left"),
+        _in_stretches(linked, _cut_turns(messages, part_bytes), part_bytes),
         stray="IF(conv_id IS NULL OR turn IS NULL, xxhash64(turn, call_id, json), NULL)",
         message="IF(json IS NULL, NULL, struct(turn, slot, logged, json))",
         found="transform(problems, name -> named_struct('call_id', call_id, 'problem', name))",
     )
     parts = summarise(
         rows,
-        ["struct(conv_id, stray) AS document", "coalesce(stretch, 0) AS stretch"],
+        ["struct(conv_id, stray) AS document", "stretch"],
         messages="sort_array(collect_set(message)).json",
         n_calls="coalesce(sum(n_calls), 0)",
         problems="sort_array(array_distinct(flatten(collect_set(found))))",

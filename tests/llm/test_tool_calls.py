@@ -1,6 +1,9 @@
 """Linking tool calls. All chats, tools and results here are made up for the tests."""
 
 import json
+import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -60,6 +63,7 @@ CHATS = {
     ],
     7: [*(says(1000 * turn, "word " * 300) for turn in range(1000)), result(10**7, "stranger")],
     8: [calls(0, **{f"c{n}": f'"${{c{n + 1}}}"' for n in range(1000)}, c1000="0")],
+    9: [says(0, "first"), *[says(1, f"{n:04}" * 300) for n in range(1000)] * 2, says(2, "last")],
     None: [says(0, "x"), (1, "user", "y", [], None)],
 }
 
@@ -151,6 +155,90 @@ def test_the_parts_of_a_long_conversation_make_one_document_with_one_verdict(for
     assert [message["content"] for message in messages] == [row[2] for row in CHATS[7]]
 
 
+def test_a_turn_with_many_messages_is_spread_over_parts(formatted):
+    parts = sorted(formatted[9])
+    assert len(parts) == 4 and max(len(part.json) for part in parts) < 500_000
+    messages = json.loads("".join(part.json for part in parts))["messages"]
+    assert [one["content"] for one in messages] == [row[2] for row in dict.fromkeys(CHATS[9])]
+
+
+def random_chat(chance):
+    def call(call_id):
+        needs = [f"${{{other}}}" for other in chance.sample("abcdefg", chance.randrange(3))]
+        arguments = json.dumps({"z": needs, chance.choice("pqq"): chance.randrange(3)})
+        return call_id, chance.choice(["any", "any", "strict", "lost"]), arguments
+
+    chat = [says(chance.randrange(8), f"text {n}") for n in range(1 + chance.randrange(3))]
+    for turn in chance.sample(range(8), chance.randrange(3)):
+        ids = chance.sample("abcdef", 1 + chance.randrange(4))
+        chat.append((turn, "assistant", None, tuple(map(call, ids)), None))
+        answered = chance.sample([*ids, chance.choice("abcdefg")], len(ids))
+        chat += [result(chance.randrange(8), key, chance.choice("xy")) for key in answered]
+    return chat
+
+
+def canonical(value):
+    return json.dumps(value, sort_keys=True, separators=(",", ":"))
+
+
+def formatted_plainly(chat):
+    """The JSON and the problems of one conversation."""
+
+    def needs(call):
+        return set(re.findall(r"\$\{(\w+)\}", call[2]))
+
+    placed, problems, issued, made = [], set(), defaultdict(list), []
+    for turn, role, text, listed, _ in (row for row in set(chat) if row[1] != "tool"):
+        ordered, waiting = [], list(listed or ())
+        while free := [one for one in waiting if not needs(one) & {key for key, *_ in waiting}]:
+            ordered, waiting = ordered + free, [one for one in waiting if one not in free]
+        problems |= {(key, "cyclic_reference") for key, *_ in waiting}
+        written = []
+        for slot, call in enumerate(ordered + waiting, 1):
+            issued[call[0]].append((turn, slot))
+            made.append((turn, call))
+            written.append({"id": call[0], "name": call[1], "arguments": json.loads(call[2])})
+        body = {"tool_calls": written} if listed else {"content": text}
+        placed.append((turn, 0, -1, canonical({"role": role, **body})))
+
+    answers = [row for row in set(chat) if row[1] == "tool"]
+    results = Counter(row[4] for row in answers)
+    for turn, role, text, _, key in answers:
+        uses = issued.get(key, [])
+        first_turn, slot = min(uses, default=(turn, 0))
+        message = canonical({"role": role, "content": text, "tool_call_id": key})
+        placed.append((first_turn if len(uses) == results[key] == 1 else turn, slot, turn, message))
+        if not uses:
+            problems.add((key, "orphan_result"))
+    for turn, call in made:
+        key, name, arguments = call
+        known = {other for other, uses in issued.items() if min(uses)[0] <= turn}
+        tests = {
+            "missing_result": results[key] == 0,
+            "repeated_result": results[key] > 1,
+            "repeated_call_id": len(issued[key]) > 1,
+            "unresolved_reference": not needs(call) <= known,
+            "unknown_tool": name == "lost",
+            "missing:$.q": name == "strict" and "q" not in json.loads(arguments),
+        }
+        problems |= {(key, problem) for problem, holds in tests.items() if holds}
+    messages = [json.loads(message) for *_, message in sorted(placed)]
+    return canonical({"messages": messages}), problems
+
+
+def test_random_chats_come_out_as_in_plain_python_however_they_are_cut(spark, tools):
+    chats = [random_chat(random.Random(seed)) for seed in range(150)]
+    rows = [(conv_id, *message) for conv_id, chat in enumerate(chats) for message in chat]
+    parts = sorted(format_conversations(table(spark, rows, MESSAGES), tools, 150).collect())
+    for conv_id, chat in enumerate(chats):
+        own = [part for part in parts if part.conv_id == conv_id]
+        document, problems = formatted_plainly(chat)
+        assert "".join(part.json for part in own) == document
+        assert {tuple(problem) for part in own for problem in part.problems} == problems
+        assert {part.valid for part in own} == {not problems}
+    assert len({problem.problem for part in parts for problem in part.problems}) == 8
+
+
 def test_a_long_chain_of_calls_is_put_in_order(formatted):
     [request] = json.loads(formatted[8][0].json)["messages"]
     assert [call["id"] for call in request["tool_calls"]] == [f"c{n}" for n in range(1000, -1, -1)]
