@@ -6,7 +6,7 @@ windows are partitioned only by keys whose groups the calendar bounds, such as o
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from mortgage_risk.functions.sql import literals
 from mortgage_risk.sources.scratch import materialize
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns.
@@ -93,6 +95,20 @@ def join_lookup(
     )
 
 
+def key_filter(listed: DataFrame, key: str, spelled_out: int = 1000) -> RowFilter:
+    """A filter for the rows whose ``key`` is listed. A null is never listed.
+
+    Up to ``spelled_out`` keys become a condition that reaches the Parquet scan, which skips the
+    pages that cannot hold them. More are joined, with the same result.
+    """
+    keys = listed.select(key).dropna().distinct()
+    some = [row[key] for row in keys.take(spelled_out + 1)]
+    if len(some) > spelled_out:
+        return lambda rows: join_lookup(rows, keys, [key], "left_semi")
+    condition = F.col(key).isin(some)
+    return lambda rows: rows.where(condition)
+
+
 def not_in(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose key is known not to be listed, as with SQL's ``NOT IN``.
 

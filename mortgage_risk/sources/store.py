@@ -27,7 +27,16 @@ from mortgage_risk.operators.relational import project
 from mortgage_risk.sources.files import Location
 from mortgage_risk.sources.log import ConcurrentWriteError, Log
 from mortgage_risk.sources.scratch import scratch_folder
-from mortgage_risk.sources.tables import EXPORT, HISTORY, SNAPSHOT, STREAM, WHOLE, Table, Writes
+from mortgage_risk.sources.tables import (
+    EXPORT,
+    HISTORY,
+    SNAPSHOT,
+    STREAM,
+    WHOLE,
+    Revision,
+    Table,
+    Writes,
+)
 
 BATCH = "batch_id"
 # The partition column of a table that is filed by the hash of its key. Readers do not see it.
@@ -37,6 +46,8 @@ STAMPS = ("loaded_at", "loaded_by")
 MAX_WRITES = 16
 # Enough for months to rarely share one; adaptive execution merges and splits them by size.
 _WRITE_BUCKETS = 256
+# The files of a history are sorted by this column, so a filter on it reads few of their pages.
+_SORTED_BY = "loan_identifier"
 _WRITE = "write-"
 _TABLE, _NOTE, _STAMP = "table/", "note/", "stamp"
 
@@ -139,6 +150,18 @@ class Store:
         rows = table.rows(self.spark, self.path(name), chosen)
         return rows.drop(BUCKET, *(() if stamps else STAMPS))
 
+    def changed_since(self, edition: int, name: str, parts: Collection | None = None) -> Revision:
+        """The rows of a history that were written after an edition, and those they replaced."""
+        earlier, table = self._then_and_now(edition, name)
+        chosen = {*earlier.parts, *table.parts} if parts is None else set(map(str, parts))
+        sides = table.changed_since(earlier, self.spark, self.path(name), chosen)
+        return Revision(*(rows.drop(BUCKET, *STAMPS) for rows in sides))
+
+    def rewritten_since(self, edition: int, name: str, part: date) -> bool:
+        """Whether a period of a history was written anew after an edition, not merely amended."""
+        earlier, table = self._then_and_now(edition, name)
+        return table.amendments_since(earlier, str(part)) is None
+
     def folders(self, name: str, parts: Collection | None = None) -> list[str]:
         """Where another system finds the files of a table. Amended parts need ``fold`` first."""
         table = self._table(name)
@@ -285,6 +308,13 @@ class Store:
             raise FileNotFoundError(f"{self.root} holds no table {name}")
         return Table(**record)
 
+    def _then_and_now(self, edition: int, name: str) -> tuple[Table, Table]:
+        table = self._table(name)
+        if table.layout != HISTORY:
+            raise ValueError(f"{name} is a {table.layout}, which is read whole")
+        record = self._published(self.as_of(edition).edition).get(_TABLE + name)
+        return Table(**record) if record else table.without(table.parts), table
+
     def _read_back(self, name: str, schema: StructType, partition: str, parts: Writes) -> DataFrame:
         alone = Table(schema.toNullable().jsonValue(), HISTORY, partition, self.owner, parts)
         return alone.rows(self.spark, self.path(name), parts)
@@ -381,6 +411,8 @@ class Draft(Store):
         if observed:
             # After the last shuffle, a task that is run again is still counted once.
             rows = rows.observe(observation, F.expr(f"{observed} AS value"))
+        if _SORTED_BY in rows.columns:
+            rows = rows.sortWithinPartitions(partition, _SORTED_BY)
         rows.write.parquet(self.path(f"{name}/{write}"), partitionBy=partition)
         parts = self._partition_values(f"{name}/{write}")
         if observed:

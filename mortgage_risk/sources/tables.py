@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +20,13 @@ _AMENDMENT = "amendment BIGINT, withdrawn BOOLEAN"
 Writes = Mapping[str, Sequence[str]]
 
 
+class Revision(NamedTuple):
+    """Taking the ``old`` rows out of a table and putting the ``new`` in brings it up to date."""
+
+    old: DataFrame
+    new: DataFrame
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's layout, and for each of its parts the writes that hold its rows.
@@ -78,22 +86,51 @@ class Table:
 
     def rows(self, spark: SparkSession, path: str, parts: Collection[str]) -> DataFrame:
         """The rows of some parts. Only the amended ones among them go through a join."""
-        schema = StructType.fromJson(self.schema)
-
-        def scan(filed: Writes, chosen: Iterable[str], fields: StructType) -> DataFrame:
-            folders = self.folders(path, filed, sorted(chosen))
-            options = {"basePath": path, "ignoreInvalidPartitionPaths": True} if folders else {}
-            return spark.read.schema(fields).options(**options).parquet(*folders).to(fields)
-
         amended = set(parts) & set(self.amendments)
-        plain = scan(self.parts, set(parts) - amended, schema)
+        plain = self._scan(spark, path, self.parts, set(parts) - amended)
         if not amended:
             return plain
-        marked = StructType([*schema, *StructType.fromDDL(_AMENDMENT)])
-        changes = scan(self.amendments, amended, marked)
-        kept = scan(self.parts, amended, schema).join(changes, list(self.key), "left_anti")
-        latest = top_row(changes, self.key, "amendment DESC").where("NOT withdrawn")
-        return plain.unionByName(kept).unionByName(latest.select(*schema.names))
+        changes = self._scan(spark, path, self.amendments, amended, _AMENDMENT)
+        kept = self._scan(spark, path, self.parts, amended).join(changes, list(self.key), "anti")
+        return plain.unionByName(kept).unionByName(self._in_force(changes))
+
+    def amendments_since(self, earlier: Table, part: str) -> list[str] | None:
+        """The writes that have amended a part since then; None if it has been written anew."""
+        known, now = (list(table.amendments.get(part, ())) for table in (earlier, self))
+        same_files = list(earlier.parts.get(part, ())) == list(self.parts.get(part, ()))
+        return now[len(known) :] if same_files and now[: len(known)] == known else None
+
+    def changed_since(
+        self, earlier: Table, spark: SparkSession, path: str, parts: Collection[str]
+    ) -> Revision:
+        """The rows of some parts that have been written since an ``earlier`` state of the table.
+
+        A part that is filed as it was is not opened. One that has only been amended gives the
+        amended rows, and one that was written anew gives all.
+        """
+        since = {part: self.amendments_since(earlier, part) for part in parts}
+        rewritten = [part for part, writes in since.items() if writes is None]
+        added = {part: writes for part, writes in since.items() if writes}
+        old, new = (table.rows(spark, path, rewritten) for table in (earlier, self))
+        if not added:
+            return Revision(old, new)
+        changes = self._scan(spark, path, added, added, _AMENDMENT)
+        replaced = earlier.rows(spark, path, added).join(changes, list(self.key), "semi")
+        return Revision(old.unionByName(replaced), new.unionByName(self._in_force(changes)))
+
+    def _scan(
+        self, spark: SparkSession, path: str, filed: Writes, parts: Iterable[str], marks: str = ""
+    ) -> DataFrame:
+        fields = StructType.fromJson(self.schema)
+        if marks:
+            fields = StructType([*fields, *StructType.fromDDL(marks)])
+        folders = self.folders(path, filed, sorted(parts))
+        options = {"basePath": path, "ignoreInvalidPartitionPaths": True} if folders else {}
+        return spark.read.schema(fields).options(**options).parquet(*folders).to(fields)
+
+    def _in_force(self, changes: DataFrame) -> DataFrame:
+        latest = top_row(changes, self.key, "amendment DESC")
+        return latest.where("NOT withdrawn").drop("amendment", "withdrawn")
 
 
 def _extended(filed: Writes, written: Writes) -> Writes:

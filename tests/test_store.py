@@ -14,6 +14,7 @@ import pytest
 
 from mortgage_risk import plans
 from mortgage_risk.functions.sql import is_in
+from mortgage_risk.operators.relational import key_filter
 from mortgage_risk.plans.parallel import together
 from mortgage_risk.sources.files import Location
 from mortgage_risk.sources.journal import Journal
@@ -77,6 +78,38 @@ def test_an_amendment_updates_inserts_and_withdraws_and_touches_no_file(history)
     assert amend(history, [(JUNE, "b", 4)], "b").isEmpty() and history.edition == edition
 
 
+def test_changes_since_any_edition_lead_to_the_present_and_open_no_other_month(spark, history):
+    amend(history, [(JUNE, "b", 4), (JULY, "c", 5)], "b")
+    amend(history, [(JUNE, "d", 6)], "b")
+    history.write_history("t", frame(spark, LAYOUT, [(JULY, "c", 5), (JULY, "e", 7)]))
+    present = history.read("t").collect()
+    for edition in range(history.edition + 1):
+        held = set(history.as_of(edition).read("t").collect() if edition else ())
+        old, new = (rows.collect() for rows in history.changed_since(edition, "t"))
+        assert held.issuperset(old)
+        assert_rows([*held.difference(old), *new], present)
+
+    old, new = history.changed_since(1, "t")
+    assert_rows(old, [(JUNE, "b", 3)])
+    assert not any(str(MAY) in file for file in old.union(new).inputFiles())
+    assert [history.rewritten_since(1, "t", month) for month in (JUNE, JULY)] == [False, True]
+
+
+def test_a_few_tranches_are_found_without_scanning_their_month(spark, store):
+    def scanned(rows) -> int:
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    shuffled = "string(id * 7919 % 300000) AS loan_identifier"
+    month = spark.range(300_000).selectExpr(f"DATE '{MAY}' AS pool_cut_off_date", shuffled)
+    store.write_history("t", materialize(month), [MAY])
+    wanted = frame(spark, "loan_identifier STRING", [("123456",), ("123457",), (None,)] * 2)
+    listed, joined = (key_filter(wanted, "loan_identifier", n)(store.read("t")) for n in (2, 1))
+    for rows in (listed, joined):
+        assert_rows(rows, [(MAY, "123456"), (MAY, "123457")])
+    assert scanned(listed) < 30_000
+
+
 def test_a_part_that_is_amended_often_is_written_anew(history, monkeypatch):
     monkeypatch.setattr("mortgage_risk.sources.store.MAX_WRITES", 2)
     for amount, files in ((7, 2), (8, 1)):
