@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from mortgage_risk.functions.months import shift_month_end
 from mortgage_risk.functions.rating import DEFAULT_GRADE, grade_of
 from mortgage_risk.functions.sql import first_match, is_in, literal, literals
-from mortgage_risk.keys import BORROWER, MONTH, TRANCHE_MONTH
+from mortgage_risk.keys import BORROWER, MONTH, REPORT_DATE, TRANCHE, TRANCHE_MONTH
 from mortgage_risk.operators.relational import derive, join_lookup, project, summarise, union_all
 from mortgage_risk.portfolios import Portfolios, per_portfolio
 
 MONTHS_PER_DAY = 0.0329
 NEGATIVE_EXPOSURE_LGD = 0.05
+# Figures that differ by less than this share have only been added up in another order.
+SUMMING_NOISE = 1e-12
 
 # The regulator's codes for stages 1, 2 and 3.
 STAGE_CODES = {
@@ -108,3 +110,41 @@ def with_default_dates(feed: DataFrame, dates: DataFrame) -> DataFrame:
         dxnpe="IF(stage = 3, dxnpe, NULL)",
         dxaud="IF(stage = 3, coalesce(dxnpe, last_day(date_sub(calc_date, dpd))), NULL)",
     )
+
+
+def _differs(column: str, kind: str) -> str:
+    old, new = f"old.{column}", f"new.{column}"
+    if kind != "double":
+        return f"{old} IS DISTINCT FROM {new}"
+    noise = f"{literal(SUMMING_NOISE)} * least(abs({old}), abs({new}))"
+    return f"({old} <=> {new} OR abs({old} - {new}) <= {noise}) IS NOT TRUE"
+
+
+def corrections(sent: DataFrame, current: DataFrame) -> DataFrame:
+    """What a receiver who holds the ``sent`` rows of a feed must apply to hold the ``current``.
+
+    The ``action`` is ``new``, ``amended`` or ``cancelled``. A cancelled row is repeated as it was
+    sent, and an amended one lists its ``changed_fields``. ``ead_change`` and ``ecl_change`` take in
+    the off-balance part, and count a null as nothing.
+    """
+
+    def change(*amounts: str) -> str:
+        return " + ".join(f"(nvl(new.{name}, 0) - nvl(old.{name}, 0))" for name in amounts)
+
+    key, row = [*TRANCHE, REPORT_DATE], f"struct({', '.join(current.columns)})"
+    pairs = project(sent, *key, old=row).join(project(current, *key, new=row), key, "full")
+    named = (f"IF({_differs(name, kind)}, '{name}', NULL)" for name, kind in current.dtypes)
+    compared = derive(
+        pairs,
+        action="CASE WHEN old IS NULL THEN 'new' WHEN new IS NULL THEN 'cancelled' END",
+        changed_fields=f"nvl2(action, array(), array_compact(array({', '.join(named)})))",
+        fields="coalesce(new, old)",
+    )
+    return project(
+        compared.where("action IS NOT NULL OR size(changed_fields) > 0"),
+        "coalesce(action, 'amended') AS action",
+        "fields.*",
+        "changed_fields",
+        ead_change=change("onbalance_ead", "offbalance_ead"),
+        ecl_change=change("ecl_on", "ecl_off"),
+    )

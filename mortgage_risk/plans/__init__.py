@@ -72,6 +72,7 @@ from mortgage_risk.plans.monthly import (
     sign_off_months,
     tie_out_months,
 )
+from mortgage_risk.plans.outbox import dispatch_feed
 from mortgage_risk.plans.policy import (
     bridge_flag_check,
     bridge_ltv_control,
@@ -184,6 +185,7 @@ __all__ = [
     "credit_register_notices",
     "default_lookback",
     "deposit_allocation",
+    "dispatch_feed",
     "ecb_tape_load",
     "ecl_by_stage",
     "ecl_coverage",
