@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mortgage_risk.functions.months import Months, month_end, report_dates
 from mortgage_risk.functions.numbers import total
 from mortgage_risk.functions.sql import literal, look_up
-from mortgage_risk.keys import MONTH, REPORT_DATE
+from mortgage_risk.keys import MONTH, REPORT_DATE, TRANCHE
 from mortgage_risk.operators import ecl, feeds, reconcile, registers, reports, staging, submission
 from mortgage_risk.operators.relational import derive, summarise, union_all
 from mortgage_risk.plans.book import Book
@@ -24,7 +25,13 @@ from mortgage_risk.plans.deliveries import (
 )
 from mortgage_risk.plans.parallel import together
 from mortgage_risk.plans.provisions import publish
-from mortgage_risk.plans.stored import StoredClose, booked_or_computed, close_journal
+from mortgage_risk.plans.stored import (
+    RISK_MODEL,
+    StoredClose,
+    booked_or_computed,
+    close_journal,
+    reached_by,
+)
 from mortgage_risk.portfolios import B
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.journal import Journal
@@ -34,6 +41,8 @@ from mortgage_risk.sources.store import Draft, Store
 # The first month that is calculated by the revised rules.
 SWITCH_MONTH = date(2026, 7, 31)
 _OWNER = "revision"
+# The note that says, per month, from which edition of the close the fork has it.
+_SOURCES = "revision/sources"
 
 # Per layer of the revised histories, its table and how to read its month and amounts.
 _LAYERS = {
@@ -54,9 +63,13 @@ def _with_register_flags(rows: DataFrame, inputs: Inputs) -> DataFrame:
     return registers.with_forbearance(insured, forbearance_register(inputs))
 
 
+def _is_revised(month: str, since: date) -> str:
+    return f"portfolio = {literal(B.name)} AND {month} >= {literal(since)}"
+
+
 def _revised_provisions(book: Book | StoredClose, inputs: Inputs, since: date) -> DataFrame:
     """Portfolio B from a month on, staged by the revised rules. All of stage 3 has a PD of 100."""
-    rows = book.recognised.where(f"portfolio = {literal(B.name)} AND {MONTH} >= {literal(since)}")
+    rows = book.recognised.where(_is_revised(MONTH, since))
     staged = staging.with_revised_stages(_with_register_flags(rows, inputs))
     return ecl.with_expected_credit_loss(derive(staged, pd="IF(stage = 3, 100, pd)"), [B])
 
@@ -98,7 +111,7 @@ def _continued(original: DataFrame, month: str, since: date, revised: DataFrame)
     """A history with reasons added, and portfolio B's rows from ``since`` on replaced."""
     later = f"{month} >= {literal(since)}"
     kept = derive(
-        original.where(f"NOT ({later} AND portfolio = {literal(B.name)})"),
+        original.where(f"NOT ({_is_revised(month, since)})"),
         stage_reason=f"IF({later}, 'Unavailable', NULL)",
     )
     return kept.unionByName(revised.select(*kept.columns))
@@ -122,10 +135,14 @@ class RevisedHistories:
     def add(self, month: date) -> None:
         """Add or replace one month, after any earlier closed ones that the fork lacks."""
         held, closed = self._journal.editions(), close_journal(self.store).editions()
-        self._write([*(m for m in closed if m < month and m not in held), month])
+        self._write([*(m for m in closed if m < month and m not in held), month], restated={})
 
     def catch_up(self, through: date = date.max) -> None:
-        """Add the closed months that the fork lacks, and revised ones that were closed anew."""
+        """Add the closed months that the fork lacks, and follow revised ones that have changed.
+
+        A month that was closed anew is written anew. In one that was restated, only the borrowers
+        whose booked risk changed are staged again, by the registers as they are now, and amended.
+        """
         held = self._journal.editions()
         due = [
             month
@@ -133,8 +150,15 @@ class RevisedHistories:
             if month <= through
             and (month not in held or (month >= self.since and held[month] < edition))
         ]
+        sources = self.store.note(_SOURCES) or {}
+        forked = {month: sources[str(month)] for month in due if str(month) in sources}
+        restated = {
+            month: edition
+            for month, edition in forked.items()
+            if not self.store.rewritten_since(edition, RISK_MODEL, month)
+        }
         if due or not held:
-            self._write(due)
+            self._write(due, restated)
 
     def totals(self) -> DataFrame:
         """Tranches, exposure and provision per layer, portfolio, month, stage and reason."""
@@ -150,9 +174,20 @@ class RevisedHistories:
             provision=total("provision"),
         )
 
-    def _write(self, months: Sequence[date]) -> None:
+    def _write(self, months: Sequence[date], restated: Mapping[date, int]) -> None:
+        """Publish some months at once. The ``restated`` were last taken from the given editions."""
         close = StoredClose.of(self.store, months)
-        self._journal.run(close.months, {"histories": lambda draft: self._draft(close, draft)})
+        whole = [month for month in close.months if month not in restated]
+
+        def histories(draft: Draft) -> None:
+            if restated:
+                self._draft(_changes_in(close.store, restated), draft)
+            if whole or not restated:
+                self._draft(replace(close, months=whole), draft)
+            taken = dict.fromkeys(map(str, close.months), close.store.edition)
+            draft.set_note(_SOURCES, (draft.note(_SOURCES) or {}) | taken)
+
+        self._journal.run(close.months, {"histories": histories})
 
     def _draft(self, close: StoredClose, draft: Draft) -> None:
         since, months = self.since, close.months
@@ -160,28 +195,42 @@ class RevisedHistories:
         finance = feeds.with_finance_fields(revised)
         reported = feeds.with_regulatory_fields(finance, [B])
 
+        def store(name: str, rows: DataFrame, period: str = REPORT_DATE) -> None:
+            periods = months if period == MONTH else report_dates(months)
+            if close.only:
+                draft.amend(name, close.only(draft.read(name, periods)), rows, TRANCHE)
+            else:
+                draft.write_history(name, rows, periods, period)
+
         def losses() -> None:
             rows = _continued(close.table("expected_credit_loss"), MONTH, since, revised)
-            draft.write_history("revised_expected_credit_loss", rows, months)
+            store("revised_expected_credit_loss", rows, MONTH)
 
         def finance_feed() -> None:
-            rows = _continued(close.finance, "calc_date", since, finance)
-            publish(draft, "revised_finance_feed", rows, months)
+            store("revised_finance_feed", _continued(close.finance, "calc_date", since, finance))
 
         def regulatory_feed() -> None:
+            name = "revised_regulatory_feed"
             dated = feeds.with_default_dates(reported, close.table("default_dates"))
             rows = _continued(close.table("regulatory_feed"), "calc_date", since, dated)
             flags = forbearance_register(self.inputs).where(f"{MONTH} >= {literal(since)}")
-            flagged = registers.with_month_flag(rows, flags)
-            publish(draft, "revised_regulatory_feed", flagged, months)
+            store(name, registers.with_month_flag(rows, flags))
             held = self._journal.editions().keys() - months
             if previous := [month for month in held if month_end(month, 1) in months]:
-                redate_feed(draft, "revised_regulatory_feed", previous)
+                redate_feed(draft, name, previous)
+            restaged = draft.read(name, report_dates(months)).where(_is_revised("calc_date", since))
+            publish(draft, "revised_stage_reasons", reports.stage_reasons(restaged), months)
+
+        together(draft.spark, losses, finance_feed, regulatory_feed)
 
-        def reasons() -> None:
-            publish(draft, "revised_stage_reasons", reports.stage_reasons(reported), months)
 
-        together(draft.spark, losses, finance_feed, regulatory_feed, reasons)
+def _changes_in(close: Store, restated: Mapping[date, int]) -> StoredClose:
+    """Some months, narrowed to the borrowers that have been amended since the given editions."""
+    months, edition = sorted(restated), min(restated.values())
+    revisions = (close.changed_since(edition, t, months) for t in (RISK_MODEL, "default_dates"))
+    changed = union_all(rows for revision in revisions for rows in revision)
+    holders = materialize(changed.select("loan_identifier", "borrower_identifier").distinct())
+    return StoredClose(close, months, only=reached_by(close, holders))
 
 
 def _fork_of_a_close(
@@ -233,7 +282,7 @@ def revised_provision_run(
     """Copy the provision histories up to the switch, and continue the copies by the revised rules.
 
     It works on the close in ``output_dir``, which is made first if there is none. A later run
-    writes only the months that have been closed since.
+    writes only the months that have been closed since, and amends the borrowers that were restated.
     """
     fork = _fork_of_a_close(spark, data_dir, output_dir, since)
     fork.catch_up()

@@ -14,7 +14,7 @@ from mortgage_risk.functions.months import Months, month_end, report_dates
 from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH, TRANCHE_MONTH
 from mortgage_risk.operators import connections, esma, exposures, feeds, staging
-from mortgage_risk.operators.relational import derive, union_all
+from mortgage_risk.operators.relational import RowFilter, derive, key_filter, union_all
 from mortgage_risk.plans.book import PROVISION_INPUTS, Book, Opening
 from mortgage_risk.plans.loads import TAPE_TABLES
 from mortgage_risk.portfolios import PORTFOLIOS, Portfolios
@@ -100,6 +100,15 @@ def carried_into(store: Store, carried: Carried, month: date) -> DataFrame:
     return carried.pick(kept.union(carried.history(store, since).select(*kept.columns)))
 
 
+def reached_by(store: Store, changed: DataFrame) -> RowFilter:
+    """A filter for the tranches, or else borrowers, that ``changed`` rows can have an effect on."""
+    loan, borrower = HOLDERS.key
+    held = carried_into(store, HOLDERS, date.max).union(changed.select(loan, borrower))
+    tied = connections.tied_holdings(held, changed.select(loan))
+    by_loan, by_borrower = (key_filter(tied, key) for key in HOLDERS.key)
+    return lambda rows: by_loan(rows) if loan in rows.columns else by_borrower(rows)
+
+
 def opening_of(store: Store, month: date) -> Opening | None:
     """What the closed months before one leave to it; None if there are none."""
     if all(closed >= month for closed in close_journal(store).editions()):
@@ -115,12 +124,13 @@ def opening_of(store: Store, month: date) -> Opening | None:
 class StoredClose:
     """Some months of a close as they were booked, with the layers of a ``Book`` that reports read.
 
-    Nothing is recomputed, and only those months' folders are read.
+    Nothing is recomputed, and only those months' folders are read. ``only`` may narrow the rows.
     """
 
     store: Store
     months: Sequence[date]
     carry: Sequence[str] = ()
+    only: RowFilter | None = None
 
     @classmethod
     def of(cls, store: Store, months: Months = None, carry: Sequence[str] = ()) -> StoredClose:
@@ -134,12 +144,13 @@ class StoredClose:
 
     def table(self, name: str) -> DataFrame:
         """The months' rows of a stored history."""
-        return read_months(self.store, name, self.months)
+        rows = read_months(self.store, name, self.months)
+        return self.only(rows) if self.only else rows
 
     @cached_property
     def tape(self) -> DataFrame:
         """The united tapes."""
-        return united_tapes(self.store, self.months)
+        return exposures.unite_tapes({name: self.table(t) for name, t in TAPE_TABLES.items()})
 
     @cached_property
     def recognised(self) -> DataFrame:

@@ -445,9 +445,8 @@ def test_restatement_is_the_difference_between_two_full_closes(
     assert data_files(store, "*") == restated
 
 
-def test_one_correction_reprices_only_its_borrower_and_amends_the_feeds(
-    spark, awkward_tables, awkward_dir, inputs_from, reopened, monkeypatch
-):
+def one_correction(awkward_tables, awkward_dir, inputs_from, after: str) -> tuple[str, str, str]:
+    """A tranche, its only borrower, and inputs that correct its balance in one later month."""
     tapes = [*rows_of("ecb_tape_load", awkward_dir), *rows_of("esma_tape_load", awkward_dir)]
     held = {(row["loan_identifier"], row["borrower_identifier"]) for row in tapes}
     holders = Counter(loan for loan, _ in held)
@@ -457,7 +456,7 @@ def test_one_correction_reprices_only_its_borrower_and_amends_the_feeds(
         for row in rows_of("expected_credit_loss", awkward_dir)
         if row["borrower_identifier"] not in entangled and row["portfolio"] == "B" and row["ecl"]
     }
-    loan, borrower, month = min(row for row in priced if row[2] > "2026_01")
+    loan, borrower, month = min(row for row in priced if row[2] > after)
     original = max(
         (
             row
@@ -468,8 +467,14 @@ def test_one_correction_reprices_only_its_borrower_and_amends_the_feeds(
     )
     late = {"etl_row": 10**7, "etl_updated": datetime(2027, 3, 1), "current_balance": "654321.00"}
     loans = [*awkward_tables["esma_loans"], {**original, **late}]
-    corrected_dir = inputs_from({**awkward_tables, "esma_loans": loans})
+    return loan, borrower, inputs_from({**awkward_tables, "esma_loans": loans})
+
 
+def test_one_correction_reprices_only_its_borrower_and_amends_the_feeds(
+    spark, awkward_tables, awkward_dir, inputs_from, reopened, monkeypatch
+):
+    correction = one_correction(awkward_tables, awkward_dir, inputs_from, after="2026_01")
+    loan, borrower, corrected_dir = correction
     modelled, store_risk = set(), Booking.store_risk
 
     def watch(book):
@@ -485,3 +490,31 @@ def test_one_correction_reprices_only_its_borrower_and_amends_the_feeds(
         written = pq.read_table(list(data_files(reopened, f"{name}/*") - files))
         assert set(written["borrower_identifier"].to_pylist()) == {borrower}
     assert_is_a_full_close(reopened, corrected_dir)
+
+
+def test_one_correction_reaches_the_revised_histories_and_the_receiver_as_a_few_rows(
+    spark, awkward_tables, awkward_dir, inputs_from, registers_only, reopened, tmp_path
+):
+    correction = one_correction(awkward_tables, awkward_dir, inputs_from, after="2026_07")
+    loan, borrower, corrected_dir = correction
+    plans.revised_provision_run(spark, registers_only, reopened.root)
+    plans.dispatch_feed(spark, reopened.root, f"{tmp_path}/outbox")
+    names = ("revised_expected_credit_loss", "revised_finance_feed", "revised_regulatory_feed")
+    forked = {name: data_files(reopened, f"{name}/*") for name in names}
+
+    plans.restate_close(spark, corrected_dir, reopened.root, since=date(2027, 3, 1))
+    revised = plans.revised_provision_run(spark, registers_only, reopened.root).toArrow()
+    assert_tables(revised, defined("revised_provision_run", corrected_dir))
+    summary = reopened.read("revised_stage_reasons")
+    assert_tables(summary.toArrow(), defined("stage_reason_summary", corrected_dir))
+    for name, files in forked.items():
+        assert files < data_files(reopened, f"{name}/*")
+        written = pq.read_table(list(data_files(reopened, f"{name}/*") - files))
+        assert set(written["borrower_identifier"].to_pylist()) == {borrower}
+
+    dispatch = plans.dispatch_feed(spark, reopened.root, f"{tmp_path}/outbox").collect()
+    assert {(row.action, row.borrower_identifier) for row in dispatch} == {("amended", borrower)}
+    assert any(row.loan_identifier == loan and "ead" in row.changed_fields for row in dispatch)
+    sent = [tuple(row.values()) for row in rows_of("regulatory_feed", awkward_dir)]
+    held = {row[:3]: row for row in (*sent, *(row[1:-4] for row in dispatch))}
+    assert_rows(held.values(), map(dict.values, rows_of("regulatory_feed", corrected_dir)))
