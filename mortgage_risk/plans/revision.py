@@ -30,7 +30,8 @@ from mortgage_risk.plans.stored import (
     StoredClose,
     booked_or_computed,
     close_journal,
-    reached_by,
+    held_by,
+    tied_to,
 )
 from mortgage_risk.portfolios import B
 from mortgage_risk.sources.inputs import Inputs
@@ -230,7 +231,7 @@ def _changes_in(close: Store, restated: Mapping[date, int]) -> StoredClose:
     revisions = (close.changed_since(edition, t, months) for t in (RISK_MODEL, "default_dates"))
     changed = union_all(rows for revision in revisions for rows in revision)
     holders = materialize(changed.select("loan_identifier", "borrower_identifier").distinct())
-    return StoredClose(close, months, only=reached_by(close, holders))
+    return StoredClose(close, months, only=held_by(tied_to(close, holders)))
 
 
 def _fork_of_a_close(

@@ -518,3 +518,22 @@ def test_one_correction_reaches_the_revised_histories_and_the_receiver_as_a_few_
     sent = [tuple(row.values()) for row in rows_of("regulatory_feed", awkward_dir)]
     held = {row[:3]: row for row in (*sent, *(row[1:-4] for row in dispatch))}
     assert_rows(held.values(), map(dict.values, rows_of("regulatory_feed", corrected_dir)))
+
+
+def test_a_wide_restatement_rewrites_its_months_and_reprices_only_those_reached(
+    spark, awkward_tables, awkward_dir, inputs_from, reopened, monkeypatch
+):
+    _, borrower, corrected_dir = one_correction(awkward_tables, awkward_dir, inputs_from, "2026_01")
+    for threshold in ("MAX_AMENDED", "REWRITE_SHARE"):
+        monkeypatch.setattr(f"mortgage_risk.plans.restatement.{threshold}", 0)
+    # A model column as if it had been booked with other parameters, which the others have to keep.
+    marked = derive(reopened.read("risk_model", MONTHS[-1:]), first_month="DATE '1999-01-31'")
+    Store(spark, reopened.root, owner="close").write_history("risk_model", marked, MONTHS[-1:])
+    edition, others = reopened.edition, f"borrower_identifier <> '{borrower}'"
+
+    changes = plans.restate_close(spark, corrected_dir, reopened.root, since=date(2027, 3, 1))
+    assert {row.borrower_identifier for row in marked.collect()} > {borrower} and changes.count()
+    assert reopened.rewritten_since(edition, "risk_model", MONTHS[-1])
+    kept = reopened.read("risk_model", MONTHS[-1:]).where("year(first_month) = 1999")
+    assert_rows(kept, marked.where(others).collect())
+    assert_is_a_full_close(reopened, corrected_dir)
