@@ -154,18 +154,26 @@ class _Memo:
         return answers
 
 
-def _probabilities(
-    estimates: np.ndarray, keys: Keys, totals: Totals, prior: float
-) -> Iterator[np.ndarray]:
-    """Every token's probability at each order, from the counts of the n-grams that end in it."""
+def _evidence(
+    estimates: np.ndarray, keys: Keys, totals: Totals
+) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Every token's probability alone, and per higher order its count and that of its context."""
     counts, firsts = estimates[0], offsets_of(keys.per_text)[:-1]
-    probability = np.minimum((counts + 1) / (totals.tokens + totals.vocabulary + 1), 1)
-    yield probability
+    alone, orders = np.minimum((counts + 1) / (totals.tokens + totals.vocabulary + 1), 1), []
     for longer in estimates[1:]:
         context = np.roll(counts, 1)
         context[firsts] = totals.texts
         # No n-gram is more frequent than its parts, which undoes many false positives.
         counts = np.minimum(longer, np.minimum(context, counts))
+        orders.append((counts, context))
+    return alone, orders
+
+
+def _probabilities(
+    probability: np.ndarray, orders: Iterable[tuple[np.ndarray, np.ndarray]], prior: float
+) -> Iterator[np.ndarray]:
+    """Every token's probability at each higher order, from its ``_evidence``."""
+    for counts, context in orders:
         probability = (counts + prior * probability) / (context + prior)
         yield probability
 
@@ -182,13 +190,15 @@ def _trials(_: pa.Table, keys: Keys, answers: np.ndarray, totals: Totals) -> pa.
     salted = keys.values + np.tile(salts, len(estimates))
     places, own = np.unique(salted, return_inverse=True, return_counts=True)[1:]
     others = (estimates - LEVEL_COUNTS[levels_of(own)][places].reshape(estimates.shape)).clip(0)
-    return pa.Table.from_pylist(
-        [
-            {"prior": prior, "order": order, "score": np.log10(probability).sum()}
-            for prior in PRIORS
-            for order, probability in enumerate(_probabilities(others, keys, totals, prior), 1)
-        ]
-    )
+    alone, orders = _evidence(others, keys, totals)
+    # Single tokens have no prior, so they are tried once, under the one that wins a tie.
+    trials = [{"prior": PRIORS[0], "order": 1, "score": np.log10(alone).sum()}]
+    trials += [
+        {"prior": prior, "order": order, "score": np.log10(probability).sum()}
+        for prior in PRIORS
+        for order, probability in enumerate(_probabilities(alone, orders, prior), 2)
+    ]
+    return pa.Table.from_pylist(trials)
 
 
 def _scores(
@@ -198,7 +208,8 @@ def _scores(
     text = owners(keys.per_text)
     exact = answers[: len(text)] >> _LEVEL_BITS
     outcomes = totals.tokens + totals.vocabulary + 1
-    *_, probability = _probabilities(_estimates(answers, keys), keys, totals, prior)
+    alone, orders = _evidence(_estimates(answers, keys), keys, totals)
+    *_, probability = alone, *_probabilities(alone, orders, prior)
     score = np.bincount(text, np.log10(probability))
     return pa.table(
         {

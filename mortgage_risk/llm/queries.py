@@ -102,12 +102,12 @@ def best_fit_packing(
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a Bloom-filter language model learned from six in seven.
 
-    One of those six also serves to choose the smoothing.
+    The counts and the choice of smoothing both rest on all of those six.
     """
     docs = read_table(spark, data_dir, "documents")
-    model = BloomLanguageModel.train(docs.where(f"NOT {_held_out(7)}"))
-    smoothing = model.best_smoothing(docs.where("crc32(string(doc_id)) % 7 = 0"))
-    return model.score(docs, smoothing).selectExpr(
+    training = docs.where(f"NOT {_held_out(7)}")
+    model = BloomLanguageModel.train(training)
+    return model.score(docs, model.best_smoothing(training)).selectExpr(
         "doc_id",
         f"{_held_out(7)} AS held_out",
         "n_tokens",

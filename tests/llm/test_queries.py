@@ -4,9 +4,11 @@ import zlib
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from mortgage_risk.llm import definitions, queries
+from mortgage_risk.llm.language_model import BloomLanguageModel
 from tests.compare import assert_tables
 
 
@@ -32,3 +34,18 @@ def test_the_model_predicts_held_out_documents_better_than_the_base(spark, sampl
     assert {row.train_tokens for row in rows} == {learned}
     held_out = [row for row in rows if row.held_out]
     assert sum(row.base_score for row in held_out) < sum(row.score for row in held_out) < 0
+
+
+def test_the_smoothing_is_chosen_on_every_training_text(spark, tmp_path, monkeypatch):
+    ids = range(60)
+    texts = [f"word{number % 5} and word{number % 3}" for number in ids]
+    pq.write_table(pa.table({"doc_id": ids, "text": texts}), tmp_path / "documents.parquet")
+    tried, choose = [], BloomLanguageModel.best_smoothing
+
+    def watch(model, docs):
+        tried.extend(row.doc_id for row in docs.collect())
+        return choose(model, docs)
+
+    monkeypatch.setattr(BloomLanguageModel, "best_smoothing", watch)
+    assert queries.lm_scoring(spark, str(tmp_path)).count() == len(ids)
+    assert sorted(tried) == [number for number in ids if zlib.crc32(b"%d" % number) % 7 != 2]
