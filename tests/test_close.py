@@ -20,6 +20,7 @@ from mortgage_risk.operators.relational import derive
 from mortgage_risk.plans.booking import Booking
 from mortgage_risk.plans.close import MonthEndClose
 from mortgage_risk.plans.deliveries import delivered_months
+from mortgage_risk.plans.layers import LAYERS as CONTROLLED
 from mortgage_risk.plans.layers import ControlBreak
 from mortgage_risk.plans.stored import HOLDERS, StoredClose, carried_into, continued_book
 from mortgage_risk.sources.inputs import Inputs
@@ -537,3 +538,9 @@ def test_a_wide_restatement_rewrites_its_months_and_reprices_only_those_reached(
     kept = reopened.read("risk_model", MONTHS[-1:]).where("year(first_month) = 1999")
     assert_rows(kept, marked.where(others).collect())
     assert_is_a_full_close(reopened, corrected_dir)
+
+
+def test_control_totals_group_by_month_and_hash_each_row_once(closed):
+    totals = CONTROLLED["finance_feed"].totals(closed.read("finance_feed"))
+    assert plan_of(totals, "formatted").count("partial_bit_xor") == 1
+    assert totals.count() == 2 * len(MONTHS)
