@@ -63,15 +63,15 @@ class Booking(Book):
         return rows
 
     def write(self, name: str, rows: DataFrame) -> None:
-        """Store a layer of tranches."""
-        self.write_months(name, rows)
+        """Store a layer of tranches. All but the short lists stay in the tasks that made them."""
+        self.write_months(name, rows, gather=name in (*ARREARS_TABLES.values(), "default_dates"))
 
-    def write_months(self, name: str, rows: DataFrame) -> None:
+    def write_months(self, name: str, rows: DataFrame, gather: bool = True) -> None:
         """Replace the months of a history."""
         if name in stored.FEEDS:
-            publish(self.draft, name, rows, self.months)
+            publish(self.draft, name, rows, self.months, gather)
         else:
-            self.draft.write_history(name, rows, self.months)
+            self.draft.write_history(name, rows, self.months, gather=gather)
 
     def write_carried(self, carried: stored.Carried, rows: DataFrame) -> None:
         """Store what the month after these starts from."""

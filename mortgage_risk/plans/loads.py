@@ -61,7 +61,7 @@ def store_tape_a(inputs: Inputs, store: Store, months: Months = None) -> None:
         arrived = arrived.where(f"etl_updated >= {literal(min(months).replace(day=1))}")
     together(
         inputs.spark,
-        lambda: store.write_history(TAPE_TABLES["A"], tape_a(inputs, months), months),
+        lambda: store.write_history(TAPE_TABLES["A"], tape_a(inputs, months), months, gather=False),
         partial(store_rejects, arrived, store),
     )
 

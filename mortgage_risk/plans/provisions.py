@@ -61,32 +61,36 @@ _DRIVERS = (
 )
 
 
-def publish(store: Store, name: str, rows: DataFrame, months: Months = None) -> None:
+def publish(
+    store: Store, name: str, rows: DataFrame, months: Months = None, gather: bool = True
+) -> None:
     """Write the calculated ``months`` to a history by report date."""
-    store.write_history(name, rows, report_dates(months), REPORT_DATE)
+    store.write_history(name, rows, report_dates(months), REPORT_DATE, gather=gather)
 
 
 def store_provisions(book: Book, store: Store) -> None:
     """Store the expected credit loss as a monthly history."""
     rows = conform(book.provisions, ecl.EXPECTED_CREDIT_LOSS)
-    store.write_history("expected_credit_loss", rows, book.months)
+    store.write_history("expected_credit_loss", rows, book.months, gather=False)
 
 
 def store_finance_feed(book: Book, store: Store) -> None:
     """Store the finance feed by report date."""
-    publish(store, "finance_feed", conform(book.finance, feeds.FINANCE_FEED), book.months)
+    rows = conform(book.finance, feeds.FINANCE_FEED)
+    publish(store, "finance_feed", rows, book.months, gather=False)
 
 
 def store_regulatory_feed(book: Book, store: Store) -> None:
     """Store the regulatory feed by report date."""
-    publish(store, "regulatory_feed", conform(book.regulatory, feeds.REGULATORY_FEED), book.months)
+    rows = conform(book.regulatory, feeds.REGULATORY_FEED)
+    publish(store, "regulatory_feed", rows, book.months, gather=False)
 
 
 def store_loan_tape(book: Book | StoredClose, inputs: Inputs, store: Store) -> DataFrame:
     """Store the loan tape and its totals by report date, and return the rows written."""
     rows = registers.with_forbearance(book.reported, forbearance_register(inputs), REPORT_DATE)
     tape = conform(reports.with_loan_tape_fields(rows), reports.LOAN_TAPE)
-    publish(store, "loan_tape", tape, book.months)
+    publish(store, "loan_tape", tape, book.months, gather=False)
     written = store.read("loan_tape", report_dates(book.months))
     totals = summarise(written, (REPORT_DATE, "portfolio"), ead="sum(ead)", ecl="sum(ecl)")
     publish(store, "loan_tape_totals", totals, book.months)

@@ -201,7 +201,7 @@ class RevisedHistories:
             if close.only:
                 draft.amend(name, close.only(draft.read(name, periods)), rows, TRANCHE)
             else:
-                draft.write_history(name, rows, periods, period)
+                draft.write_history(name, rows, periods, period, gather=False)
 
         def losses() -> None:
             rows = _continued(close.table("expected_credit_loss"), MONTH, since, revised)
@@ -322,7 +322,7 @@ def submit_regulatory_feed(
     rows, name = materialize(submission.submission(*revised)), "regulatory_submission"
     with Store(spark, output_dir).transaction() as draft:
         filed = derive(rows.drop("book"), **{REPORT_DATE: "reportdate"})
-        draft.write_history(name, filed, dates, REPORT_DATE, stamps=False)
+        draft.write_history(name, filed, dates, REPORT_DATE, stamps=False, gather=False)
         folders = {str(day): folder for day in dates for folder in draft.folders(name, [day])}
         sums = {"tranches": "count(*)", "ead": total("ead"), "ecl": total("ecl")}
         totals = derive(

@@ -211,17 +211,19 @@ class Store:
         periods: Months = None,
         period: str = MONTH,
         stamps: bool = True,
+        gather: bool = True,
     ) -> None:
         """Replace some periods of a history and leave the others untouched.
 
         Only ``periods`` are written, and a stored one that no longer has rows is emptied. Without
-        a list, the periods found in ``rows`` are replaced.
+        a list, the periods found in ``rows`` are replaced. Without ``gather`` the rows are not
+        shuffled: each task writes a file per period, which suits tables as large as the book.
         """
         rows = (self._stamped(rows) if stamps else rows).where(in_months(periods, period))
         with self.transaction() as draft:
             table = draft._declared(name, rows.schema, HISTORY, period)
             emptied = dict.fromkeys(map(str, periods or ()), ())
-            written = draft._write(name, rows, period)
+            written = draft._write(name, rows, period, gather)
             draft._put(name, table.with_parts(emptied | written))
 
     def append(self, name: str, rows: DataFrame, partition: str) -> DataFrame:
@@ -397,9 +399,9 @@ class Draft(Store):
             raise ValueError(f"{name} is stored with another schema than {schema.simpleString()}")
         return replace(table, schema=fields)
 
-    def _write(self, name: str, rows: DataFrame, partition: str) -> Writes:
+    def _write(self, name: str, rows: DataFrame, partition: str, gather: bool = True) -> Writes:
         """Write rows to a new folder of a table, and return the parts that it has rows for."""
-        rows, write = _gathered(rows, partition), _new_write()
+        rows, write = _gathered(rows, partition) if gather else rows, _new_write()
         if _SORTED_BY in rows.columns:
             rows = rows.sortWithinPartitions(partition, _SORTED_BY)
         rows.write.parquet(self.path(f"{name}/{write}"), partitionBy=partition)

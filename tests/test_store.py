@@ -292,3 +292,13 @@ def test_scratch_space_is_where_the_cluster_says():
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_like(master, {}))
+
+
+def test_rows_that_are_not_gathered_are_written_by_their_own_tasks(spark, store):
+    month = f"IF(id % 2 = 0, DATE '{MAY}', DATE '{JUNE}') AS pool_cut_off_date"
+    rows = spark.range(30, numPartitions=3).selectExpr(month, "string(99 - id) AS loan_identifier")
+    store.write_history("t", rows, gather=False)
+    assert_rows(store.read("t"), rows.collect())
+    files = [pq.read_table(file) for file in Path(*store.folders("t", [MAY])).glob("*.parquet")]
+    ids = [file["loan_identifier"].to_pylist() for file in files]
+    assert len(ids) == 3 and all(own == sorted(own) for own in ids)
