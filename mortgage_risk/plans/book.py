@@ -16,6 +16,7 @@ from mortgage_risk.operators import arrears, ecl, energy, exposures, feeds, macr
 from mortgage_risk.plans.deliveries import TAPES, arrears_tape, delivered_months
 from mortgage_risk.plans.parallel import materialize_together
 from mortgage_risk.portfolios import PORTFOLIOS, Portfolios
+from mortgage_risk.session import for_wide_rows
 from mortgage_risk.sources.inputs import Inputs
 from mortgage_risk.sources.scratch import materialize
 
@@ -48,6 +49,11 @@ PROVISION_INPUTS = (
 )
 
 
+def _materialize_wide(rows: DataFrame) -> DataFrame:
+    with for_wide_rows(rows.sparkSession):
+        return materialize(rows)
+
+
 class Opening(NamedTuple):
     """What months need of those before: the last arrears list, first PDs and first defaults."""
 
@@ -92,7 +98,8 @@ class Book:
 
     def share(self, *layers: str) -> Book:
         """Materialize some layers, before writing several outputs that are made from them."""
-        copies = materialize_together(*(getattr(self, layer) for layer in layers))
+        with for_wide_rows(self.inputs.spark):
+            copies = materialize_together(*(getattr(self, layer) for layer in layers))
         for layer, rows in zip(layers, copies):
             setattr(self, layer, rows)
         return self
@@ -108,7 +115,7 @@ class Book:
     @cached_property
     def tape(self) -> DataFrame:
         """The united tapes, materialized."""
-        return materialize(self.delivered) if self.stored_tape is None else self.stored_tape
+        return _materialize_wide(self.delivered) if self.stored_tape is None else self.stored_tape
 
     def list_arrears(self, portfolios: Portfolios) -> DataFrame:
         """The arrears lists of some of the portfolios."""
@@ -195,7 +202,7 @@ class Book:
     @cached_property
     def recognised(self) -> DataFrame:
         """The columns of ``compared`` that later layers read, materialized."""
-        return materialize(self.compared.selectExpr(*PROVISION_INPUTS, *self.carry))
+        return _materialize_wide(self.compared.selectExpr(*PROVISION_INPUTS, *self.carry))
 
     @cached_property
     def staged(self) -> DataFrame:

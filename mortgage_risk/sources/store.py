@@ -23,6 +23,7 @@ from mortgage_risk.functions.months import Months, in_months
 from mortgage_risk.functions.sql import literal
 from mortgage_risk.keys import MONTH
 from mortgage_risk.operators.relational import project
+from mortgage_risk.session import for_wide_rows
 from mortgage_risk.sources.files import Location
 from mortgage_risk.sources.log import ConcurrentWriteError, Log
 from mortgage_risk.sources.scratch import scratch_folder
@@ -404,7 +405,8 @@ class Draft(Store):
         rows, write = _gathered(rows, partition) if gather else rows, _new_write()
         if _SORTED_BY in rows.columns:
             rows = rows.sortWithinPartitions(partition, _SORTED_BY)
-        rows.write.parquet(self.path(f"{name}/{write}"), partitionBy=partition)
+        with for_wide_rows(rows.sparkSession):
+            rows.write.parquet(self.path(f"{name}/{write}"), partitionBy=partition)
         return {part: [write] for part in self._partition_values(f"{name}/{write}")}
 
 

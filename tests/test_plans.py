@@ -11,6 +11,7 @@ from mortgage_risk.operators import exposures, staging
 from mortgage_risk.plans.book import Book
 from mortgage_risk.plans.deliveries import tape_a, tape_b
 from mortgage_risk.plans.policy import controlled_rows
+from mortgage_risk.session import WIDE_ROW_SETTINGS
 from mortgage_risk.sources.inputs import Inputs
 from tests.awkward_book import MONTHS
 from tests.compare import plan_of
@@ -90,3 +91,17 @@ def test_the_controls_scan_each_raw_table_once_with_any_number_of_months(large,
 
 def test_the_risk_model_runs_no_interpreted_lambda(large, sample_dir):
     assert "lambdafunction" not in plan_of(Book.at(large, sample_dir).risk, "formatted")
+
+
+def test_any_session_runs_the_model_compiled_and_keeps_its_settings(spark, sample_dir, monkeypatch):
+    session = spark.newSession()
+    limit, hashed = WIDE_ROW_SETTINGS
+    session.conf.unset(limit)
+    session.conf.set(hashed, "1m")
+
+    def settings(*_, **__) -> list[str | None]:
+        return [session.conf.get(key, None) for key in (limit, hashed)]
+
+    monkeypatch.setattr("mortgage_risk.plans.book.materialize", settings)
+    assert Book.at(session, sample_dir).tape == ["8000", "1m"]
+    assert settings() == [None, "1m"]
