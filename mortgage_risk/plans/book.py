@@ -51,7 +51,7 @@ PROVISION_INPUTS = (
 
 def _materialize_wide(rows: DataFrame) -> DataFrame:
     with for_wide_rows(rows.sparkSession):
-        return materialize(rows)
+        return materialize(rows, compression="zstd")
 
 
 class Opening(NamedTuple):

@@ -105,3 +105,15 @@ def test_any_session_runs_the_model_compiled_and_keeps_its_settings(spark, sampl
     monkeypatch.setattr("mortgage_risk.plans.book.materialize", settings)
     assert Book.at(session, sample_dir).tape == ["8000", "1m"]
     assert settings() == [None, "1m"]
+
+
+@pytest.fixture(scope="module")
+def book_beyond_broadcast(spark, sample_dir) -> Book:
+    """A book whose tranches are too large to broadcast, while its short lists are not."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "48k")
+    return Book.at(session, sample_dir)
+
+
+def test_spreading_the_worst_stage_shuffles_no_tranche(book_beyond_broadcast):
+    assert "Exchange hashpartitioning" not in plan_of(book_beyond_broadcast.staged)
