@@ -226,5 +226,5 @@ class Book:
 
     @cached_property
     def regulatory(self) -> DataFrame:
-        """The reported provisions with their default dates."""
-        return feeds.with_default_dates(self.reported, self.default_dates)
+        """The reported provisions with their default dates, which are few and stored first."""
+        return feeds.with_default_dates(self.reported, materialize(self.default_dates))

@@ -117,3 +117,7 @@ def book_beyond_broadcast(spark, sample_dir) -> Book:
 
 def test_spreading_the_worst_stage_shuffles_no_tranche(book_beyond_broadcast):
     assert "Exchange hashpartitioning" not in plan_of(book_beyond_broadcast.staged)
+
+
+def test_dating_the_defaults_shuffles_no_tranche(book_beyond_broadcast):
+    assert "Exchange hashpartitioning" not in plan_of(book_beyond_broadcast.regulatory)
