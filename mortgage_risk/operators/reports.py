@@ -107,10 +107,12 @@ def portfolio_stats(
     The return is worked out from the rounded figures, so that a reader can recompute it.
     """
     counted = risk.where(f"balance > 0 OR NOT {setting(portfolios, 'reports_positive_only')}")
-    stats = summarise(
-        _with_total_segment(counted),
-        ("portfolio", MONTH, "segment"),
-        borrowers="count(DISTINCT borrower_identifier)",
+    rows, keys = _with_total_segment(counted), ("portfolio", MONTH, "segment")
+    # Counted apart, or all the sums would be shuffled once per borrower.
+    borrowers = summarise(rows, keys, borrowers="count(DISTINCT borrower_identifier)")
+    sums = summarise(
+        rows,
+        [f"{key} AS _{key}" for key in keys],
         balance="sum(balance)",
         undrawn="sum(undrawn)",
         rwa="sum(rwa)",
@@ -125,10 +127,11 @@ def portfolio_stats(
         wa_pd=weighted_average("pd", "IF(pd < 100, balance, NULL)"),
         rwa_pct=round_half_up(percent("sum(rwa)", "sum(balance)"), 2),
     )
+    same = " AND ".join(f"{key} <=> _{key}" for key in keys)
     equity = parameters.constant("portfolio", "required_equity")
     cost = _cost_pct(portfolios, parameters, "fixed_cost")
     return derive(
-        stats,
+        borrowers.join(sums, F.expr(same)).drop(*(f"_{key}" for key in keys)),
         capital_pct=round_half_up(f"rwa_pct * {equity}", 2),
         roe_pct=percent(f"wa_coupon - {cost}", "capital_pct"),
     )

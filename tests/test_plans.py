@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from mortgage_risk.operators import exposures, staging
+from mortgage_risk.operators import exposures, reports, staging
 from mortgage_risk.plans.book import Book
 from mortgage_risk.plans.deliveries import tape_a, tape_b
 from mortgage_risk.plans.policy import controlled_rows
@@ -121,3 +121,10 @@ def test_spreading_the_worst_stage_shuffles_no_tranche(book_beyond_broadcast):
 
 def test_dating_the_defaults_shuffles_no_tranche(book_beyond_broadcast):
     assert "Exchange hashpartitioning" not in plan_of(book_beyond_broadcast.regulatory)
+
+
+def test_portfolio_sums_are_not_shuffled_per_borrower(large, sample_dir):
+    book = Book.at(large, sample_dir, carry=reports.STATS_INPUTS)
+    stats = reports.portfolio_stats(book.recognised, book.inputs.parameters, book.portfolios)
+    per_borrower = re.findall(r"HashAggregate\(keys=.*borrower_identifier#\d+\].*", plan_of(stats))
+    assert per_borrower and not any("sum(" in aggregate for aggregate in per_borrower)
