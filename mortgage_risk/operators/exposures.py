@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from mortgage_risk.functions.months import months_from, years_from
 from mortgage_risk.functions.numbers import named_band, numbered_band, percent, settled_sum
 from mortgage_risk.functions.sql import first_match
-from mortgage_risk.keys import BORROWER_MONTH, MONTH, TRANCHE_MONTH
+from mortgage_risk.keys import BORROWER, BORROWER_MONTH, MONTH, TRANCHE_MONTH
 from mortgage_risk.operators.relational import (
     conform,
     derive,
+    join_along,
     join_lookup,
     project,
     summarise,
@@ -105,12 +106,8 @@ def live_tranches(tape: DataFrame, portfolios: Portfolios) -> DataFrame:
     )
 
 
-def with_borrower_totals(tranches: DataFrame, streaks: DataFrame | None = None) -> DataFrame:
-    """Put each borrower's totals for the month on their tranches.
-
-    All totals, and the longest of the borrower's arrears ``streaks``, come from one aggregate, so
-    the wide rows are joined once.
-    """
+def borrower_totals(tranches: DataFrame, streaks: DataFrame | None = None) -> DataFrame:
+    """Per borrower and month, their totals and the longest of their arrears ``streaks``."""
     totals = {
         "borrower_balance": settled_sum("balance"),
         "borrower_bridge_balance": "sum(IF(bridge, balance, 0))",
@@ -122,7 +119,22 @@ def with_borrower_totals(tranches: DataFrame, streaks: DataFrame | None = None)
     if streaks is not None:
         rows = union_all([tranches, streaks.select(*BORROWER_MONTH, "streak")])
         totals["borrower_streak"] = "coalesce(max(streak), 0)"
-    return join_lookup(tranches, summarise(rows, BORROWER_MONTH, **totals), BORROWER_MONTH)
+    return summarise(rows, BORROWER_MONTH, **totals)
+
+
+def with_borrower_totals(
+    tranches: DataFrame, totals: DataFrame | None = None, holdings: DataFrame | None = None
+) -> DataFrame:
+    """Put the ``borrower_totals`` for the month on the tranches; by default, their own totals.
+
+    Given the ``holdings``, each pair of tranche and borrower once, the totals travel to the
+    tranches, so that wide rows that are partitioned by tranche stay where they are.
+    """
+    totals = borrower_totals(tranches) if totals is None else totals
+    if holdings is None:
+        return join_lookup(tranches, totals, BORROWER_MONTH)
+    held = join_lookup(holdings, totals, ["borrower_identifier"], "inner")
+    return join_along(tranches, held, "loan_identifier", (MONTH, *BORROWER))
 
 
 def with_leverage(exposures: DataFrame) -> DataFrame:
@@ -137,7 +149,7 @@ def with_leverage(exposures: DataFrame) -> DataFrame:
 def with_own_arrears(exposures: DataFrame, arrears: DataFrame) -> DataFrame:
     """Add the tranche's own entry on the arrears list, for ``past_due="tranche_streak"``."""
     listed = project(arrears, *TRANCHE_MONTH, tranche_streak="streak", listed_ratio="ratio")
-    return exposures.join(listed, list(TRANCHE_MONTH), "left")
+    return join_along(exposures, listed, "loan_identifier", (MONTH, "portfolio"))
 
 
 def with_past_due(exposures: DataFrame, portfolios: Portfolios) -> DataFrame:

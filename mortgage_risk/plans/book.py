@@ -13,6 +13,8 @@ from mortgage_risk.functions.months import Months, in_months, month_end, month_e
 from mortgage_risk.functions.sql import is_in, literal
 from mortgage_risk.keys import MONTH, TRANCHE_MONTH
 from mortgage_risk.operators import arrears, ecl, energy, exposures, feeds, macro, risk, staging
+from mortgage_risk.operators.connections import tranche_holders
+from mortgage_risk.operators.relational import join_along
 from mortgage_risk.plans.deliveries import TAPES, arrears_tape, delivered_months
 from mortgage_risk.plans.parallel import materialize_together
 from mortgage_risk.portfolios import PORTFOLIOS, Portfolios
@@ -70,7 +72,8 @@ class Book:
     a caller does not select. The plan forks twice, where borrower totals and borrower stages are
     joined back, and at those two points the rows are materialized so that nothing runs twice.
     ``carry`` names further model columns to keep past the second, and ``stored_tape`` stands in
-    for the first.
+    for the first. Between the two the rows are shuffled once, by tranche, before the model widens
+    them. What is known per borrower or loan is brought to them through the ``holdings``.
 
     With ``months``, the layers from ``recognised`` on hold only those, and later months are not
     converted. Earlier ones are, for their streaks and first PDs, unless an ``opening`` gives those.
@@ -155,32 +158,45 @@ class Book:
         changes = macro.yearly_changes(self.inputs.table("macro_scenarios"))
         return macro.factors(changes, self.inputs.parameters)
 
+    @cached_property
+    def holdings(self) -> DataFrame:
+        """Each tranche on the tape with every borrower that has held it, materialized."""
+        return _materialize_wide(tranche_holders(self.tape))
+
     @cached_property
     def exposures(self) -> DataFrame:
         """Live tranches with borrower totals, past-due status and affordability."""
         sources = {portfolio.past_due for portfolio in self.portfolios}
-        rows = exposures.with_borrower_totals(
+        totals = exposures.borrower_totals(
             exposures.live_tranches(self.tape, self.portfolios),
             self.streaks if "borrower_streak" in sources else None,
         )
+        live = exposures.live_tranches(self.tape.repartition("loan_identifier"), self.portfolios)
+        rows = exposures.with_borrower_totals(live, totals, self.holdings)
         if "tranche_streak" in sources:
             rows = exposures.with_own_arrears(rows, self.arrears)
         rows = exposures.with_past_due(rows, self.portfolios)
         return exposures.with_affordability(rows, self.portfolios)
 
+    def _with_registered_labels(self, rows: DataFrame) -> DataFrame:
+        if all(portfolio.property_on_tape for portfolio in self.portfolios):
+            return rows
+        return energy.with_registered_labels(rows, self.inputs.latest_load("mo_collateral"))
+
     def labelled(self, rows: DataFrame) -> DataFrame:
         """Exposures with their energy labels."""
-        if not all(portfolio.property_on_tape for portfolio in self.portfolios):
-            rows = energy.with_registered_labels(rows, self.inputs.latest_load("mo_collateral"))
-        return energy.with_energy_labels(rows, self.portfolios)
+        return energy.with_energy_labels(self._with_registered_labels(rows), self.portfolios)
 
     @cached_property
     def frequencies(self) -> DataFrame:
         """Exposures with their risk bands and foreclosure frequency."""
-        rows = self.labelled(self.exposures)
+        held = self._with_registered_labels(self.holdings).drop("loan_number")
         if any(portfolio.forced_default == "borrower_list" for portfolio in self.portfolios):
-            rows = risk.with_forced_defaults(rows, self.inputs.parameter_list("forced_default"))
-        banded = exposures.with_risk_bands(rows)
+            held = risk.with_forced_defaults(held, self.inputs.parameter_list("forced_default"))
+        rows = self.exposures
+        if held.columns != self.holdings.columns:
+            rows = join_along(rows, held, "loan_identifier", ["borrower_identifier"])
+        banded = exposures.with_risk_bands(energy.with_energy_labels(rows, self.portfolios))
         return risk.with_foreclosure_frequency(banded, self.inputs.parameters, self.portfolios)
 
     @cached_property
