@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from mortgage_risk.operators import exposures
@@ -42,3 +43,15 @@ def test_a_tranche_that_changes_hands_gets_its_holder_s_totals(unbroadcast):
     holdings = tranches.select("loan_identifier", "borrower_identifier").distinct()
     brought = exposures.with_borrower_totals(tranches, holdings=holdings)
     assert_rows(brought, exposures.with_borrower_totals(tranches).collect())
+
+
+def codecs(rows) -> set[str]:
+    files = (pq.read_metadata(file.removeprefix("file:")) for file in rows.inputFiles())
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, store):
+    rows = spark.range(9).selectExpr("id", "DATE '2026-01-31' AS pool_cut_off_date")
+    store.write_history("history", rows)
+    store.replace("snapshot", rows)
+    assert codecs(store.read("history")) == codecs(store.read("snapshot")) == {"ZSTD"}
