@@ -6,7 +6,7 @@ The layers come as rows of tranche and month, with whichever of ``stage``, ``bal
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -21,10 +21,11 @@ _FIGURES = ("stage", "balance", "provision")
 _LEFT_OUT = "left_out"
 
 
-def _step(earlier: str, later: str, held: Mapping[str, list[str]]) -> str:
+def _step(earlier: str, later: str, held: Mapping[str, list[str]], excused: Collection[str]) -> str:
     """One tranche's way from a layer to the next."""
     rows_in, rows_out = f"{earlier}_rows", f"{later}_rows"
-    excuse = f"{earlier}_{_LEFT_OUT}" if _LEFT_OUT in held[earlier] else "string(NULL)"
+    stated = f"IF({rows_in} > 0, {earlier}_{_LEFT_OUT}, NULL)"
+    excuse = stated if earlier in excused else "string(NULL)"
     shared = (name for name in _FIGURES if name in held[earlier] and name in held[later])
     broken = first_match(
         [
@@ -40,32 +41,40 @@ def _step(earlier: str, later: str, held: Mapping[str, list[str]]) -> str:
         {provision} AS provision, {excuse} AS excuse, {broken} AS broken)"""
 
 
-def tranche_steps(layers: Mapping[str, DataFrame]) -> DataFrame:
+def tranche_steps(layers: Mapping[str, DataFrame], excuses: Mapping[str, DataFrame]) -> DataFrame:
     """Each tranche's step into every layer but the first, whose ``balance`` it carries along.
 
     ``is_break`` tells the steps that should not have happened, and ``reason`` says what is wrong
-    with those or why the tranche was dropped on purpose.
+    with those or why the tranche was dropped on purpose. ``excuses`` says, for some layers, which
+    tranches are to be ``left_out`` of the next. These few texts are joined to the totals, because
+    Spark sorts all rows for an aggregate that holds text, where it would otherwise hash them.
     """
     held = {
-        name: [column for column in (*_FIGURES, _LEFT_OUT) if column in rows.columns]
+        name: [column for column in _FIGURES if column in rows.columns]
         for name, rows in layers.items()
     }
     measures = {}
-    for name, columns in held.items():
-        measures[f"{name}_rows"] = f"count_if(layer = {literal(name)})"
+    for place, (name, columns) in enumerate(held.items()):
+        measures[f"{name}_rows"] = f"count_if(layer = {place})"
         for column in columns:
             fold = "sum" if column == "provision" else "max"
-            measures[f"{name}_{column}"] = f"{fold}(IF(layer = {literal(name)}, {column}, NULL))"
+            measures[f"{name}_{column}"] = f"{fold}(IF(layer = {place}, {column}, NULL))"
     stacked = union_all(
-        derive(rows.select(*TRANCHE_MONTH, *held[name]), layer=literal(name))
-        for name, rows in layers.items()
+        derive(rows.select(*TRANCHE_MONTH, *held[name]), layer=str(place))
+        for place, (name, rows) in enumerate(layers.items())
     )
-    steps = summarise(stacked, TRANCHE_MONTH, **measures).selectExpr(
+    # A layer has one row per key, so combining before the shuffle would only widen the rows.
+    tranches = summarise(stacked.repartition(*TRANCHE_MONTH), TRANCHE_MONTH, **measures)
+    for name, rows in excuses.items():
+        reason = {f"{name}_{_LEFT_OUT}": f"max({_LEFT_OUT})"}
+        reasons = summarise(rows.where(f"{_LEFT_OUT} IS NOT NULL"), TRANCHE_MONTH, **reason)
+        tranches = tranches.join(reasons, list(TRANCHE_MONTH), "left")
+    steps = tranches.selectExpr(
         "portfolio",
         MONTH,
         "loan_identifier",
         f"{next(iter(layers))}_balance AS balance",
-        f"inline(array({', '.join(_step(*pair, held) for pair in pairwise(layers))}))",
+        f"inline(array({', '.join(_step(*pair, held, excuses) for pair in pairwise(layers))}))",
     )
     judged = derive(
         steps,
@@ -75,6 +84,14 @@ def tranche_steps(layers: Mapping[str, DataFrame]) -> DataFrame:
     return judged.drop("excuse", "broken")
 
 
+def condensed(steps: DataFrame) -> DataFrame:
+    """The steps without a ``reason`` added up, which leaves findings and summary as they are."""
+    named = derive(steps, loan_identifier="nvl2(reason, loan_identifier, NULL)", held="rows_in > 0")
+    sums = {name: f"sum({name})" for name in ("balance", "rows_in", "rows_out", "provision")}
+    keys = [name for name in named.columns if name not in sums]
+    return summarise(named, keys, **sums).select(*steps.columns)
+
+
 def findings(steps: DataFrame) -> DataFrame:
     """The dropped and the broken tranches."""
     return steps.where("reason IS NOT NULL").drop("provision")

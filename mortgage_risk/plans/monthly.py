@@ -19,7 +19,7 @@ from mortgage_risk.functions.months import (
     shift_month_end,
     with_months_before,
 )
-from mortgage_risk.keys import MONTH, REPORT_DATE, TRANCHE_MONTH
+from mortgage_risk.keys import MONTH, REPORT_DATE
 from mortgage_risk.operators import movements, reports, tie_out
 from mortgage_risk.operators.relational import derive, union_all
 from mortgage_risk.plans.close import closed_on_time
@@ -27,6 +27,7 @@ from mortgage_risk.plans.layers import LAYERS, ControlBreak
 from mortgage_risk.plans.loads import TAPE_TABLES
 from mortgage_risk.plans.parallel import together
 from mortgage_risk.plans.stored import RISK_MODEL, StoredClose
+from mortgage_risk.session import for_wide_rows
 from mortgage_risk.sources.scratch import materialize
 from mortgage_risk.sources.store import Store, months_in
 
@@ -42,18 +43,18 @@ _SECTION_INPUTS = (
 )
 
 
-def _layers(close: StoredClose) -> dict[str, DataFrame]:
+def _tranche_steps(close: StoredClose) -> DataFrame:
     def rows(name: str) -> DataFrame:
         return LAYERS[name].rows(close.table(name))
 
-    unrated = rows(RISK_MODEL).where("left_out IS NOT NULL").drop("balance").distinct()
-    return {
+    layers = {
         "tape": union_all(map(rows, TAPE_TABLES.values())),
-        "risk": rows("scenario_risk").join(unrated, list(TRANCHE_MONTH), "left"),
+        "risk": rows("scenario_risk"),
         "ecl": rows("expected_credit_loss"),
         "finance": rows("finance_feed"),
         "regulatory": rows("regulatory_feed"),
     }
+    return tie_out.tranche_steps(layers, {"tape": layers["tape"], "risk": rows(RISK_MODEL)})
 
 
 def tie_out_months(
@@ -66,7 +67,8 @@ def tie_out_months(
     which edition of the close. The default is every closed month.
     """
     close, store = StoredClose.of(Store(spark, close_dir), months), Store(spark, output_dir)
-    steps = materialize(tie_out.tranche_steps(_layers(close)))
+    with for_wide_rows(spark):
+        steps = materialize(tie_out.condensed(_tranche_steps(close)))
     with store.transaction() as draft:
         write = partial(draft.write_history, periods=close.months)
         together(

@@ -7,7 +7,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from mortgage_risk.operators import exposures
+from mortgage_risk.operators import exposures, tie_out
 from mortgage_risk.plans.book import Book
 from tests.compare import assert_rows, plan_of
 
@@ -55,3 +55,24 @@ def test_stored_tables_are_compressed_with_zstd(spark, store):
     store.write_history("history", rows)
     store.replace("snapshot", rows)
     assert codecs(store.read("history")) == codecs(store.read("snapshot")) == {"ZSTD"}
+
+
+def test_the_tie_out_hashes_its_tranches_and_keeps_only_the_findings_apart(unbroadcast):
+    def layer(ids: str):
+        return unbroadcast.range(1).selectExpr(
+            f"explode({ids}) AS loan_identifier",
+            "'A' AS portfolio",
+            "DATE '2026-01-31' AS pool_cut_off_date",
+            "2D AS balance",
+        )
+
+    tape = layer("sequence(1, 100)")
+    layers = {"tape": tape, "risk": layer("sequence(3, 101)"), "ecl": layer("sequence(3, 101)")}
+    repaid = tape.selectExpr("*", "IF(loan_identifier = 1, 'repaid', NULL) AS left_out")
+    steps = tie_out.tranche_steps(layers, {"tape": repaid})
+    assert not re.search(r"SortAggregate.*balance", plan_of(steps))
+    few = tie_out.condensed(steps)
+    assert few.count() == 6
+    assert_rows(tie_out.layer_summary(few), tie_out.layer_summary(steps).collect())
+    found = tie_out.findings(few).select("loan_identifier", "reason", "is_break")
+    assert_rows(found, [(1, "repaid", False), (2, "lost", True), (101, "added", True)])
