@@ -120,7 +120,8 @@ def report_months(
     close, store = StoredClose.of(Store(spark, close_dir), months), Store(spark, output_dir)
     compared = StoredClose.of(close.store, with_months_before(close.months))
     transfers = movements.stage_migration(compared.provisions).where(in_months(close.months))
-    reported = materialize(close.reported.select(*_SECTION_INPUTS))
+    with for_wide_rows(spark):
+        reported = materialize(close.reported.select(*_SECTION_INPUTS), compression="zstd")
     sections = {
         "ecl_by_stage": reports.ecl_by_stage(close.regulatory),
         "stage_migration": derive(transfers, **{REPORT_DATE: shift_month_end(MONTH, 1)}),

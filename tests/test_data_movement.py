@@ -7,7 +7,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from mortgage_risk.operators import exposures, tie_out
+from mortgage_risk.operators import exposures, movements, tie_out
 from mortgage_risk.plans.book import Book
 from tests.compare import assert_rows, plan_of
 
@@ -76,3 +76,24 @@ def test_the_tie_out_hashes_its_tranches_and_keeps_only_the_findings_apart(unbro
     assert_rows(tie_out.layer_summary(few), tie_out.layer_summary(steps).collect())
     found = tie_out.findings(few).select("loan_identifier", "reason", "is_break")
     assert_rows(found, [(1, "repaid", False), (2, "lost", True), (101, "added", True)])
+
+
+@pytest.fixture(scope="module")
+def booked(unbroadcast):
+    return unbroadcast.range(12, numPartitions=3).selectExpr(
+        "string(id) AS loan_identifier",
+        "string(id % 5) AS borrower_identifier",
+        "IF(id < 12, 'B', 'A') AS portfolio",
+        "IF(id < 12, DATE '2026-01-31', NULL) AS pool_cut_off_date",
+        "date_add(pool_cut_off_date, 28) AS report_date",
+        "1 AS stage",
+        *(
+            f"double(id) AS {name}"
+            for name in ("ead", "onbalance_ead", "offbalance_ead", "ecl", "ecl_on")
+        ),
+    )
+
+
+def test_stage_migration_doubles_its_rows_after_the_shuffle(booked):
+    plan = plan_of(movements.stage_migration(booked))
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(loan_identifier")
