@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from mortgage_risk.functions.months import month_end, report_dates
 from mortgage_risk.functions.sql import literal
-from mortgage_risk.keys import MONTH, TRANCHE
+from mortgage_risk.keys import MONTH, TRANCHE, TRANCHE_MONTH
 from mortgage_risk.operators import ecl, feeds, macro, reports
 from mortgage_risk.operators.relational import conform, derive
 from mortgage_risk.plans import stored
@@ -37,6 +37,12 @@ _RISK_MODEL_COLUMNS = tuple(
         for column in columns
     )
 )
+# What the stored loss, the feeds and the key risk indicators read of a priced row.
+_PRICED_COLUMNS = (
+    *(*TRANCHE_MONTH, "borrower_identifier", "pool_identifier", "segment"),
+    *("current_loan_to_value", "date_of_loan_maturity", "undrawn", "mpd", "grade"),
+    *("stage", "initial_pd", "pd", "lgd", "ead", "ecl"),
+)
 
 
 def vintages_of(months: Sequence[date]) -> set[date]:
@@ -148,6 +154,7 @@ class Booking(Book):
         stats = reports.portfolio_stats(risk, self.inputs.parameters, self.portfolios)
 
         def store_losses() -> None:
+            self.provisions = self.provisions.select(*_PRICED_COLUMNS)
             priced = self.share("provisions").provisions
             self.write("expected_credit_loss", conform(priced, ecl.EXPECTED_CREDIT_LOSS))
 

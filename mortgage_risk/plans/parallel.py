@@ -29,4 +29,5 @@ def together(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Result]:
 
 def materialize_together(*frames: DataFrame) -> list[DataFrame]:
     """Materialize several independent results side by side."""
-    return together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+    copies = (partial(materialize, rows, compression="zstd") for rows in frames)
+    return together(frames[0].sparkSession, *copies)

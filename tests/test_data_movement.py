@@ -9,6 +9,7 @@ import pytest
 
 from mortgage_risk.operators import exposures, movements, tie_out
 from mortgage_risk.plans.book import Book
+from mortgage_risk.plans.parallel import materialize_together
 from tests.compare import assert_rows, plan_of
 
 
@@ -97,3 +98,7 @@ def booked(unbroadcast):
 def test_stage_migration_doubles_its_rows_after_the_shuffle(booked):
     plan = plan_of(movements.stage_migration(booked))
     assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning(loan_identifier")
+
+
+def test_shared_layers_are_compressed_with_zstd(booked):
+    assert codecs(*materialize_together(booked)) == {"ZSTD"}
