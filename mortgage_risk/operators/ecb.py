@@ -66,5 +66,7 @@ def typed_tape(raw: DataFrame, months: Months = None) -> DataFrame:
     fields["number_months_in_arrears"] = (
         f"IF({fields['arrears_balance']} <= 5, NULL, {fields['number_months_in_arrears']})"
     )
-    latest = top_row(keyed_rows(raw, months), ("loan_identifier", MONTH), "etl_row DESC")
-    return project(latest, MONTH, **fields).where("current_balance > 0 OR retained_amount > 0")
+    # Typed first, because the text is twice as much to sort and shuffle.
+    typed = project(keyed_rows(raw, months), "etl_row", MONTH, **fields)
+    latest = top_row(typed, ("loan_identifier", MONTH), "etl_row DESC").drop("etl_row")
+    return latest.where("current_balance > 0 OR retained_amount > 0")

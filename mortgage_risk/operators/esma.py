@@ -200,15 +200,20 @@ def _typed_fields(parameters: ModelParameters, read_date: Callable[[str], str])
     }
 
 
+def _fields_b(parameters: ModelParameters) -> dict[str, str]:
+    return {
+        **_typed_fields(parameters, parsing.iso_date),
+        "loan_number": "left(loan_identifier, 7)",
+        "delivered_balance": parsing.number("current_balance"),
+    }
+
+
 def typed_b(paired: DataFrame, parameters: ModelParameters) -> DataFrame:
     """Type portfolio B's paired rows, recode them to ECB numbers and net off the deposit.
 
     All rows stay, ``pooled`` or not, and ``loss_on_sale`` stays as it was delivered.
     """
-    fields = _typed_fields(parameters, parsing.iso_date)
-    fields["loan_number"] = "left(loan_identifier, 7)"
-    fields["delivered_balance"] = parsing.number("current_balance")
-    return project(paired, MONTH, *_IDS, "loss_on_sale", pooled=_POOLED, **fields)
+    return project(paired, MONTH, *_IDS, "loss_on_sale", pooled=_POOLED, **_fields_b(parameters))
 
 
 def convert_b(paired: DataFrame, parameters: ModelParameters) -> DataFrame:
@@ -216,6 +221,21 @@ def convert_b(paired: DataFrame, parameters: ModelParameters) -> DataFrame:
     return typed_b(paired, parameters).where("pooled").drop("pooled", "loss_on_sale")
 
 
+def convert_deliveries_b(
+    loans: DataFrame, collateral: DataFrame, parameters: ModelParameters
+) -> DataFrame:
+    """``convert_b`` of ``assemble_first_property``, with each side typed before it is shuffled."""
+    fields = _fields_b(parameters)
+    of_property = {name: fields[name] for name in schemas.ESMA_COLLATERAL_FIELDS}
+    of_loan = {name: sql for name, sql in fields.items() if name not in of_property}
+    filed = (*TRANCHE_MONTH, "pool_identifier", "etl_row")
+    paired = assemble_first_property(
+        project(loans, *filed, "borrower_identifier", pooled=_POOLED, **of_loan),
+        project(collateral, *filed, "property_identifier", **of_property),
+    )
+    return paired.where("pooled").select(MONTH, *_IDS, *fields)
+
+
 def convert_a(paired: DataFrame, parameters: ModelParameters) -> DataFrame:
     """As ``convert_b``, for a servicer that sends day-first dates, fractions and days past due."""
     fields = _typed_fields(parameters, parsing.day_first_date)

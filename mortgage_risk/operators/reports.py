@@ -202,17 +202,22 @@ def in_latest_month(exposures: DataFrame) -> str:
 
 def close_totals(feed: DataFrame) -> DataFrame:
     """The headline of a close: exposure, provision and unpriced tranches by stage."""
-    return summarise(
+    keys = (REPORT_DATE, "portfolio", "stage")
+    # Counted apart, or all the sums would be shuffled once per borrower.
+    borrowers = summarise(feed, keys, borrowers="count(DISTINCT borrower_identifier)")
+    sums = summarise(
         feed,
-        (REPORT_DATE, "portfolio", "stage"),
+        [f"{key} AS _{key}" for key in keys],
         tranches="count(*)",
-        borrowers="count(DISTINCT borrower_identifier)",
         unpriced="count_if(ecl IS NULL)",
         onbalance_ead="sum(onbalance_ead)",
         offbalance_ead="sum(offbalance_ead)",
         ecl="sum(ecl)",
         coverage_pct=percent("sum(ecl)", "sum(onbalance_ead) + sum(offbalance_ead)"),
     )
+    same = " AND ".join(f"{key} <=> _{key}" for key in keys)
+    amounts = ("unpriced", "onbalance_ead", "offbalance_ead", "ecl", "coverage_pct")
+    return borrowers.join(sums, F.expr(same)).select(*keys, "tranches", "borrowers", *amounts)
 
 
 def key_risk_indicators(reported: DataFrame) -> DataFrame:

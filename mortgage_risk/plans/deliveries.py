@@ -37,7 +37,7 @@ def paired_b(inputs: Inputs, months: Months = None) -> DataFrame:
 
 def tape_b(inputs: Inputs, months: Months = None) -> DataFrame:
     """Portfolio B's canonical tape, without the arrears of earlier months."""
-    return esma.convert_b(paired_b(inputs, months), inputs.parameters)
+    return esma.convert_deliveries_b(*esma_deliveries(inputs, "B", months), inputs.parameters)
 
 
 TAPES = {"A": tape_a, "B": tape_b}

@@ -7,10 +7,12 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from mortgage_risk.operators import exposures, movements, tie_out
+from mortgage_risk.operators import esma, exposures, movements, reports, tie_out
 from mortgage_risk.plans.book import Book
+from mortgage_risk.plans.deliveries import paired_b, tape_a, tape_b
 from mortgage_risk.plans.parallel import materialize_together
-from tests.compare import assert_rows, plan_of
+from mortgage_risk.sources.inputs import Inputs
+from tests.compare import assert_rows, assert_tables, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +104,22 @@ def test_stage_migration_doubles_its_rows_after_the_shuffle(booked):
 
 def test_shared_layers_are_compressed_with_zstd(booked):
     assert codecs(*materialize_together(booked)) == {"ZSTD"}
+
+
+@pytest.mark.parametrize("tape", [tape_a, tape_b])
+@pytest.mark.parametrize("field", ["primary_income", "valuation_amount"])
+def test_tapes_are_typed_before_they_are_shuffled(unbroadcast, awkward_dir, tape, field):
+    plan = plan_of(tape(Inputs(unbroadcast, awkward_dir)).select(field))
+    assert plan.index("Exchange hashpartitioning") < plan.index(f"RLIKE({field}")
+
+
+def test_typing_before_the_pairing_gives_the_same_tape(spark, awkward_dir):
+    inputs = Inputs(spark, awkward_dir)
+    typed_after = esma.convert_b(paired_b(inputs), inputs.parameters)
+    assert_tables(tape_b(inputs).toArrow(), typed_after.toArrow())
+
+
+def test_the_close_s_sums_are_not_shuffled_per_borrower(booked):
+    plan = plan_of(reports.close_totals(booked))
+    per_borrower = re.findall(r"HashAggregate\(keys=.*borrower_identifier#\d+\].*", plan)
+    assert per_borrower and not any("sum(" in aggregate for aggregate in per_borrower)
