@@ -49,6 +49,12 @@ PROVISION_INPUTS = (
     "initial_lifetime_pd",
     "lgd_weighted",
 )
+# Those of them that the stages and the expected credit loss need.
+STAGING_INPUTS = (
+    *(*TRANCHE_MONTH, "borrower_identifier", "arrears_balance", "mpd", "rate", "grade", "pd"),
+    *("lifetime_pd", "initial_lifetime_pd"),
+)
+PRICING_INPUTS = (*STAGING_INPUTS, "balance", "remaining_term", "payment_type", "lgd_weighted")
 
 
 def _materialize_wide(rows: DataFrame) -> DataFrame:
@@ -73,7 +79,9 @@ class Book:
     joined back, and at those two points the rows are materialized so that nothing runs twice.
     ``carry`` names further model columns to keep past the second, and ``stored_tape`` stands in
     for the first. Between the two the rows are shuffled once, by tranche, before the model widens
-    them. What is known per borrower or loan is brought to them through the ``holdings``.
+    them. What is known per borrower or loan is brought to them through the ``holdings``. A job that
+    stops short of the reports may ``keep`` fewer columns, and Spark then skips what only the others
+    need.
 
     With ``months``, the layers from ``recognised`` on hold only those, and later months are not
     converted. Earlier ones are, for their streaks and first PDs, unless an ``opening`` gives those.
@@ -86,6 +94,7 @@ class Book:
     months: Months = None
     opening: Opening | None = None
     tape_layout: str = exposures.MODEL_TAPE
+    keep: Sequence[str] = PROVISION_INPUTS
 
     @classmethod
     def at(
@@ -218,7 +227,7 @@ class Book:
     @cached_property
     def recognised(self) -> DataFrame:
         """The columns of ``compared`` that later layers read, materialized."""
-        return _materialize_wide(self.compared.selectExpr(*PROVISION_INPUTS, *self.carry))
+        return _materialize_wide(self.compared.selectExpr(*self.keep, *self.carry))
 
     @cached_property
     def staged(self) -> DataFrame:

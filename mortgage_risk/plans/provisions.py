@@ -27,7 +27,7 @@ from mortgage_risk.operators import (
     staging,
 )
 from mortgage_risk.operators.relational import conform, derive, summarise
-from mortgage_risk.plans.book import Book
+from mortgage_risk.plans.book import PRICING_INPUTS, Book
 from mortgage_risk.plans.deliveries import esma_deliveries, forbearance_register
 from mortgage_risk.plans.model import LAYER_KEY
 from mortgage_risk.plans.parallel import materialize_together, together
@@ -119,7 +119,8 @@ def expected_credit_loss(
 ) -> DataFrame:
     """Compute and store every tranche's scenario-weighted expected credit loss."""
     store = Store(spark, output_dir)
-    store_provisions(continued_book(spark, data_dir, close_dir, months), store)
+    book = continued_book(spark, data_dir, close_dir, months)
+    store_provisions(replace(book, keep=PRICING_INPUTS), store)
     return store.read("expected_credit_loss")
 
 

@@ -7,6 +7,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from mortgage_risk import plans
 from mortgage_risk.operators import esma, exposures, movements, reports, tie_out
 from mortgage_risk.plans.book import Book
 from mortgage_risk.plans.deliveries import paired_b, tape_a, tape_b
@@ -123,3 +124,27 @@ def test_the_close_s_sums_are_not_shuffled_per_borrower(booked):
     plan = plan_of(reports.close_totals(booked))
     per_borrower = re.findall(r"HashAggregate\(keys=.*borrower_identifier#\d+\].*", plan)
     assert per_borrower and not any("sum(" in aggregate for aggregate in per_borrower)
+
+
+class ModelRowsReached(Exception):
+    """Ends a job when it is about to store the model's rows, whose columns are the ``args``."""
+
+
+@pytest.mark.parametrize(
+    ("job", "unread"),
+    [
+        (plans.expected_credit_loss, "borrower_balance"),
+    ],
+)
+def test_a_job_keeps_no_model_column_that_it_does_not_read(
+    spark, awkward_dir, monkeypatch, job, unread
+):
+    def stop_at_the_model(rows, **_):
+        if "lifetime_pd" in rows.columns:
+            raise ModelRowsReached(*rows.columns)
+        return rows
+
+    monkeypatch.setattr("mortgage_risk.plans.book.materialize", stop_at_the_model)
+    with pytest.raises(ModelRowsReached) as reached:
+        job(spark, awkward_dir)
+    assert unread not in reached.value.args
