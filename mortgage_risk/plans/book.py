@@ -49,12 +49,13 @@ PROVISION_INPUTS = (
     "initial_lifetime_pd",
     "lgd_weighted",
 )
-# Those of them that the stages and the expected credit loss need.
+# Those of them that the stages, the expected credit loss and the feeds need.
 STAGING_INPUTS = (
     *(*TRANCHE_MONTH, "borrower_identifier", "arrears_balance", "mpd", "rate", "grade", "pd"),
     *("lifetime_pd", "initial_lifetime_pd"),
 )
 PRICING_INPUTS = (*STAGING_INPUTS, "balance", "remaining_term", "payment_type", "lgd_weighted")
+FEED_INPUTS = (*PRICING_INPUTS, "pool_identifier", "undrawn", "date_of_loan_maturity", "initial_pd")
 
 
 def _materialize_wide(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from mortgage_risk.functions.months import Months, in_months, with_months_before
 from mortgage_risk.keys import REPORT_DATE
 from mortgage_risk.operators import esma, exposures, macro, movements, reconcile, reports
 from mortgage_risk.operators.relational import union_all
-from mortgage_risk.plans.book import Book
+from mortgage_risk.plans.book import FEED_INPUTS, Book
 from mortgage_risk.plans.deliveries import esma_deliveries
 from mortgage_risk.plans.stored import StoredClose, booked_or_computed
 from mortgage_risk.portfolios import PORTFOLIOS
@@ -41,7 +41,8 @@ def key_risk_indicators(
     spark: SparkSession, data_dir: str, months: Months = None, close_dir: str | None = None
 ) -> DataFrame:
     """Report the provisioned, non-performing, guaranteed and high-LTV shares of the book."""
-    book = booked_or_computed(spark, data_dir, close_dir, months)
+    keep = (*FEED_INPUTS, "segment", "current_loan_to_value")
+    book = booked_or_computed(spark, data_dir, close_dir, months, keep=keep)
     return reports.key_risk_indicators(book.reported)
 
 

@@ -191,11 +191,12 @@ def booked_or_computed(
     months: Months = None,
     carry: Sequence[str] = (),
     portfolios: Portfolios = PORTFOLIOS,
+    keep: Sequence[str] = PROVISION_INPUTS,
 ) -> StoredClose | Book:
     """Some months as the close in ``close_dir`` booked them, or without one from the raw tapes."""
     if close_dir:
         return StoredClose.of(Store(spark, close_dir), months, carry)
-    return Book.at(spark, data_dir, portfolios, carry, months)
+    return Book(Inputs(spark, data_dir), portfolios, carry, months=months, keep=keep)
 
 
 def continued_book(
