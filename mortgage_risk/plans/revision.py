@@ -14,7 +14,7 @@ from mortgage_risk.functions.sql import literal, look_up
 from mortgage_risk.keys import MONTH, REPORT_DATE, TRANCHE
 from mortgage_risk.operators import ecl, feeds, reconcile, registers, reports, staging, submission
 from mortgage_risk.operators.relational import derive, summarise, union_all
-from mortgage_risk.plans.book import Book
+from mortgage_risk.plans.book import FEED_INPUTS, Book
 from mortgage_risk.plans.booking import redate_feed
 from mortgage_risk.plans.close import MonthEndClose
 from mortgage_risk.plans.deliveries import (
@@ -373,5 +373,5 @@ def stage_reason_summary(
 
 def insurance_stage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the provisions of borrowers without proof of insurance, and their stage to be."""
-    book = Book.at(spark, data_dir)
+    book = replace(Book.at(spark, data_dir), keep=FEED_INPUTS)
     return registers.uninsured_provisions(insurance_register(book.inputs), book.finance)

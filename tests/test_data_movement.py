@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mortgage_risk import plans
-from mortgage_risk.operators import esma, exposures, movements, reports, tie_out
+from mortgage_risk.operators import esma, exposures, movements, registers, reports, tie_out
 from mortgage_risk.plans.book import Book
 from mortgage_risk.plans.deliveries import paired_b, tape_a, tape_b
 from mortgage_risk.plans.parallel import materialize_together
@@ -135,6 +135,7 @@ class ModelRowsReached(Exception):
     [
         (plans.expected_credit_loss, "borrower_balance"),
         (plans.key_risk_indicators, "borrower_balance"),
+        (plans.insurance_stage_impact, "borrower_balance"),
     ],
 )
 def test_a_job_keeps_no_model_column_that_it_does_not_read(
@@ -149,3 +150,12 @@ def test_a_job_keeps_no_model_column_that_it_does_not_read(
     with pytest.raises(ModelRowsReached) as reached:
         job(spark, awkward_dir)
     assert unread not in reached.value.args
+
+
+def test_unmatched_insurance_checks_are_found_without_reading_the_feed_again(unbroadcast, booked):
+    checks = unbroadcast.range(4, 6).selectExpr(
+        "id AS row_id", "string(id) AS nr_pers", "DATE '2026-02-28' AS as_of_date", "'No' provided"
+    )
+    impact = registers.uninsured_provisions(checks, booked)
+    assert "Range (0, 12" not in plan_of(impact)
+    assert_rows(impact.select("row_id", "loan_identifier"), [(4, "4"), (4, "9"), (5, None)])
