@@ -27,7 +27,7 @@ from mortgage_risk.operators import (
     staging,
 )
 from mortgage_risk.operators.relational import conform, derive, summarise
-from mortgage_risk.plans.book import PRICING_INPUTS, Book
+from mortgage_risk.plans.book import FEED_INPUTS, PRICING_INPUTS, Book
 from mortgage_risk.plans.deliveries import esma_deliveries, forbearance_register
 from mortgage_risk.plans.model import LAYER_KEY
 from mortgage_risk.plans.parallel import materialize_together, together
@@ -233,7 +233,7 @@ def _movement(
     spark: SparkSession, data_dir: str, close_dir: str | None, start: date, end: date
 ) -> DataFrame:
     months = month_ends(month_end(start, -1), month_end(end, -1))
-    finance = booked_or_computed(spark, data_dir, close_dir, months).finance
+    finance = booked_or_computed(spark, data_dir, close_dir, months, keep=FEED_INPUTS).finance
     return movements.ecl_movement(finance, start, end)
 
 

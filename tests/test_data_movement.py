@@ -136,6 +136,7 @@ class ModelRowsReached(Exception):
         (plans.expected_credit_loss, "borrower_balance"),
         (plans.key_risk_indicators, "borrower_balance"),
         (plans.insurance_stage_impact, "borrower_balance"),
+        (plans.ecl_movement, "borrower_balance"),
     ],
 )
 def test_a_job_keeps_no_model_column_that_it_does_not_read(
