@@ -27,7 +27,7 @@ from mortgage_risk.operators import (
     staging,
 )
 from mortgage_risk.operators.relational import conform, derive, summarise
-from mortgage_risk.plans.book import FEED_INPUTS, PRICING_INPUTS, Book
+from mortgage_risk.plans.book import FEED_INPUTS, PRICING_INPUTS, STAGING_INPUTS, Book
 from mortgage_risk.plans.deliveries import esma_deliveries, forbearance_register
 from mortgage_risk.plans.model import LAYER_KEY
 from mortgage_risk.plans.parallel import materialize_together, together
@@ -106,7 +106,7 @@ def initial_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ifrs9_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign stages by the base rules and spread each borrower's worst to all their tranches."""
-    staged = Book.at(spark, data_dir).staged
+    staged = replace(Book.at(spark, data_dir), keep=STAGING_INPUTS).staged
     return staged.selectExpr(*LAYER_KEY, "borrower_identifier", "own_stage", "stage")
 
 

@@ -137,6 +137,7 @@ class ModelRowsReached(Exception):
         (plans.key_risk_indicators, "borrower_balance"),
         (plans.insurance_stage_impact, "borrower_balance"),
         (plans.ecl_movement, "borrower_balance"),
+        (plans.ifrs9_staging, "lgd_weighted"),
     ],
 )
 def test_a_job_keeps_no_model_column_that_it_does_not_read(
