@@ -200,6 +200,7 @@ def provision_drivers(
     book = replace(
         continued_book(spark, data_dir, close_dir, months),
         tape_layout=f"{exposures.MODEL_TAPE}, {_LOAN_TERMS}",
+        keep=(*FEED_INPUTS, "bridge"),
         carry=_DRIVERS,
     )
     rows = derive(

@@ -138,6 +138,7 @@ class ModelRowsReached(Exception):
         (plans.insurance_stage_impact, "borrower_balance"),
         (plans.ecl_movement, "borrower_balance"),
         (plans.ifrs9_staging, "lgd_weighted"),
+        (plans.provision_drivers, "borrower_balance"),
     ],
 )
 def test_a_job_keeps_no_model_column_that_it_does_not_read(
