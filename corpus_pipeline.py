@@ -27,6 +27,7 @@ from mortgage_risk.llm.queries import (
     read_table,
 )
 from mortgage_risk.operators.relational import derive, project, summarise, top_row
+from mortgage_risk.session import for_long_texts
 from mortgage_risk.sources.scratch import in_turn, materialize
 
 
@@ -36,7 +37,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Every row is judged by its text alone, a null text as an empty one. Unless the labels give
     examples of both good and bad texts, nothing is rejected.
     """
-    model = learn_quality(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
+    tables = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    with for_long_texts(spark):
+        model = learn_quality(*tables)
     if not model.informed:
         return docs
     return docs.where(model.score(text_statistics(F.col("text").cast("string"))) >= GOOD_SCORE)
@@ -57,7 +60,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     One row per id stays, and none without an id: that with the least text, and of rows that differ
     only in other columns any one. Null and wordless texts are like no other.
     """
-    groups = JaccardJoin(docs).components()
+    with for_long_texts(spark):
+        groups = JaccardJoin(docs).components()
     ids = summarise(groups, ["doc_id"], stays="any(doc_id = component_id)", repeated="count(*) > 1")
     # Only the ids that lose a row are joined. While Spark finds them few, no text is shuffled.
     losing = materialize(ids.where("repeated OR NOT stays").drop("repeated"))
@@ -74,14 +78,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows with the same id, a null one too, stay or go together. Null and empty texts stay.
     """
-    found = find_leaks(docs, benchmark_items(spark, sf_dir))
-    leaks = materialize(found.where("answer_leaked").select("doc_id"))
+    with for_long_texts(spark):
+        found = find_leaks(docs, benchmark_items(spark, sf_dir))
+        leaks = materialize(found.where("answer_leaked").select("doc_id"))
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row a place in a training sequence. A null text is empty."""
-    return pack_documents(docs)
+    with for_long_texts(spark):
+        return pack_documents(docs)
 
 
 STAGES = [
@@ -102,11 +108,12 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
     results = in_turn(read_table(spark, sf_dir, "documents"), steps)
-    *_, cleaned = islice(results, len(STAGES) - 1)
-    if output_dir:
-        cleaned.write.parquet(f"{output_dir}/documents.parquet")
-    packed = next(results)
-    if output_dir:
-        pieces = document_pieces(read_table(spark, output_dir, "documents"))
-        build_sequences(packed, pieces).write.parquet(f"{output_dir}/sequences.parquet")
+    with for_long_texts(spark):
+        *_, cleaned = islice(results, len(STAGES) - 1)
+        if output_dir:
+            cleaned.write.parquet(f"{output_dir}/documents.parquet")
+        packed = next(results)
+        if output_dir:
+            pieces = document_pieces(read_table(spark, output_dir, "documents"))
+            build_sequences(packed, pieces).write.parquet(f"{output_dir}/sequences.parquet")
     return packed

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -47,6 +49,17 @@ def chunk_bounds(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int
     return pairwise(run_offsets(offsets_of(sizes)[:-1] // size).tolist())
 
 
+def release_memory() -> None:
+    """Hand what this process has freed back to the system.
+
+    Arrow has one allocator, and numpy and the tokenizer use the C library's. Each keeps what it
+    once needed, so a worker that goes from operator to operator would hold the peaks of both.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def in_chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -54,5 +67,4 @@ def in_chunks(
     for batch in batches:
         for start, stop in chunk_bounds(batch[column], size):
             yield batch[start:stop]
-        # A worker goes on to other operators, which cannot use what Arrow's allocator keeps.
-        pa.default_memory_pool().release_unused()
+        release_memory()

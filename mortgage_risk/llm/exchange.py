@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
-from mortgage_risk.llm.arrays import as_lists, offsets_of, run_offsets
+from mortgage_risk.llm.arrays import as_lists, offsets_of, release_memory, run_offsets
 from mortgage_risk.operators.relational import derive, project, summarise
 from mortgage_risk.sources.scratch import materialize
 
@@ -223,12 +223,16 @@ class Blocks:
 
         def request(block: pa.Table) -> pa.Table:
             keys = keys_of(block["text"].combine_chunks())
-            return route.requests(keys, block["block"][0].as_py())
+            sent = route.requests(keys, block["block"][0].as_py())
+            release_memory()
+            return sent
 
         def gather(block: pa.Table, received: pa.Table) -> pa.Table:
             keys = keys_of(block["text"].combine_chunks())
             answers = flat(received.sort_by("bucket")["answers"])
-            return finish(block, keys, answers[tally(keys, route.buckets).places])
+            finished = finish(block, keys, answers[tally(keys, route.buckets).places])
+            release_memory()
+            return finished
 
         requests = self.rows.groupBy("block").applyInArrow(request, route.schema)
         replies = route.returned(requests, serve(route.delivered(requests).groupBy("bucket")))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from mortgage_risk.llm.arrays import offsets_of, owners
+from mortgage_risk.llm.arrays import chunk_bounds, offsets_of, owners
 from mortgage_risk.llm.divide_skip import InvertedIndex
 from mortgage_risk.llm.exchange import BLOCK_BYTES, Blocks, Keys
 from mortgage_risk.llm.words import hash_words, span_hashes
@@ -32,8 +32,8 @@ _PROFILE = "doc_id bigint, n_shingles bigint, fingerprint binary, shared array<b
 _BRIDGE_ONE_IN = 8
 
 
-def _shingle_keys(texts: pa.Array, width: int) -> Keys:
-    """Each text's distinct shingles, in ascending order of hash."""
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles, in ascending order of hash, and how many it has."""
     words = hash_words(pc.ascii_lower(texts))
     widths = words.lengths.clip(1, width)
     starts, per_text = words.windows(widths)
@@ -43,8 +43,14 @@ def _shingle_keys(texts: pa.Array, width: int) -> Keys:
     text = owners(per_text)
     first = np.ones(len(hashes), bool)
     first[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-    distinct = hashes[first]
-    return Keys(distinct, distinct, np.bincount(text[first], minlength=len(texts)))
+    return hashes[first], np.bincount(text[first], minlength=len(texts))
+
+
+def _shingle_keys(texts: pa.Array, width: int) -> Keys:
+    """The shingles of a block, found a chunk at a time, as that takes many times the text."""
+    chunks = [texts[start:stop] for start, stop in chunk_bounds(texts)] or [texts]
+    distinct, per_text = map(np.concatenate, zip(*(_shingles(chunk, width) for chunk in chunks)))
+    return Keys(distinct, distinct, per_text)
 
 
 def _profiles(block: pa.Table, keys: Keys, counts: np.ndarray, percent: int) -> pa.Table:

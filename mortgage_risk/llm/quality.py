@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mortgage_risk.llm.arrays import as_lists, chunk_bounds, owners, run_offsets
+from mortgage_risk.llm.arrays import as_lists, chunk_bounds, owners, release_memory, run_offsets
 from mortgage_risk.llm.words import Words, hash_strings, span_hashes, split_words
 from mortgage_risk.operators.relational import project, summarise
 
@@ -121,6 +121,7 @@ def text_statistics(text: Column | str) -> Column:
         rows = np.empty((len(texts), len(STATISTICS)))
         for start, stop in chunk_bounds(texts):
             rows[start:stop] = measure(texts[start:stop])
+        release_memory()
         return as_lists(np.arange(len(texts) + 1) * len(STATISTICS), rows.ravel())
 
     return F.arrow_udf(statistics, "array<double>")(text)
